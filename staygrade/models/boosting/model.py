@@ -107,8 +107,8 @@ class Tree:
             result[rows] = leaf
         return result
 
-    def predict(self, columns: np.ndarray) -> np.ndarray:
-        return np.take(self.value, self.leaves(columns))
+    def predict(self, columns: np.ndarray) -> np.ndarray | float:
+        return np.take(self.value, self.leaves(columns)) if self.left[0] else self.value[0]
 
 
 @dataclass(frozen=True)

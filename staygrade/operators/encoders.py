@@ -11,6 +11,8 @@ from dataclasses import asdict, dataclass
 from itertools import chain, count
 from typing import NamedTuple, Self
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,15 @@ class MultiHot:
     source: str
     values: list[str]
 
-    def has(self, value: str) -> Column:
-        return F.array_contains(column(self.source), value)
+    def add_columns(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        if not self.values:
+            return df
+        # One hash lookup per element, where array_contains would scan the list once per value.
+        counter = CountVectorizerModel.from_vocabulary(self.values, "_list", "_counts")
+        counted = counter.transform(df.withColumn("_list", F.coalesce(column(self.source), F.array())))
+        counted = counted.withColumn("_counts", vector_to_array(F.col("_counts")))
+        flags = (f"if(get(_counts, {at}) > 0, 1, 0) AS {quoted(name)}" for at, name in enumerate(names))
+        return counted.selectExpr("* EXCEPT (_list, _counts)", *flags)
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,11 @@ class OneHot:
     base: list[str]
     other: str | None
 
-    def has(self, value: str) -> Column:
+    def add_columns(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        flags = (F.when(self._has(value), 1).otherwise(0) for value in self.values)
+        return df.withColumns(dict(zip(names, flags)))
+
+    def _has(self, value: str) -> Column:
         level = column(self.source)
         if value != self.other:
             return level == value
@@ -58,9 +71,9 @@ def fit_multi_hot(df: DataFrame, name: str) -> MultiHot:
     return MultiHot(name, _sorted_values(list_elements(df, column(name)).select("element"), name))
 
 
-def fit_top_multi_hot(df: DataFrame, name: str, row_order: Column, k: int) -> MultiHot:
+def fit_top_multi_hot(df: DataFrame, name: str, order_by: Sequence[str], k: int) -> MultiHot:
     """Learn the ``k`` most frequent elements of a list column."""
-    return MultiHot(name, sorted(value for value, _ in top_elements(df, name, row_order, k)))
+    return MultiHot(name, sorted(top_elements(df, name, order_by, k, ranked=False)))
 
 
 def fit_one_hot(
@@ -123,16 +136,14 @@ class Encoder:
         pairs = ((part, value) for part in self.parts for value in part.values)
         return [Indicator(*pair, name) for pair, name in zip(pairs, self.names, strict=True)]
 
-    def columns(self) -> list[Column]:
-        """The named 0/1 columns. Nulls and unknown values set none of them."""
-        return [
-            F.when(part.has(value), 1).otherwise(0).alias(name)
-            for part, value, name in self.indicators
-        ]
+    def transform(self, df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+        """Replace the encoded columns, unless they are to be kept, by their indicators.
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the encoded columns by their indicators."""
-        return df.select("*", *self.columns()).drop(*(part.source for part in self.parts))
+        Nulls and unknown values set no indicator.
+        """
+        for part in self.parts:
+            df = part.add_columns(df, [one.name for one in self.indicators if one.part is part])
+        return df.drop(*(part.source for part in self.parts if part.source not in keep))
 
     def as_array(self) -> Column:
         """For a transformed row, all its indicators in column order."""

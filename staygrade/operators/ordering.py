@@ -31,9 +31,15 @@ def row_positions(df: DataFrame, order_by: Sequence[str], name: str = "id") -> D
     return counted.join(shift, "_part").select(*order_by, position)
 
 
+def with_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
+    """Join the result of ``row_positions`` to all or some of the rows that it numbered."""
+    # Both sides grow with the data, and compressed sizes would make either look fit to broadcast.
+    return df.join(positions.hint("merge"), positions.columns[:-1])
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
     """Add consecutive numbers from 0, in the order of a key without nulls."""
-    return df.join(row_positions(df, order_by, name), list(order_by))
+    return with_positions(df, row_positions(df, order_by, name))
 
 
 def running(

@@ -1,6 +1,7 @@
 """Count the levels of a column and the elements of a list column."""
 
 from collections.abc import Sequence
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,7 @@ from staygrade.operators.projections import union_all
 
 # The level that rare levels are merged into.
 OTHER = "Other"
-# No Spark array is longer than this.
-_MAX_LIST_LENGTH = 1 << 31
+_SPARE_ROWS = 50
 
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
@@ -74,19 +74,31 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "element", position, "occurrences", "n_rows")
 
 
-def top_elements(df: DataFrame, name: str, row_order: Column, k: int) -> list[tuple[str, int]]:
+def top_elements(
+    df: DataFrame, name: str, order_by: Sequence[str], k: int, ranked: bool = True
+) -> dict[str, int]:
     """The ``k`` most frequent list elements with their counts, most frequent first.
 
-    Ties go to the element seen first: by ``row_order``, a whole number, then by place in the list.
+    Ties go to the element seen first: by the rows' ``order_by`` columns, then by place in the
+    list. That takes a second pass, which is only made if there is a tie. Without ``ranked``, only
+    a tie for the last place counts, and the order among the winners is left open.
     """
-    # A single number, unlike a struct of two, lets Spark count with a hash aggregate.
-    row_start = row_order.cast("decimal(27, 0)") * F.lit(_MAX_LIST_LENGTH).cast("decimal(10, 0)")
-    lists = df.select(row_start.cast("decimal(37, 0)").alias("row_start"), column(name))
-    first_seen = F.min(F.col("row_start") + F.col("place"))
-    counts = (
-        list_elements(lists, column(name), "row_start")
-        .groupBy("element")
-        .agg(F.count("*").alias("occurrences"), first_seen.alias("first_seen"))
-    )
-    top = counts.orderBy(F.desc("occurrences"), "first_seen").take(k)
-    return [(row.element, row.occurrences) for row in top]
+    elements = list_elements(df, column(name), *order_by)
+    counts = elements.groupBy("element").count()
+    # One row more than needed shows a tie for the last place; the rest usually hold all of it.
+    head = dict(counts.orderBy(F.desc("count"), "element").take(k + 1 + _SPARE_ROWS))
+    sizes = list(head.values())
+    contested = pairwise(sizes[: k + 1] if ranked else sizes[k - 1 : k + 1])
+    ties = {size for size, next_size in contested if size == next_size}
+    if not ties:
+        return dict(islice(head.items(), k))
+
+    settled = {element: size for element, size in head.items() if size not in ties}
+    if len(head) > k + _SPARE_ROWS and sizes[-1] in ties:
+        rivals = elements.where(~F.col("element").isin(list(settled)))
+    else:
+        rivals = elements.where(F.col("element").isin(list(head.keys() - settled)))
+    first_seen = F.min(F.struct(*order_by, "place")).alias("first_seen")
+    ordered = rivals.groupBy("element").agg(F.count("*").alias("count"), first_seen)
+    winners = ordered.orderBy(F.desc("count"), "first_seen").select("element", "count").take(k)
+    return dict(sorted([*settled.items(), *winners], key=lambda item: -item[1])[:k])

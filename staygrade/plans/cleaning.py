@@ -39,11 +39,6 @@ def stack_cities(cities: Mapping[str, DataFrame]) -> DataFrame:
     return nan_to_null(union_all(tagged))
 
 
-def row_order() -> Column:
-    """One number that sorts stacked listings like ``ROW_ORDER``, without numbering them."""
-    return F.expr(f"CAST(source_no AS DECIMAL(6, 0)) * {2**64}BD + row_no")
-
-
 def drop_repeats(stacked: DataFrame, count_as: str | None = None) -> DataFrame:
     """Keep the first of each city's rows that are equal in every column but ``row_no``."""
     return keep_first(stacked, ["row_no"], count_as)

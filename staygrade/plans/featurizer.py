@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from staygrade import listings
 from staygrade.operators.encoders import Encoder, fit_multi_hot, fit_one_hot, fit_top_multi_hot
@@ -34,12 +34,12 @@ class Options:
     night_limit: float = listings.NIGHT_LIMIT
 
 
-def fit_encoder(parsed: DataFrame, row_order: Column, options: Options = Options()) -> Encoder:
+def fit_encoder(parsed: DataFrame, order_by: Sequence[str], options: Options = Options()) -> Encoder:
     """Learn the indicators of listings whose lists are parsed. Each part reads one column."""
     parts = in_parallel(
         parsed.sparkSession,
         partial(fit_multi_hot, parsed, "host_verifications"),
-        partial(fit_top_multi_hot, parsed, "amenities", row_order, options.top_amenities),
+        partial(fit_top_multi_hot, parsed, "amenities", order_by, options.top_amenities),
         partial(fit_one_hot, parsed, "property_type", options.min_property_rows),
         partial(fit_one_hot, parsed, "room_type"),
         partial(fit_one_hot, parsed, "city"),
@@ -69,7 +69,7 @@ class Featurizer:
             rows = null_above(rows, listings.NIGHT_COLUMNS, self.options.night_limit)
         rows = fill_constant(rows, exclude=keep)
         if self.encoder:
-            rows = self.encoder.transform(cleaning.parse_lists(rows))
+            rows = self.encoder.transform(cleaning.parse_lists(rows), keep)
         return select_numeric(rows, keep)
 
     def to_json(self) -> dict:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staygrade.listings import LISTING_COLUMNS
 from staygrade.operators.dedup import keep_first, keep_latest
-from staygrade.operators.ordering import row_positions
+from staygrade.operators.ordering import row_positions, with_positions
 from staygrade.operators.projections import nan_to_null
 from staygrade.plans import cleaning
 from staygrade.session import in_parallel
@@ -101,7 +101,7 @@ class DistinctListings:
             return
         stacked = cleaning.stack_cities(cities)
         ids = row_positions(stacked, cleaning.ROW_ORDER)
-        rows = cleaning.drop_repeats(stacked).join(ids, list(cleaning.ROW_ORDER))
+        rows = with_positions(cleaning.drop_repeats(stacked), ids)
         rows = rows.drop(*cleaning.ROW_ORDER).withColumn("delivery_id", F.lit(None).cast("long"))
         self._add(rows, rows.select("delivery_id").limit(0), ids.count())
 
@@ -114,7 +114,7 @@ class DistinctListings:
         ids = row_positions(unnumbered, ["delivery_id"]).withColumn("id", F.col("id") + next_id)
 
         records = nan_to_null(feed).select(*RECORD_COLUMNS, "delivery_id")
-        first = keep_first(records, ["delivery_id"]).join(ids, "delivery_id").alias("new")
+        first = with_positions(keep_first(records, ["delivery_id"]), ids).alias("new")
         same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in RECORD_COLUMNS))
         # Only the few stored rows that share a hash with a delivery are shuffled to be compared.
         digest = F.xxhash64(*RECORD_COLUMNS).alias("digest")

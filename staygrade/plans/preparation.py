@@ -6,7 +6,7 @@ plain projections of it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -17,7 +17,7 @@ from staygrade import listings
 from staygrade.functions.columns import quoted
 from staygrade.operators.dedup import keep_first
 from staygrade.operators.imputation import impute_by_sampling
-from staygrade.operators.ordering import row_positions
+from staygrade.operators.ordering import row_positions, with_positions
 from staygrade.operators.projections import numeric_columns
 from staygrade.operators.splits import train_test_label
 from staygrade.plans import cleaning
@@ -56,7 +56,7 @@ def build_features(
         rows = keep_first(rows, place)
     useful = {"city", *listings.REQUIRED_COLUMNS, *numeric_columns(raw, listings.IDENTITY_COLUMNS)}
     rows = rows.selectExpr(*(quoted(name) for name in raw.columns if name in useful))
-    rows = rows.join(row_positions(raw, origin), list(origin))
+    rows = with_positions(rows, row_positions(raw, origin))
     parse = options.convert_types
     distinct = materialize(cleaning.parse_lists(rows) if parse else rows.drop(*listings.LIST_COLUMNS))
 
@@ -72,7 +72,7 @@ def build_features(
     filled, encoder, split = in_parallel(
         raw.sparkSession,
         with_draws,
-        lambda: fit_encoder(survivors(distinct), F.col("id"), options) if parse else None,
+        lambda: fit_encoder(survivors(distinct), ["id"], options) if parse else None,
         partial(train_test_label, survivors(distinct), ["id"], options.test_share, options.seed),
     )
     featurizer, keep = Featurizer(options, encoder), ["id", *origin, "split"]
@@ -95,14 +95,14 @@ def _publish(
     version: str,
     file_format: str,
     **details: Any,
-) -> None:
+) -> Prepared:
     spark = prepared.table.sparkSession
     with editions.publish(spark, path, featurizer=prepared.featurizer.to_json(), **details) as new:
-        in_parallel(
-            spark,
-            partial(write_datasets, new, version, prepared.table, prepared.features, file_format),
-            partial(new.write_all, side_outputs),
-        )
+        # Stored first, so that a row is converted and encoded once and not once per dataset.
+        store, list_findings = partial(materialize, prepared.table), partial(new.write_all, side_outputs)
+        table, _ = in_parallel(spark, store, list_findings)
+        write_datasets(new, version, table, prepared.features, file_format)
+    return replace(prepared, table=table)
 
 
 def prepare_cities(
@@ -122,8 +122,7 @@ def prepare_cities(
     path = version_path(output_dir, version)
     prepared = build_city_features(open_cities(spark, cities), options)
     side_outputs = {"unreadable": prepared.unreadable}
-    _publish(prepared, side_outputs, path, version, file_format, cities=list(cities), **details)
-    return prepared
+    return _publish(prepared, side_outputs, path, version, file_format, cities=list(cities), **details)
 
 
 def prepare_exports(
@@ -143,8 +142,7 @@ def prepare_exports(
         "unreadable": exports.unreadable.unionByName(prepared.unreadable),
         "quarantine": exports.quarantine,
     }
-    _publish(prepared, side_outputs, path, version, file_format)
-    return prepared
+    return _publish(prepared, side_outputs, path, version, file_format)
 
 
 def stage_shapes(cities: Mapping[str, DataFrame], options: Options = Options()) -> DataFrame:

@@ -62,7 +62,7 @@ def publish_indicators(
     """Publish the ``keep`` columns with one named 0/1 column per indicator, and return them as
     stored. The edition's ``columns`` table maps each value to its column."""
     spark = raw.sparkSession
-    encoded = cleaning.parse_lists(raw).select(*keep, *encoder.columns())
+    encoded = encoder.transform(cleaning.parse_lists(raw), keep).selectExpr(*keep, *encoder.names)
     with editions.publish(spark, output_dir, encoder=encoder.to_json()) as edition:
         edition.write_all({"indicators": encoded, "columns": encoder.name_table(spark)})
     return edition.read("indicators")

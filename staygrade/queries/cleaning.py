@@ -7,7 +7,7 @@ from staygrade import listings
 from staygrade.functions.columns import count_true
 from staygrade.functions.parsing import first_number
 from staygrade.operators.imputation import impute_by_sampling
-from staygrade.operators.ordering import number_rows, row_positions
+from staygrade.operators.ordering import number_rows, row_positions, with_positions
 from staygrade.operators.profiling import count_missing
 from staygrade.operators.projections import null_above
 from staygrade.plans import cleaning
@@ -33,7 +33,7 @@ def drop_repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of identical rows, and how many copies the set has."""
     rows = city_rows(spark, data_dir)
     ids = row_positions(rows, cleaning.ROW_ORDER)
-    first = cleaning.drop_repeats(rows, "copies").join(ids, list(cleaning.ROW_ORDER))
+    first = with_positions(cleaning.drop_repeats(rows, "copies"), ids)
     return first.select("id", *CITY_ROW, "listing_id", "copies")
 
 

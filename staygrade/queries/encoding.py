@@ -11,7 +11,7 @@ from staygrade.listings import LIST_COLUMNS, MIN_PROPERTY_ROWS, TOP_AMENITIES
 from staygrade.operators import vocabulary
 from staygrade.operators.encoders import Encoder, fit_multi_hot, fit_one_hot, fit_top_multi_hot
 from staygrade.operators.splits import split_train_test
-from staygrade.plans.cleaning import parse_lists, row_order
+from staygrade.plans.cleaning import ROW_ORDER, parse_lists
 from staygrade.plans.featurizer import fit_encoder
 from staygrade.plans.scoring import load_encoder, publish_indicators, save_encoder
 from staygrade.queries.inputs import (
@@ -73,8 +73,8 @@ LIST_VOCABULARY_SQL = f"""
 
 def top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent amenities, which become features."""
-    top = vocabulary.top_elements(_parsed(spark, data_dir), "amenities", row_order(), TOP_AMENITIES)
-    rows = [(amenity, rank, count) for rank, (amenity, count) in enumerate(top, 1)]
+    top = vocabulary.top_elements(_parsed(spark, data_dir), "amenities", ROW_ORDER, TOP_AMENITIES)
+    rows = [(amenity, rank, count) for rank, (amenity, count) in enumerate(top.items(), 1)]
     return local_frame(spark, rows, "amenity string, rank int, occurrences long")
 
 
@@ -89,7 +89,7 @@ TOP_AMENITIES_SQL = f"""
 def keep_top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's amenities without the infrequent ones, and how many those were."""
     parsed = _parsed(spark, data_dir)
-    top = dict(vocabulary.top_elements(parsed, "amenities", row_order(), TOP_AMENITIES))
+    top = vocabulary.top_elements(parsed, "amenities", ROW_ORDER, TOP_AMENITIES, ranked=False)
     kept = keep_elements(F.col("amenities"), list(top)).alias("amenities")
     cut = parsed.select(*CITY_ROW, kept, F.size("amenities").alias("n_before"))
     return cut.selectExpr(*CITY_ROW, "amenities", "n_before - size(amenities) AS n_removed")
@@ -122,7 +122,7 @@ MULTI_HOT_VERIFICATIONS_SQL = f"""
 def multi_hot_top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 feature per frequent amenity, written as columns and returned as an array."""
     parsed = _parsed(spark, data_dir)
-    encoder = Encoder.of([fit_top_multi_hot(parsed, "amenities", row_order(), TOP_AMENITIES)])
+    encoder = Encoder.of([fit_top_multi_hot(parsed, "amenities", ROW_ORDER, TOP_AMENITIES)])
     stored = publish_indicators(parsed, encoder, work_folder(spark, "amenities"), CITY_ROW)
     packed = stored.select(*CITY_ROW, encoder.as_array().alias("indicators"))
     return packed.withColumn("n_set", F.size(F.array_remove("indicators", 0)))
@@ -175,7 +175,7 @@ ONE_HOT_CATEGORIES_SQL = f"""
 def encode_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's indicators under a saved encoder that was learned from the cities."""
     folder = work_folder(spark, "encoded-feed")
-    save_encoder(spark, fit_encoder(_parsed(spark, data_dir), row_order()), f"{folder}/encoder")
+    save_encoder(spark, fit_encoder(_parsed(spark, data_dir), ROW_ORDER), f"{folder}/encoder")
     encoder = load_encoder(spark, f"{folder}/encoder")
     feed = read_table(spark, data_dir, "listing_feed")
     feed = feed.select("delivery_id", *(part.source for part in encoder.parts)).distinct()
@@ -203,6 +203,6 @@ ENCODE_NEW_LISTINGS_SQL = f"""
 def encode_from_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators learned after the split, so that test rows cannot leak into the encoding."""
     rows = split_train_test(_parsed(spark, data_dir), CITY_ROW, listings.TEST_SHARE, listings.SEED)
-    encoder = fit_encoder(rows.where("split = 'train'"), row_order())
-    encoded = rows.select(*CITY_ROW, "split", *encoder.columns())
+    encoder = fit_encoder(rows.where("split = 'train'"), ROW_ORDER)
+    encoded = encoder.transform(rows, keep=CITY_ROW)
     return encoded.select(*CITY_ROW, "split", encoder.active_labels().alias("indicators"))

@@ -15,8 +15,8 @@ from staygrade.sources.tables import read_table
 
 FEATURE_BINS = 256
 
-_NUMBERS = """(
-    SELECT if(isnan(COLUMNS(*)), NULL, COLUMNS(*)::DOUBLE)
+_NUMBERS = f"""(
+    SELECT if({each(inputs.PRESENT_SQL, ["COLUMNS(*)"])}, COLUMNS(*)::DOUBLE, NULL)
     FROM (SELECT * EXCLUDE (city, neighbourhood, room_type, instant_bookable, last_review)
           FROM listings_prepared))"""
 

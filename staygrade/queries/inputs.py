@@ -33,7 +33,9 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 _NUMBERS = [name for name, kind in listings.LISTING_TYPES.items() if kind.typeName() == "double"]
-WITHOUT_NAN_SQL = "if(isnan({}), NULL, {}) AS {}"
+# DuckDB answers isnan from Parquet statistics, which leave NaN out, so the text is tested instead.
+PRESENT_SQL = "{}::VARCHAR NOT LIKE '%nan'"
+WITHOUT_NAN_SQL = f"if({PRESENT_SQL}, {{}}, NULL) AS {{}}"
 
 CITY_ROWS_SQL = f"""(
     SELECT row_number() OVER (ORDER BY city, row_no) - 1 AS id,

@@ -18,7 +18,7 @@ from staygrade.operators.projections import (
 from staygrade.plans import preparation
 from staygrade.plans.cleaning import DAY_COLUMNS
 from staygrade.plans.featurizer import Options
-from staygrade.queries.inputs import cities
+from staygrade.queries.inputs import PRESENT_SQL, cities, each
 from staygrade.session import in_parallel, local_frame
 from staygrade.sources import editions
 from staygrade.sources.datasets import load_split, version_path, write_datasets
@@ -106,8 +106,8 @@ def numeric_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-NUMERIC_FEATURE_TABLE_SQL = """
-    SELECT if(isnan(COLUMNS(*)) IS FALSE, COLUMNS(*), 0)
+NUMERIC_FEATURE_TABLE_SQL = f"""
+    SELECT if({each(PRESENT_SQL, ["COLUMNS(*)"])}, COLUMNS(*), 0)
     FROM (SELECT * EXCLUDE (city, neighbourhood, room_type, instant_bookable, last_review)
           FROM listings_prepared)"""
 

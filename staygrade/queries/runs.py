@@ -9,7 +9,7 @@ from staygrade.operators import evaluation
 from staygrade.operators.early_stopping import patience_verdicts, usable_rounds
 from staygrade.operators.sketches import approx_quantiles
 from staygrade.plans import run_reports
-from staygrade.queries.inputs import WITHOUT_NAN_SQL, each
+from staygrade.queries.inputs import PRESENT_SQL, WITHOUT_NAN_SQL, each
 from staygrade.sources.keyed_tables import read_keyed, upsert
 from staygrade.sources.scratch import work_folder
 from staygrade.sources.tables import read_table
@@ -26,12 +26,12 @@ def _predictions(spark: SparkSession, data_dir: str, split: str | None = None) -
     return run_reports.usable_predictions(read_table(spark, data_dir, "run_predictions"), split)
 
 
-USABLE_PREDICTIONS_SQL = """(
+USABLE_PREDICTIONS_SQL = f"""(
     SELECT DISTINCT run_id, id, split, y_true, y_pred, y_true - y_pred AS error
-    FROM run_predictions WHERE NOT isnan(y_true) AND NOT isnan(y_pred))"""
-USABLE_ROUNDS_SQL = (
-    "(SELECT DISTINCT run_id, round_no, val_rmse FROM run_rounds WHERE NOT isnan(val_rmse))"
-)
+    FROM run_predictions WHERE {each(PRESENT_SQL, ["y_true", "y_pred"], " AND ")})"""
+USABLE_ROUNDS_SQL = f"""(
+    SELECT DISTINCT run_id, round_no, val_rmse
+    FROM run_rounds WHERE {each(PRESENT_SQL, ["val_rmse"])})"""
 _TEST_ROWS = f"(FROM {USABLE_PREDICTIONS_SQL} WHERE split = 'test')"
 _BIN = "if(hi = lo, 0, least(floor(({} - lo) / (hi - lo) * 20), 19))::INTEGER"
 
