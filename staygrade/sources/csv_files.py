@@ -27,7 +27,7 @@ MISSING_MARKS = (
 # Larger files are cut into pieces for many tasks; smaller ones are parsed whole, with no shuffle.
 SPLIT_ABOVE_BYTES = 32 << 20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -129,19 +129,20 @@ def _record_pieces(scan: DataFrame) -> DataFrame:
     # One stray quote would turn the rest of a file into a single record, so it is refused.
     closed = F.concat_ws("", F.when(continues, '"'), "text", F.when(stays_open, '"'))
     broken = F.raise_error(F.format_string("broken quoting in %s after byte %d", "file", "block"))
-    starts = F.when(closed.rlike(_WELL_QUOTED), ~continues).otherwise(broken)
+    is_data = continues | ~F.col("text").isin("", "\r")
+    starts = F.when(closed.rlike(_WELL_QUOTED), is_data & ~continues).otherwise(broken)
     so_far = Window.partitionBy("file", "block").orderBy("line")
     return (
-        lines.where(continues | ~F.col("text").isin("", "\r"))
-        .withColumn("piece", F.count_if(starts).over(so_far))
+        lines.withColumns({"piece": F.count_if(starts).over(so_far), "text": F.when(is_data, lines.text)})
         .groupBy("file", "block", "piece")
         .agg(_joined_lines("line").alias("text"))
     )
 
 
 def _joined_lines(order: str) -> Column:
-    """The lines of one record as one text."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
+    """The lines of one record as one text; null if there are none."""
+    lines = F.collect_list(F.when(F.col("text").isNotNull(), F.struct(order, "text")))
+    return F.when(F.size(lines) > 0, F.array_join(F.sort_array(lines)["text"], "\n"))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from staygrade.listings import DATA_TYPES, REQUIRED_COLUMNS
 from staygrade.operators.ordering import number_rows
@@ -16,6 +16,7 @@ CITY_TABLES = {"Los Angeles": "listings_la", "New York": "listings_ny"}
 
 # A DataFrame, or the path of a Parquet table or of headed CSV. Tables need a unique ``row_no``.
 CitySource = DataFrame | str
+_CSV_ORDER = ("file", "record_no")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,20 +46,33 @@ def check_listings(df: DataFrame, what: str) -> DataFrame:
     return df.withColumns(widened) if widened else df
 
 
+def open_table(
+    spark: SparkSession, path: str, declared: Mapping[str, DataType] = DATA_TYPES
+) -> DataFrame:
+    """A Parquet table, or headed CSV in which the columns that are not ``declared`` are inferred."""
+    if _is_parquet(path):
+        filesystem.require_path(spark, path)
+        return spark.read.parquet(path)
+    return csv_files.read_csv(spark, path, declared).drop(*_CSV_ORDER)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _numbered_csv(spark: SparkSession, path: str) -> DataFrame:
+    rows = csv_files.read_csv(spark, path, DATA_TYPES)
+    if filesystem.is_file(spark, path):
+        return rows.withColumn("row_no", F.col("record_no")).drop(*_CSV_ORDER)
+    return number_rows(rows, _CSV_ORDER, "row_no").drop(*_CSV_ORDER)
+
+
 def open_city(spark: SparkSession, city: str, source: CitySource) -> DataFrame:
     """One city's raw listings, with their order in ``row_no``."""
     if isinstance(source, DataFrame):
         rows = source
-    elif source.rstrip("/").endswith(".parquet"):
-        filesystem.require_path(spark, source)
-        rows = spark.read.parquet(source)
     else:
-        rows = csv_files.read_csv(spark, source, DATA_TYPES)
-        if filesystem.is_file(spark, source):
-            rows = rows.withColumnRenamed("record_no", "row_no")
-        else:
-            rows = number_rows(rows, ["file", "record_no"], "row_no")
-        rows = rows.drop("file", "record_no")
+        rows = open_table(spark, source) if _is_parquet(source) else _numbered_csv(spark, source)
     require_columns(rows.columns, ["row_no"], city)
     if "id" in rows.columns:
         raise ValueError(f"{city} has a column named id, which preparation adds itself")
