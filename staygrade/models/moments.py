@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
 
+# These bound what is collected: a few columns-by-columns matrices per group.
+MAX_COLUMNS = 2048
 MAX_GROUPS = 100
 # The partitions' results are merged in this many tasks per group before they are collected.
 _MERGE_TASKS = 32
@@ -91,7 +93,7 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
         totals: dict[str, Moments] = {}
         for batch in batches:
             groups = batch.column(0).dictionary_encode()
-            values = np.array([one.to_numpy(zero_copy_only=False) for one in batch.columns[1:]])
+            values = np.array([np.asarray(one) for one in batch.columns[1:]], dtype=float)
             for place, name in enumerate(groups.dictionary.to_pylist()):
                 members = groups.indices.to_numpy() == place
                 part = Moments.of(columns, values.compress(members, axis=1).T)
@@ -105,7 +107,9 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
         total = merged(parts["packed"].to_pylist())
         return pa.table({"group": parts["group"][:1], "packed": [total.pack().tobytes()]})
 
-    values = [f"CAST({quoted(name)} AS DOUBLE) AS c{place}" for place, name in enumerate(columns)]
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"{len(columns)} columns are more than the {MAX_COLUMNS} that fit")
+    values = [f"{quoted(name)} AS c{place}" for place, name in enumerate(columns)]
     partial = df.selectExpr(f"CAST({quoted(group)} AS STRING) AS g", *values)
     lanes = partial.mapInArrow(summarize, _PACKED).withColumn(
         "lane", F.spark_partition_id() % _MERGE_TASKS

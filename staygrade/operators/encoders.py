@@ -73,7 +73,7 @@ def fit_multi_hot(df: DataFrame, name: str) -> MultiHot:
 
 def fit_top_multi_hot(df: DataFrame, name: str, order_by: Sequence[str], k: int) -> MultiHot:
     """Learn the ``k`` most frequent elements of a list column."""
-    return MultiHot(name, sorted(top_elements(df, name, order_by, k, ranked=False)))
+    return MultiHot(name, sorted(top_elements(df, name, order_by, k)))
 
 
 def fit_one_hot(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
+from staygrade.operators.projections import numeric_columns
+from staygrade.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
@@ -26,14 +28,13 @@ def lookup(
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled, and the
     facts of the heaviest keys are salted over many tasks.
     """
-    spark, keys = facts.sparkSession, list(keys)
-    head = table.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows and head.nbytes <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(spark.createDataFrame(head, table.schema)), keys, how)
+    keys = list(keys)
+    if (small := _collect_if_small(table, broadcast_rows)) is not None:
+        return facts.join(F.broadcast(small), keys, how)
 
     heaviest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    heaviest = heaviest.select(*keys, F.lit(SALTS).alias("_ways"))
-    hot = F.broadcast(spark.createDataFrame(heaviest.toArrow(), heaviest.schema))
+    # Stored, so that both sides see the same hot keys even where their counts tie.
+    hot = F.broadcast(materialize(heaviest.select(*keys, F.lit(SALTS).alias("_ways"))))
     ways = F.coalesce("_ways", F.lit(1))
     one_salt = F.pmod(F.hash(*map(quoted, facts.columns)), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
@@ -42,13 +43,27 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _collect_if_small(table: DataFrame, max_rows: int) -> DataFrame | None:
+    head = table.limit(max_rows + 1)
+    try:
+        # A limit on rows bounds a table of numbers. Texts and lists are weighed before they move.
+        if numeric_columns(table) != table.columns:
+            (size,) = head.persist().selectExpr("sum(octet_length(to_json(struct(*))))").first()
+            if (size or 0) > BROADCAST_BYTES:
+                return None
+        rows = head.toArrow()
+    finally:
+        head.unpersist()
+    return table.sparkSession.createDataFrame(rows, table.schema) if len(rows) <= max_rows else None
+
+
 def pair_by_id(features: DataFrame, labels: DataFrame, key: str = "id") -> DataFrame:
     """Put each row's label beside its features. A row without a partner is left out."""
     return features.join(labels, key)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of very few files to all cores before heavy parsing.
+    """Deal out a scan of very few files to all cores before costly work on each row.
 
     A large input has more partitions than cores and is returned as it is.
     """

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from staygrade.functions.columns import quoted
-from staygrade.operators.projections import long_form, union_all
+from staygrade.functions.columns import column, quoted
+from staygrade.operators.projections import long_form, union_all, union_tagged
 from staygrade.session import local_frame
 
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 4000
-# 2 ** 15 registers estimate a distinct count with a standard error of 0.6%.
-DISTINCT_PRECISION = 15
+# 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
+DISTINCT_PRECISION = 14
 # Tracking this many items keeps each count within 1/4500 of the total.
 TRACKED_ITEMS = 10_000
 # The partitions' frequent-item sketches are merged in this many tasks before the last merge.
@@ -36,41 +36,40 @@ def approx_quantiles_by_column(
     return approx_quantiles(long_form(df, columns), ["column_name"], "value", shares)
 
 
-def approx_distinct(frames: Mapping[str, DataFrame], columns: Sequence[str], whole: str) -> DataFrame:
+def approx_distinct(
+    frames: Mapping[str, DataFrame], columns: Sequence[str], whole: str
+) -> DataFrame:
     """``n_values`` and ``approx_distinct`` per ``scope`` and ``column_name``.
 
     Each named frame is a scope, and ``whole`` names all of them together, which needs no further
     pass because sketches can be united. A list column's values are its elements.
     """
-    spark = next(iter(frames.values())).sparkSession
-    # One valueless row per scope and column, so that those without values are reported too.
-    blanks = [(scope, place, None) for scope in frames for place in range(len(columns))]
-    hashes = [local_frame(spark, blanks, "scope string, place int, hash long")]
-    for scope, df in frames.items():
-        per_column = (
-            f"transform({quoted(name)}, element -> xxhash64(element))"
-            if isinstance(df.schema[name].dataType, ArrayType)
-            else f"if({quoted(name)} IS NULL, NULL, array(xxhash64({quoted(name)})))"
-            for name in columns
-        )
-        values = df.selectExpr(f"posexplode_outer(array({', '.join(per_column)})) AS (place, all)")
-        hashes.append(
-            values.select(F.lit(scope).alias("scope"), "place", F.explode_outer("all").alias("hash"))
-        )
-    sketches = union_all(hashes).groupBy("scope", "place").agg(
-        F.count("hash").alias("n_values"),
-        F.hll_sketch_agg("hash", DISTINCT_PRECISION).alias("sketch"),
-    )
+
+    def sketches_of(df: DataFrame) -> DataFrame:
+        lists = [name for name in columns if isinstance(df.schema[name].dataType, ArrayType)]
+        tables = [df.select(F.explode_outer(column(name)).alias(name)) for name in lists]
+        tables.append(df.selectExpr(*(quoted(name) for name in columns if name not in lists)))
+        return union_all(_distinct_sketches(table) for table in tables if table.columns)
+
     return (
-        sketches.withColumn("scope", F.explode(F.array("scope", F.lit(whole))))
-        .groupBy("scope", F.get(F.lit(list(columns)), "place").alias("column_name"))
+        union_tagged({scope: sketches_of(df) for scope, df in frames.items()}, "scope")
+        .withColumn("scope", F.explode(F.array("scope", F.lit(whole))))
+        .groupBy("scope", "column_name")
         .agg(
-            F.sum("n_values").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+            F.sum("summary.n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("approx_distinct"),
         )
     )
 
 
+def _distinct_sketches(df: DataFrame) -> DataFrame:
+    # Values are hashed first, because the sketch takes no doubles and skips empty text.
+    summary = """named_struct('n_values', count({0}), 'sketch',
+        hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), {1})) AS {0}"""
+    summaries = (summary.format(quoted(name), DISTINCT_PRECISION) for name in df.columns)
+    return df.selectExpr(*summaries).unpivot([], None, "column_name", "summary")
+
+
 def approx_top_values(df: DataFrame, name: str, k: int) -> DataFrame:
     """The ``k`` most frequent texts of a column: ``rank``, the text, ``approx_count`` and the
     exact ``total`` of non-null values."""

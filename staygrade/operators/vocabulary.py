@@ -1,9 +1,9 @@
 """Count the levels of a column and the elements of a list column."""
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import islice, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import column
@@ -13,7 +13,6 @@ from staygrade.operators.projections import union_all
 
 # The level that rare levels are merged into.
 OTHER = "Other"
-_SPARE_ROWS = 50
 
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
@@ -74,31 +73,34 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "element", position, "occurrences", "n_rows")
 
 
-def top_elements(
-    df: DataFrame, name: str, order_by: Sequence[str], k: int, ranked: bool = True
-) -> dict[str, int]:
+def top_elements(df: DataFrame, name: str, order_by: Sequence[str], k: int) -> dict[str, int]:
     """The ``k`` most frequent list elements with their counts, most frequent first.
 
-    Ties go to the element seen first: by the rows' ``order_by`` columns, then by place in the
-    list. That takes a second pass, which is only made if there is a tie. Without ``ranked``, only
-    a tie for the last place counts, and the order among the winners is left open.
+    Ties go to the element seen first: by row, then by place in the list. ``order_by`` is a key of
+    the rows that ends in a row number, after any columns that tell a few sources apart.
     """
-    elements = list_elements(df, column(name), *order_by)
-    counts = elements.groupBy("element").count()
-    # One row more than needed shows a tie for the last place; the rest usually hold all of it.
-    head = dict(counts.orderBy(F.desc("count"), "element").take(k + 1 + _SPARE_ROWS))
-    sizes = list(head.values())
-    contested = pairwise(sizes[: k + 1] if ranked else sizes[k - 1 : k + 1])
-    ties = {size for size, next_size in contested if size == next_size}
-    if not ties:
-        return dict(islice(head.items(), k))
-
-    settled = {element: size for element, size in head.items() if size not in ties}
-    if len(head) > k + _SPARE_ROWS and sizes[-1] in ties:
-        rivals = elements.where(~F.col("element").isin(list(settled)))
-    else:
-        rivals = elements.where(F.col("element").isin(list(head.keys() - settled)))
-    first_seen = F.min(F.struct(*order_by, "place")).alias("first_seen")
-    ordered = rivals.groupBy("element").agg(F.count("*").alias("count"), first_seen)
-    winners = ordered.orderBy(F.desc("count"), "first_seen").select("element", "count").take(k)
-    return dict(sorted([*settled.items(), *winners], key=lambda item: -item[1])[:k])
+    *source, row_no = order_by
+    # Counted per source first: Spark hashes for the minimum of a number, but sorts for a struct.
+    ranking = (
+        list_elements(df, column(name), *order_by)
+        .groupBy("element", *source)
+        .agg(F.count("*").alias("size"), F.min(row_no).alias(row_no))
+        .groupBy("element")
+        .agg(F.sum("size").alias("size"), F.min(F.struct(*order_by)).alias("first_row"))
+        .orderBy(F.desc("size"), "first_row")
+    )
+    # Elements that still tie for the last place all stand in one list, which bounds this loop.
+    limit = 2 * k
+    while len(head := ranking.take(limit)) == limit > 0 and head[-1][1:] == head[k - 1][1:]:
+        limit *= 8
+
+    standings = Counter(row[1:] for row in head)
+    contested = {row.first_row[row_no] for row in head[:k] if standings[row[1:]] > 1}
+    lists = df.where(F.col(row_no).isin(contested)).select(F.struct(*order_by), column(name))
+    lists = dict(lists.collect()) if contested else {}
+
+    def standing(row: Row) -> tuple:
+        place = lists[row.first_row].index(row.element) if row.first_row in lists else 0
+        return -row.size, row.first_row, place
+
+    return {row.element: row.size for row in sorted(head, key=standing)[:k]}

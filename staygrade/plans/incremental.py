@@ -58,7 +58,8 @@ class CurrentListings:
         """
         captured_at = F.col("captured_at").cast("timestamp_ntz")
         rows = nan_to_null(feed).select(*RECORD_COLUMNS, captured_at, "delivery_id")
-        stored = self.read().select(
+        touched = self.read().join(rows.select(*LISTING_KEY).distinct(), list(LISTING_KEY), "semi")
+        stored = touched.select(
             *LISTING_KEY, F.struct(*CAPTURE_ORDER).alias("stored"), F.col("status").alias("was")
         )
         latest = keep_latest(rows.where("listing_id IS NOT NULL"), LISTING_KEY, CAPTURE_ORDER)
@@ -89,7 +90,8 @@ class CurrentListings:
 class DistinctListings:
     """Every distinct listing record under an id that never changes. Stored rows are not rewritten.
 
-    Each edition adds ``rows``, and the ``deliveries`` that it numbered, appended or not.
+    Each edition adds ``rows``, and the ``deliveries`` that it numbered, appended or not. A row is
+    stored with the SHA-256 of its record, so an append reads that one column of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -103,7 +105,7 @@ class DistinctListings:
         ids = row_positions(stacked, cleaning.ROW_ORDER)
         rows = with_positions(cleaning.drop_repeats(stacked), ids)
         rows = rows.drop(*cleaning.ROW_ORDER).withColumn("delivery_id", F.lit(None).cast("long"))
-        self._add(rows, rows.select("delivery_id").limit(0), ids.count())
+        self._add(_with_digest(rows), rows.select("delivery_id").limit(0), ids.count())
 
     def append(self, feed: DataFrame) -> None:
         """Number the deliveries that are new, and store those whose record was never seen."""
@@ -114,12 +116,8 @@ class DistinctListings:
         ids = row_positions(unnumbered, ["delivery_id"]).withColumn("id", F.col("id") + next_id)
 
         records = nan_to_null(feed).select(*RECORD_COLUMNS, "delivery_id")
-        first = with_positions(keep_first(records, ["delivery_id"]), ids).alias("new")
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in RECORD_COLUMNS))
-        # Only the few stored rows that share a hash with a delivery are shuffled to be compared.
-        digest = F.xxhash64(*RECORD_COLUMNS).alias("digest")
-        alike = stored.select(*RECORD_COLUMNS, digest).join(records.select(digest), "digest", "semi")
-        unseen = first.join(alike.alias("old"), same, "left_anti")
+        first = _with_digest(with_positions(keep_first(records, ["delivery_id"]), ids))
+        unseen = first.join(stored.select("digest").distinct(), "digest", "left_anti")
         rows = stored.limit(0).unionByName(unseen, allowMissingColumns=True)
         self._add(rows, ids.select("delivery_id"), next_id + ids.count())
 
@@ -130,3 +128,7 @@ class DistinctListings:
     def _add(self, rows: DataFrame, numbered: DataFrame, next_id: int) -> None:
         with editions.publish(self.spark, self.folder, next_id=next_id) as edition:
             edition.write_all({"rows": rows, "deliveries": numbered})
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256)))

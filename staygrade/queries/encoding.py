@@ -89,7 +89,7 @@ TOP_AMENITIES_SQL = f"""
 def keep_top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's amenities without the infrequent ones, and how many those were."""
     parsed = _parsed(spark, data_dir)
-    top = vocabulary.top_elements(parsed, "amenities", ROW_ORDER, TOP_AMENITIES, ranked=False)
+    top = vocabulary.top_elements(parsed, "amenities", ROW_ORDER, TOP_AMENITIES)
     kept = keep_elements(F.col("amenities"), list(top)).alias("amenities")
     cut = parsed.select(*CITY_ROW, kept, F.size("amenities").alias("n_before"))
     return cut.selectExpr(*CITY_ROW, "amenities", "n_before - size(amenities) AS n_removed")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staygrade.listings import LISTING_COLUMNS, RATING, TOP_AMENITIES
 from staygrade.operators import profiling, sketches
+from staygrade.operators.joins import spread
 from staygrade.operators.projections import nan_to_null, numeric_columns
 from staygrade.operators.vocabulary import list_elements
 from staygrade.plans import exploration
@@ -111,7 +112,7 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut points that divide every training feature into equally full bins."""
     x = read_table(spark, data_dir, "x_train").drop("id")
     shares = [k / FEATURE_BINS for k in range(1, FEATURE_BINS)]
-    edges = sketches.approx_quantiles_by_column(x, x.columns, shares)
+    edges = sketches.approx_quantiles_by_column(spread(x), x.columns, shares)
     edges = edges.select("column_name", F.posexplode("quantiles"), "n_rows")
     return edges.selectExpr("column_name AS feature", "pos + 1 AS k", "col AS edge", "n_rows")
 

@@ -15,6 +15,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default, listing a batch of exports takes a task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # The JVM never compiles longer methods, which rows of a hundred features would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams remember a key per row for good, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every Column makes wide projections three times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

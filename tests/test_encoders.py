@@ -32,7 +32,12 @@ def test_ties_among_top_elements_go_to_the_first_seen(spark, kinds, k):
     values = [[str(draw.randrange(kinds)) for _ in range(5)] for _ in range(60)]
     expected = Counter(tag for tags in values for tag in tags).most_common(k)
     assert list(top_elements(lists(spark, values), "tags", ["id"], k).items()) == expected
-    assert top_elements(lists(spark, values), "tags", ["id"], k, ranked=False) == dict(expected)
+
+
+def test_a_long_tie_within_one_list_goes_by_place(spark):
+    frame = lists(spark, [[str(n) for n in range(900, 0, -1)], ["5"]])
+    assert list(top_elements(frame, "tags", ["id"], 3)) == ["5", "900", "899"]
+    assert top_elements(frame, "tags", ["id"], 0) == {}
 
 
 def test_multi_hot_ignores_repeats_nulls_and_unseen_elements(spark):
