@@ -12,6 +12,7 @@ from staygrade.listings import RATING, SEED, TEST_SHARE, VERSION
 from staygrade.plans import end_to_end, linear_training, preparation, scoring, tuning
 from staygrade.plans.featurizer import Options
 from staygrade.session import build_session
+from staygrade.sources import editions
 from staygrade.sources.tables import open_table
 from staygrade.streaming.ingest import ingest_exports
 
@@ -71,6 +72,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_exports(spark, args.landing, args.output_dir, every=args.every).awaitTermination()
 
 
+def _editions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show where an output's current files lie, and which folders are no longer needed."""
+    print("current", editions.current(spark, args.output).folder)
+    for folder in editions.superseded(spark, args.output):
+        print("superseded", folder)
+
+
 def _options(args: argparse.Namespace) -> Options:
     return Options(**{option.name: getattr(args, option.name) for option in fields(Options)})
 
@@ -106,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "--listings", "--model", "--output-dir")
     regress = command("regress", _regress, "--table")
     ingest = command("ingest", _ingest, "--landing", "--output-dir")
+    command("editions", _editions, "--output")
 
     city = {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "CSV or .parquet"}
     inputs = prepare.add_mutually_exclusive_group(required=True)

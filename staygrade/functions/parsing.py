@@ -23,7 +23,8 @@ AMOUNT_MARKS = "$,%"
 _ESCAPE = r"""\\(?:["'\\/bfnrt]|u[0-9a-fA-F]{4})"""
 _STRING = rf"""(?:"[^"\\]*+(?:{_ESCAPE}[^"\\]*+)*+"|'[^'\\]*+(?:{_ESCAPE}[^'\\]*+)*+')"""
 _SPACE = r"[ \t\r\n]*+"
-LIST_TEXT = rf"\A{_SPACE}\[{_SPACE}(?:{_STRING}{_SPACE}(?:,{_SPACE}{_STRING}{_SPACE})*+)?\]{_SPACE}\z"
+_ELEMENT = f"{_SPACE}{_STRING}{_SPACE}"
+LIST_TEXT = rf"\A{_SPACE}\[(?:{_ELEMENT}(?:,{_ELEMENT})*+|{_SPACE})\]{_SPACE}\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -52,12 +53,14 @@ def parse_percent(text: Column) -> Column:
 
 
 def is_blank_amount(text: Column) -> Column:
-    """Whether an amount holds nothing but formatting, like ``$``. It has no value but is no error."""
+    """Whether an amount is only formatting, like ``$``. That has no value but is no error."""
     return F.translate(text, AMOUNT_MARKS + " ", "") == ""
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written as ``yyyy-MM-dd``; a valid time of day after it is ignored."""
+def parse_date(text: Column, pattern: str | None = None) -> Column:
+    """A real day in a Spark date pattern, or else as ``yyyy-MM-dd`` with an optional valid time."""
+    if pattern:
+        return F.try_to_date(text, pattern)
     return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10)).try_cast("date")
 
 

@@ -153,7 +153,9 @@ class BoostedModel:
                     rule = None, None, tree.value[node]
                 rows.append((round_no, node, paths[node], tree.n_rows[node], *rule))
         place = "round_no int, node int, path string, n_rows long"
-        return local_frame(spark, rows, f"{place}, feature string, threshold double, leaf_value double")
+        return local_frame(
+            spark, rows, f"{place}, feature string, threshold double, leaf_value double"
+        )
 
     def top_features(self, k: int = TOP_FEATURES) -> list[tuple[int, str, int, int]]:
         """Rows of ``TOP_FEATURES_SCHEMA`` for the features tested most often; ties go by name."""

@@ -136,7 +136,9 @@ def predict_by_group(df: DataFrame, group: str, models: Mapping[str, LinearModel
     schema = "_group string, _intercept double, _means array<double>, _slopes array<double>"
     table = local_frame(df.sparkSession, rows, schema)
     features = next(iter(models.values())).features if models else []
-    products = [f"({quoted(name)} - _means[{at}]) * _slopes[{at}]" for at, name in enumerate(features)]
+    products = [
+        f"({quoted(name)} - _means[{at}]) * _slopes[{at}]" for at, name in enumerate(features)
+    ]
     joined = df.join(F.broadcast(table), column(group).cast("string") == F.col("_group"))
     prediction = F.expr(_balanced_sum(["_intercept", *products]))
     return joined.withColumn("y_pred", prediction).drop(*table.columns)

@@ -49,13 +49,14 @@ class Moments:
         # The pairwise update of Chan, Golub and LeVeque, which stays accurate far from zero.
         count = self.count + other.count
         gap = other.mean - self.mean
+        between = np.outer(gap, gap) * (self.count * other.count / count)
         return type(self)(
             self.names,
             count,
             self.mean + gap * (other.count / count),
             np.minimum(self.minimum, other.minimum),
             np.maximum(self.maximum, other.maximum),
-            self.comoment + other.comoment + np.outer(gap, gap) * (self.count * other.count / count),
+            self.comoment + other.comoment + between,
         )
 
     def select(self, names: Sequence[str]) -> Self:

@@ -50,7 +50,8 @@ class Scaler:
 
     def stats_table(self, spark: SparkSession) -> DataFrame:
         figures = zip(self.features, self.means, self.scales, self.constant)
-        return local_frame(spark, [(name, self.n_rows, *rest) for name, *rest in figures], STATS_SCHEMA)
+        rows = [(name, self.n_rows, *rest) for name, *rest in figures]
+        return local_frame(spark, rows, STATS_SCHEMA)
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:

@@ -1,26 +1,46 @@
-"""Reduce repeated rows to one. Both operators aggregate before they shuffle, so a row that is
-copied a billion times crosses the network once per input partition."""
+"""Reduce repeated rows to one.
 
-from collections.abc import Sequence
+Rows are aggregated before they are shuffled, so one that is copied a billion times crosses the
+network once per input partition.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
 
 
-def keep_first(df: DataFrame, order_by: Sequence[str], count_as: str | None = None) -> DataFrame:
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The SHA-256 of some columns: 32 bytes that stand for a row when rows are compared."""
+    kinds = dict(df.dtypes)
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = (quoted(name) + (" + 0D" if kinds[name] == "double" else "") for name in columns)
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
+
+
+def keep_first(
+    df: DataFrame,
+    order_by: Sequence[str],
+    keep: Collection[str] | None = None,
+    count_as: str | None = None,
+) -> DataFrame:
     """Of the rows that agree in every column but ``order_by``, keep the first in that order.
 
-    Nulls compare equal. ``count_as`` names an extra column for the size of each set.
+    Nulls compare equal. If only the ``keep`` columns are needed afterwards, the others are compared
+    by their digest and never shuffled. ``count_as`` names a column for the size of each set.
     """
-    groups = df.groupBy(*(quoted(name) for name in df.columns if name not in order_by))
+    compared = [name for name in df.columns if name not in order_by]
+    dropped = [] if keep is None else [name for name in compared if name not in keep]
+    digest = [row_digest(df, dropped).alias("_digest")] if dropped else []
+    groups = df.groupBy(*digest, *(quoted(name) for name in compared if name not in dropped))
     size = [F.count("*").alias(count_as)] if count_as else []
     if len(order_by) == 1:
         # A plain minimum runs as a hash aggregate; the minimum of a struct needs a sort.
-        return groups.agg(F.min(order_by[0]).alias(order_by[0]), *size)
+        return groups.agg(F.min(order_by[0]).alias(order_by[0]), *size).drop("_digest")
     first = groups.agg(F.min(F.struct(*order_by)).alias("_first"), *size)
-    return first.select("*", "_first.*").drop("_first")
+    return first.select("*", "_first.*").drop("_first", "_digest")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

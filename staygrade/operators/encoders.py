@@ -36,9 +36,11 @@ class MultiHot:
             return df
         # One hash lookup per element, where array_contains would scan the list once per value.
         counter = CountVectorizerModel.from_vocabulary(self.values, "_list", "_counts")
-        counted = counter.transform(df.withColumn("_list", F.coalesce(column(self.source), F.array())))
-        counted = counted.withColumn("_counts", vector_to_array(F.col("_counts")))
-        flags = (f"if(get(_counts, {at}) > 0, 1, 0) AS {quoted(name)}" for at, name in enumerate(names))
+        lists = df.withColumn("_list", F.coalesce(column(self.source), F.array()))
+        counted = counter.transform(lists).withColumn("_counts", vector_to_array(F.col("_counts")))
+        flags = (
+            f"if(get(_counts, {at}) > 0, 1, 0) AS {quoted(name)}" for at, name in enumerate(names)
+        )
         return counted.selectExpr("* EXCEPT (_list, _counts)", *flags)
 
 
@@ -150,7 +152,7 @@ class Encoder:
         return F.expr(f"CAST(array({', '.join(map(quoted, self.names))}) AS ARRAY<INT>)")
 
     def long_form(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per transformed row and indicator: its label as ``feature``, and its ``value``."""
+        """One row per transformed row and indicator: its ``feature`` label and ``value``."""
         labels = F.lit([one.label for one in self.indicators]).cast("array<string>")
         rows = encoded.select(*keep, F.posexplode(self.as_array()).alias("_place", "value"))
         return rows.select(*keep, F.get(labels, "_place").alias("feature"), "value")

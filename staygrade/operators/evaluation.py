@@ -40,7 +40,7 @@ def metrics_by_split(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def metrics_summary(by_split: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Turn ``metrics_by_split`` into one row per ``metric``, ``train`` and ``test`` side by side."""
+    """Turn ``metrics_by_split`` into one row per ``metric``, with ``train`` and ``test``."""
     rows = (
         F.struct(
             F.lit(name).alias("metric"),

@@ -76,7 +76,10 @@ def running(
         .orderBy(F.asc_nulls_first("_own"), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    results = {"running": combine("_value").over(so_far), "overall": F.first("overall").over(so_far)}
+    results = {
+        "running": combine("_value").over(so_far),
+        "overall": F.first("overall").over(so_far),
+    }
     together = rows.unionByName(leads, allowMissingColumns=True).withColumns(results)
     return together.where("_own").drop("_value", "_own")
 

@@ -44,7 +44,9 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         names.join(summary, "column_name", "left")
         .join(quartiles, "column_name", "left")
         .fillna(0, ["n_values", "n_missing"])
-        .select("column_name", "n_values", "n_missing", "mean", "sd", "minimum", *QUARTILES, "maximum")
+        .select(
+            "column_name", "n_values", "n_missing", "mean", "sd", "minimum", *QUARTILES, "maximum"
+        )
     )
 
 
@@ -89,5 +91,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = []
     for a, b in combinations(range(len(names)), 2):
         scale = deviation[a] * deviation[b]
-        rows.append((names[a], names[b], min(max(covariance[a, b] / scale, -1), 1) if scale else None))
-    return local_frame(df.sparkSession, rows, "feature_a string, feature_b string, correlation double")
+        correlation = min(max(covariance[a, b] / scale, -1), 1) if scale else None
+        rows.append((names[a], names[b], correlation))
+    schema = "feature_a string, feature_b string, correlation double"
+    return local_frame(df.sparkSession, rows, schema)

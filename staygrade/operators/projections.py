@@ -9,6 +9,8 @@ from pyspark.sql.types import NumericType
 
 from staygrade.functions.columns import column, quoted
 
+_FLOATING = ("double", "float")
+
 
 def require_columns(present: Collection[str], required: Iterable[str], what: str) -> None:
     """Fail with the names of all required columns that are absent."""
@@ -32,7 +34,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(
         *(
             f"nanvl({quoted(name)}, NULL) AS {quoted(name)}"
-            if kind in ("double", "float")
+            if kind in _FLOATING
             else quoted(name)
             for name, kind in df.dtypes
         )
@@ -46,7 +48,7 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = dict(df.dtypes)
     checks = [f"{quoted(name)} IS NOT NULL" for name in columns]
-    checks += [f"NOT isnan({quoted(name)})" for name in columns if kinds[name] in ("double", "float")]
+    checks += [f"NOT isnan({quoted(name)})" for name in columns if kinds[name] in _FLOATING]
     return df.where(" AND ".join(checks))
 
 
@@ -61,7 +63,7 @@ def fill_from(df: DataFrame, name: str, fallback: Column) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
-    """The names of the numeric columns, in table order. Text, dates and booleans are not numeric."""
+    """The names of the numeric columns, in table order. Dates and booleans do not count."""
     return [
         field.name
         for field in df.schema

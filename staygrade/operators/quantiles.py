@@ -43,7 +43,9 @@ def exact_quantiles(
     return counts.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in shares.items()))
 
 
-def centred_ranks(df: DataFrame, by: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+def centred_ranks(
+    df: DataFrame, by: Sequence[str], value: str, weight: str, name: str
+) -> DataFrame:
     """For each distinct value of a group, its rank minus the group's mean rank.
 
     Tied rows share their average rank.

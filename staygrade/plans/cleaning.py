@@ -39,9 +39,14 @@ def stack_cities(cities: Mapping[str, DataFrame]) -> DataFrame:
     return nan_to_null(union_all(tagged))
 
 
-def drop_repeats(stacked: DataFrame, count_as: str | None = None) -> DataFrame:
-    """Keep the first of each city's rows that are equal in every column but ``row_no``."""
-    return keep_first(stacked, ["row_no"], count_as)
+def drop_repeats(
+    stacked: DataFrame, keep: Sequence[str] | None = None, count_as: str | None = None
+) -> DataFrame:
+    """The first of each city's rows that are equal in every column but ``row_no``.
+
+    Naming the columns to ``keep`` saves shuffling the others.
+    """
+    return keep_first(stacked, ["row_no"], keep, count_as)
 
 
 def drop_unreviewed(df: DataFrame) -> DataFrame:
@@ -101,7 +106,8 @@ def problems(columns: Sequence[str] = tuple(PROBLEMS)) -> Column:
             f" 'problem', '{PROBLEMS[name]}', 'fatal', {name in FATAL_COLUMNS})"
         )
 
-    return F.array_compact(F.array(*(F.when(is_unreadable(name), finding(name)) for name in columns)))
+    findings = (F.when(is_unreadable(name), finding(name)) for name in columns)
+    return F.array_compact(F.array(*findings))
 
 
 def refuse_unreadable(df: DataFrame, columns: Sequence[str] = FATAL_COLUMNS) -> DataFrame:

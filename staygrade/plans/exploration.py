@@ -19,8 +19,8 @@ SEGMENT_LEVELS = ("city", "neighbourhood", "room_type")
 
 def amenity_rating_lift(stacked: DataFrame) -> DataFrame:
     """Per city and amenity, the mean rating of the distinct listings with it and without it."""
-    rated = cleaning.drop_repeats(drop_missing(stacked, [RATING]))
-    # Every listing also counts under a null amenity, which gives its city's totals in the same pass.
+    rated = cleaning.drop_repeats(drop_missing(stacked, [RATING]), ["city", RATING, "amenities"])
+    # Every listing also counts under a null amenity, which gives its city's totals.
     held = F.array_distinct(parse_string_list(F.col("amenities")))
     amenity = F.explode(F.array_append(held, F.lit(None).cast("string"))).alias("amenity")
     sums = materialize(
@@ -28,7 +28,7 @@ def amenity_rating_lift(stacked: DataFrame) -> DataFrame:
         .groupBy("city", "amenity")
         .agg(F.count("*").alias("n_with"), F.sum(RATING).alias("sum_with"))
     )
-    totals = sums.where("amenity IS NULL").selectExpr("city", "n_with AS n_all", "sum_with AS sum_all")
+    totals = sums.where("amenity IS NULL").drop("amenity").toDF("city", "n_all", "sum_all")
     means = lookup(sums.where("amenity IS NOT NULL"), totals, ["city"]).selectExpr(
         "city",
         "amenity",
@@ -46,7 +46,10 @@ def rating_by_segment(table: DataFrame) -> DataFrame:
     # Rows are counted once, at the finest depth; only those counts are copied to the other depths.
     finest = values.groupBy(*levels, "column_name", "value").count()
     rolled = finest.withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1))))).withColumns(
-        {name: F.when(F.col("depth") > at, F.col(name)).otherwise(ALL) for at, name in enumerate(levels)}
+        {
+            name: F.when(F.col("depth") > at, F.col(name)).otherwise(ALL)
+            for at, name in enumerate(levels)
+        }
     )
     keys = ["depth", *levels]
     n_rated = F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0))

@@ -34,7 +34,9 @@ class Options:
     night_limit: float = listings.NIGHT_LIMIT
 
 
-def fit_encoder(parsed: DataFrame, order_by: Sequence[str], options: Options = Options()) -> Encoder:
+def fit_encoder(
+    parsed: DataFrame, order_by: Sequence[str], options: Options = Options()
+) -> Encoder:
     """Learn the indicators of listings whose lists are parsed. Each part reads one column."""
     parts = in_parallel(
         parsed.sparkSession,
@@ -60,7 +62,7 @@ class Featurizer:
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns unchanged, and every feature as a number without gaps."""
-        rows = nan_to_null(df.drop(*(name for name in listings.IDENTITY_COLUMNS if name not in keep)))
+        rows = nan_to_null(df.drop(*set(listings.IDENTITY_COLUMNS).difference(keep)))
         if self.options.handle_missing:
             rows = cleaning.fill_bathrooms(rows)
         if self.options.convert_types:

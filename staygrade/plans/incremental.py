@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrade.listings import LISTING_COLUMNS
-from staygrade.operators.dedup import keep_first, keep_latest
+from staygrade.operators.dedup import keep_first, keep_latest, row_digest
 from staygrade.operators.ordering import row_positions, with_positions
 from staygrade.operators.projections import nan_to_null
 from staygrade.plans import cleaning
@@ -112,12 +112,12 @@ class DistinctListings:
         stored = self.read()
         next_id = editions.current(self.spark, self.folder).details["next_id"]
         numbered = editions.read_all(self.spark, self.folder, "deliveries")
-        unnumbered = feed.select("delivery_id").distinct().join(numbered, "delivery_id", "left_anti")
+        unnumbered = feed.select("delivery_id").distinct().join(numbered, "delivery_id", "anti")
         ids = row_positions(unnumbered, ["delivery_id"]).withColumn("id", F.col("id") + next_id)
 
         records = nan_to_null(feed).select(*RECORD_COLUMNS, "delivery_id")
         first = _with_digest(with_positions(keep_first(records, ["delivery_id"]), ids))
-        unseen = first.join(stored.select("digest").distinct(), "digest", "left_anti")
+        unseen = first.join(stored.select("digest").distinct(), "digest", "anti")
         rows = stored.limit(0).unionByName(unseen, allowMissingColumns=True)
         self._add(rows, ids.select("delivery_id"), next_id + ids.count())
 
@@ -126,9 +126,9 @@ class DistinctListings:
         return editions.read_all(self.spark, self.folder, "rows")
 
     def _add(self, rows: DataFrame, numbered: DataFrame, next_id: int) -> None:
-        with editions.publish(self.spark, self.folder, next_id=next_id) as edition:
+        with editions.publish(self.spark, self.folder, appends=True, next_id=next_id) as edition:
             edition.write_all({"rows": rows, "deliveries": numbered})
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256)))
+    return rows.withColumn("digest", row_digest(rows, RECORD_COLUMNS))

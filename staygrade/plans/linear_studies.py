@@ -80,7 +80,8 @@ def ablate(data: SplitData, groups: Mapping[str, Collection[str]]) -> DataFrame:
 
 def _training_sizes(df: DataFrame, models: Mapping[str, LinearModel], key: str) -> DataFrame:
     sizes = [(name, model.scaler.n_rows) for name, model in models.items()]
-    return df.join(F.broadcast(local_frame(df.sparkSession, sizes, f"{key} string, n_train long")), key)
+    table = local_frame(df.sparkSession, sizes, f"{key} string, n_train long")
+    return df.join(F.broadcast(table), key)
 
 
 def cross_validate(pairs: DataFrame, features: Sequence[str], folds: int = FOLDS) -> DataFrame:
@@ -104,8 +105,12 @@ def cross_city_transfer(data: SplitData) -> DataFrame:
     city = F.when(F.col("city_new_york") == 1, "New York").otherwise("Los Angeles")
     features = [name for name in data.features if name not in LOCATION_FEATURES]
     moments = moments_by(data.pairs("train").withColumn("city", city), [*features, RATING], "city")
-    models = {name: LinearModel.from_moments(one, features, RATING) for name, one in moments.items()}
-    predictions = F.array(*(F.struct(F.lit(name), one.prediction()) for name, one in models.items()))
+    models = {
+        name: LinearModel.from_moments(one, features, RATING) for name, one in moments.items()
+    }
+    predictions = F.array(
+        *(F.struct(F.lit(name), one.prediction()) for name, one in models.items())
+    )
     scored = data.pairs("test").select(
         city.alias("test_city"),
         F.col(RATING).alias("y_true"),
@@ -126,7 +131,8 @@ def capacity_and_host_models(stacked: DataFrame, min_rows: int = MIN_SEGMENT_ROW
         "superhost": cleaning.as_number("host_is_superhost"),
         "response_time": cleaning.as_number("host_response_time"),
     }
-    rows = cleaning.drop_repeats(reviewed).withColumns(features).select(*segment, *features, RATING)
+    needed = [*segment, "accommodates", "host_is_superhost", "host_response_time", RATING]
+    rows = cleaning.drop_repeats(reviewed, needed).withColumns(features)
     fits = fit_per_group(fill_constant(rows), segment, list(features), RATING, min_rows)
     weights = (F.col("coefficients")[at].alias(f"coef_{name}") for at, name in enumerate(features))
     return fits.select(*segment, "n_rows", "intercept", *weights, "rmse")

@@ -42,7 +42,9 @@ class RatingModel:
     def score_raw(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``y_pred`` for raw listings, which need no rating."""
         if self.featurizer is None:
-            raise ValueError("this model was saved without its cleaning and can only score features")
+            raise ValueError(
+                "this model was saved without its cleaning and can only score features"
+            )
         needed = [name for name in REQUIRED_COLUMNS if name != RATING]
         require_columns(raw.columns, [*keep, "city", *needed], "the listings to score")
         table = self.featurizer.transform(raw, keep)

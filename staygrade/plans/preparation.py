@@ -1,8 +1,8 @@
 """From raw listings to a published version of features and labels.
 
-Raw rows are shuffled once to remove repeats, get their ids and are stored without their free text.
-Everything that is learned comes from column-pruned passes over that copy, and the datasets are
-plain projections of it.
+Raw rows lose their free text, their repeats are removed, and they are stored with their ids.
+Everything that is learned comes from column-pruned passes over that copy. Filling, encoding and
+splitting are then one projection of it, without a further shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -52,13 +52,13 @@ def build_features(
     differ only in the ``place`` columns, which are the last or all of ``origin``.
     """
     rows = cleaning.refuse_unreadable(raw) if options.strict else raw
-    if options.drop_repeats:
-        rows = keep_first(rows, place)
     useful = {"city", *listings.REQUIRED_COLUMNS, *numeric_columns(raw, listings.IDENTITY_COLUMNS)}
+    if not options.convert_types:
+        useful -= set(listings.LIST_COLUMNS)
+    if options.drop_repeats:
+        rows = keep_first(rows, place, keep=useful)
     rows = rows.selectExpr(*(quoted(name) for name in raw.columns if name in useful))
-    rows = with_positions(rows, row_positions(raw, origin))
-    parse = options.convert_types
-    distinct = materialize(cleaning.parse_lists(rows) if parse else rows.drop(*listings.LIST_COLUMNS))
+    distinct = materialize(cleaning.parse_lists(with_positions(rows, row_positions(raw, origin))))
 
     def survivors(df: DataFrame) -> DataFrame:
         return cleaning.drop_unreviewed(df) if options.handle_missing else df
@@ -69,11 +69,12 @@ def build_features(
             return impute_by_sampling(distinct, listings.HOST_COLUMNS, ["id"], options.seed)
         return distinct
 
+    kept = survivors(distinct)
     filled, encoder, split = in_parallel(
         raw.sparkSession,
         with_draws,
-        lambda: fit_encoder(survivors(distinct), ["id"], options) if parse else None,
-        partial(train_test_label, survivors(distinct), ["id"], options.test_share, options.seed),
+        lambda: fit_encoder(kept, ["id"], options) if options.convert_types else None,
+        partial(train_test_label, kept, ["id"], options.test_share, options.seed),
     )
     featurizer, keep = Featurizer(options, encoder), ["id", *origin, "split"]
     table = featurizer.transform(survivors(filled).withColumn("split", split), keep)
@@ -99,8 +100,9 @@ def _publish(
     spark = prepared.table.sparkSession
     with editions.publish(spark, path, featurizer=prepared.featurizer.to_json(), **details) as new:
         # Stored first, so that a row is converted and encoded once and not once per dataset.
-        store, list_findings = partial(materialize, prepared.table), partial(new.write_all, side_outputs)
-        table, _ = in_parallel(spark, store, list_findings)
+        table, _ = in_parallel(
+            spark, partial(materialize, prepared.table), partial(new.write_all, side_outputs)
+        )
         write_datasets(new, version, table, prepared.features, file_format)
     return replace(prepared, table=table)
 
@@ -122,7 +124,9 @@ def prepare_cities(
     path = version_path(output_dir, version)
     prepared = build_city_features(open_cities(spark, cities), options)
     side_outputs = {"unreadable": prepared.unreadable}
-    return _publish(prepared, side_outputs, path, version, file_format, cities=list(cities), **details)
+    return _publish(
+        prepared, side_outputs, path, version, file_format, cities=list(cities), **details
+    )
 
 
 def prepare_exports(

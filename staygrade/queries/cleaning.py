@@ -33,8 +33,8 @@ def drop_repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of identical rows, and how many copies the set has."""
     rows = city_rows(spark, data_dir)
     ids = row_positions(rows, cleaning.ROW_ORDER)
-    first = with_positions(cleaning.drop_repeats(rows, "copies"), ids)
-    return first.select("id", *CITY_ROW, "listing_id", "copies")
+    first = cleaning.drop_repeats(rows, ["source_no", "city", "listing_id"], count_as="copies")
+    return with_positions(first, ids).select("id", *CITY_ROW, "listing_id", "copies")
 
 
 DROP_REPEATED_LISTINGS_SQL = (
@@ -76,7 +76,8 @@ DROP_UNREVIEWED_LISTINGS_SQL = f"""
 
 def fill_bathrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bathroom counts, completed by the number in their description."""
-    rows = city_rows(spark, data_dir).withColumn("text_number", first_number(F.col("bathrooms_text")))
+    described = first_number(F.col("bathrooms_text"))
+    rows = city_rows(spark, data_dir).withColumn("text_number", described)
     return cleaning.fill_bathrooms(rows).select(*CITY_ROW, "text_number", "bathrooms")
 
 
@@ -86,7 +87,9 @@ FILL_BATHROOMS_SQL = f"""
     FROM {CITY_ROWS_SQL}"""
 
 
-def _converted(spark: SparkSession, data_dir: str, checked: tuple[str, ...], strict: bool) -> DataFrame:
+def _converted(
+    spark: SparkSession, data_dir: str, checked: tuple[str, ...], strict: bool
+) -> DataFrame:
     rows = city_rows(spark, data_dir)
     rows = cleaning.refuse_unreadable(rows, checked) if strict else rows
     unreadable = count_true([cleaning.is_unreadable(name) for name in checked])
@@ -135,7 +138,8 @@ def null_night_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay limits without those of more than a year, and how many each listing lost."""
     nights, limit = listings.NIGHT_COLUMNS, listings.NIGHT_LIMIT
     outliers = count_true([F.col(name) > limit for name in nights]).alias("n_outliers")
-    return null_above(city_rows(spark, data_dir).select(*CITY_ROW, *nights, outliers), nights, limit)
+    rows = city_rows(spark, data_dir).select(*CITY_ROW, *nights, outliers)
+    return null_above(rows, nights, limit)
 
 
 NULL_NIGHT_OUTLIERS_SQL = f"""

@@ -113,7 +113,8 @@ def multi_hot_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTI_HOT_VERIFICATIONS_SQL = f"""
     WITH parsed AS {_PARSED},
-    kinds AS (SELECT list(DISTINCT kind) FROM (SELECT unnest(host_verifications) AS kind FROM parsed))
+    kinds AS (SELECT list(DISTINCT kind)
+              FROM (SELECT unnest(host_verifications) AS kind FROM parsed))
     SELECT city, row_no, 'host_verifications_' || kind AS feature,
            list_contains(host_verifications, kind)::INTEGER AS value
     FROM (SELECT city, row_no, host_verifications, unnest((FROM kinds)) AS kind FROM parsed)"""

@@ -119,7 +119,9 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each raw column has, and so how wide its encoding gets."""
-    parsed = {city: parse_lists(nan_to_null(rows)) for city, rows in cities(spark, data_dir).items()}
+    parsed = {
+        city: parse_lists(nan_to_null(rows)) for city, rows in cities(spark, data_dir).items()
+    }
     return sketches.approx_distinct(parsed, LISTING_COLUMNS, "all")
 
 

@@ -29,8 +29,9 @@ UPSERT_LISTINGS_SQL = f"""
            delivery_id, host_id, last_scraped, price, review_scores_rating
     FROM (FROM {CITY_ROWS_SQL} UNION ALL BY NAME FROM {DELIVERIES_SQL})
     WHERE listing_id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY city, listing_id
-                                   ORDER BY captured_at DESC NULLS LAST, delivery_id DESC, row_no DESC)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY city, listing_id
+        ORDER BY captured_at DESC NULLS LAST, delivery_id DESC, row_no DESC)"""
 
 
 def append_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,9 @@ def append_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPEND_NEW_LISTINGS_SQL = f"""
     WITH stored AS {CITY_ROWS_SQL},
-    delivered AS (SELECT (SELECT count(*) FROM stored) + row_number() OVER (ORDER BY delivery_id) - 1
-                         AS id, * FROM {DELIVERIES_SQL})
+    delivered AS (SELECT (SELECT count(*) FROM stored)
+                         + row_number() OVER (ORDER BY delivery_id) - 1 AS id, *
+                  FROM {DELIVERIES_SQL})
     SELECT delivery_id, id, city, listing_id, last_scraped, price
     FROM (FROM stored UNION ALL BY NAME FROM delivered)
     QUALIFY id = min(id) OVER (PARTITION BY city, {each("{}", LISTING_COLUMNS)})

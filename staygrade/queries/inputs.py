@@ -48,7 +48,8 @@ DISTINCT_ROWS_SQL = f"""(
            {each("{}", listings.DATA_COLUMNS)}
     FROM {CITY_ROWS_SQL} GROUP BY ALL)"""
 
-DELIVERIES_SQL = f"(SELECT DISTINCT * REPLACE ({each(WITHOUT_NAN_SQL, _NUMBERS)}) FROM listing_feed)"
+DELIVERIES_SQL = f"""(
+    SELECT DISTINCT * REPLACE ({each(WITHOUT_NAN_SQL, _NUMBERS)}) FROM listing_feed)"""
 
 # Templates for ``each`` that read a text column.
 DAYS_SQL = r"""CASE WHEN regexp_full_match({}, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')

@@ -34,7 +34,9 @@ def with_indicator_labels(prepared: preparation.Prepared, origin: Sequence[str]
     return prepared.table.select("id", *origin, "split", *plain, RATING, *DAY_COLUMNS, indicators)
 
 
-def _prepare(spark: SparkSession, data_dir: str, version: str, options: Options) -> preparation.Prepared:
+def _prepare(
+    spark: SparkSession, data_dir: str, version: str, options: Options
+) -> preparation.Prepared:
     output_dir = work_folder(spark, "features")
     return preparation.prepare_cities(spark, city_paths(data_dir), output_dir, version, options)
 
@@ -80,10 +82,11 @@ def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_SPLIT_FILES_SQL = """
-    WITH train AS (FROM x_train JOIN y_train USING (id)), test AS (FROM x_test JOIN y_test USING (id)),
+    WITH train AS (FROM x_train JOIN y_train USING (id)),
+    test AS (FROM x_test JOIN y_test USING (id)),
     totals AS (
-        UNPIVOT (SELECT 'train' AS split, count(*) AS n, coalesce(sum(COLUMNS(* EXCLUDE id)), 0)::DOUBLE
-                 FROM train
+        UNPIVOT (SELECT 'train' AS split, count(*) AS n,
+                        coalesce(sum(COLUMNS(* EXCLUDE id)), 0)::DOUBLE FROM train
                  UNION ALL
                  SELECT 'test', count(*), coalesce(sum(COLUMNS(* EXCLUDE id)), 0)::DOUBLE FROM test)
         ON COLUMNS(* EXCLUDE (split, n)) INTO NAME column_name VALUE total),

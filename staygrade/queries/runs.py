@@ -111,8 +111,8 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stop_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best round, and where the patience rule would have stopped it."""
-    verdicts = patience_verdicts(usable_rounds(read_table(spark, data_dir, "run_rounds")).distinct())
-    return verdicts.selectExpr(
+    rounds = usable_rounds(read_table(spark, data_dir, "run_rounds")).distinct()
+    return patience_verdicts(rounds).selectExpr(
         "run_id",
         "best_round",
         "best_val_rmse",
@@ -124,8 +124,9 @@ def early_stop_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 EARLY_STOP_ROUNDS_SQL = f"""
     SELECT run_id, best.round_no AS best_round, best.val_rmse AS best_val_rmse,
            round_no AS stop_round, round_no - best.round_no >= 20 AS stopped
-    FROM (SELECT *, min(struct_pack(val_rmse, round_no)) OVER (PARTITION BY run_id ORDER BY round_no)
-                    AS best FROM {USABLE_ROUNDS_SQL})
+    FROM (SELECT *, min(struct_pack(val_rmse, round_no))
+                    OVER (PARTITION BY run_id ORDER BY round_no) AS best
+          FROM {USABLE_ROUNDS_SQL})
     QUALIFY 1 = row_number() OVER (PARTITION BY run_id
                                    ORDER BY stopped DESC, if(stopped, round_no, -round_no))"""
 
@@ -203,7 +204,8 @@ TRIALS_AGAINST_BASELINE_SQL = f"""
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's predictions and residuals, as read back from their CSV folders."""
     folder = work_folder(spark, "predictions")
-    run_reports.export_predictions(*_tables(spark, data_dir, "model_runs", "run_predictions"), folder)
+    runs, predictions = _tables(spark, data_dir, "model_runs", "run_predictions")
+    run_reports.export_predictions(runs, predictions, folder)
     stored = run_reports.read_export(spark, folder)
     return stored.select("run_id", "id", "version", "split", "y_true", "y_pred", "residual")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -51,5 +52,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Every action has ended before an error is raised, so none writes on after a failure.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

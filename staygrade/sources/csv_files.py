@@ -133,7 +133,8 @@ def _record_pieces(scan: DataFrame) -> DataFrame:
     starts = F.when(closed.rlike(_WELL_QUOTED), is_data & ~continues).otherwise(broken)
     so_far = Window.partitionBy("file", "block").orderBy("line")
     return (
-        lines.withColumns({"piece": F.count_if(starts).over(so_far), "text": F.when(is_data, lines.text)})
+        lines.withColumn("piece", F.count_if(starts).over(so_far))
+        .withColumn("text", F.when(is_data, F.col("text")))
         .groupBy("file", "block", "piece")
         .agg(_joined_lines("line").alias("text"))
     )
@@ -164,7 +165,9 @@ def typed_records(records: DataFrame, types: Mapping[str, DataType]) -> DataFram
     texts = _with_fields(records).withColumns(
         {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in types}
     )
-    numbers = {name: _PARSERS[kind](column(name)) for name, kind in types.items() if kind in _PARSERS}
+    numbers = {
+        name: _PARSERS[kind](column(name)) for name, kind in types.items() if kind in _PARSERS
+    }
     findings = (
         F.when(
             column(name).isNotNull() & number.isNull(),
@@ -216,7 +219,7 @@ def read_csv(
 ) -> DataFrame:
     """A headed CSV file, or a folder of them, as ``file``, ``record_no`` and its own columns.
 
-    Columns that are not ``declared`` get an inferred type. A record with too many fields is an error.
+    Columns that are not ``declared`` get an inferred type. A surplus field is an error.
     """
     filesystem.require_path(spark, path)
     records = file_records(spark, [path])

@@ -104,7 +104,7 @@ def latest(spark: SparkSession, path: str) -> Edition | None:
 
 
 def made_with(spark: SparkSession, path: str, settings: dict) -> Edition | None:
-    """The newest edition if it was published with these ``settings``, so its work can be skipped."""
+    """The newest edition if it was published with these ``settings``; its work is then done."""
     edition = latest(spark, path)
     return edition if edition and edition.details.get("settings") == settings else None
 
@@ -118,6 +118,19 @@ def current(spark: SparkSession, path: str) -> Edition:
 
 
 def read_all(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A Parquet table that every edition appends to instead of replacing it."""
+    """A Parquet table spread over all editions, which were published with ``appends=True``."""
     schema = current(spark, path).schema(name)
     return spark.read.schema(schema).parquet(*(one.path(name) for one in history(spark, path)))
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders that no new reader will open: replaced editions, and what killed runs left.
+
+    The library leaves it to the owner of the data when to remove them.
+    """
+    newest = current(spark, path)
+    needed = {f"{path}/{layer}" for layer in newest.details.get("layers", ())}
+    if newest.details.get("appends"):
+        needed = {edition.folder for edition in history(spark, path)}
+    folders = (f"{path}/{name}" for name in _edition_names(spark, path))
+    return [folder for folder in folders if folder < newest.folder and folder not in needed]

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrade.sources.filesystem import NewFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,5 +38,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = NewFolder(spark, shared_folder(spark), "stage")
     df.write.parquet(folder.path)
-    folder.discard_at_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.discard_at_exit()
+    else:
+        scope.callback(folder.discard)
     return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``materialize`` stores in a block when the block ends, for runs that never do."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

@@ -10,6 +10,7 @@ from staygrade.listings import DATA_TYPES, REQUIRED_COLUMNS
 from staygrade.operators.ordering import number_rows
 from staygrade.operators.projections import require_columns
 from staygrade.sources import csv_files, filesystem
+from staygrade.sources.scratch import materialize
 
 # The tables of a data folder that hold each city's raw listings, in the order of their ids.
 CITY_TABLES = {"Los Angeles": "listings_la", "New York": "listings_ny"}
@@ -49,11 +50,14 @@ def check_listings(df: DataFrame, what: str) -> DataFrame:
 def open_table(
     spark: SparkSession, path: str, declared: Mapping[str, DataType] = DATA_TYPES
 ) -> DataFrame:
-    """A Parquet table, or headed CSV in which the columns that are not ``declared`` are inferred."""
+    """A Parquet table, or headed CSV whose types are inferred unless they are ``declared``.
+
+    CSV is parsed once and stored, because jobs pass over their input several times.
+    """
     if _is_parquet(path):
         filesystem.require_path(spark, path)
         return spark.read.parquet(path)
-    return csv_files.read_csv(spark, path, declared).drop(*_CSV_ORDER)
+    return materialize(csv_files.read_csv(spark, path, declared).drop(*_CSV_ORDER))
 
 
 def _is_parquet(path: str) -> bool:
@@ -61,7 +65,7 @@ def _is_parquet(path: str) -> bool:
 
 
 def _numbered_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = csv_files.read_csv(spark, path, DATA_TYPES)
+    rows = materialize(csv_files.read_csv(spark, path, DATA_TYPES))
     if filesystem.is_file(spark, path):
         return rows.withColumn("row_no", F.col("record_no")).drop(*_CSV_ORDER)
     return number_rows(rows, _CSV_ORDER, "row_no").drop(*_CSV_ORDER)

@@ -23,7 +23,9 @@ from staygrade.streaming.sinks import append_to, upsert_into
 FILES_PER_BATCH = 1000
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The deliveries that land in a folder as Parquet files."""
     reader = spark.readStream.schema(listings.FEED_SCHEMA)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staygrade.session import local_frame
 from staygrade.sources import editions, exports, filesystem
 from staygrade.sources.keyed_tables import read_keyed, upsert
+from staygrade.sources.scratch import scratch_scope
 from staygrade.streaming.sinks import for_each_batch
 
 FILES_PER_BATCH = 10_000
@@ -29,24 +30,26 @@ def ingest_exports(
     spread one large file over many tasks.
     """
     filesystem.require_path(spark, landing)
-    loads = f"{folder}/loads"
+    watched, loads = filesystem.literal_path(landing), f"{folder}/loads"
 
+    @scratch_scope()
     def load(files: DataFrame, batch_id: int) -> None:
-        empty = filesystem.empty_files(spark, f"{filesystem.literal_path(landing)}/{exports.EXPORT_GLOB}")
+        empty = filesystem.empty_files(spark, f"{watched}/{exports.EXPORT_GLOB}")
         log = exports.identify(local_frame(spark, [(uri,) for uri in empty], "file string"))
         log = log.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
         # At most files_per_batch names.
         if paths := [row.path for row in files.collect()]:
             parsed = exports.read_export_files(spark, paths)
             log = log.unionByName(parsed.log)
-            if not editions.made_with(spark, loads, {"batch_id": batch_id}):
-                with editions.publish(spark, loads, settings={"batch_id": batch_id}) as edition:
+            settings = {"batch_id": batch_id}
+            if not editions.made_with(spark, loads, settings):
+                with editions.publish(spark, loads, appends=True, settings=settings) as edition:
                     edition.write_all({name: getattr(parsed, name) for name in _TABLES})
         upsert(log, f"{folder}/log", ["file_id"])
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    arrivals = reader.option("pathGlobFilter", "*.csv").load(filesystem.literal_path(landing))
+    arrivals = reader.option("pathGlobFilter", "*.csv").load(watched)
     return for_each_batch(arrivals.select("path"), load, loads, every)
 
 

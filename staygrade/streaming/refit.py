@@ -33,6 +33,8 @@ def refit_linear(
         if earlier:
             moments = Moments.unpack(columns, earlier.details["moments"]) + moments
         model = RatingModel(LinearModel.from_moments(moments, features, RATING))
-        model.save(pairs.sparkSession, model_path, batch_id=batch_id, moments=moments.pack().tolist())
+        model.save(
+            pairs.sparkSession, model_path, batch_id=batch_id, moments=moments.pack().tolist()
+        )
 
     return for_each_batch(pair_by_id(x, y), update, model_path, every)

@@ -33,9 +33,13 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode(mode).foreachBatch(action), path, every)
 
 
-def upsert_into(totals: DataFrame, path: str, keys: Sequence[str], every: str | None) -> StreamingQuery:
+def upsert_into(
+    totals: DataFrame, path: str, keys: Sequence[str], every: str | None
+) -> StreamingQuery:
     """Keep a keyed table equal to a streaming aggregate, writing only the rows that changed."""
-    return for_each_batch(totals, lambda changed, _: upsert(changed, path, keys), path, every, "update")
+    return for_each_batch(
+        totals, lambda changed, _: upsert(changed, path, keys), path, every, "update"
+    )
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the jobs, on lists of dictionaries, to test the Spark ones against."""
+"""Slow and obvious versions of the jobs, on lists of dictionaries, to test against."""
 
 import csv
 import io
@@ -44,7 +44,9 @@ def days(text):
 
 
 def string_list(text):
-    tokens = re.findall(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[^ \t\r\n]""", text or "", re.DOTALL)
+    tokens = re.findall(
+        r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[^ \t\r\n]""", text or "", re.DOTALL
+    )
     shape = "".join("s" if len(token) > 1 else token.replace("s", "?") for token in tokens)
     if not re.fullmatch(r"\[(s(,s)*)?\]", shape):
         return []
@@ -109,6 +111,10 @@ def reviewed(rows):
     return [row for row in rows if all(row[name] is not None for name in listings.REVIEW_COLUMNS)]
 
 
+def survivors(data_dir):
+    return reviewed(distinct(numbered(city_rows(data_dir))))
+
+
 def numbers(row, clean=True):
     """A listing's scalar features and rating, with 0 for whatever is unknown."""
     values = {name: row[name] for name in RAW_NUMBERS if name in row}
@@ -136,7 +142,9 @@ def indicator_rule(rows, min_property_rows=1000):
         return {"property_type": kind, "room_type": row["room_type"], "city": row["city"]}
 
     def labels(row):
-        elements = {f"{name}_{one}" for name in listings.LIST_COLUMNS for one in string_list(row[name])}
+        elements = {
+            f"{name}_{one}" for name in listings.LIST_COLUMNS for one in string_list(row[name])
+        }
         return elements | {f"{name}_{one}" for name, one in levels(row).items() if one is not None}
 
     amenities = Counter(one for row in rows for one in string_list(row["amenities"]))
@@ -160,7 +168,7 @@ def paired(data_dir, split):
 
 
 class LeastSquares:
-    """The minimum-norm fit on standardized features, by a singular value decomposition of the rows."""
+    """The minimum-norm fit on standardized features, solved on the rows themselves."""
 
     def __init__(self, rows, features):
         x, y = matrix(rows, features), matrix(rows, [RATING])[:, 0]

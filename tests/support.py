@@ -14,7 +14,9 @@ def rows_of(df):
 def stored_rows(data_dir, table):
     """A table as dictionaries, with None for NaN."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-    return [{name: None if value != value else value for name, value in row.items()} for row in rows]
+    return [
+        {name: None if value != value else value for name, value in row.items()} for row in rows
+    ]
 
 
 def run_sql(data_dir, sql):

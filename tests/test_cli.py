@@ -21,6 +21,7 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     run("prepare --exports {home}/exports --data-dir {home}/data --version v2 --no-drop-repeats")
     data = editions.current(spark, f"{tmp_path}/data/v2")
     assert data.read("v2_processed").count() == 35
+    assert run("editions --output {home}/data/v2") == f"current {data.folder}\n"
     assert "rmse" in run(f"train {folders} --version v2")
 
     model = "{home}/models/v2_linear_regression"

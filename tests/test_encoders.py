@@ -49,7 +49,8 @@ def test_multi_hot_ignores_repeats_nulls_and_unseen_elements(spark):
 
 def test_one_hot_omits_the_first_sorted_level(spark):
     frame = levels(spark, ["b", "a", "c", None])
-    assert flags(Encoder.of([fit_one_hot(frame, "kind")]), frame) == [(1, 0), (0, 0), (0, 1), (0, 0)]
+    encoder = Encoder.of([fit_one_hot(frame, "kind")])
+    assert flags(encoder, frame) == [(1, 0), (0, 0), (0, 1), (0, 0)]
     assert fit_one_hot(frame, "kind", drop_first=False).values == ["a", "b", "c"]
 
 
@@ -89,7 +90,10 @@ def test_too_many_values_are_refused_and_not_cut_off(spark, monkeypatch):
 
 
 def test_test_rows_do_not_leak_into_the_encoding(spark, data_dir):
-    found = {(row["city"], row["row_no"]): row for row in rows_of(encode_from_training_rows(spark, data_dir))}
+    found = {
+        (row["city"], row["row_no"]): row
+        for row in rows_of(encode_from_training_rows(spark, data_dir))
+    }
     rows = [row | found[row["city"], row["row_no"]] for row in brute_force.city_rows(data_dir)]
     assert sum(row["split"] == "test" for row in rows) == math.ceil(len(found) / 5)
     _, labels_of = brute_force.indicator_rule([row for row in rows if row["split"] == "train"])

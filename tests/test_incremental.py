@@ -24,7 +24,12 @@ def test_merges_may_be_late_repeated_or_stopped(spark, folder, monkeypatch):
     table = CurrentListings(spark, folder)
     rows = [listing(price="old"), listing(), listing(listing_id=2), listing(listing_id=None)]
     table.start(town(spark, rows))
-    newer = feed(spark, delivery(1, day=9, price=None), delivery(2, listing_id=3), delivery(3, listing_id=None))
+    newer = feed(
+        spark,
+        delivery(1, day=9, price=None),
+        delivery(2, listing_id=3),
+        delivery(3, listing_id=None),
+    )
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(filesystem, "write_json", stop)
         table.merge(newer)

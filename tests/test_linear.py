@@ -32,7 +32,9 @@ def test_scaling_uses_the_population_deviation_of_the_training_rows(spark):
 
 
 def test_a_fit_is_accurate_far_from_zero_and_over_many_partitions(spark):
-    frame = spark.range(0, 7000, numPartitions=70).selectExpr("1e9 + id % 7 AS a", "id % 5 AS `b.c`")
+    frame = spark.range(0, 7000, numPartitions=70).selectExpr(
+        "1e9 + id % 7 AS a", "id % 5 AS `b.c`"
+    )
     frame = frame.selectExpr("*", "2 * (a - 1e9) - `b.c` + 1 AS y")
     model = fit_linear(frame, ["a", "b.c"], "y")
     assert model.slopes == pytest.approx([2, -1], abs=1e-7)
@@ -129,7 +131,7 @@ def test_feature_groups_of_the_sample_tables(sample_dir):
 
 def test_one_model_per_segment(spark, data_dir):
     segments = defaultdict(list)
-    for row in brute_force.reviewed(brute_force.distinct(brute_force.city_rows(data_dir))):
+    for row in brute_force.survivors(data_dir):
         segments[row["city"], row["property_type"]].append(brute_force.numbers(row))
     expected = []
     for (city, kind), rows in segments.items():
@@ -188,10 +190,11 @@ def featurizer_of(rows):
 
 
 def test_new_listings_are_scored_like_the_training_rows(spark, data_dir):
-    rows = brute_force.reviewed(brute_force.distinct(brute_force.city_rows(data_dir)))
+    rows = brute_force.survivors(data_dir)
     featurize, feed = featurizer_of(rows), brute_force.deliveries(data_dir)
     features = [name for name in featurize(rows[0]) if name not in (RATING, "number_of_reviews")]
-    predictions = LeastSquares(list(map(featurize, rows)), features).predict(list(map(featurize, feed)))
+    fit = LeastSquares(list(map(featurize, rows)), features)
+    predictions = fit.predict(list(map(featurize, feed)))
     expected = [
         {"delivery_id": row["delivery_id"], "listing_id": row["listing_id"], "y_pred": value}
         for row, value in zip(feed, predictions)
@@ -201,7 +204,7 @@ def test_new_listings_are_scored_like_the_training_rows(spark, data_dir):
 
 def test_from_raw_listings_to_predictions(spark, data_dir):
     found = {row["id"]: row for row in rows_of(linear.raw_to_linear_report(spark, data_dir))}
-    raw = brute_force.reviewed(brute_force.distinct(brute_force.numbered(brute_force.city_rows(data_dir))))
+    raw = brute_force.survivors(data_dir)
     assert len(found) == len(raw)
     featurize, reported = featurizer_of(raw), [found[row["id"]] for row in raw]
     rows = [featurize(row) | {name: found[row["id"]][name] for name in HOST_COLUMNS} for row in raw]
@@ -217,7 +220,9 @@ def test_from_raw_listings_to_predictions(spark, data_dir):
 
 def test_a_restart_skips_finished_stages_only(spark, odd_dir, folder, monkeypatch):
     def run(**options):
-        return end_to_end.raw_to_linear(spark, city_paths(odd_dir), folder, options=Options(**options))
+        return end_to_end.raw_to_linear(
+            spark, city_paths(odd_dir), folder, options=Options(**options)
+        )
 
     def stop(*arguments, **options):
         raise RuntimeError("stopped")
@@ -238,7 +243,8 @@ def test_a_restart_skips_finished_stages_only(spark, odd_dir, folder, monkeypatc
 
     # The saved model carries its cleaning, so raw rows score exactly like their features did.
     raw = read_table(spark, odd_dir, "listings_la").withColumn("city", F.lit("Los Angeles"))
-    scores = RatingModel.load(spark, f"{folder}/models/v1_linear_regression").score_raw(raw, ["row_no"])
+    model = RatingModel.load(spark, f"{folder}/models/v1_linear_regression")
+    scores = model.score_raw(raw, ["row_no"])
     by_place = [row.y_pred for row in sorted(scores.collect())]
     for row in read_predictions(changed.results).where(F.col("id") < len(by_place)).collect():
         assert row.y_pred == pytest.approx(by_place[row.id])

@@ -2,7 +2,7 @@ import logging
 import math
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -46,9 +46,13 @@ def test_rows_are_numbered_without_gaps(spark, size):
 
 
 def test_running_total_spans_the_partitions_of_a_hot_group(spark):
-    rows = [(group, place, place % 7) for group, n in (("hot", 2000), (None, 5)) for place in range(n)]
+    rows = [
+        (group, place, place % 7) for group, n in (("hot", 2000), (None, 5)) for place in range(n)
+    ]
     frame = local_frame(spark, rows[::-1], "key string, place int, weight int")
-    totals = ordering.running_total(frame, F.col("weight"), by=["key"], order_by=["place"]).collect()
+    totals = ordering.running_total(
+        frame, F.col("weight"), by=["key"], order_by=["place"]
+    ).collect()
     for group in ("hot", None):
         sums = list(accumulate(weight for key, _, weight in rows if key == group))
         found = sorted((row.place, row.running, row.overall) for row in totals if row.key == group)
@@ -78,13 +82,31 @@ def test_lookup_equals_a_plain_join(spark, how, broadcast_rows):
     assert_same(joined, rows_of(facts.join(table, "key", how)))
 
 
-def test_the_first_of_equal_rows_stays(spark):
+def test_a_table_of_long_texts_is_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    table = spark.range(3).selectExpr("id", "repeat('x', 500) AS text")
+    joins.lookup(spark.range(9), table, ["id"]).explain()
+    assert "_salt" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keep", [None, [], ["city"]])
+def test_the_first_of_equal_rows_stays(spark, keep):
     rows = [(2, 1, "a", None), (1, 9, "a", None), (1, 5, "b", None), (3, 0, "a", 0.0)]
     frame = local_frame(spark, rows, "file int, line int, city string, beds double")
-    kept = dedup.keep_first(frame, ["file", "line"], "copies").select("file", "line", "copies")
+    kept = dedup.keep_first(frame, ["file", "line"], keep, "n").select("file", "line", "n")
     assert sorted(map(tuple, kept.collect())) == [(1, 5, 1), (1, 9, 2), (3, 0, 1)]
 
 
+def test_a_digest_tells_rows_apart_exactly_as_grouping_does(spark):
+    texts, numbers = [
+        None, "", "null", "a", "a ", "é", "e\u0301"
+    ], [None, 0.0, -0.0, 0.1 + 0.2, 0.3]
+    rows = product(texts, texts, numbers, numbers)
+    frame = local_frame(spark, rows, "a string, b string, c double, d double")
+    digests = frame.select(dedup.row_digest(frame, frame.columns))
+    assert digests.distinct().count() == frame.distinct().count() == 7 * 7 * 4 * 4
+
+
 def chosen_ids(frame, share=0.2, seed=42, **options):
     condition = splits.held_out(frame, ["id"], share, seed, "test", **options)
     return {row.id for row in frame.where(condition).collect()}

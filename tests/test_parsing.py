@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 from hypothesis import given, settings
@@ -23,7 +24,10 @@ def day_offset(text):
 @pytest.mark.parametrize(
     ("parser", "cases"),
     [
-        (parsing.first_number, {"1.5 shared baths": 1.5, ".5 bath": 5, "1,5": 1, "Half-bath": None}),
+        (
+            parsing.first_number,
+            {"1.5 shared baths": 1.5, ".5 bath": 5, "1,5": 1, "Half-bath": None},
+        ),
         (parsing.parse_amount, {"$1,250.00": 1250, "-$40": -40, "$": None, "€5": None, "1f": None}),
         (parsing.parse_percent, {"95%": 0.95, "%": None, "abc": None}),
         (parsing.parse_integer, {" +7 ": 7, "7.0": None, "1e3": None, str(2**63): None}),
@@ -59,6 +63,11 @@ def test_lists_survive_a_round_trip(spark, lists):
     assert parse(spark, parsing.parse_string_list, map(json.dumps, lists)) == lists
 
 
+def test_dates_in_another_pattern(spark):
+    found = parse(spark, lambda text: parsing.parse_date(text, "dd/MM/yyyy"), ["31/12/2022", "x"])
+    assert found == [date(2022, 12, 31), None]
+
+
 def test_a_very_long_list_is_read_whole(spark):
     elements = ['a "long" one\\' * 20_000, *map(str, range(100_000))]
     text = json.dumps(elements)

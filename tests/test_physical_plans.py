@@ -32,7 +32,9 @@ def test_applying_what_was_learned_needs_no_shuffle_and_no_python(plan_of, query
 
 
 def test_filters_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters.*IsNotNull\(first_review\)", plan_of(cleaning.drop_unreviewed_listings))
+    assert re.search(
+        r"PushedFilters.*IsNotNull\(first_review\)", plan_of(cleaning.drop_unreviewed_listings)
+    )
     assert re.search(r"PushedFilters.*EqualTo\(split,test\)", plan_of(runs.residual_profile))
 
 
@@ -42,7 +44,12 @@ def test_a_preview_is_cut_before_it_is_shuffled(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [cleaning.combine_cities, encoding.list_vocabulary, exploration.host_portfolios, runs.rank_trials],
+    [
+        cleaning.combine_cities,
+        encoding.list_vocabulary,
+        exploration.host_portfolios,
+        runs.rank_trials,
+    ],
 )
 def test_ordering_never_gathers_rows_in_one_task(plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query))

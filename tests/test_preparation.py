@@ -34,7 +34,9 @@ def assert_prepared(df, raw, clean=True, origin=()):
         drawn = {name: own[name] for name in HOST_COLUMNS if clean and row[name] is None}
         assert all(value in observed[name] for name, value in drawn.items())
         given = {name: row[name] for name in ("id", *origin)} | {"split": own["split"]}
-        expected.append(brute_force.numbers(row, clean) | drawn | given | {"indicators": labels_of(row)})
+        expected.append(
+            brute_force.numbers(row, clean) | drawn | given | {"indicators": labels_of(row)}
+        )
     assert_same(df, expected)
 
 
@@ -48,11 +50,8 @@ def test_without_cleaning(spark, data_dir):
 
 
 def test_without_conversion(spark, odd_dir):
-    rows = brute_force.reviewed(brute_force.distinct(brute_force.numbered(brute_force.city_rows(odd_dir))))
-    expected = [
-        {"id": row["id"]} | {name: brute_force.numbers(row)[name] for name in brute_force.RAW_NUMBERS}
-        for row in rows
-    ]
+    rows = [brute_force.numbers(row) | {"id": row["id"]} for row in brute_force.survivors(odd_dir)]
+    expected = [{name: row[name] for name in ("id", *brute_force.RAW_NUMBERS)} for row in rows]
     assert_same(preparation.prepare_features_unconverted(spark, odd_dir).drop("split"), expected)
 
 
@@ -73,7 +72,9 @@ def test_stage_shapes(spark, data_dir):
 
 def test_a_csv_file_and_a_table_publish_the_same_version(spark, tmp_path):
     rows = [
-        listing(listing_id=n, price=f"${n}" if n else "ask", host_response_rate=[None, f"{n}%"][n % 2])
+        listing(
+            listing_id=n, price=f"${n}" if n else "ask", host_response_rate=[None, f"{n}%"][n % 2]
+        )
         for n in range(20)
     ]
     file = tmp_path / "city.csv"
@@ -83,7 +84,9 @@ def test_a_csv_file_and_a_table_publish_the_same_version(spark, tmp_path):
     prepared = prepare_cities(spark, {"Town": str(file)}, output, "from-file")
     prepare_cities(spark, {"Town": table}, output, "from-table", file_format="parquet")
 
-    from_file, from_table = (load_split(spark, output, name) for name in ("from-file", "from-table"))
+    from_file, from_table = (
+        load_split(spark, output, name) for name in ("from-file", "from-table")
+    )
     assert_same(from_file.all_pairs(), rows_of(from_table.all_pairs()))
     assert "floor" in from_file.features and "listing_id" not in from_file.features
     edition = editions.current(spark, f"{output}/from-file")
@@ -115,7 +118,9 @@ def test_strict_conversion_fails_on_unreadable_text(spark, odd_dir, query):
 
 def test_validation_quarantines_only_fatal_problems(spark, folder):
     rows = [listing(), listing(instant_bookable="T"), listing(price="ask", amenities="[")]
-    sources = {"town": spark.createDataFrame(city_table(rows)).withColumnRenamed("row_no", "row_key")}
+    sources = {
+        "town": spark.createDataFrame(city_table(rows)).withColumnRenamed("row_no", "row_key")
+    }
     checked = validate(spark, sources, folder).read("rows").orderBy("row_key").collect()
     assert [(row.status, [reason.problem for reason in row.reasons]) for row in checked] == [
         ("accepted", []),
@@ -128,7 +133,10 @@ def test_validation_quarantines_only_fatal_problems(spark, folder):
 
 
 def test_host_draws_follow_the_donors(spark, data_dir):
-    found = {(row["city"], row["row_no"]): row for row in rows_of(cleaning.impute_host_columns(spark, data_dir))}
+    found = {
+        (row["city"], row["row_no"]): row
+        for row in rows_of(cleaning.impute_host_columns(spark, data_dir))
+    }
     pairs = [(row, found[row["city"], row["row_no"]]) for row in brute_force.city_rows(data_dir)]
     for name, flag in zip(HOST_COLUMNS, ("time_filled", "response_filled", "acceptance_filled")):
         assert all(new[flag] if old[name] is None else new[name] == old[name] for old, new in pairs)
@@ -147,7 +155,9 @@ def test_a_fifth_of_a_table_is_held_out(spark, data_dir):
 
 
 def test_all_sets_are_scaled_by_the_training_rows(spark, data_dir):
-    found = {(row.source, row.id): row for row in preparation.split_validation(spark, data_dir).collect()}
+    found = {
+        (row.source, row.id): row for row in preparation.split_validation(spark, data_dir).collect()
+    }
     rows = [
         row | found[source, row["id"]].asDict() | {RATING: 0}
         for source in ("x_train", "x_test")
@@ -155,7 +165,10 @@ def test_all_sets_are_scaled_by_the_training_rows(spark, data_dir):
     ]
     sizes = Counter((row["source"], row["split"]) for row in rows)
     n_validation = sizes["x_train", "validation"]
-    assert len(sizes) == 3 and n_validation == math.ceil((n_validation + sizes["x_train", "train"]) / 5)
+    assert (
+        len(sizes) == 3
+        and n_validation == math.ceil((n_validation + sizes["x_train", "train"]) / 5)
+    )
     features = list(stored_rows(data_dir, "x_test")[0])[1:]
     fit = brute_force.LeastSquares([row for row in rows if row["split"] == "train"], features)
     np.testing.assert_allclose([row["features"] for row in rows], fit.scaled(rows), atol=1e-9)

@@ -14,7 +14,9 @@ from tests.support import run_sql, stored_rows
 def assert_near_quantile(found, ordered, share, slack):
     below, up_to = np.searchsorted(ordered, found), np.searchsorted(ordered, found, "right")
     assert below < up_to
-    assert below <= (share + slack) * len(ordered) + 1 and up_to >= (share - slack) * len(ordered) - 1
+    assert (
+        below <= (share + slack) * len(ordered) + 1 and up_to >= (share - slack) * len(ordered) - 1
+    )
 
 
 def test_feature_bins(spark, data_dir):

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from staygrade.plans import run_reports
-from staygrade.session import local_frame
-from staygrade.sources import editions, keyed_tables, scratch
+from staygrade.session import in_parallel, local_frame
+from staygrade.sources import editions, filesystem, keyed_tables, scratch
 from staygrade.sources.datasets import version_path
 from staygrade.sources.keyed_tables import read_keyed, upsert
 
@@ -41,6 +41,15 @@ def test_what_a_killed_run_left_behind_is_never_read(spark, folder):
     assert editions.current(spark, folder).details == {"size": 1}
     publish_range(spark, folder, 3)
     assert editions.current(spark, folder).details == {"size": 3}
+    assert len(editions.superseded(spark, folder)) == 2
+
+
+def test_editions_that_append_all_stay_in_use(spark, folder):
+    for size in (1, 2):
+        with editions.publish(spark, folder, appends=True) as edition:
+            edition.write("numbers", spark.range(size))
+    assert editions.read_all(spark, folder, "numbers").count() == 3
+    assert editions.superseded(spark, folder) == []
 
 
 @pytest.mark.parametrize("name", ["", "..", "../v1", "a/b"])
@@ -59,17 +68,22 @@ def test_upserts_replace_rows_by_key_across_a_rewrite(spark, folder, monkeypatch
             local_frame(spark, expected.items(), "key string, value int").collect(), key=str
         )
         assert len(editions.current(spark, folder).details["layers"]) <= 2
+    upsert(local_frame(spark, [("d", 6)], "key string, value int"), folder, ["key"])
+    assert len(editions.superseded(spark, folder)) == 4
 
 
 def test_an_export_replaces_only_the_runs_that_it_holds(spark, folder):
     runs = local_frame(spark, [(1, "v1")], "run_id long, version string")
     schema = "run_id long, id long, split string, y_true double, y_pred double"
-    exports = [(1, 1, "train", 4, 3), (1, 2, "test", 4, 3), (2, 1, "test", 5, 3)], [(1, 3, "test", 4, 4)]
-    for rows in exports:
+    first = [(1, 1, "train", 4, 3), (1, 2, "test", 4, 3), (2, 1, "test", 5, 3)]
+    for rows in (first, [(1, 3, "test", 4, 4)]):
         run_reports.export_predictions(runs, local_frame(spark, rows, schema), folder)
     stored = run_reports.read_export(spark, folder).select("run_id", "id", "version", "residual")
     assert sorted(map(tuple, stored.collect())) == [(1, 3, "v1", 0), (2, 1, "unknown", 2)]
-    assert os.path.isdir(editions.current(spark, folder).path("rows/version=v1/run_id=1/split=test"))
+    assert editions.superseded(spark, folder) == []
+    assert os.path.isdir(
+        editions.current(spark, folder).path("rows/version=v1/run_id=1/split=test")
+    )
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -77,6 +91,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_stored_within_it(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        (within,) = in_parallel(spark, lambda: scratch.materialize(spark.range(3)))
+    assert not any(filesystem.exists(spark, file) for file in within.inputFiles())
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

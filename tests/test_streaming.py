@@ -1,4 +1,7 @@
-"""Each stream is run once per arrival, and made to repeat its last batch as it would after a crash."""
+"""Each stream is run once per arrival, and repeats its last batch as it would after a crash.
+
+The deliveries and files, broken ones included, are made up for the tests.
+"""
 
 import math
 from datetime import date
@@ -61,7 +64,8 @@ def test_clean_rows_and_quarantine(spark, folder, replay):
         feed_table([unreviewed, bad, good, delivery(4)]),
     )
     clean = spark.read.parquet(f"{folder}/clean")
-    assert values(clean, "delivery_id", "bathrooms", "maximum_nights", "price") == [(1, 1, 0, 0), (4, 2, 2, 100)]
+    found = values(clean, "delivery_id", "bathrooms", "maximum_nights", "price")
+    assert found == [(1, 1, 0, 0), (4, 2, 2, 100)]
     quarantine = spark.read.parquet(f"{folder}/quarantine")
     assert values(quarantine, "delivery_id", "reasons.problem") == [(2, ["bad_date"])]
 
@@ -85,18 +89,21 @@ def test_distinct_records(spark, folder, replay):
         feed_table([delivery(5, beds=None), delivery(6, city="new york", beds=None)]),
         feed_table([delivery(2, day=9, beds=math.nan), delivery(5, beds=None)]),
     )
-    assert values(read_keyed(spark, f"{folder}/records"), "delivery_id", "n_deliveries") == [(2, 2), (6, 1)]
+    records = read_keyed(spark, f"{folder}/records")
+    assert values(records, "delivery_id", "n_deliveries") == [(2, 2), (6, 1)]
 
 
 def test_a_late_capture_changes_the_first_rating_only(spark, folder, replay):
-    newest, nameless = delivery(1, day=9, price=None, review_scores_rating=5.0), delivery(2, listing_id=None)
+    newest = delivery(1, day=9, price=None, review_scores_rating=5.0)
+    nameless = delivery(2, listing_id=None)
     replay(
         lambda stream: feed.latest_listings(stream, folder),
         feed_table([newest, nameless]),
         feed_table([delivery(3, day=1, review_scores_rating=3.5), newest, nameless]),
     )
     latest = read_keyed(spark, f"{folder}/listings")
-    assert values(latest, "delivery_id", "n_deliveries", "price", "rating_change") == [(1, 2, None, 1.5)]
+    found = values(latest, "delivery_id", "n_deliveries", "price", "rating_change")
+    assert found == [(1, 2, None, 1.5)]
     assert spark.read.parquet(f"{folder}/quarantine").count() == 1
 
 
@@ -107,7 +114,8 @@ def test_amenity_counts(spark, folder, replay):
         feed_table([first]),
         feed_table([first, delivery(2, amenities="['a']"), delivery(3, amenities="['cut")]),
     )
-    assert values(read_keyed(spark, f"{folder}/counts"), "*") == [("a", 3, 2, False), ("b", 1, 1, True)]
+    counts = read_keyed(spark, f"{folder}/counts")
+    assert values(counts, "*") == [("a", 3, 2, False), ("b", 1, 1, True)]
 
 
 def test_a_late_delivery_corrects_its_day(spark, folder, replay):
@@ -145,7 +153,8 @@ def test_a_late_round_overturns_a_verdict(spark, folder, replay):
         pa.table({"run_id": [1, 1, 1], "round_no": [7, 20, 21], "val_rmse": [0.4, 0.5, None]}),
     )
     verdicts = read_keyed(spark, f"{folder}/verdicts")
-    assert values(verdicts, "run_id", "n_rounds", "best_round", "stop_round") == [(1, 3, 7, None), (2, 2, 0, 25)]
+    found = values(verdicts, "run_id", "n_rounds", "best_round", "stop_round")
+    assert found == [(1, 3, 7, None), (2, 2, 0, 25)]
 
 
 def test_refit_pairs_rows_that_arrive_apart(spark, odd_dir, tmp_path):
@@ -164,7 +173,9 @@ def test_refit_pairs_rows_that_arrive_apart(spark, odd_dir, tmp_path):
     pairs, features = brute_force.paired(odd_dir, "train")
     model = RatingModel.load(spark, model_path).regressor
     assert model.scaler.n_rows == len(pairs)
-    assert model.coefficients == pytest.approx(brute_force.LeastSquares(pairs, features).coefficients)
+    assert model.coefficients == pytest.approx(
+        brute_force.LeastSquares(pairs, features).coefficients
+    )
     assert len(list(editions.history(spark, model_path))) == 2
 
 
