@@ -3,7 +3,8 @@
 Spark's CSV source matches columns by position, knows one spelling of missing, cannot tell a short
 record from an empty field and reads a file with quoted line breaks in a single task. So files are
 read as text here and cut up by SQL functions. A *records* frame has the file's ``header`` names,
-``record_no`` from 0, and the text of the ``record``; a file without records has one row of nulls.
+their number ``width``, the ``places`` of the wanted names among them, ``record_no`` from 0, and the
+text of the ``record``. A file without records has one row in which the last two are null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from staygrade.functions.columns import column, quoted
+from staygrade.functions.columns import quoted
 from staygrade.functions.parsing import INTEGER_TEXT, NUMBER_TEXT, parse_integer, parse_number
 from staygrade.operators.joins import lookup
 from staygrade.operators.ordering import running
+from staygrade.operators.projections import union_all
 from staygrade.sources import filesystem
 from staygrade.sources.scratch import materialize
 
@@ -29,11 +31,13 @@ SPLIT_ABOVE_BYTES = 32 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Everything up to a line end outside quotes. Only at the start of a field does a quote open.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 _WELL_QUOTED = rf'\A(?:{_QUOTED}|[^,"]*+)(?:,(?:{_QUOTED}|[^,"]*+))*+\r?\z'
-_PARSERS = {DoubleType(): parse_number, LongType(): parse_integer}
+_PARSERS = {DoubleType(): parse_number, LongType(): parse_integer, StringType(): lambda text: text}
+_FINDING = "struct<column_name: string, raw_value: string>"
+_RESERVED = {"file", "record_no", "surplus", "record", "unreadable"}
 
 
 def split_fields(record: Column) -> Column:
@@ -49,7 +53,7 @@ def split_fields(record: Column) -> Column:
 
 def header_names(text: Column) -> Column:
     """The names in the first record of a file's text; none if it has no record."""
-    first = F.regexp_extract(_without_mark(text), _RECORD, 1)
+    first = F.regexp_extract(_without_mark(text), _RECORD, 0)
     return F.when(first != "", split_fields(first)).otherwise(F.array())
 
 
@@ -62,35 +66,87 @@ def _evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def text_records(texts: DataFrame, content: str) -> DataFrame:
+def _with_header(files: DataFrame, header: Column, wanted: Sequence[str]) -> DataFrame:
+    """Look the wanted names up once per file, and not once per record; -1 if one is absent."""
+    names = F.lit(list(wanted)).cast("array<string>")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    headed = _evaluate_once(files, "header", header)
+    return headed.withColumns({"width": F.size("header"), "places": places})
+
+
+def text_records(texts: DataFrame, content: str, wanted: Sequence[str] = ()) -> DataFrame:
     """The records of files whose whole text lies in the ``content`` column."""
-    records = F.regexp_extract_all(_without_mark(F.col(content)), F.lit(_RECORD))
+    records = F.regexp_extract_all(_without_mark(F.col(content)), F.lit(_RECORD), 0)
     after_header = F.slice(records, 2, 2**31 - 2)
-    files = texts.withColumn("header", header_names(F.col(content)))
+    files = _with_header(texts, header_names(F.col(content)), wanted)
     exploded = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
     return exploded.withColumn("record_no", F.col("record_no").cast("long")).drop(content)
 
 
-def file_records(
-    spark: SparkSession, paths: Sequence[str], split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """The records of files and of all files below folders, with the URI of each ``file``."""
-
-    def scan(**options: str) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup="true", **options)
-        return reader.format("text").load([filesystem.literal_path(path) for path in paths])
-
-    large = F.col("_metadata.file_size") > split_above
-    whole = scan(wholetext="true")
-    small = whole.where(~large).select(F.col("_metadata.file_path").alias("file"), "value")
-    records = text_records(small, "value")
-    if whole.where(large).select("_metadata.file_size").isEmpty():
-        return records
-    return records.unionByName(_records_from_lines(scan(lineSep="\n").where(large)))
+class CsvFiles:
+    """Some files, and all files below some folders. Rows name their ``file`` by its URI."""
+
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], split_above: int = SPLIT_ABOVE_BYTES
+    ) -> None:
+        def scan(**options: str) -> DataFrame:
+            reader = spark.read.options(recursiveFileLookup="true", **options)
+            return reader.format("text").load([filesystem.literal_path(path) for path in paths])
+
+        large = F.col("_metadata.file_size") > split_above
+        whole = scan(wholetext="true")
+        self._texts = whole.where(~large).selectExpr("_metadata.file_path AS file", "value")
+        self._large = None
+        # Files are pruned by size while planning. Asking for a row would read a large one whole.
+        if whole.where(large).rdd.getNumPartitions():
+            self._large = _read_in_blocks(scan(lineSep="\n").where(large))
+
+    def column_names(self) -> list[str]:
+        """The names in any of the headers, by their earliest position."""
+        starts = [self._texts, self._large[0]] if self._large else [self._texts]
+        names = union_all(starts).select(F.posexplode(header_names(F.col("value"))))
+        found = names.groupBy("col").agg(F.min("pos").alias("pos")).select("pos", "col")
+        return [name for _, name in sorted(found.collect())]
+
+    def records(self, wanted: Sequence[str] = ()) -> DataFrame:
+        records = text_records(self._texts, "value", wanted)
+        if self._large is None:
+            return records
+        starts, bodies = self._large
+        headers = _with_header(starts, header_names(F.col("value")), wanted).drop("value")
+        return records.unionByName(lookup(bodies, headers, ["file"]))
+
+    def typed(self, types: Mapping[str, DataType]) -> DataFrame:
+        """Read string, long and double columns by their exact header name; absent ones are null.
+
+        ``surplus`` is positive for a record with too many fields, whose text is then kept in
+        ``record``, and negative for a short one. ``unreadable`` lists the fields of numeric columns
+        that are not numbers; these read as null.
+        """
+        texts = {name: f"_text{place}" for place, name in enumerate(types)}
+        picked = _with_fields(self.records(list(types))).selectExpr(
+            "file",
+            "record_no",
+            "surplus",
+            "if(surplus > 0, record, NULL) AS record",
+            *(f"get(fields, places[{at}]) AS {text}" for at, text in enumerate(texts.values())),
+        )
+        values = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in types.items()}
+        findings = (
+            F.when(
+                F.expr(f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL"),
+                F.struct(F.lit(name), texts[name]).cast(_FINDING),
+            )
+            for name, kind in types.items()
+            if kind != StringType()
+        )
+        unreadable = F.array_compact(F.array(*findings).cast(f"array<{_FINDING}>"))
+        parsed = picked.withColumns(values).withColumn("unreadable", unreadable)
+        return parsed.drop(*texts.values())
 
 
-def _records_from_lines(scan: DataFrame) -> DataFrame:
-    """Number the records of files that are read in many blocks, and mend those that span two."""
+def _read_in_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Large files' header texts, and their numbered records, mended where they span blocks."""
     pieces = materialize(_record_pieces(scan))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = pieces.groupBy("file", "block").agg(F.max("piece").alias("started"))
@@ -105,13 +161,12 @@ def _records_from_lines(scan: DataFrame) -> DataFrame:
     record = F.regexp_replace(F.concat_ws("\n", "text", "rest"), r"\r\z", "")
     records = mended.select("file", "record_no", "piece", record.alias("record"))
 
-    headers = records.where("piece = 1 AND record_no = -1")
-    headers = materialize(headers.select("file", split_fields(F.col("record")).alias("header")))
-    bare = blocks.groupBy("file").agg(F.sum("started").alias("started")).where("started <= 1")
-    bodies = records.where("record_no >= 0").drop("piece")
-    bodies = bodies.unionByName(bare.select("file"), allowMissingColumns=True)
-    headed = lookup(bodies, headers, ["file"], "left")
-    return headed.withColumn("header", F.coalesce("header", F.array()))
+    files = blocks.groupBy("file").agg(F.sum("started").alias("started"))
+    firsts = files.join(records.where("piece = 1 AND record_no = -1"), "file", "left")
+    starts = materialize(firsts.select("file", "started", F.col("record").alias("value")))
+    bare = starts.where("started <= 1").select("file")
+    bodies = union_all([records.where("record_no >= 0").drop("piece"), bare])
+    return starts.drop("started"), bodies
 
 
 def _record_pieces(scan: DataFrame) -> DataFrame:
@@ -151,38 +206,10 @@ def _with_fields(records: DataFrame) -> DataFrame:
     fields = F.transform(
         split_fields(F.col("record")), lambda field: F.when(~field.isin(*MISSING_MARKS), field)
     )
-    surplus = F.array_size("fields") - F.array_size("header")
+    surplus = F.array_size("fields") - F.col("width")
     return _evaluate_once(records, "fields", fields).withColumn("surplus", surplus)
 
 
-def typed_records(records: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Pick string, long and double columns out of records by their exact header name.
-
-    ``surplus`` is positive for a record with too many fields, whose text is then kept in
-    ``record``, and negative for a short one. ``unreadable`` lists the fields of numeric columns
-    that are not numbers; these read as null.
-    """
-    texts = _with_fields(records).withColumns(
-        {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in types}
-    )
-    numbers = {
-        name: _PARSERS[kind](column(name)) for name, kind in types.items() if kind in _PARSERS
-    }
-    findings = (
-        F.when(
-            column(name).isNotNull() & number.isNull(),
-            F.struct(F.lit(name).alias("column_name"), column(name).alias("raw_value")),
-        )
-        for name, number in numbers.items()
-    )
-    unreadable = F.array(*findings).cast("array<struct<column_name: string, raw_value: string>>")
-    extras = {
-        "record": F.when(F.col("surplus") > 0, F.col("record")),
-        "unreadable": F.array_compact(unreadable),
-    }
-    return texts.withColumns({**numbers, **extras}).drop("header", "fields")
-
-
 def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each header name's ``inferred_type`` from all of its values, with the counts behind it.
 
@@ -222,17 +249,16 @@ def read_csv(
     Columns that are not ``declared`` get an inferred type. A surplus field is an error.
     """
     filesystem.require_path(spark, path)
-    records = file_records(spark, [path])
-    names = records.where("coalesce(record_no, 0) = 0").select(F.posexplode("header"))
-    found = names.groupBy("col").agg(F.min("pos").alias("pos")).select("pos", "col").collect()
-    types = {name: (declared or {}).get(name) for _, name in sorted(found)}
-    if clashes := {"file", "header", "record_no", "record", "fields", "surplus"} & set(types):
+    files = CsvFiles(spark, [path])
+    types = {name: (declared or {}).get(name) for name in files.column_names()}
+    if clashes := _RESERVED.intersection(name.lower() for name in types):
         raise ValueError(f"{path} uses the reserved column names {', '.join(sorted(clashes))}")
     if None in types.values():
         kinds = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
-        inferred = dict(infer_types(records).select("column_name", "inferred_type").collect())
+        profile = infer_types(files.records())
+        inferred = dict(profile.select("column_name", "inferred_type").collect())
         types = {name: kind or kinds[inferred[name]] for name, kind in types.items()}
     message = F.format_string("record %d of %s has too many fields", "record_no", "file")
     fits = F.when(F.col("surplus") > 0, F.raise_error(message)).otherwise(True)
-    rows = typed_records(records.where("record_no IS NOT NULL"), types).where(fits)
+    rows = files.typed(types).where("record_no IS NOT NULL").where(fits)
     return rows.select("file", "record_no", *map(quoted, types))

@@ -41,8 +41,7 @@ def identify(files: DataFrame) -> DataFrame:
 
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
     """Parse exports once, with the declared listing schema."""
-    typed = csv_files.typed_records(csv_files.file_records(spark, paths), DATA_TYPES)
-    parsed = materialize(identify(typed))
+    parsed = materialize(identify(csv_files.CsvFiles(spark, paths).typed(DATA_TYPES)))
     loaded = parsed.where("surplus <= 0")
     return Exports(
         loaded.select(*RECORD_KEY, "city", *DATA_COLUMNS),

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrade.sources.filesystem import NewFolder
@@ -45,6 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+def checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Have the next job on an RDD save it to the shared folder and cut its lineage."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    rdd.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what ``materialize`` stores in a block when the block ends, for runs that never do."""
