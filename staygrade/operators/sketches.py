@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 4000
 DISTINCT_PRECISION = 14
 # Tracking this many items keeps each count within 1/4500 of the total.
 TRACKED_ITEMS = 10_000
-# The partitions' frequent-item sketches are merged in this many tasks before the last merge.
+# The partitions' sketches are merged in this many tasks before the last merge.
 _MERGE_TASKS = 64
 
 
@@ -66,16 +66,21 @@ def _distinct_sketches(df: DataFrame) -> DataFrame:
     # Values are hashed first, because the sketch takes no doubles and skips empty text.
     summary = """named_struct('n_values', count({0}), 'sketch',
         hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), {1})) AS {0}"""
-    summaries = (summary.format(quoted(name), DISTINCT_PRECISION) for name in df.columns)
-    return df.selectExpr(*summaries).unpivot([], None, "column_name", "summary")
+    summaries = (F.expr(summary.format(quoted(name), DISTINCT_PRECISION)) for name in df.columns)
+    # A row of nulls counts for nothing, but gives a table without rows its sketches too.
+    padded = union_all([df, df.sparkSession.range(0, 1, numPartitions=1).select()])
+    return _lanes(padded).agg(*summaries).drop("_lane").unpivot([], None, "column_name", "summary")
+
+
+def _lanes(df: DataFrame) -> GroupedData:
+    return df.withColumn("_lane", F.spark_partition_id() % _MERGE_TASKS).groupBy("_lane")
 
 
 def approx_top_values(df: DataFrame, name: str, k: int) -> DataFrame:
     """The ``k`` most frequent texts of a column: ``rank``, the text, ``approx_count`` and the
     exact ``total`` of non-null values."""
     values = df.selectExpr(f"{quoted(name)} AS value").where("value IS NOT NULL")
-    lanes = values.withColumn("lane", F.spark_partition_id() % _MERGE_TASKS).groupBy("lane")
-    sketches = lanes.agg(
+    sketches = _lanes(values).agg(
         F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS})").alias("sketch"),
         F.count("*").alias("size"),
     )

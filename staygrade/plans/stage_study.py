@@ -1,7 +1,7 @@
 """Measure what each stage of preparation is worth to the linear model.
 
 The metrics of differently prepared versions cannot be compared, because their test rows differ.
-Here one set of listings is held out first, and every variant is judged on exactly those.
+Here one set of listings is held out first, and every variant is tested on exactly those.
 """
 
 from collections.abc import Mapping
@@ -45,7 +45,7 @@ def compare_stages(cities: Mapping[str, DataFrame], options: Options = Options()
     """Test errors with every stage on, where ``stage_off`` is ``none``, and with each one off."""
     train, test = hold_out_listings(cleaning.stack_cities(cities), options.test_share, options.seed)
 
-    def judge(stage_off: str, variant: Options) -> tuple:
+    def evaluate(stage_off: str, variant: Options) -> tuple:
         prepared = build_features(train, cleaning.ROW_ORDER, ["row_no"], variant)
         regressor = fit_linear(prepared.table, prepared.features, RATING)
         scored = RatingModel(regressor, prepared.featurizer).score_raw(test, [RATING])
@@ -54,5 +54,5 @@ def compare_stages(cities: Mapping[str, DataFrame], options: Options = Options()
 
     unsplit = replace(options, test_share=0)
     variants = {"none": unsplit} | {stage: replace(unsplit, **{stage: False}) for stage in STAGES}
-    rows = in_parallel(train.sparkSession, *(partial(judge, *item) for item in variants.items()))
+    rows = in_parallel(train.sparkSession, *(partial(evaluate, *item) for item in variants.items()))
     return local_frame(train.sparkSession, rows, _SCHEMA)

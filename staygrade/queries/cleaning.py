@@ -60,7 +60,9 @@ def impute_host_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("time_filled", "response_filled", "acceptance_filled")
     gaps = {name: F.isnull(source) for name, source in zip(names, listings.HOST_COLUMNS)}
     rows = city_rows(spark, data_dir).select(*CITY_ROW, *listings.HOST_COLUMNS).withColumns(gaps)
-    return impute_by_sampling(rows, listings.HOST_COLUMNS, CITY_ROW, listings.SEED)
+    filled = impute_by_sampling(rows, listings.HOST_COLUMNS, CITY_ROW, listings.SEED)
+    # A gap stays one if its column has no donor.
+    return filled.withColumns({name: F.col(name) & ~is_gap for name, is_gap in gaps.items()})
 
 
 def drop_unreviewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:

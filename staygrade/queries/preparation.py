@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygrade.functions.columns import quoted
 from staygrade.listings import RATING, SEED, TEST_SHARE, VALIDATION_SHARE, VERSION
 from staygrade.models.scaler import fit_scaler
 from staygrade.operators import splits
@@ -71,7 +72,7 @@ def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def account(dataset: str) -> list[tuple]:
         stored = edition.read(dataset).drop("id")
-        sums = (f"coalesce(sum(CAST({name} AS DOUBLE)), 0)" for name in stored.columns)
+        sums = (f"coalesce(sum(CAST({quoted(name)} AS DOUBLE)), 0)" for name in stored.columns)
         n_rows, *totals = stored.selectExpr("count(*)", *sums).first()
         columns = enumerate(zip(stored.columns, totals), 1)
         return [(dataset, name, position, n_rows, total) for position, (name, total) in columns]

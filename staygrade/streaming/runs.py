@@ -33,14 +33,14 @@ def early_stop_signals(
 ) -> StreamingQuery:
     """Keep ``verdicts`` on which runs have stopped improving.
 
-    A late round can overturn a verdict, so the ``rounds`` are stored, and each batch judges the
+    A late round can overturn a verdict, so the ``rounds`` are stored, and each batch reads the
     runs that it touches afresh. Both steps are upserts, so a repeated batch does no harm.
     """
 
-    def judge(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         upsert(batch.distinct(), f"{folder}/rounds", ["run_id", "round_no"])
         stored = read_keyed(batch.sparkSession, f"{folder}/rounds")
         touched = stored.join(batch.select("run_id").distinct(), "run_id", "semi")
         upsert(patience_verdicts(touched, patience), f"{folder}/verdicts", ["run_id"])
 
-    return for_each_batch(usable_rounds(log), judge, f"{folder}/verdicts", every)
+    return for_each_batch(usable_rounds(log), update, f"{folder}/verdicts", every)

@@ -105,11 +105,11 @@ def test_cross_city_transfer(spark, data_dir):
     for source, source_name in enumerate(("Los Angeles", "New York")):
         learned = [row for row in train if row["city_new_york"] == source]
         for target, target_name in enumerate(("Los Angeles", "New York")):
-            judged = [row for row in test if row["city_new_york"] == target]
+            tested = [row for row in test if row["city_new_york"] == target]
             expected.append(
                 {"train_city": source_name, "test_city": target_name}
-                | {"n_train": len(learned), "n_test": len(judged)}
-                | LeastSquares(learned, features).metrics(judged)
+                | {"n_train": len(learned), "n_test": len(tested)}
+                | LeastSquares(learned, features).metrics(tested)
             )
     assert_same(linear.cross_city_transfer(spark, data_dir), expected)
 
@@ -202,7 +202,7 @@ def test_new_listings_are_scored_like_the_training_rows(spark, data_dir):
     assert_same(score_new_listings(spark, data_dir), expected)
 
 
-def test_every_preparation_is_judged_on_the_same_unseen_listings(spark, odd_dir):
+def test_every_preparation_is_tested_on_the_same_unseen_listings(spark, odd_dir):
     raw = {(row["city"], row["row_no"]): row for row in brute_force.city_rows(odd_dir)}
     train, test = (
         [raw[key] for key in sorted(part.select(*inputs.CITY_ROW).collect())]

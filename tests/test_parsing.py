@@ -1,3 +1,5 @@
+"""The texts here, broken ones included, are made up for the tests."""
+
 import json
 from datetime import date
 

@@ -1,8 +1,11 @@
+"""The listings that these tests build, unreadable values included, are made up."""
+
 import math
 import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from staygrade.listings import HOST_COLUMNS, LISTING_COLUMNS, RATING
@@ -148,6 +151,14 @@ def test_host_draws_follow_the_donors(spark, data_dir):
             assert abs(draws[value] - expected) <= 4 * math.sqrt(expected) + 3
 
 
+def test_nothing_is_drawn_for_a_column_without_donors(spark, folder):
+    for table, rate in (("listings_la", "5%"), ("listings_ny", None)):
+        rows = [listing(host_response_time=None, host_response_rate=rate)]
+        pq.write_table(city_table(rows), f"{folder}/{table}.parquet")
+    row = cleaning.impute_host_columns(spark, folder).where("city = 'New York'").first()
+    assert row[2:] == (None, "5%", "90%", False, True, False)
+
+
 def test_a_fifth_of_a_table_is_held_out(spark, data_dir):
     sizes = Counter(row.split for row in preparation.split_train_test(spark, data_dir).collect())
     n_rows = len(stored_rows(data_dir, "listings_prepared"))
