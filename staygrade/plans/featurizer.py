@@ -61,7 +61,7 @@ class Featurizer:
     encoder: Encoder | None = None
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns unchanged, and every feature as a number without gaps."""
+        """Every feature as a number without gaps, and the ``keep`` columns, such as keys."""
         rows = nan_to_null(df.drop(*set(listings.IDENTITY_COLUMNS).difference(keep)))
         if self.options.handle_missing:
             rows = cleaning.fill_bathrooms(rows)

@@ -36,22 +36,22 @@ class RatingModel:
         return cls(regressor, featurizer, scaler)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``y_pred`` to a feature table."""
+        """Add ``y_pred`` to a feature table. With a ``scaler``, the features come back scaled."""
         return self.regressor.predict(self.scaler.transform(features) if self.scaler else features)
 
     def score_raw(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and ``y_pred`` for raw listings, which need no rating."""
+        """The unchanged ``keep`` columns and ``y_pred`` for raw listings, which need no rating."""
         if self.featurizer is None:
             raise ValueError(
                 "this model was saved without its cleaning and can only score features"
             )
         needed = [name for name in REQUIRED_COLUMNS if name != RATING]
-        require_columns(raw.columns, [*keep, "city", *needed], "the listings to score")
-        table = self.featurizer.transform(raw, keep)
+        require_columns(raw.columns, [*keep, "city", *needed], "the table to score")
+        table = self.featurizer.transform(raw.withColumn("_kept", F.struct(*keep)), ["_kept"])
         # What is absent now is a column that only some cities have; it was 0 for the others too.
         extras = [name for name in self.regressor.features if name not in table.columns]
         table = table.withColumns(dict.fromkeys(extras, F.lit(0.0)))
-        return self.predict(table).select(*keep, "y_pred")
+        return self.predict(table).select("_kept.*", "y_pred")
 
     def save(self, spark: SparkSession, path: str, **details: Any) -> None:
         """Publish the model in place of any earlier one, with ``details`` in its manifest."""

@@ -35,8 +35,7 @@ def ingest_exports(
     @scratch_scope()
     def load(files: DataFrame, batch_id: int) -> None:
         empty = filesystem.empty_files(spark, f"{watched}/{exports.EXPORT_GLOB}")
-        log = exports.identify(local_frame(spark, [(uri,) for uri in empty], "file string"))
-        log = log.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
+        log = _log_of_empty_files(spark, empty)
         # At most files_per_batch names.
         if paths := [row.path for row in files.collect()]:
             parsed = exports.read_export_files(spark, paths)
@@ -53,6 +52,11 @@ def ingest_exports(
     return for_each_batch(arrivals.select("path"), load, loads, every)
 
 
+def _log_of_empty_files(spark: SparkSession, uris: list[str]) -> DataFrame:
+    files = exports.identify(local_frame(spark, [(uri,) for uri in uris], "file string"))
+    return files.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
+
+
 def read_loaded(spark: SparkSession, folder: str, table: str = "records") -> DataFrame:
     """The ``records``, ``quarantine`` or ``unreadable`` values of all loads so far."""
     return editions.read_all(spark, f"{folder}/loads", table)
@@ -60,4 +64,6 @@ def read_loaded(spark: SparkSession, folder: str, table: str = "records") -> Dat
 
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its records, and how many were loaded, rejected or short."""
+    if editions.latest(spark, f"{folder}/log") is None:
+        return _log_of_empty_files(spark, [])
     return read_keyed(spark, f"{folder}/log")

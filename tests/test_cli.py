@@ -24,10 +24,13 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     assert run("editions --output {home}/data/v2") == f"current {data.folder}\n"
     assert "rmse" in run(f"train {folders} --version v2")
 
-    model = "{home}/models/v2_linear_regression"
-    written = run("score --listings {file} --city Town --output-dir {home}/scores --model " + model)
+    written = run(
+        "score --listings {file} --city Town --keep listing_id price"
+        " --model {home}/models/v2_linear_regression --output-dir {home}/scores"
+    )
     scores = spark.read.parquet(written.strip())
     assert scores.where("abs(y_pred - listing_id / 10) < 1e-9").count() == 35
+    assert scores.where("price = concat('$', listing_id)").count() == 35
 
     report = json.loads(run(f"regress --table {data.path('v2_processed')}"))
     assert report["sizes"] == {"train": 28, "test": 7}

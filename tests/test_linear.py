@@ -11,14 +11,18 @@ from staygrade.models.linear import fit_linear
 from staygrade.models.scaler import fit_scaler
 from staygrade.plans import end_to_end, linear_studies, stage_study
 from staygrade.plans.featurizer import Options
-from staygrade.plans.linear_training import read_predictions, regress_table, regression_report
+from staygrade.plans.linear_training import (
+    read_predictions,
+    read_runs,
+    regress_table,
+    regression_report,
+)
 from staygrade.plans.model_store import RatingModel
 from staygrade.queries import inputs, linear
 from staygrade.queries.exploration import feature_correlation_matrix
 from staygrade.queries.feed import score_new_listings
 from staygrade.session import local_frame
 from staygrade.sources.datasets import SplitData
-from staygrade.sources.keyed_tables import read_keyed
 from staygrade.sources.tables import city_paths, read_table
 from tests import brute_force
 from tests.brute_force import LeastSquares, paired
@@ -264,7 +268,7 @@ def test_a_restart_skips_finished_stages_only(spark, odd_dir, folder, monkeypatc
 
     changed = run(draw_host_values=False)
     assert changed.data.folder != resumed.data.folder
-    (record,) = read_keyed(spark, f"{folder}/results/runs").collect()
+    (record,) = read_runs(spark, f"{folder}/results").collect()
     assert record.run_name == "v1_linear_regression" and record.train_rmse > 0
 
     # The saved model carries its cleaning, so raw rows score exactly like their features did.

@@ -183,6 +183,7 @@ def test_each_export_is_loaded_once(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "raw")
     city = landing / "city=New%20York"
     city.mkdir(parents=True)
+    assert ingest.read_load_log(spark, folder).isEmpty()
     ragged = 'beds,price\n2,"a\nb"\nmany\n1,2,3\n'
     for files in ({1: ragged, 2: "beds\n"}, {3: ragged}, {4: ""}):
         for file_id, content in files.items():
