@@ -33,8 +33,8 @@ def early_stop_signals(
 ) -> StreamingQuery:
     """Keep ``verdicts`` on which runs have stopped improving.
 
-    A late round can overturn a verdict, so the ``rounds`` are stored, and each batch reads the
-    runs that it touches afresh. Both steps are upserts, so a repeated batch does no harm.
+    A late round can overturn a verdict, so the ``rounds`` are stored, and each batch rereads the
+    runs that it touches. Both steps are upserts, so a repeated batch does no harm.
     """
 
     def update(batch: DataFrame, _: int) -> None:
