@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, for a label between 0 and 1.
 
-It follows Lou and others, "Accurate Intelligible Models with Pairwise Interactions". Every term is a
-lookup table over the bins of one feature or of two. Boosting visits the terms in turn and adds to
+It follows Lou and others, "Accurate Intelligible Models with Pairwise Interactions". Every term is
+a lookup table over the bins of one feature or of two. Boosting visits the terms in turn and adds to
 each a shallow tree, with one cut per feature, fitted to the histogram of the current gradients.
 """
 
@@ -42,8 +42,8 @@ def fit_additive_model(
 ) -> AdditiveModel:
     """Fit all single terms, then the ``pairs`` of features that best explain what is left.
 
-    Each stage is boosted once per fold, stopped where the loss on that fold is least, and the tables
-    are averaged. Without rows every probability is one half.
+    Each stage is boosted once per fold, stopped where the loss on that fold is least, and the
+    tables are averaged. Without rows every probability is one half.
     """
     edges = [_bin_edges(column) for column in features.T]
     intercept = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))

@@ -1,9 +1,10 @@
 """Find passages of benchmark items in documents, also after small edits.
 
-By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at least
-``m + 1 - q * (k + 1)`` q-grams with the text, on at most ``k + 1`` neighbouring diagonals. Shared
-q-grams are counted in overlapping bands of diagonals, and only the bands that reach this bound are
-aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All ε-Matches").
+By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at
+least ``m + 1 - q * (k + 1)`` q-grams with the text, on at most ``k + 1`` neighbouring diagonals.
+Shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach this
+bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
+ε-Matches").
 """
 
 import math
@@ -37,8 +38,9 @@ class Matching:
 
     Case is ignored, and any run of characters other than letters, marks and digits is one space. An
     item is cut into equal passages of about ``passage_chars``, so that a part of it is found too. A
-    passage may differ by ``error_rate`` edits per character, or as many as still leave it one shared
-    q-gram. Items under ``min_chars`` are too short to be told from chance, and match nothing.
+    passage may differ by ``error_rate`` edits per character, or as many as still leave it one
+    shared q-gram. Items under ``min_chars`` are too short to be told from chance, and match
+    nothing.
     """
 
     q: int = 8
@@ -106,7 +108,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: ``doc_id, contaminated, n_items``, and the closest match if there is one.
 
-    That is ``edits, item_id, start, end`` of ``find_benchmark_passages``; ties go to the least item.
+    That is ``edits, item_id, start, end`` of ``find_benchmark_passages``; ties go to the least
+    item.
     """
     found = find_benchmark_passages(docs, benchmark, matching, id_col=id_col, text_col=text_col)
     summary = found.groupBy(_row_key()).agg(
@@ -151,7 +154,9 @@ def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) ->
             for item_id, (low, high) in zip(chunk["doc_id"].to_pylist(), pairwise(folded.bounds)):
                 codes = folded.codes[low + 1 : high - 2]
                 if len(codes) >= matching.min_chars:
-                    parts = np.array_split(codes, max(1, round(len(codes) / matching.passage_chars)))
+                    parts = np.array_split(
+                        codes, max(1, round(len(codes) / matching.passage_chars))
+                    )
                     yield from ((item_id, at, part.tobytes()) for at, part in enumerate(parts))
 
     items = benchmark.select(*id_and_text("item_id", "text")).distinct()
@@ -267,5 +272,7 @@ class _PassageIndex:
             cells = np.minimum.accumulate(reached - across * width) + across * width
             np.copyto(final, cells, where=lengths == at + 1)
         edits, began = np.divmod(final.min(axis=0), width)
-        found = np.stack([passage, edits, diagonal + began, diagonal + final.argmin(axis=0) + lengths])
+        found = np.stack(
+            [passage, edits, diagonal + began, diagonal + final.argmin(axis=0) + lengths]
+        )
         return found[:, edits <= self.budgets[passage]]

@@ -53,10 +53,12 @@ def with_group_totals(
         *(part.alias(name) for name, (part, _) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    merged = parts.withColumns({name: merge(name).over(group) for name, (_, merge) in totals.items()})
+    merged = parts.withColumns(
+        {name: merge(name).over(group) for name, (_, merge) in totals.items()}
+    )
     return salted.join(merged, [*keys, "_salt"]).drop("_salt")
 
 
 def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Mark a table of fixed-width keys for broadcast if a count finds it small, else for a shuffle."""
+    """Mark fixed-width keys for broadcast if a count finds them few, else for a shuffle."""
     return F.broadcast(ids) if ids.count() <= limit else ids.hint("merge")

@@ -111,7 +111,9 @@ def identify_languages(
         ambiguous = ~lettered | ((best > 0) & (best - second < min_lead))
         return pa.StructArray.from_arrays([names.take(winner), best, ambiguous], fields=fields)
 
-    rows = spread(docs).select(packed_row(), verdict(column(text_col).cast("string")).alias("found"))
+    rows = spread(docs).select(
+        packed_row(), verdict(column(text_col).cast("string")).alias("found")
+    )
     return unpack_row(rows, {field.name: F.col("found")[field.name] for field in fields})
 
 
@@ -186,7 +188,9 @@ def _stretches(
     """The n-grams and bounds of equally many random stretches of each corpus."""
     each = math.ceil(_STEP_CHARS / chars / len(corpora))
     drawn = [
-        corpus.take(random.integers(len(corpus), size=(each, 1)) + np.arange(chars + 1), mode="wrap")
+        corpus.take(
+            random.integers(len(corpus), size=(each, 1)) + np.arange(chars + 1), mode="wrap"
+        )
         for corpus in corpora
     ]
     codes = np.concatenate(drawn)
@@ -194,7 +198,9 @@ def _stretches(
     return _grams(codes.ravel()), np.arange(len(codes) + 1) * (chars + 1)
 
 
-def _fit_bits(corpora: list[np.ndarray], code: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fit_bits(
+    corpora: list[np.ndarray], code: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """A logistic regression for each bit, by AdaGrad."""
     weights = np.zeros((1 << _FEATURE_BITS, code.shape[1]), np.float32)
     squares = np.full_like(weights, 0.05)
@@ -206,7 +212,9 @@ def _fit_bits(corpora: list[np.ndarray], code: np.ndarray, random: np.random.Gen
         errors = (wanted - np.tanh(margins / 2)) / (2 * math.sqrt(chars + 1))
         features, place = np.unique(np.stack(grams, axis=1).ravel(), return_inverse=True)
         per_stretch = len(place) // len(errors)
-        gradient = np.stack([np.bincount(place, np.repeat(bit, per_stretch)) for bit in errors.T], 1)
+        gradient = np.stack(
+            [np.bincount(place, np.repeat(bit, per_stretch)) for bit in errors.T], 1
+        )
         squares[features] += gradient**2
         weights[features] += _STEP_SIZE * gradient / np.sqrt(squares[features])
         weights[0] = 0

@@ -20,7 +20,8 @@ from staygrade.llm.tokenizing import TextEncoder
 
 ID_TYPE = np.dtype("<u4")
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
+    " ids binary"
 )
 # A sequence id holds its lane's number above this many bits.
 _LANE_SHIFT = 32
@@ -37,7 +38,7 @@ class LevelArray:
         self._next_id = first_id
 
     def place(self, length: int) -> tuple[int, int]:
-        """The sequence and offset that leave the least sum of squared counts; the fullest on a tie."""
+        """The sequence and offset with the least sum of squared counts; the fullest on a tie."""
         room = self.window - length
         leaving, entering = self.counts[: room + 1], self.counts[length:]
         change = np.where(leaving > 0, 2 * (entering - leaving) + 2, np.iinfo(np.int64).max)
@@ -78,15 +79,15 @@ def pack_documents(
 ) -> DataFrame:
     """A row per piece of a document, with its place in a sequence of at most ``window`` tokens.
 
-    The columns are ``doc_id, start, length, doc_tokens, sequence_id, offset`` and ``ids``, which are
-    little-endian 32-bit numbers. A document is its tokens and then ``end_id``. One that fits in a
-    window is never cut. A longer one is cut into whole windows and a rest; some of those windows
+    The columns are ``doc_id, start, length, doc_tokens, sequence_id, offset`` and ``ids``, which
+    are little-endian 32-bit numbers. A document is its tokens and then ``end_id``. One that fits in
+    a window is never cut. A longer one is cut into whole windows and a rest; some of those windows
     wait until the end, when they are cut further to fill the gaps of ``min_gap`` tokens or more.
 
     Documents are hashed into lanes of about ``lane_docs``, and each lane is packed online, in the
     order of ids. So the result does not depend on files, partitions or retries. Sequence ids are
-    unique but not consecutive. A null or empty text is just ``end_id``; rows with a null or repeated
-    id are packed like any other.
+    unique but not consecutive. A null or empty text is just ``end_id``; rows with a null or
+    repeated id are packed like any other.
     """
     if min(window, min_gap, lane_docs) < 1:
         raise ValueError("window, min_gap and lane_docs must be positive")
@@ -118,7 +119,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 1024, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: its padded ``ids``, ``n_tokens``, and its pieces' documents and offsets."""
+    """A row per sequence: padded ``ids``, ``n_tokens``, and each piece's document and offset."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())

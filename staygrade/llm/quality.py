@@ -60,8 +60,8 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn a 0/1 label, which ``labels`` gives by id, from at most ``max_rows`` documents.
 
-    The sample is drawn by a hash of the id, and only its features are collected. Null ids and labels
-    are left out, several labels of one id are averaged, and repeated rows count once.
+    The sample is drawn by a hash of the id, and only its features are collected. Null ids and
+    labels are left out, several labels of one id are averaged, and repeated rows count once.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.select(

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Corpus queries over a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each applies one operator to a whole table, and reports digests in place of bulky texts and ids.
 """
@@ -34,7 +34,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 16 shards of equal row counts, with equal texts at one ring position."""
+    """Deal the documents into 16 shards of equal row counts, keyed by their texts."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return assign_shards(docs, Ring(16), key=text).select(
@@ -81,7 +81,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(2, 4)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
 
 
 EXACT_COPIES_SQL = """
@@ -127,7 +129,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.col("fields")[name.lower()]
 
     size = F.coalesce(field(warc_writer.PAYLOAD_LENGTH).cast("long"), F.octet_length("payload"))
-    kind = F.when(F.col("error").isNull(), field("WARC-Type")).otherwise(F.raise_error(F.col("error")))
+    kind = F.when(
+        F.col("error").isNull(), field("WARC-Type")
+    ).otherwise(F.raise_error(F.col("error")))
     return records.select(
         field(warc_writer.PAGE_ID).cast("long").alias("page_id"),
         size.alias("payload_bytes"),

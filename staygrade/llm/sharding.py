@@ -75,7 +75,8 @@ def assign_shards(
     A row belongs to the first node clockwise from the hash of its ``key``, by default its id. No
     shard takes more than ``1 + slack`` times the mean; with no slack, counts are at most one apart.
     A full shard keeps the rows nearest to its nodes, and the others go on clockwise to the next
-    shard with room. So rows with equal keys stay together unless a shard fills up at their position.
+    shard with room. So rows with equal keys stay together unless a shard fills up at their
+    position.
 
     A null key hashes like any other value, and repeated rows each take a slot. The input is read up
     to three times and must give the same rows each time; its rows are shuffled once.
@@ -99,7 +100,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as Parquet under ``shard=<number>``."""
+    """Write the result of ``assign_shards`` as a new Parquet folder, partitioned by shard."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -32,7 +32,9 @@ def line_sections(text: Column) -> Column:
     """A section per line, with its line feed: the ``title``, then each ``paragraph``."""
     return F.transform(
         F.split(text, "\n"),
-        lambda line, at: _section(F.when(at == 0, "title").otherwise("paragraph"), F.length(line) + 1),
+        lambda line, at: _section(
+            F.when(at == 0, "title").otherwise("paragraph"), F.length(line) + 1
+        ),
     )
 
 
@@ -60,10 +62,10 @@ def count_section_tokens(
     boundary goes, by ``rule``, to the section with its ``first`` or ``last`` character, or with the
     ``majority`` of them (the earlier on a tie); ``n_crossing`` counts those that a section won.
 
-    Sections end where the text does, and a null or negative length is 0. Text after the last section,
-    and a document without sections, get one with a null name. A null or empty text has no tokens.
-    Every row is counted by itself, also one with a null or repeated id. Nothing is grouped or joined
-    across rows, so a large input is not shuffled.
+    Sections end where the text does, and a null or negative length is 0. Text after the last
+    section, and a document without sections, get one with a null name. A null or empty text has no
+    tokens. Every row is counted by itself, also one with a null or repeated id. Nothing is grouped
+    or joined across rows, so a large input is not shuffled.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")
@@ -111,7 +113,11 @@ def _count_chunk(chunk: pa.RecordBatch, encoder: TextEncoder, rule: Rule) -> pa.
 
 
 def _attribute(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: Rule
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: Rule,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The section of each token, and which tokens overlap more than one."""
     first = np.searchsorted(ends, np.minimum(token_starts, token_ends - 1), "right")

@@ -88,7 +88,9 @@ class TextEncoder:
     def _encodings(self, texts: pa.Array):
         tokenizer, _, _ = self.parts.value
         tokenizer.encode_special_tokens = True
-        return (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return (
+            tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist()
+        )
 
     def _ids_one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self._encodings(texts)]
@@ -115,7 +117,9 @@ def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
-        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        (
+            model["type"], splitter.get("type"), splitter.get("use_regex")
+        ) != ("BPE", "ByteLevel", True)
         or splitter["add_prefix_space"]
         or spec["normalizer"]
         or any(model.get(option) for option in options)

@@ -41,10 +41,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, *, range_bytes: int = 16 << 20) -> DataFrame:
     """A row per record of the files that ``archives`` lists by ``path`` and ``length``.
 
-    The columns are ``path, offset, error``, the header ``fields`` by their lower-case names, and the
-    ``payload``: the record's block, less the HTTP head if it has one. A ``.gz`` file must hold a gzip
-    member per record. Where a chain breaks, one row gives the offset and an ``error``, and the rest
-    of that file is not read. Empty files give no rows, and a file listed twice is read once.
+    The columns are ``path, offset, error``, the header ``fields`` by their lower-case names, and
+    the ``payload``: the record's block, less the HTTP head if it has one. A ``.gz`` file must hold
+    a gzip member per record. Where a chain breaks, one row gives the offset and an ``error``, and
+    the rest of that file is not read. Empty files give no rows, and a file listed twice is read
+    once.
     """
     files = archives.select("path", "length").dropna().where("length > 0").distinct()
     ranges = F.ceil(F.col("length") / range_bytes)
@@ -76,7 +77,7 @@ def read_archives(archives: DataFrame, *, range_bytes: int = 16 << 20) -> DataFr
 def _candidates(
     file: BinaryIO, size: int, compressed: bool, start: int, end: int
 ) -> Iterator[tuple[int, int, int]]:
-    """Each likely record in a range, its successor, and where its chain leaves the range or breaks."""
+    """Each likely record of a range, its successor, and where its chain exits or breaks."""
     magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
     file.seek(start)
     data = file.read(end - start + len(magic) - 1)

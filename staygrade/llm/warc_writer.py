@@ -26,7 +26,9 @@ PAGE_ID, REFERS_TO_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Pa
 
 _ARCHIVES = "path string, length long, records long"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -53,9 +55,9 @@ def write_archives(
     empty and a null URL is ``about:blank``; spaces and control characters in a URL are escaped. A
     null id ranks lowest, and repeated rows give repeated records. All are dated ``captured_at``.
 
-    A task starts a new file after ``archive_bytes``. It writes under a hidden name and then renames,
-    so a retry replaces its own files and no reader sees half of one. Executors reach the folder
-    through ``pyarrow.fs``: it may be on a shared mount, HDFS or an object store.
+    A task starts a new file after ``archive_bytes``. It writes under a hidden name and then
+    renames, so a retry replaces its own files and no reader sees half of one. Executors reach the
+    folder through ``pyarrow.fs``: it may be on a shared mount, HDFS or an object store.
     """
     if child_names(pages.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -80,7 +82,9 @@ def write_archives(
     rows = with_group_totals(rows, ["content"], "page_id", newest=(F.max("page_id"), F.max))
     revisits = (F.octet_length("payload") >= min_revisit_bytes) & ~F.expr("page_id <=> newest")
     original = F.when(revisits, F.col("newest")).alias("original")
-    return materialize(rows.select("page_id", "url", "payload", original).mapInArrow(write, _ARCHIVES))
+    return materialize(
+        rows.select("page_id", "url", "payload", original).mapInArrow(write, _ARCHIVES)
+    )
 
 
 def _page_record(

@@ -11,7 +11,14 @@ from staygrade.llm.decontamination import (
     find_benchmark_passages,
     flag_contaminated,
 )
-from tests.llm.support import documents, odd_documents, ordered, prose, tuples, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    ordered,
+    prose,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import stored_rows
 
 ITEMS = "item_id long, text string"
@@ -63,14 +70,21 @@ def test_exactly_the_passages_within_budget_are_found(spark, matching, alphabet)
     assert tuples(found, "doc_id", "item_id", "edits") == ordered(expected)
     assert 100 < len(expected) < 700
     for row in found.collect():
-        assert fewest_edits(items[row.item_id][1], rows[row.doc_id][1][row.start : row.end]) == row.edits
+        assert fewest_edits(
+            items[row.item_id][1], rows[row.doc_id][1][row.start : row.end]
+        ) == row.edits
 
 
 def test_case_punctuation_parts_and_odd_rows(spark):
     item, long_item = "Élan " + prose(16, 9001), prose(300, 9002)
     items = [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "same row")]
     shouted = "😀!! " + item.upper().replace(" ", "!!\n")
-    leaks = [(20, shouted), (20, shouted), (5, long_item[700:950]), (None, f"{prose(90_000, 1)} {item}")]
+    leaks = [
+        (20, shouted),
+        (20, shouted),
+        (5, long_item[700:950]),
+        (None, f"{prose(90_000, 1)} {item}"),
+    ]
     # Two halves in neighbouring rows are no occurrence.
     clean = [*odd_documents(), (21, item[:50]), (22, item[50:])]
     docs = with_clashing_columns(documents(spark, leaks + clean, partitions=1))
@@ -91,7 +105,9 @@ def test_a_text_that_shares_every_q_gram_is_searched_in_parts(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(20, 1))]), documents(spark, [(1, prose(20, 1))], ITEMS)
+    docs, benchmark = documents(spark, [(1, prose(20, 1))]), documents(
+        spark, [(1, prose(20, 1))], ITEMS
+    )
     assert flag_contaminated(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
 

@@ -58,4 +58,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_agrees_with_sql(spark, sample_dir):
-    assert_same(queries.exact_copies(spark, sample_dir), run_sql(sample_dir, queries.EXACT_COPIES_SQL))
+    assert_same(
+        queries.exact_copies(spark, sample_dir), run_sql(sample_dir, queries.EXACT_COPIES_SQL)
+    )

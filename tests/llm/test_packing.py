@@ -60,7 +60,9 @@ def test_odd_rows_keep_every_id_once_whatever_the_layout(spark):
 
 def test_sequences_are_assembled_in_order_and_padded(spark):
     texts = ["one two", "three"]
-    pieces = pack_documents(documents(spark, list(enumerate(texts))), queries.tokenizer_path(), window=8)
+    pieces = pack_documents(
+        documents(spark, list(enumerate(texts))), queries.tokenizer_path(), window=8
+    )
     (sequence,) = assemble_sequences(pieces, window=8, pad_id=9).collect()
     first, second = ids_of(texts)
     assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*first, *second, 9, 9, 9]

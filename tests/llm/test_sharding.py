@@ -47,7 +47,9 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(before[doc_id] != after[doc_id] for doc_id in before) < 0.15 * 8000
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_and_layout_does_not_matter(spark, many_partitions):
+def test_a_key_with_a_third_of_the_rows_is_spread_and_layout_does_not_matter(
+    spark, many_partitions
+):
     text = F.expr("if(doc_id % 3 = 0, 'hot', string(doc_id div 3))")
     docs = numbered(spark, 3001).withColumn("text", text)
     first, second = (
@@ -64,7 +66,9 @@ def test_odd_rows_and_columns_come_through(spark, folder):
     assert_even_and_gapless(assigned.collect(), 5)
     assert set(tuples(assigned, "row", "hash", "position", "`a.b`")) == {("mine",) * 4}
     write_shards(assigned, f"{folder}/shards")
-    assert tuples(spark.read.parquet(f"{folder}/shards"), "doc_id", "text") == ordered(odd_documents())
+    assert tuples(
+        spark.read.parquet(f"{folder}/shards"), "doc_id", "text"
+    ) == ordered(odd_documents())
 
 
 def test_empty_input_and_bad_rings(spark):

@@ -8,7 +8,14 @@ from tokenizers import Tokenizer
 
 from staygrade.llm import queries
 from staygrade.llm.token_counts import count_section_tokens, joined_fields, line_sections
-from tests.llm.support import documents, odd_documents, ordered, prose, tuples, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    ordered,
+    prose,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import stored_rows
 
 SECTIONED = "doc_id long, text string, parts array<struct<name: string, length: int>>"
@@ -61,7 +68,9 @@ def test_fields_are_counted_from_one_encoding(spark):
 
 def test_odd_rows_add_up_and_an_empty_table_gives_nothing(spark):
     path, lines = queries.tokenizer_path(), line_sections(F.col("text"))
-    found = count_section_tokens(with_clashing_columns(documents(spark, odd_documents())), lines, path)
+    found = count_section_tokens(
+        with_clashing_columns(documents(spark, odd_documents())), lines, path
+    )
     tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text in odd_documents():
         expected[doc_id] += len(tokenizer.encode(text or "").ids)
@@ -73,6 +82,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     def lines(text):
         return [("paragraph" if n else "title", len(s) + 1) for n, s in enumerate(text.split("\n"))]
 
-    rows = [(d["doc_id"], d["text"], lines(d["text"])) for d in stored_rows(sample_dir, "documents")]
+    rows = [
+        (d["doc_id"], d["text"], lines(d["text"])) for d in stored_rows(sample_dir, "documents")
+    ]
     expected = by_brute_force(rows, Tokenizer.from_file(queries.tokenizer_path()), "majority")
     assert tuples(queries.section_token_counts(spark, sample_dir)) == ordered(expected)

@@ -30,7 +30,14 @@ def sha1(text):
 def test_records_inside_payloads_are_not_read(spark, tmp_path, compressed, range_bytes):
     # Made-up decoys: whole chains of records, and one that ends exactly where its host does.
     decoys = b"".join(record(b"decoy %d" % n, compressed) for n in range(6))
-    blocks = [b"first", decoys, b"", record(b"tail", compressed)[:-4], b"WARC/1.0\r\n" * 30, b"last"]
+    blocks = [
+        b"first",
+        decoys,
+        b"",
+        record(b"tail", compressed)[:-4],
+        b"WARC/1.0\r\n" * 30,
+        b"last",
+    ]
     records = [record(block, compressed) for block in blocks]
     (tmp_path / ("a b+%20.warc" + ".gz" * compressed)).write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()
@@ -62,7 +69,12 @@ def test_a_broken_chain_is_reported_once_where_it_breaks(spark, tmp_path, range_
 def test_odd_pages_make_the_round_trip(spark, many_partitions, folder, compressed):
     shared, nested, url = prose(30, 1), record(b"decoy").decode() * 3, "http://example.com/é"
     pages = [(n, url, shared) for n in (*range(10, 60), 59, None)]
-    pages += [(1, None, None), (2, "a\r\nb c", ""), (3, url, nested), (4, url, "é😀\r\n\r\n" * 200_000)]
+    pages += [
+        (1, None, None),
+        (2, "a\r\nb c", ""),
+        (3, url, nested),
+        (4, url, "é😀\r\n\r\n" * 200_000),
+    ]
     frame = with_clashing_columns(documents(spark, pages, PAGES))
     options = {"compressed": compressed, "min_revisit_bytes": 1, "archive_bytes": 3000}
     files = write_archives(frame, f"{folder}/out", **options)
@@ -72,7 +84,9 @@ def test_odd_pages_make_the_round_trip(spark, many_partitions, folder, compresse
     rows = read_archives(files, range_bytes=500_000).collect()
     revisits = [(n, html == shared and n != 59, html or "") for n, _, html in pages]
     expected = [(n and str(n), sha1(html), b"" if r else html.encode()) for n, r, html in revisits]
-    found = [(r.fields.get("page-id"), r.fields["warc-payload-digest"][5:], r.payload) for r in rows]
+    found = [
+        (r.fields.get("page-id"), r.fields["warc-payload-digest"][5:], r.payload) for r in rows
+    ]
     assert ordered(found) == ordered(expected)
     heads = {row.fields.get("page-id"): row.fields for row in rows}
     assert heads["10"]["warc-refers-to"] == heads["59"]["warc-record-id"]
@@ -92,7 +106,13 @@ def test_the_query_reports_every_page(spark, sample_dir, folder):
     documents(spark, pages, PAGES).write.parquet(f"{folder}/pages.parquet")
     originals = {-1: pages[0][0], -3: -2}
     expected = [
-        (n, len(html.encode()), sha1(html), "revisit" if n in originals else "response", originals.get(n))
+        (
+            n,
+            len(html.encode()),
+            sha1(html),
+            "revisit" if n in originals else "response",
+            originals.get(n),
+        )
         for n, html in ((n, html or "") for n, _, html in pages)
     ]
     assert tuples(queries.archived_pages(spark, folder)) == ordered(expected)
