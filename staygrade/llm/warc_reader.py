@@ -7,6 +7,7 @@ from offset 0, and only those are read.
 """
 
 import io
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -23,6 +24,7 @@ from staygrade.llm.warc_records import (
     PLAIN_MAGIC,
     BrokenRecord,
     locate,
+    payload_digest,
     read_record,
     skip_record,
 )
@@ -44,8 +46,8 @@ def read_archives(archives: DataFrame, *, range_bytes: int = 16 << 20) -> DataFr
     The columns are ``path, offset, error``, the header ``fields`` by their lower-case names, and
     the ``payload``: the record's block, less the HTTP head if it has one. A ``.gz`` file must hold
     a gzip member per record. Where a chain breaks, one row gives the offset and an ``error``, and
-    the rest of that file is not read. Empty files give no rows, and a file listed twice is read
-    once.
+    the rest of that file is not read. A payload that does not match its base32 SHA-1 is returned
+    with an ``error`` too. Empty files give no rows, and a file listed twice is read once.
     """
     files = archives.select("path", "length").dropna().where("length > 0").distinct()
     ranges = F.ceil(F.col("length") / range_bytes)
@@ -139,4 +141,10 @@ def _records(file: BinaryIO, size: int, compressed: bool, start: int, end: int)
             continue
         if fields.get("content-type", "").startswith("application/http"):
             block = block.partition(BLANK_LINE)[2]
-        yield offset, None, fields, block
+        yield offset, _digest_error(fields, block), fields, block
+
+
+def _digest_error(fields: dict[str, str], payload: bytes) -> str | None:
+    stated = fields.get("warc-payload-digest", "")
+    checked = fields.get("warc-type") != "revisit" and re.fullmatch("sha1:[A-Z2-7]{32}", stated)
+    return "the payload has another digest" if checked and stated != payload_digest(payload) else None

@@ -1,5 +1,7 @@
 """One WARC 1.1 record as bytes: how it is written, and where it ends in a plain or gzipped file."""
 
+import base64
+import hashlib
 import io
 import zlib
 from collections.abc import Iterator, Mapping
@@ -28,6 +30,10 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def payload_digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def format_record(fields: Mapping[str, object], block: bytes, compressed: bool) -> bytes:
     """A record with those fields that are not None; if compressed, a gzip member of its own."""
     lines = [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]

@@ -1,7 +1,5 @@
 """Write web pages as WARC archives in which a repeated payload is stored once."""
 
-import base64
-import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from staygrade.functions.columns import column
 from staygrade.llm.batches import arrow_schema, text_chunks, to_batches
 from staygrade.llm.frames import with_group_totals
-from staygrade.llm.warc_records import format_record, locate
+from staygrade.llm.warc_records import format_record, locate, payload_digest
 from staygrade.sources.filesystem import child_names
 from staygrade.sources.scratch import materialize
 
@@ -32,10 +30,6 @@ _HTTP_HEAD = (
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
-def payload_digest(payload: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
 def write_archives(
     pages: DataFrame,
     folder: str,

@@ -65,6 +65,14 @@ def test_a_broken_chain_is_reported_once_where_it_breaks(spark, tmp_path, range_
     assert [(row.offset, row.payload) for row in rows if not row.error] == [(0, b"good")] * 3
 
 
+def test_a_changed_payload_is_noticed(spark, folder):
+    files = write_archives(documents(spark, [(1, None, "before")], PAGES), folder, compressed=False)
+    archive = Path(files.first().path)
+    archive.write_bytes(archive.read_bytes().replace(b"before", b"after!"))
+    found = tuples(read_archives(files), "error", "payload")
+    assert found == [("the payload has another digest", b"after!")]
+
+
 @pytest.mark.parametrize("compressed", [False, True])
 def test_odd_pages_make_the_round_trip(spark, many_partitions, folder, compressed):
     shared, nested, url = prose(30, 1), record(b"decoy").decode() * 3, "http://example.com/é"
