@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
+from staygrade.session import MAX_FEATURES, MAX_GROUPS
 
-# These bound what is collected: a few columns-by-columns matrices per group.
-MAX_COLUMNS = 2048
-MAX_GROUPS = 100
 # The partitions' results are merged in this many tasks per group before they are collected.
 _MERGE_TASKS = 32
 _PACKED = "group string, packed binary"
@@ -85,7 +83,15 @@ class Moments:
 
 
 def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, Moments]:
-    """The moments of each of a few groups, such as splits or folds, by the group's text."""
+    """The moments of each of a few groups, such as splits or folds, by the group's text.
+
+    A few columns-by-columns matrices per group are collected, so there may be at most the session's
+    ``MAX_GROUPS``, and its ``MAX_FEATURES`` and a label.
+    """
+    spark = df.sparkSession
+    if len(columns) > MAX_FEATURES.of(spark) + 1:
+        raise MAX_FEATURES.exceeded(spark, f"a fit of {len(columns)} columns")
+    most_groups, too_many_groups = MAX_GROUPS.of(spark), MAX_GROUPS.exceeded(spark, group)
 
     def merged(packed: Sequence[bytes]) -> Moments:
         return reduce(add, (Moments.unpack(columns, np.frombuffer(one)) for one in sorted(packed)))
@@ -99,8 +105,8 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
                 members = groups.indices.to_numpy() == place
                 part = Moments.of(columns, values.compress(members, axis=1).T)
                 totals[name] = totals[name] + part if name in totals else part
-            if len(totals) > MAX_GROUPS:
-                raise ValueError(f"{group} has more than {MAX_GROUPS} groups")
+            if len(totals) > most_groups:
+                raise too_many_groups
         for name, total in totals.items():
             yield pa.record_batch({"group": [name], "packed": [total.pack().tobytes()]})
 
@@ -108,8 +114,6 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
         total = merged(parts["packed"].to_pylist())
         return pa.table({"group": parts["group"][:1], "packed": [total.pack().tobytes()]})
 
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"{len(columns)} columns are more than the {MAX_COLUMNS} that fit")
     values = [f"{quoted(name)} AS c{place}" for place, name in enumerate(columns)]
     partial = df.selectExpr(f"CAST({quoted(group)} AS STRING) AS g", *values)
     lanes = partial.mapInArrow(summarize, _PACKED).withColumn(
@@ -118,6 +122,8 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
     collected: dict[str, list[bytes]] = {}
     for name, packed in lanes.groupBy("group", "lane").applyInArrow(merge, _PACKED).collect():
         collected.setdefault(name, []).append(packed)
+    if len(collected) > most_groups:
+        raise too_many_groups
     return {name: merged(parts) for name, parts in sorted(collected.items())}
 
 

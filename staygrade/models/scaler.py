@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
-from staygrade.models.moments import Moments, moments_of
+from staygrade.models.moments import Moments
 from staygrade.operators.projections import require_columns
 from staygrade.session import local_frame
 
@@ -28,16 +28,28 @@ class Scaler:
     scales: list[float]
     constant: list[bool]
 
+    @classmethod
+    def from_figures(
+        cls,
+        features: Sequence[str],
+        n_rows: int,
+        means: np.ndarray,
+        deviations: np.ndarray,
+        lowest: np.ndarray,
+        highest: np.ndarray,
+    ) -> Self:
+        """A constant feature is told by its extremes, which rounding cannot blur."""
+        constant = lowest == highest
+        scales = np.where(~constant & (deviations > 0), deviations, 1.0)
+        figures = np.where(constant, lowest, means), scales, constant
+        return cls(list(features), n_rows, *(values.tolist() for values in figures))
+
     @classmethod
     def from_moments(cls, moments: Moments) -> Self:
-        deviations = np.sqrt(np.diag(moments.covariance))
-        return cls(
-            list(moments.names),
-            moments.count,
-            np.where(moments.constant, moments.minimum, moments.mean).tolist(),
-            np.where(deviations > 0, deviations, 1.0).tolist(),
-            moments.constant.tolist(),
-        )
+        figures = moments.mean, np.sqrt(
+            np.diag(moments.covariance)
+        ), moments.minimum, moments.maximum
+        return cls.from_figures(moments.names, moments.count, *figures)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each feature by ``(value - mean) / scale``."""
@@ -55,7 +67,19 @@ class Scaler:
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
-    moments = moments_of(train, features)
-    if moments is None:
+    """One aggregate in the JVM. It groups by feature, so its code is short for any number."""
+    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in features)
+    measures = (F.avg, F.stddev_pop, F.min, F.max)
+    rows = (
+        train.selectExpr(f"posexplode(array({values})) AS (feature, value)")
+        .groupBy("feature")
+        .agg(F.count("*"), F.count("value"), *(measure("value") for measure in measures))
+        .collect()
+    )
+    if not rows:
         raise ValueError("there is no training row to learn a scale from")
-    return Scaler.from_moments(moments)
+    _, n_rows, n_values, *figures = np.array(sorted(map(tuple, rows)), dtype=float).T
+    usable = (n_values == n_rows) & np.isfinite(figures).all(axis=0)
+    if not usable.all():
+        raise ValueError(f"{features[usable.argmin()]} holds a missing or infinite value")
+    return Scaler.from_figures(features, int(n_rows[0]), *figures)

@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 
 from staygrade.functions.columns import column, quoted
 from staygrade.operators.vocabulary import OTHER, list_elements, top_elements, value_counts
-from staygrade.session import local_frame
-
-# Every value becomes a column, so a column with more values than this is refused.
-MAX_INDICATORS = 10_000
+from staygrade.session import MAX_FEATURES, local_frame
 
 
 @dataclass(frozen=True)
@@ -91,11 +88,12 @@ def fit_one_hot(
 
 
 def _sorted_values(values: DataFrame, name: str) -> list[str]:
-    rows = values.distinct().take(MAX_INDICATORS + 1)
-    if len(rows) > MAX_INDICATORS:
+    most = MAX_FEATURES.of(values.sparkSession)
+    rows = values.distinct().take(most + 1)
+    if len(rows) > most:
         raise ValueError(
-            f"{name} has more than {MAX_INDICATORS} values to encode;"
-            " keep only the most frequent ones, or merge the rare ones"
+            f"{name} has more than {most} values to encode; keep only the most frequent ones,"
+            f" merge the rare ones, or raise {MAX_FEATURES.setting}"
         )
     return sorted(value for (value,) in rows)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -31,6 +31,30 @@ SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A bound on what jobs may gather in one place. Exceeding it is an error; nothing is cut.
+
+    It is a session setting, so that all jobs of a run agree on it.
+    """
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+    def exceeded(self, spark: SparkSession, what: str) -> ValueError:
+        return ValueError(f"{what} exceeded {self.setting}, which is {self.of(spark)}")
+
+
+# Features of a prepared table or a linear fit, which holds a features-by-features matrix.
+MAX_FEATURES = Limit("spark.staygrade.maxFeatures", 2048)
+# Splits, folds or cities that each get such a matrix.
+MAX_GROUPS = Limit("spark.staygrade.maxGroups", 100)
+# The trees that are being grown, or of one model that tasks score with.
+MAX_MODEL_BYTES = Limit("spark.staygrade.maxModelBytes", 1 << 30)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -39,11 +63,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small result, such as a model's coefficients, as a DataFrame that needs no Python task."""
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small result, such as a model's coefficients, as a DataFrame that needs no Python task."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -22,11 +22,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def setting(spark):
+    """A function that changes a session setting until the end of the test."""
+    names = []
+
+    def change(name, value):
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(setting):
     """Keep tiny shuffles in several partitions, as they would be with real amounts of data."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

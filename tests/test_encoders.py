@@ -5,11 +5,10 @@ from collections import Counter
 
 import pytest
 
-from staygrade.operators import encoders
 from staygrade.operators.encoders import Encoder, fit_multi_hot, fit_one_hot
 from staygrade.operators.vocabulary import collapse_rare, top_elements
 from staygrade.queries.encoding import encode_from_training_rows
-from staygrade.session import local_frame
+from staygrade.session import MAX_FEATURES, local_frame
 from tests import brute_force
 from tests.support import rows_of
 
@@ -83,8 +82,8 @@ def test_an_encoder_may_have_learned_nothing(spark):
     assert encoder.long_form(encoded, ["id"]).count() == 0
 
 
-def test_too_many_values_are_refused_and_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_INDICATORS", 2)
+def test_too_many_values_are_refused_and_not_cut_off(spark, setting):
+    setting(MAX_FEATURES.setting, 2)
     with pytest.raises(ValueError, match="more than 2 values"):
         fit_one_hot(levels(spark, "abc"), "kind")
 
