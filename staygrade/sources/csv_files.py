@@ -2,21 +2,26 @@
 
 Spark's CSV source matches columns by position, knows one spelling of missing, cannot tell a short
 record from an empty field and reads a file with quoted line breaks in a single task. So files are
-read as text here and cut up by SQL functions. A *records* frame has the file's ``header`` names,
-their number ``width``, the ``places`` of the wanted names among them, ``record_no`` from 0, and the
-text of the ``record``. A file without records has one row in which the last two are null.
+read as text here and cut up by SQL functions, under one grammar whatever their size:
+
+- A quote opens only at the start of a field. Elsewhere it is text, as in ``55" TV``.
+- A record is *broken* if a quote stays open to the end of the file, or over line breaks for more
+  than ``MAX_RECORD_BYTES``. Only its first line is kept, and it fails no job by itself.
+
+A *records* frame has the file's ``header`` names, their number ``width``, the ``places`` of the
+wanted names among them, ``record_no`` from 0, the text of the ``record`` and whether it is
+``broken``. A file without records has one row with a null ``record_no``, broken if its header is.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from staygrade.functions.columns import quoted
 from staygrade.functions.parsing import INTEGER_TEXT, NUMBER_TEXT, parse_integer, parse_number
 from staygrade.operators.joins import lookup
-from staygrade.operators.ordering import running
 from staygrade.operators.projections import union_all
 from staygrade.sources import filesystem
 from staygrade.sources.scratch import materialize
@@ -28,16 +33,18 @@ MISSING_MARKS = (
 )
 # Larger files are cut into pieces for many tasks; smaller ones are parsed whole, with no shuffle.
 SPLIT_ABOVE_BYTES = 32 << 20
+MAX_RECORD_BYTES = 16 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# Everything up to a line end outside quotes. Only at the start of a field does a quote open.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_WELL_QUOTED = rf'\A(?:{_QUOTED}|[^,"]*+)(?:,(?:{_QUOTED}|[^,"]*+))*+\r?\z'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_OPENING, _STRAY = r'(?<![^,\n])"', r'(?<=[^,\n])"'
+# Everything up to a line end outside quotes.
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING}{_INSIDE_QUOTES}"?|{_STRAY}|\r(?!\n|\z))++'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_OPENING}{_INSIDE_QUOTES}"|{_STRAY})*+"'
+_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
 _PARSERS = {DoubleType(): parse_number, LongType(): parse_integer, StringType(): lambda text: text}
 _FINDING = "struct<column_name: string, raw_value: string>"
-_RESERVED = {"file", "record_no", "surplus", "record", "unreadable"}
+_RESERVED = {"file", "record_no", "surplus", "problem", "record", "unreadable"}
 
 
 def split_fields(record: Column) -> Column:
@@ -52,9 +59,21 @@ def split_fields(record: Column) -> Column:
 
 
 def header_names(text: Column) -> Column:
-    """The names in the first record of a file's text; none if it has no record."""
-    first = F.regexp_extract(_without_mark(text), _RECORD, 0)
-    return F.when(first != "", split_fields(first)).otherwise(F.array())
+    """The names in the first record of a file's text; none if that is absent or broken."""
+    return _names(_first_record(text))
+
+
+def _first_record(text: Column) -> Column:
+    return F.regexp_extract(_without_mark(text), _RECORD, 0)
+
+
+def _names(record: Column) -> Column:
+    return F.when((record != "") & ~_is_broken(record), split_fields(record)).otherwise(F.array())
+
+
+def _is_broken(record: Column) -> Column:
+    too_long = (F.octet_length(record) > MAX_RECORD_BYTES) & record.contains("\n")
+    return too_long | record.rlike(_ENDS_IN_QUOTES)
 
 
 def _without_mark(text: Column) -> Column:
@@ -66,21 +85,36 @@ def _evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _with_header(files: DataFrame, header: Column, wanted: Sequence[str]) -> DataFrame:
+def _first_line(record: Column) -> Column:
+    return F.rtrim(F.substring_index(record, "\n", 1), F.lit("\r"))
+
+
+def _with_header(files: DataFrame, first: Column, wanted: Sequence[str]) -> DataFrame:
     """Look the wanted names up once per file, and not once per record; -1 if one is absent."""
     names = F.lit(list(wanted)).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    headed = _evaluate_once(files, "header", header)
+    broken_header = F.when(_is_broken(first), _first_line(first))
+    headed = _evaluate_once(
+        files.withColumn("broken_header", broken_header), "header", _names(first)
+    )
     return headed.withColumns({"width": F.size("header"), "places": places})
 
 
+def _judged(records: DataFrame) -> DataFrame:
+    """Add ``broken``, and cut such a record down to its first line."""
+    record = F.coalesce("record", "broken_header")
+    judged = _evaluate_once(records, "broken", F.coalesce(_is_broken(record), F.lit(False)))
+    shown = F.when(F.col("broken"), _first_line(record)).otherwise(record)
+    return judged.withColumn("record", shown).drop("broken_header")
+
+
 def text_records(texts: DataFrame, content: str, wanted: Sequence[str] = ()) -> DataFrame:
     """The records of files whose whole text lies in the ``content`` column."""
     records = F.regexp_extract_all(_without_mark(F.col(content)), F.lit(_RECORD), 0)
     after_header = F.slice(records, 2, 2**31 - 2)
-    files = _with_header(texts, header_names(F.col(content)), wanted)
+    files = _with_header(texts, _first_record(F.col(content)), wanted)
     exploded = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
-    return exploded.withColumn("record_no", F.col("record_no").cast("long")).drop(content)
+    return _judged(exploded.withColumn("record_no", F.col("record_no").cast("long")).drop(content))
 
 
 class CsvFiles:
@@ -103,8 +137,9 @@ class CsvFiles:
 
     def column_names(self) -> list[str]:
         """The names in any of the headers, by their earliest position."""
-        starts = [self._texts, self._large[0]] if self._large else [self._texts]
-        names = union_all(starts).select(F.posexplode(header_names(F.col("value"))))
+        firsts = self._texts.select("file", _first_record(F.col("value")).alias("first"))
+        firsts = firsts.union(self._large[0]) if self._large else firsts
+        names = firsts.select(F.posexplode(_names(F.col("first"))))
         found = names.groupBy("col").agg(F.min("pos").alias("pos")).select("pos", "col")
         return [name for _, name in sorted(found.collect())]
 
@@ -112,23 +147,25 @@ class CsvFiles:
         records = text_records(self._texts, "value", wanted)
         if self._large is None:
             return records
-        starts, bodies = self._large
-        headers = _with_header(starts, header_names(F.col("value")), wanted).drop("value")
-        return records.unionByName(lookup(bodies, headers, ["file"]))
+        firsts, bodies = self._large
+        headers = _with_header(firsts, F.col("first"), wanted).drop("first")
+        return records.unionByName(_judged(lookup(bodies, headers, ["file"])))
 
     def typed(self, types: Mapping[str, DataType]) -> DataFrame:
         """Read string, long and double columns by their exact header name; absent ones are null.
 
-        ``surplus`` is positive for a record with too many fields, whose text is then kept in
-        ``record``, and negative for a short one. ``unreadable`` lists the fields of numeric columns
-        that are not numbers; these read as null.
+        ``surplus`` counts a record's fields beyond the header's, and is negative for a short one. A
+        record that cannot be used has the ``problem`` ``too_many_fields`` or ``broken_quoting``,
+        and its text in ``record``. ``unreadable`` lists the fields of numeric columns that are not
+        numbers; these read as null.
         """
         texts = {name: f"_text{place}" for place, name in enumerate(types)}
         picked = _with_fields(self.records(list(types))).selectExpr(
             "file",
             "record_no",
             "surplus",
-            "if(surplus > 0, record, NULL) AS record",
+            "problem",
+            "if(problem IS NULL, NULL, record) AS record",
             *(f"get(fields, places[{at}]) AS {text}" for at, text in enumerate(texts.values())),
         )
         values = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in types.items()}
@@ -146,7 +183,7 @@ class CsvFiles:
 
 
 def _read_in_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Large files' header texts, and their numbered records, mended where they span blocks."""
+    """Large files' ``first`` records, and their numbered records, mended where they span blocks."""
     pieces = materialize(_record_pieces(scan))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = pieces.groupBy("file", "block").agg(F.max("piece").alias("started"))
@@ -155,46 +192,69 @@ def _read_in_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     record_no = F.coalesce("offset", F.lit(0)) + F.col("piece") - 2
     numbered = lookup(pieces, offsets, ["file", "block"]).withColumn("record_no", record_no)
 
-    rests = numbered.where("piece = 0").groupBy("file", "record_no")
-    rests = rests.agg(_joined_lines("block").alias("rest"))
-    mended = lookup(numbered.where("piece > 0"), rests, ["file", "record_no"], "left")
+    rests, key = numbered.where("piece = 0"), ["file", "record_no"]
+    # A record that is too long never gets its rest, so it ends in quotes and counts as broken.
+    sizes = rests.groupBy(*key).agg(F.sum(F.octet_length("text")).alias("size"))
+    rests = lookup(rests, sizes.where(F.col("size") <= MAX_RECORD_BYTES), key)
+    rests = rests.groupBy(*key).agg(_joined_lines("block").alias("rest"))
+    mended = lookup(numbered.where("piece > 0"), rests, key, "left")
     record = F.regexp_replace(F.concat_ws("\n", "text", "rest"), r"\r\z", "")
     records = mended.select("file", "record_no", "piece", record.alias("record"))
 
     files = blocks.groupBy("file").agg(F.sum("started").alias("started"))
     firsts = files.join(records.where("piece = 1 AND record_no = -1"), "file", "left")
-    starts = materialize(firsts.select("file", "started", F.col("record").alias("value")))
+    starts = materialize(firsts.select("file", "started", F.col("record").alias("first")))
     bare = starts.where("started <= 1").select("file")
     bodies = union_all([records.where("record_no >= 0").drop("piece"), bare])
     return starts.drop("started"), bodies
 
 
 def _record_pieces(scan: DataFrame) -> DataFrame:
-    """Join lines to records within each block. A line starts a record if the quotes before it are
-    even in number. Pieces count from 1; piece 0 is the end of a record from an earlier block."""
+    """Join lines to records within each block. Pieces count from 1; piece 0 is the end of a record
+    from an earlier block. A first, narrow pass finds the blocks that begin inside quotes."""
+    opens, stays_open = (F.concat(F.lit(s), "value").rlike(_ENDS_IN_QUOTES) for s in ("", '"'))
     lines = scan.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        opens.alias("opens"),
+        (opens == stays_open).alias("settles"),
     )
-    lines = running(lines, F.sum, F.col("quotes"), by=["file"], block="block", order_by=["line"])
-    continues, stays_open = F.expr("(running - quotes) % 2 = 1"), F.expr("running % 2 = 1")
-    # One stray quote would turn the rest of a file into a single record, so it is refused.
-    closed = F.concat_ws("", F.when(continues, '"'), "text", F.when(stays_open, '"'))
-    broken = F.raise_error(F.format_string("broken quoting in %s after byte %d", "file", "block"))
-    is_data = continues | ~F.col("text").isin("", "\r")
-    starts = F.when(closed.rlike(_WELL_QUOTED), is_data & ~continues).otherwise(broken)
-    so_far = Window.partitionBy("file", "block").orderBy("line")
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    in_file = Window.partitionBy("file").orderBy("block")
+    ends = (F.max_by(name, "line").alias(name) for name in ("opens", "settles"))
+    blocks = _quotes_so_far(lines, in_block).groupBy("file", "block").agg(*ends)
+    entered_open = F.lag("opens", default=False).over(in_file).alias("entered_open")
+    entries = materialize(_quotes_so_far(blocks, in_file).select("file", "block", entered_open))
+
+    lines = _quotes_so_far(lookup(lines, entries, ["file", "block"]), in_block)
+    ends_open = F.expr("opens != (entered_open AND NOT settles)")
+    continues = F.coalesce(F.lag(ends_open).over(in_block), "entered_open")
+    is_data = F.col("continues") | ~F.col("text").isin("", "\r")
     return (
-        lines.withColumn("piece", F.count_if(starts).over(so_far))
+        lines.withColumn("continues", continues)
+        .withColumn("piece", F.count_if(is_data & ~F.col("continues")).over(in_block))
         .withColumn("text", F.when(is_data, F.col("text")))
         .groupBy("file", "block", "piece")
         .agg(_joined_lines("line").alias("text"))
     )
 
 
+def _quotes_so_far(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn two facts about each part of a text into the same facts about the text up to its end.
+
+    A part ``opens`` if it ends in quotes when it starts outside them, and ``settles`` the matter if
+    it ends alike from either start. So what counts is how many parts opened since the last that
+    settled.
+    """
+    own = F.col("opens").cast("long")
+    counted = parts.withColumn("_opened", F.sum(own).over(in_order))
+    before = F.max(F.when(F.col("settles"), F.col("_opened") - own)).over(in_order)
+    opens = (F.col("_opened") - F.coalesce(before, F.lit(0))) % 2 == 1
+    return counted.withColumns({"opens": opens, "settles": before.isNotNull()}).drop("_opened")
+
+
 def _joined_lines(order: str) -> Column:
     """The lines of one record as one text; null if there are none."""
     lines = F.collect_list(F.when(F.col("text").isNotNull(), F.struct(order, "text")))
@@ -202,23 +262,25 @@ def _joined_lines(order: str) -> Column:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, null where marked as missing, and their ``surplus`` over the header."""
+    """Add ``fields``, null where marked as missing, their ``surplus`` and any ``problem``."""
     fields = F.transform(
         split_fields(F.col("record")), lambda field: F.when(~field.isin(*MISSING_MARKS), field)
     )
     surplus = F.array_size("fields") - F.col("width")
-    return _evaluate_once(records, "fields", fields).withColumn("surplus", surplus)
+    problem = F.when(F.col("broken"), "broken_quoting").when(surplus > 0, "too_many_fields")
+    added = {"surplus": surplus, "problem": problem}
+    return _evaluate_once(records, "fields", fields).withColumns(added)
 
 
 def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each header name's ``inferred_type`` from all of its values, with the counts behind it.
 
     A single word makes a column ``string``; a fraction or a gap makes whole numbers ``double``.
-    Records with too many fields are skipped.
+    Records with a problem are skipped.
     """
     cells = _with_fields(records).select(
         *by,
-        (F.col("surplus") <= 0).alias("counts"),
+        F.expr("record_no IS NOT NULL AND problem IS NULL").alias("counts"),
         F.posexplode(F.arrays_zip("header", F.coalesce("fields", F.array()).alias("field"))),
     )
     field = F.when(F.col("counts"), F.col("col.field"))
@@ -242,15 +304,19 @@ def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, DataType] | None = None
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, DataType] | None = None,
+    default: DataType | None = None,
 ) -> DataFrame:
     """A headed CSV file, or a folder of them, as ``file``, ``record_no`` and its own columns.
 
-    Columns that are not ``declared`` get an inferred type. A surplus field is an error.
+    Columns that are not ``declared`` get the ``default`` type, or else an inferred one. The result
+    has no place to set records aside, so one with a problem is an error here.
     """
     filesystem.require_path(spark, path)
     files = CsvFiles(spark, [path])
-    types = {name: (declared or {}).get(name) for name in files.column_names()}
+    types = {name: (declared or {}).get(name, default) for name in files.column_names()}
     if clashes := _RESERVED.intersection(name.lower() for name in types):
         raise ValueError(f"{path} uses the reserved column names {', '.join(sorted(clashes))}")
     if None in types.values():
@@ -258,7 +324,10 @@ def read_csv(
         profile = infer_types(files.records())
         inferred = dict(profile.select("column_name", "inferred_type").collect())
         types = {name: kind or kinds[inferred[name]] for name, kind in types.items()}
-    message = F.format_string("record %d of %s has too many fields", "record_no", "file")
-    fits = F.when(F.col("surplus") > 0, F.raise_error(message)).otherwise(True)
-    rows = files.typed(types).where("record_no IS NOT NULL").where(fits)
+    problem = F.translate("problem", "_", " ")
+    message = F.format_string("record %d of %s has %s", "record_no", "file", problem)
+    usable = F.when(
+        problem.isNull(), F.col("record_no").isNotNull()
+    ).otherwise(F.raise_error(message))
+    rows = files.typed(types).where(usable)
     return rows.select("file", "record_no", *map(quoted, types))

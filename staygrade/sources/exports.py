@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrade.listings import DATA_COLUMNS, DATA_TYPES, REQUIRED_COLUMNS
@@ -19,7 +19,7 @@ class Exports(NamedTuple):
     """What a set of export files holds."""
 
     records: DataFrame
-    # Records with more fields than their header, as text.
+    # Records with more fields than their header or with broken quoting, as text.
     quarantine: DataFrame
     # Fields of numeric columns that are not numbers.
     unreadable: DataFrame
@@ -27,10 +27,15 @@ class Exports(NamedTuple):
     log: DataFrame
 
 
+def is_export(path: Column) -> Column:
+    """Whether a path spells a city and a file id."""
+    return F.regexp_extract(path, _EXPORT_PATH, 2).try_cast("long").isNotNull()
+
+
 def identify(files: DataFrame) -> DataFrame:
     """Replace the URI in ``file`` by the ``file_id`` and ``city`` that it spells."""
     misplaced = F.raise_error(F.format_string(f"%s does not lie at {EXPORT_GLOB}", "file"))
-    path = F.when(F.col("file").rlike(_EXPORT_PATH), F.col("file")).otherwise(misplaced)
+    path = F.when(is_export(F.col("file")), F.col("file")).otherwise(misplaced)
     city = F.regexp_extract(path, _EXPORT_PATH, 1)
     # The city is encoded once in the folder's name and again in the URI. A plus is no space here.
     for _ in range(2):
@@ -42,16 +47,19 @@ def identify(files: DataFrame) -> DataFrame:
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
     """Parse exports once, with the declared listing schema."""
     parsed = materialize(identify(csv_files.CsvFiles(spark, paths).typed(DATA_TYPES)))
-    loaded = parsed.where("surplus <= 0")
+    usable = F.expr("record_no IS NOT NULL AND problem IS NULL")
+    loaded = parsed.where(usable)
     return Exports(
         loaded.select(*RECORD_KEY, "city", *DATA_COLUMNS),
-        parsed.where("surplus > 0").select(*RECORD_KEY, "city", "surplus", "record"),
+        parsed.where("problem IS NOT NULL").select(
+            *RECORD_KEY, "city", "problem", "surplus", "record"
+        ),
         loaded.select(*RECORD_KEY, F.inline("unreadable")),
         parsed.groupBy("file_id", "city").agg(
-            F.count("record_no").alias("n_records"),
-            F.count_if(F.col("surplus") <= 0).alias("n_loaded"),
-            F.count_if(F.col("surplus") > 0).alias("n_rejected"),
-            F.count_if(F.col("surplus") < 0).alias("n_short"),
+            (F.count_if(usable) + F.count("problem")).alias("n_records"),
+            F.count_if(usable).alias("n_loaded"),
+            F.count("problem").alias("n_rejected"),
+            F.count_if(usable & (F.col("surplus") < 0)).alias("n_short"),
         ),
     )
 
