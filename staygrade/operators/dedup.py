@@ -6,6 +6,8 @@ network once per input partition.
 
 from collections.abc import Collection, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def keep_first(
     return first.select("*", "_first.*").drop("_first", "_digest")
 
 
+def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream without the rows whose key it has had before, however long ago.
+
+    The state of a key lies in one task. So that a storm of retries does not all go there, each
+    Arrow batch of a partition first lets one row per key through. Only the keys cross into Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(batch: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(batch).append_column("_row", [np.arange(len(batch))])
+        firsts = rows.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows["_row"], firsts["_row_min"]))
+
+    return stream.where(first_in_batch.asNondeterministic()(F.struct(*keys))).dropDuplicates(keys)
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last by ``order_by``; nulls sort first."""
     row = F.struct(*(quoted(name) for name in df.columns if name not in keys))

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,6 +57,17 @@ class Edition:
         reader = self.spark.read.format(self.tables[name]["format"]).schema(self.schema(name))
         return reader.options(**_CSV_OPTIONS, mode="FAILFAST").load(self.path(name))
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Self:
+        """Another finished edition of the same output."""
+        folder = f"{self.folder.rpartition('/')[0]}/{name}"
+        return type(self)(
+            self.spark, folder, **filesystem.read_json(self.spark, f"{folder}/{MANIFEST}")
+        )
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -70,11 +81,21 @@ def _edition_names(spark: SparkSession, path: str) -> list[str]:
 
 @contextmanager
 def publish(spark: SparkSession, path: str, **details: Any) -> Iterator[Edition]:
-    """Open a new edition. It becomes the current one only if the block ends without an error."""
+    """Open a new edition. It becomes the current one only if the block ends without an error.
+
+    With ``appends=True`` it adds to the earlier editions instead of replacing them.
+    """
     names = _edition_names(spark, path)
     number = int(_EDITION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
     folder = filesystem.NewFolder(spark, path, f"{number:010d}")
     edition = Edition(spark, folder.path, {}, details)
+    if details.get("appends"):
+        # Lists of editions are merged like the digits of a binary counter, so that a reader finds
+        # all of n editions in at most log2(n) + 1 manifests.
+        listed, before = [edition.name], latest(spark, path)
+        while before and len(before.details["listed"]) <= len(listed):
+            listed, before = listed + before.details["listed"], _listed_before(before)
+        details.update(listed=listed, listed_before=before and before.name)
     try:
         yield edition
     except Exception:
@@ -117,10 +138,22 @@ def current(spark: SparkSession, path: str) -> Edition:
     return edition
 
 
+def _listed_before(edition: Edition) -> Edition | None:
+    name = edition.details["listed_before"]
+    return edition.sibling(name) if name else None
+
+
+def _appended_names(edition: Edition | None) -> Iterator[str]:
+    while edition:
+        yield from edition.details["listed"]
+        edition = _listed_before(edition)
+
+
 def read_all(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet table spread over all editions, which were published with ``appends=True``."""
-    schema = current(spark, path).schema(name)
-    return spark.read.schema(schema).parquet(*(one.path(name) for one in history(spark, path)))
+    newest = current(spark, path)
+    folders = (f"{path}/{edition}/{name}" for edition in _appended_names(newest))
+    return spark.read.schema(newest.schema(name)).parquet(*folders)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
@@ -129,8 +162,7 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     The library leaves it to the owner of the data when to remove them.
     """
     newest = current(spark, path)
-    needed = {f"{path}/{layer}" for layer in newest.details.get("layers", ())}
-    if newest.details.get("appends"):
-        needed = {edition.folder for edition in history(spark, path)}
-    folders = (f"{path}/{name}" for name in _edition_names(spark, path))
-    return [folder for folder in folders if folder < newest.folder and folder not in needed]
+    appends = newest.details.get("appends")
+    needed = set(_appended_names(newest) if appends else newest.details.get("layers", ()))
+    names = _edition_names(spark, path)
+    return [f"{path}/{name}" for name in names if name < newest.name and name not in needed]

@@ -33,14 +33,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The URIs of the zero-byte files that match a glob. Spark's file sources never show them."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    return [match.getPath().toUri().toString() for match in matches if match.getLen() == 0]
+    # Joined in the JVM, so that a long listing takes one call and not several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def literal_path(path: str) -> str:
@@ -58,12 +54,16 @@ def signature(spark: SparkSession, path: str) -> list:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all."""
     system, target = _locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
@@ -84,8 +84,17 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
 
+    def hand_over(self, folder: str, suffix: str) -> None:
+        """Move the files with this suffix into a folder, where each appears whole."""
+        _, target = _locate(self._spark, folder)
+        for status in self._system.listStatus(self._location):
+            source = status.getPath()
+            if source.getName().endswith(suffix) and not self._system.rename(source, target):
+                raise OSError(f"could not move {source.getName()} to {folder}")
+
     def discard(self) -> None:
         self._system.delete(self._location, True)
 

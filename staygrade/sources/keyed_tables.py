@@ -1,6 +1,7 @@
 """Stored tables whose rows are replaced by key, at a cost that follows the change."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from staygrade.sources import editions
 MAX_LAYERS = 32
 _ROWS = "rows"
 _LAYER = "_layer"
+_REMOVED = "_removed"
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Store rows, one per key, in place of any earlier rows with those keys.
+def upsert(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    removed: DataFrame | None = None,
+    **details: Any,
+) -> None:
+    """Store rows, one per key, in place of any earlier rows with those keys, and take out the
+    ``removed`` keys. ``details`` go into the manifest.
 
     The rows become a new edition on top of the earlier ones. A stop leaves the table as it was,
     and repeating an upsert changes nothing.
@@ -23,13 +32,17 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
     below = editions.latest(spark, path)
     number = below.details["number"] + 1 if below else 0
     layers = below.details["layers"] if below else []
-    rows = changes.withColumn(_LAYER, F.lit(number))
+    rows = changes.withColumn(_REMOVED, F.lit(False))
+    if removed is not None:
+        marks = removed.select(*keys, F.lit(True).alias(_REMOVED))
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    rows = rows.withColumn(_LAYER, F.lit(number))
     if len(layers) >= MAX_LAYERS:
         rows = _newest(_stacked(below, path).unionByName(rows), keys)
         layers = []
-    with editions.publish(spark, path, number=number, keys=list(keys)) as edition:
+    with editions.publish(spark, path, number=number, keys=list(keys), **details) as edition:
         edition.write(_ROWS, rows)
-        edition.details["layers"] = [*layers, edition.folder.rpartition("/")[2]]
+        edition.details["layers"] = [*layers, edition.name]
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +51,7 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     rows = _stacked(top, path)
     if len(top.details["layers"]) > 1:
         rows = _newest(rows, top.details["keys"])
-    return rows.drop(_LAYER)
+    return rows.where(~F.col(_REMOVED)).drop(_LAYER, _REMOVED)
 
 
 def _stacked(top: editions.Edition, path: str) -> DataFrame:
@@ -49,4 +62,4 @@ def _stacked(top: editions.Edition, path: str) -> DataFrame:
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A key has at most one row per layer, so no window grows beyond MAX_LAYERS + 1 rows.
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_LAYER)))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    return rows.withColumn("_age", age).where(f"_age = 1 AND NOT {_REMOVED}").drop("_age")

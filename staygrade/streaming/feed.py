@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staygrade import listings
 from staygrade.listings import RATING
+from staygrade.operators.dedup import once_per_key, row_digest
 from staygrade.operators.projections import nan_to_null
 from staygrade.operators.vocabulary import element_counts
 from staygrade.plans import cleaning
 from staygrade.plans.featurizer import Featurizer
 from staygrade.plans.incremental import CAPTURE_ORDER, LISTING_KEY, RECORD_COLUMNS
 from staygrade.plans.model_store import RatingModel
+from staygrade.sources.keyed_tables import read_keyed
 from staygrade.streaming.sinks import append_to, upsert_into
 
 FILES_PER_BATCH = 1000
@@ -32,7 +34,7 @@ def read_feed(
 
 
 def _once(rows: DataFrame) -> DataFrame:
-    return nan_to_null(rows).dropDuplicates(["delivery_id"])
+    return once_per_key(nan_to_null(rows), ["delivery_id"])
 
 
 def clean_listings(feed: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
@@ -56,14 +58,32 @@ def score_listings(
     return append_to(_once(model.score_raw(feed, ["delivery_id", "listing_id"])), path, every)
 
 
-def distinct_records(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep each distinct record with its lowest ``delivery_id`` and its ``n_deliveries``."""
-    records = (
-        _once(feed.select("delivery_id", *RECORD_COLUMNS))
-        .groupBy(*RECORD_COLUMNS)
+def distinct_records(
+    feed: DataFrame, folder: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Keep each distinct record with its lowest ``delivery_id`` and its ``n_deliveries``.
+
+    A record is written once, to ``records``. The state and the ``counts``, which change with every
+    further delivery, know it only by its digest.
+    """
+    rows = nan_to_null(feed)
+    rows = rows.withColumn("digest", row_digest(rows, RECORD_COLUMNS))
+    records = once_per_key(rows.select("digest", *RECORD_COLUMNS), ["digest"])
+    counts = (
+        _once(rows.select("delivery_id", "digest"))
+        .groupBy("digest")
         .agg(F.min("delivery_id").alias("delivery_id"), F.count("*").alias("n_deliveries"))
     )
-    return upsert_into(records, path, RECORD_COLUMNS, every)
+    return [
+        append_to(records, f"{folder}/records", every),
+        upsert_into(counts, f"{folder}/counts", ["digest"], every),
+    ]
+
+
+def read_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``distinct_records`` has stored so far."""
+    records = spark.read.parquet(f"{folder}/records")
+    return records.join(read_keyed(spark, f"{folder}/counts"), "digest").drop("digest")
 
 
 def latest_listings(feed: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:

@@ -1,5 +1,7 @@
 """Load CSV exports as they land in a folder, each file exactly once."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,9 @@ from staygrade.session import local_frame
 from staygrade.sources import editions, exports, filesystem
 from staygrade.sources.keyed_tables import read_keyed, upsert
 from staygrade.sources.scratch import scratch_scope
-from staygrade.streaming.sinks import for_each_batch
+from staygrade.streaming.sinks import checkpoint_of, for_each_batch
+
+logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -23,8 +27,9 @@ def ingest_exports(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the typed records of new exports, quarantine those with too many fields, and log
-    every file. A file must appear in the landing folder whole, for example by a rename.
+    """Append the typed records of new exports, quarantine those that cannot be used, and log
+    every file. A file must appear in the landing folder whole, for example by a rename. One whose
+    path spells no city and file id is skipped with a warning.
 
     The stream carries only file names. Each batch hands them to the batch reader, which can
     spread one large file over many tasks.
@@ -34,12 +39,17 @@ def ingest_exports(
 
     @scratch_scope()
     def load(files: DataFrame, batch_id: int) -> None:
-        empty = filesystem.empty_files(spark, f"{watched}/{exports.EXPORT_GLOB}")
-        log = _log_of_empty_files(spark, empty)
+        announced = _files_of_batch(spark, checkpoint_of(loads), batch_id)
+        log = _log_without_records(announced.where(exports.is_export(F.col("file"))))
         # At most files_per_batch names.
-        if paths := [row.path for row in files.collect()]:
+        placed = dict(files.select("path", exports.is_export(F.col("path"))).collect())
+        if misplaced := [path for path, is_export in placed.items() if not is_export]:
+            logger.warning(
+                "skipped files that do not lie at %s: %s", exports.EXPORT_GLOB, misplaced
+            )
+        if paths := [path for path, is_export in placed.items() if is_export]:
             parsed = exports.read_export_files(spark, paths)
-            log = log.unionByName(parsed.log)
+            log = parsed.log.unionByName(log.join(parsed.log, "file_id", "anti"))
             settings = {"batch_id": batch_id}
             if not editions.made_with(spark, loads, settings):
                 with editions.publish(spark, loads, appends=True, settings=settings) as edition:
@@ -52,9 +62,19 @@ def ingest_exports(
     return for_each_batch(arrivals.select("path"), load, loads, every)
 
 
-def _log_of_empty_files(spark: SparkSession, uris: list[str]) -> DataFrame:
-    files = exports.identify(local_frame(spark, [(uri,) for uri in uris], "file string"))
-    return files.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
+def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The URI of each ``file`` in a batch, from the log that the file source keeps of them.
+
+    A file without bytes gives no row, so only this log shows it without listing the whole folder.
+    """
+    entry = f"{checkpoint}/sources/0/{batch_id}"
+    entry = entry if filesystem.exists(spark, entry) else f"{entry}.compact"
+    listed = spark.read.schema("path string, batchId long").json(filesystem.literal_path(entry))
+    return listed.where(F.col("batchId") == batch_id).selectExpr("path AS file")
+
+
+def _log_without_records(files: DataFrame) -> DataFrame:
+    return exports.identify(files).withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
 
 
 def read_loaded(spark: SparkSession, folder: str, table: str = "records") -> DataFrame:
@@ -65,5 +85,5 @@ def read_loaded(spark: SparkSession, folder: str, table: str = "records") -> Dat
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its records, and how many were loaded, rejected or short."""
     if editions.latest(spark, f"{folder}/log") is None:
-        return _log_of_empty_files(spark, [])
+        return _log_without_records(local_frame(spark, [], "file string"))
     return read_keyed(spark, f"{folder}/log")

@@ -1,14 +1,18 @@
 """Keep the linear model current while features and labels arrive separately."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staygrade.functions.columns import column
 from staygrade.listings import RATING
 from staygrade.models.linear import LinearModel
 from staygrade.models.moments import Moments, moments_of
 from staygrade.operators.joins import pair_by_id
+from staygrade.operators.projections import union_tagged
 from staygrade.plans.model_store import RatingModel
 from staygrade.sources import editions
+from staygrade.sources.keyed_tables import read_keyed, upsert
+from staygrade.sources.scratch import materialize, scratch_scope
 from staygrade.streaming.sinks import for_each_batch
 
 
@@ -17,24 +21,53 @@ def refit_linear(
 ) -> StreamingQuery:
     """Publish the exact least-squares fit of all pairs so far after every batch that adds some.
 
-    A row waits in the join for its partner without a time limit. The moments of all earlier pairs
-    are published with the model, so a batch reads only its own rows; its number is published too,
-    so a batch that is repeated after a stop is not added twice.
+    A row waits for its partner without a time limit, in a keyed table that it leaves once it is
+    paired; ids are unique on each side. The moments of all earlier pairs are published with the
+    model, so no pair is read twice. Model and table each record their last batch, so one that is
+    repeated after a stop is not added again.
     """
-    features = [name for name in x.columns if name != "id"]
-    columns = [*features, RATING]
-
-    def update(pairs: DataFrame, batch_id: int) -> None:
-        # The join only stores its state if the batch is read, even when the result is not needed.
-        moments = moments_of(pairs, columns)
-        earlier = editions.latest(pairs.sparkSession, model_path)
-        if moments is None or (earlier and earlier.details["batch_id"] >= batch_id):
+    spark, features = x.sparkSession, [name for name in x.columns if name != "id"]
+    columns, waiting_path = [*features, RATING], _waiting_path(model_path)
+
+    def add_pairs(pairs: DataFrame, batch_id: int) -> None:
+        earlier = editions.latest(spark, model_path)
+        if _includes(earlier, batch_id) or (moments := moments_of(pairs, columns)) is None:
             return
         if earlier:
             moments = Moments.unpack(columns, earlier.details["moments"]) + moments
         model = RatingModel(LinearModel.from_moments(moments, features, RATING))
-        model.save(
-            pairs.sparkSession, model_path, batch_id=batch_id, moments=moments.pack().tolist()
+        model.save(spark, model_path, batch_id=batch_id, moments=moments.pack().tolist())
+
+    @scratch_scope()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        waiting = editions.latest(spark, waiting_path)
+        if _includes(waiting, batch_id):
+            return
+        arrived = materialize(batch)
+        awaited = arrived.limit(0)
+        if waiting:
+            stored = read_keyed(batch.sparkSession, waiting_path)
+            awaited = materialize(stored.join(arrived.select("id"), "id", "semi"))
+        rows = arrived.unionByName(awaited)
+        pairs = pair_by_id(
+            rows.where("side = 'x'").select("id", *map(column, features)),
+            rows.where("side = 'y'").select("id", RATING),
         )
+        add_pairs(pairs, batch_id)
+        unpaired = arrived.join(pairs.select("id"), "id", "anti")
+        upsert(unpaired, waiting_path, ["id"], removed=awaited, batch_id=batch_id)
+
+    return for_each_batch(union_tagged({"x": x, "y": y}, "side"), update, model_path, every)
+
+
+def read_waiting(spark: SparkSession, model_path: str) -> DataFrame:
+    """The rows of a ``refit_linear`` that have no partner yet; ``side`` is ``x`` or ``y``."""
+    return read_keyed(spark, _waiting_path(model_path))
+
+
+def _waiting_path(model_path: str) -> str:
+    return f"{model_path}.waiting"
+
 
-    return for_each_batch(pair_by_id(x, y), update, model_path, every)
+def _includes(edition: editions.Edition | None, batch_id: int) -> bool:
+    return edition is not None and edition.details["batch_id"] >= batch_id

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staygrade.functions.metrics import residual
+from staygrade.operators.dedup import once_per_key
 from staygrade.operators.early_stopping import PATIENCE, patience_verdicts, usable_rounds
 from staygrade.operators.evaluation import SUMMARY_METRICS
 from staygrade.operators.projections import drop_missing
@@ -16,8 +17,7 @@ def run_metrics(predictions: DataFrame, path: str, every: str | None = None) ->
     """Keep the error measures of each run and split. A prediction counts once, however late."""
     usable = drop_missing(predictions, ["y_true", "y_pred"])
     measured = (
-        usable.select("run_id", "id", "split", "y_true", "y_pred")
-        .dropDuplicates(["run_id", "id"])
+        once_per_key(usable.select("run_id", "id", "split", "y_true", "y_pred"), ["run_id", "id"])
         .groupBy("run_id", "split")
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,9 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from staygrade.sources.keyed_tables import upsert
 
 
+def checkpoint_of(path: str) -> str:
+    return f"{path}.checkpoint"
+
+
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(path)).trigger(**trigger).start()
 
 
 def append_to(rows: DataFrame, path: str, every: str | None) -> StreamingQuery:

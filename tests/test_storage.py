@@ -52,6 +52,18 @@ def test_editions_that_append_all_stay_in_use(spark, folder):
     assert editions.superseded(spark, folder) == []
 
 
+def test_many_appended_editions_are_found_in_few_manifests(spark, folder, monkeypatch):
+    for number in range(11):
+        with editions.publish(spark, folder, appends=True) as edition:
+            edition.write("numbers", spark.range(number, number + 1, 1, 1))
+    opened, read_json = [], filesystem.read_json
+    monkeypatch.setattr(filesystem, "read_json", lambda *at: opened.append(at) or read_json(*at))
+    assert sorted(
+        row.id for row in editions.read_all(spark, folder, "numbers").collect()
+    ) == [*range(11)]
+    assert len(opened) == 3
+
+
 @pytest.mark.parametrize("name", ["", "..", "../v1", "a/b"])
 def test_a_version_cannot_lead_out_of_its_folder(name):
     with pytest.raises(ValueError, match="version name"):

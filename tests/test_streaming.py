@@ -13,12 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from staygrade.listings import RATING
+from staygrade.operators.dedup import once_per_key
 from staygrade.plans.model_store import RatingModel
 from staygrade.plans.scoring import fit_table_model
 from staygrade.sources import editions
 from staygrade.sources.keyed_tables import read_keyed
 from staygrade.streaming import feed, ingest, refit, runs
-from staygrade.streaming.sinks import await_all
+from staygrade.streaming.sinks import append_to, await_all
 from tests import brute_force
 from tests.odd_tables import delivery, feed_table
 
@@ -89,8 +90,19 @@ def test_distinct_records(spark, folder, replay):
         feed_table([delivery(5, beds=None), delivery(6, city="new york", beds=None)]),
         feed_table([delivery(2, day=9, beds=math.nan), delivery(5, beds=None)]),
     )
-    records = read_keyed(spark, f"{folder}/records")
+    records = feed.read_distinct_records(spark, f"{folder}/records")
     assert values(records, "delivery_id", "n_deliveries") == [(2, 2), (6, 1)]
+    assert values(records, "delivery_id", "city") == [(2, "New York"), (6, "new york")]
+
+
+def test_a_storm_of_retries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    spark.range(0, 30_000, 1, 2).selectExpr("id % 3 AS key").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("key long").parquet(str(tmp_path / "in"))
+    query = append_to(once_per_key(stream, ["key"]), str(tmp_path / "out"), None)
+    finish(query)
+    assert values(spark.read.parquet(str(tmp_path / "out")), "key") == [(0,), (1,), (2,)]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
 
 
 def test_a_late_capture_changes_the_first_rating_only(spark, folder, replay):
@@ -177,6 +189,8 @@ def test_refit_pairs_rows_that_arrive_apart(spark, odd_dir, tmp_path):
         brute_force.LeastSquares(pairs, features).coefficients
     )
     assert len(list(editions.history(spark, model_path))) == 2
+    # Paired rows have left the state. One label and one row of features never get a partner.
+    assert values(refit.read_waiting(spark, model_path), "id", "side") == [(-99, "y"), (598, "x")]
 
 
 def test_each_export_is_loaded_once(spark, tmp_path):
@@ -201,3 +215,20 @@ def test_each_export_is_loaded_once(spark, tmp_path):
     assert records == [(1, 0, 2, "a\nb"), (1, 1, None, None), (3, 0, 2, "a\nb"), (3, 1, None, None)]
     assert values(ingest.read_loaded(spark, folder, "quarantine"), "record") == [("1,2,3",)] * 2
     assert values(ingest.read_loaded(spark, folder, "unreadable"), "raw_value") == [("many",)] * 2
+
+
+def test_the_stream_goes_on_after_bad_files(spark, tmp_path, setting):
+    setting("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    landing, folder = tmp_path / "landing", str(tmp_path / "raw")
+    (landing / "city=A").mkdir(parents=True)
+    for files in (
+        {"1": 'price\n55" TV\n"open\n7\n', "notes": "x\n1\n"}, {"2": "price\n9\n", "3": ""}
+    ):
+        for name, content in files.items():
+            (landing / "city=A" / f"{name}.csv").write_text(content)
+        finish(ingest.ingest_exports(spark, str(landing), folder))
+    log = values(ingest.read_load_log(spark, folder), "file_id", "n_loaded", "n_rejected")
+    assert log == [(1, 1, 1), (2, 1, 0), (3, 0, 0)]
+    assert values(ingest.read_loaded(spark, folder), "price") == [('55" TV',), ("9",)]
+    quarantine = ingest.read_loaded(spark, folder, "quarantine")
+    assert values(quarantine, "problem", "record") == [("broken_quoting", '"open')]
