@@ -4,6 +4,7 @@ Each parser checks the text against its format first, because Spark's own casts
 (``1d``, ``NaN``, ``2024-1``). Text that does not fit gives null and never an error.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,6 +20,20 @@ FIRST_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 # Characters that only format an amount.
 AMOUNT_MARKS = "$,%"
 
+# The months in English.
+MONTHS = (
+    *("January", "February", "March", "April", "May", "June", "July"),
+    *("August", "September", "October", "November", "December"),
+)
+# What each symbol of a date layout matches.
+_LAYOUT_SYMBOLS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMMM": "|".join(MONTHS),
+    "MMM": "|".join(month[:3] for month in MONTHS),
+    **dict.fromkeys(["MM", "dd"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d"], "[0-9]{1,2}"),
+}
+
 # Possessive repeats keep matching linear and off the stack, however long a list is.
 _ESCAPE = r"""\\(?:["'\\/bfnrt]|u[0-9a-fA-F]{4})"""
 _STRING = rf"""(?:"[^"\\]*+(?:{_ESCAPE}[^"\\]*+)*+"|'[^'\\]*+(?:{_ESCAPE}[^'\\]*+)*+')"""
@@ -57,11 +72,26 @@ def is_blank_amount(text: Column) -> Column:
     return F.translate(text, AMOUNT_MARKS + " ", "") == ""
 
 
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """A real day in a Spark date pattern, or else as ``yyyy-MM-dd`` with an optional valid time."""
-    if pattern:
-        return F.try_to_date(text, pattern)
-    return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10)).try_cast("date")
+def parse_date(text: Column, layout: str | None = None) -> Column:
+    """A real day in exactly this layout, or else as ``yyyy-MM-dd`` with an optional valid time.
+
+    A layout has ``yyyy``, one of ``M``, ``MM``, ``MMM`` and ``MMMM``, and ``d`` or ``dd``. Unlike
+    with ``to_date``, case matters, and the session's time zone, which may lack a day, does not.
+    """
+    if layout is None:
+        return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10)).try_cast("date")
+    parts = [run for run, _ in re.findall(r"((.)\2*)", layout)]
+    symbols = [part for part in parts if part.isascii() and part.isalpha()]
+    order = [symbol[0] for symbol in symbols]
+    if sorted(order) != ["M", "d", "y"] or not _LAYOUT_SYMBOLS.keys() >= set(symbols):
+        raise ValueError(f"{layout!r} is not a date layout")
+    pattern = "".join(f"({_LAYOUT_SYMBOLS[p]})" if p in symbols else re.escape(p) for p in parts)
+    year, month, day = (
+        F.regexp_extract(text, rf"\A{pattern}\z", order.index(s) + 1) for s in "yMd"
+    )
+    if "MMM" in layout:
+        month = F.array_position(F.lit([name[:3] for name in MONTHS]), F.substring(month, 1, 3))
+    return F.when(year != "", F.concat_ws("-", year, month, day)).try_cast("date")
 
 
 def days_since(day: Column, origin: str) -> Column:

@@ -15,6 +15,11 @@ _BITS_PER_PASS = 12
 SORT_ROWS = 10_000
 
 
+def share_of(n_rows: int, share: float) -> int:
+    """``ceil(share * n_rows)``, with the share taken as the decimal that it is written as."""
+    return math.ceil(Fraction(str(share)) * n_rows)
+
+
 def held_out(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,7 +43,7 @@ def held_out(
         prefix = F.shiftright("_draw", shift)
         sizes = sorted(candidates.groupBy(prefix).count().collect())
         if wanted is None:
-            wanted = math.ceil(Fraction(str(share)) * sum(size for _, size in sizes))
+            wanted = share_of(sum(size for _, size in sizes), share)
         if wanted == 0:
             return F.lit(False)
         for bucket, size in sizes:

@@ -29,6 +29,9 @@ PROBLEMS = {
 FATAL_COLUMNS = (*listings.DATE_COLUMNS, *listings.AMOUNT_COLUMNS)
 DAY_COLUMNS = tuple(f"{name}_days_since" for name in listings.DATE_COLUMNS)
 
+# The layout of each date column that is not written as yyyy-MM-dd; see ``parsing.parse_date``.
+DateLayouts = Mapping[str, str] | None
+
 
 def stack_cities(cities: Mapping[str, DataFrame]) -> DataFrame:
     """Append the cities by column name, with ``city``, its ``source_no``, and null for NaN."""
@@ -60,11 +63,12 @@ def fill_bathrooms(df: DataFrame) -> DataFrame:
     return fill_from(df, "bathrooms", described).drop("bathrooms_text")
 
 
-def as_number(name: str) -> Column:
+def as_number(name: str, layouts: DateLayouts = None) -> Column:
     """The number that a date, amount, flag or response time stands for."""
     text = F.col(name)
     if name in listings.DATE_COLUMNS:
-        return parsing.days_since(parsing.parse_date(text), listings.DATE_ORIGIN)
+        day = parsing.parse_date(text, (layouts or {}).get(name))
+        return parsing.days_since(day, listings.DATE_ORIGIN)
     if name in listings.RATE_COLUMNS:
         return parsing.parse_percent(text)
     if name in listings.FLAG_COLUMNS:
@@ -74,12 +78,12 @@ def as_number(name: str) -> Column:
     return parsing.parse_amount(text)
 
 
-def convert_scalars(df: DataFrame) -> DataFrame:
+def convert_scalars(df: DataFrame, layouts: DateLayouts = None) -> DataFrame:
     """Turn amounts, flags and response times into numbers, and dates into ``*_days_since``."""
     in_place = (*listings.AMOUNT_COLUMNS, *listings.FLAG_COLUMNS, "host_response_time")
     targets = {**{name: name for name in in_place}, **dict(zip(DAY_COLUMNS, listings.DATE_COLUMNS))}
-    converted = df.withColumns({target: as_number(name) for target, name in targets.items()})
-    return converted.drop(*listings.DATE_COLUMNS)
+    numbers = {target: as_number(name, layouts) for target, name in targets.items()}
+    return df.withColumns(numbers).drop(*listings.DATE_COLUMNS)
 
 
 def parse_lists(df: DataFrame) -> DataFrame:
@@ -88,16 +92,16 @@ def parse_lists(df: DataFrame) -> DataFrame:
     return df.withColumns({name: parsing.parse_string_list(F.col(name)) for name in texts})
 
 
-def is_unreadable(name: str) -> Column:
+def is_unreadable(name: str, layouts: DateLayouts = None) -> Column:
     """Whether a raw value does not fit its column's format. Nulls and blank amounts do fit."""
     text = F.col(name)
     if name in listings.LIST_COLUMNS:
         return text.isNotNull() & ~parsing.is_list_text(text)
-    lost = text.isNotNull() & as_number(name).isNull()
+    lost = text.isNotNull() & as_number(name, layouts).isNull()
     return lost & ~parsing.is_blank_amount(text) if name in listings.AMOUNT_COLUMNS else lost
 
 
-def problems(columns: Sequence[str] = tuple(PROBLEMS)) -> Column:
+def problems(columns: Sequence[str] = tuple(PROBLEMS), layouts: DateLayouts = None) -> Column:
     """A row's unreadable values: ``column_name``, ``raw_value``, ``problem`` and ``fatal``."""
 
     def finding(name: str) -> Column:
@@ -106,12 +110,14 @@ def problems(columns: Sequence[str] = tuple(PROBLEMS)) -> Column:
             f" 'problem', '{PROBLEMS[name]}', 'fatal', {name in FATAL_COLUMNS})"
         )
 
-    findings = (F.when(is_unreadable(name), finding(name)) for name in columns)
+    findings = (F.when(is_unreadable(name, layouts), finding(name)) for name in columns)
     return F.array_compact(F.array(*findings))
 
 
-def refuse_unreadable(df: DataFrame, columns: Sequence[str] = FATAL_COLUMNS) -> DataFrame:
+def refuse_unreadable(
+    df: DataFrame, columns: Sequence[str] = FATAL_COLUMNS, layouts: DateLayouts = None
+) -> DataFrame:
     """Strict mode: any job that reads the result fails at the first unreadable value."""
-    found = problems(columns)
+    found = problems(columns, layouts)
     message = F.concat(F.lit("unreadable values: "), F.to_json(found))
     return df.where(F.when(F.size(found) > 0, F.raise_error(message)).otherwise(True))

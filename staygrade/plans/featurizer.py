@@ -1,7 +1,7 @@
 """The saved recipe that turns a raw listing into a row of numbers."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Self
 
@@ -32,6 +32,12 @@ class Options:
     top_amenities: int = listings.TOP_AMENITIES
     min_property_rows: int = listings.MIN_PROPERTY_ROWS
     night_limit: float = listings.NIGHT_LIMIT
+    # The layout of each date column that is not written as yyyy-MM-dd, like "dd MMM yyyy".
+    date_layouts: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.date_layouts.keys() - listings.DATE_COLUMNS):
+            raise ValueError(f"not a date column: {', '.join(unknown)}")
 
 
 def fit_encoder(
@@ -59,6 +65,8 @@ class Featurizer:
 
     options: Options = Options()
     encoder: Encoder | None = None
+    # Numeric columns that some city lacked in training, and that were therefore 0 in its rows.
+    optional: list[str] = field(default_factory=list)
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Every feature as a number without gaps, and the ``keep`` columns, such as keys."""
@@ -66,7 +74,7 @@ class Featurizer:
         if self.options.handle_missing:
             rows = cleaning.fill_bathrooms(rows)
         if self.options.convert_types:
-            rows = cleaning.convert_scalars(rows)
+            rows = cleaning.convert_scalars(rows, self.options.date_layouts)
         if self.options.handle_outliers:
             rows = null_above(rows, listings.NIGHT_COLUMNS, self.options.night_limit)
         rows = fill_constant(rows, exclude=keep)
@@ -80,4 +88,4 @@ class Featurizer:
     @classmethod
     def from_json(cls, saved: dict) -> Self:
         encoder = Encoder.from_json(saved["encoder"]) if saved["encoder"] else None
-        return cls(Options(**saved["options"]), encoder)
+        return cls(Options(**saved["options"]), encoder, saved["optional"])

@@ -18,6 +18,7 @@ from staygrade.plans import cleaning
 from staygrade.plans.model_store import RatingModel
 from staygrade.session import local_frame
 from staygrade.sources.datasets import SplitData
+from staygrade.sources.scratch import materialize
 
 EPOCHS = 100
 LEARNING_RATE = 0.001
@@ -87,7 +88,7 @@ def _training_sizes(df: DataFrame, models: Mapping[str, LinearModel], key: str)
 def cross_validate(pairs: DataFrame, features: Sequence[str], folds: int = FOLDS) -> DataFrame:
     """Deal rows by ascending id into folds, and measure each on a model of the others."""
     fold = (F.col("_place") % folds).cast("string")
-    dealt = number_rows(pairs, ["id"], "_place").withColumn("fold", fold)
+    dealt = materialize(number_rows(pairs, ["id"], "_place").withColumn("fold", fold))
     moments = moments_by(dealt, [*features, RATING], "fold")
     models = {}
     for held_out in moments:

@@ -1,5 +1,6 @@
 """Save a regressor together with everything that must happen to a row before it is scored."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
@@ -16,6 +17,8 @@ from staygrade.plans.featurizer import Featurizer
 from staygrade.sources import editions, filesystem
 from staygrade.sources.datasets import SplitData
 
+log = logging.getLogger(__name__)
+
 _FILE = "model.json"
 _KINDS = {"linear": LinearModel, "boosted": BoostedModel}
 
@@ -41,20 +44,39 @@ class RatingModel:
 
     def score_raw(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The unchanged ``keep`` columns and ``y_pred`` for raw listings, which need no rating."""
+        require_columns(raw.columns, keep, "the table to score")
+        table = self.featurize(raw.withColumn("_kept", F.struct(*keep)), ["_kept"])
+        return self.predict(table).select("_kept.*", "y_pred")
+
+    def featurize(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The model's features of raw listings, and the ``keep`` columns.
+
+        An absent feature is an error, unless some city lacked it in training: it is then 0, as it
+        was for that city, and reported in the log.
+        """
         if self.featurizer is None:
             raise ValueError(
                 "this model was saved without its cleaning and can only score features"
             )
         needed = [name for name in REQUIRED_COLUMNS if name != RATING]
-        require_columns(raw.columns, [*keep, "city", *needed], "the table to score")
-        table = self.featurizer.transform(raw.withColumn("_kept", F.struct(*keep)), ["_kept"])
-        # What is absent now is a column that only some cities have; it was 0 for the others too.
-        extras = [name for name in self.regressor.features if name not in table.columns]
-        table = table.withColumns(dict.fromkeys(extras, F.lit(0.0)))
-        return self.predict(table).select("_kept.*", "y_pred")
+        require_columns(raw.columns, ["city", *needed], "the table to score")
+        table = self.featurizer.transform(raw, keep)
+        if absent := self.absent_features(raw):
+            log.warning("the table to score lacks %s, which count as 0", ", ".join(absent))
+            table = table.withColumns(dict.fromkeys(absent, F.lit(0.0)))
+        return table
+
+    def absent_features(self, raw: DataFrame) -> list[str]:
+        """The features that ``featurize`` sets to 0 because these listings lack them."""
+        optional = set(self.featurizer.optional).difference(raw.columns)
+        return [name for name in self.regressor.features if name in optional]
 
     def save(self, spark: SparkSession, path: str, **details: Any) -> None:
         """Publish the model in place of any earlier one, with ``details`` in its manifest."""
+        with editions.publish(spark, path, **details) as edition:
+            self.add_to(edition)
+
+    def add_to(self, edition: editions.Edition) -> None:
         kind = next(name for name, cls in _KINDS.items() if isinstance(self.regressor, cls))
         saved = {
             "kind": kind,
@@ -62,8 +84,7 @@ class RatingModel:
             "featurizer": self.featurizer and self.featurizer.to_json(),
             "scaler": self.scaler and asdict(self.scaler),
         }
-        with editions.publish(spark, path, **details) as edition:
-            filesystem.write_json(spark, edition.path(_FILE), saved)
+        filesystem.write_json(edition.spark, edition.path(_FILE), saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

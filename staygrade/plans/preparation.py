@@ -1,11 +1,12 @@
 """From raw listings to a published version of features and labels.
 
-Raw rows lose their free text, their repeats are removed, and they are stored with their ids.
+Repeats and ids are settled on each row's digest and origin alone. The rows themselves, without
+their free text, are shuffled once to meet their ids, and stored.
 Everything that is learned comes from column-pruned passes over that copy. Filling, encoding and
 splitting are then one projection of it, without a further shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -17,12 +18,12 @@ from staygrade import listings
 from staygrade.functions.columns import quoted
 from staygrade.operators.dedup import keep_first
 from staygrade.operators.imputation import impute_by_sampling
-from staygrade.operators.ordering import row_positions, with_positions
+from staygrade.operators.ordering import row_positions
 from staygrade.operators.projections import numeric_columns
-from staygrade.operators.splits import train_test_label
+from staygrade.operators.splits import share_of, train_test_label
 from staygrade.plans import cleaning
 from staygrade.plans.featurizer import Featurizer, Options, fit_encoder
-from staygrade.session import in_parallel, local_frame
+from staygrade.session import MAX_FEATURES, in_parallel, local_frame
 from staygrade.sources import editions
 from staygrade.sources.datasets import version_path, write_datasets
 from staygrade.sources.exports import RECORD_KEY, read_exports
@@ -38,27 +39,55 @@ class Prepared:
     table: DataFrame
     features: list[str]
     featurizer: Featurizer
-    # The rows that were left after removing repeats.
-    distinct: DataFrame
     unreadable: DataFrame
 
 
-def build_features(
-    raw: DataFrame, origin: Sequence[str], place: Sequence[str], options: Options
-) -> Prepared:
-    """Prepare listings that have a ``city`` and no NaN.
+def row_ids(raw: DataFrame, origin: Sequence[str], place: Sequence[str]) -> DataFrame:
+    """Each row's ``origin``, its ``id`` in that order, and whether it ``repeats`` an earlier row.
 
-    The ``origin`` columns order all rows and so decide their ids. Two rows are repeats if they
-    differ only in the ``place`` columns, which are the last or all of ``origin``.
+    Two rows are repeats if they differ only in the ``place`` columns, the last or all of
+    ``origin``.
     """
-    rows = cleaning.refuse_unreadable(raw) if options.strict else raw
-    useful = {"city", *listings.REQUIRED_COLUMNS, *numeric_columns(raw, listings.IDENTITY_COLUMNS)}
+    firsts = keep_first(raw, place, keep=origin).select(*origin, F.lit(False).alias("repeats"))
+    return row_positions(raw, origin).join(firsts, list(origin), "left").fillna({"repeats": True})
+
+
+def stored_with_ids(
+    raw: DataFrame, ids: DataFrame, origin: Sequence[str], options: Options
+) -> DataFrame:
+    """Store those rows that have ``ids``, with them and with the columns that can matter."""
+    rows = cleaning.refuse_unreadable(raw, layouts=options.date_layouts) if options.strict else raw
+    useful = {"city", *origin, *listings.REQUIRED_COLUMNS}
+    useful.update(numeric_columns(raw, listings.IDENTITY_COLUMNS))
     if not options.convert_types:
         useful -= set(listings.LIST_COLUMNS)
-    if options.drop_repeats:
-        rows = keep_first(rows, place, keep=useful)
     rows = rows.selectExpr(*(quoted(name) for name in raw.columns if name in useful))
-    distinct = materialize(cleaning.parse_lists(with_positions(rows, row_positions(raw, origin))))
+    # Both sides grow with the data, and compressed sizes would make either look fit to broadcast.
+    return materialize(cleaning.parse_lists(rows.join(ids.hint("merge"), list(origin))))
+
+
+def build_features(
+    raw: DataFrame,
+    origin: Sequence[str],
+    place: Sequence[str],
+    options: Options,
+    optional: Collection[str] = (),
+) -> Prepared:
+    """Prepare listings that have a ``city`` and no NaN. See ``row_ids`` and ``featurize``."""
+    if options.drop_repeats:
+        ids = row_ids(raw, origin, place).where("NOT repeats").drop("repeats")
+    else:
+        ids = row_positions(raw, origin)
+    return featurize(stored_with_ids(raw, ids, origin, options), origin, options, optional)
+
+
+def featurize(
+    distinct: DataFrame, origin: Sequence[str], options: Options, optional: Collection[str] = ()
+) -> Prepared:
+    """Fill, encode and split the result of ``stored_with_ids``.
+
+    ``optional`` names the columns that only some of the listings' sources have.
+    """
 
     def survivors(df: DataFrame) -> DataFrame:
         return cleaning.drop_unreviewed(df) if options.handle_missing else df
@@ -71,22 +100,27 @@ def build_features(
 
     kept = survivors(distinct)
     filled, encoder, split = in_parallel(
-        raw.sparkSession,
+        distinct.sparkSession,
         with_draws,
         lambda: fit_encoder(kept, ["id"], options) if options.convert_types else None,
         partial(train_test_label, kept, ["id"], options.test_share, options.seed),
     )
-    featurizer, keep = Featurizer(options, encoder), ["id", *origin, "split"]
+    featurizer, keep = Featurizer(options, encoder, sorted(optional)), ["id", *origin, "split"]
     table = featurizer.transform(survivors(filled).withColumn("split", split), keep)
-    found = distinct.select(*origin, F.inline(cleaning.problems(cleaning.FATAL_COLUMNS)))
-    unreadable = found.select(*origin, "column_name", "raw_value")
     features = numeric_columns(table, [*keep, listings.RATING])
-    return Prepared(table, features, featurizer, distinct, unreadable)
+    if len(features) > MAX_FEATURES.of(table.sparkSession):
+        raise MAX_FEATURES.exceeded(table.sparkSession, f"a table of {len(features)} features")
+    found = F.inline(cleaning.problems(cleaning.FATAL_COLUMNS, options.date_layouts))
+    unreadable = distinct.select(*origin, found).select(*origin, "column_name", "raw_value")
+    return Prepared(table, features, featurizer, unreadable)
 
 
 def build_city_features(cities: Mapping[str, DataFrame], options: Options = Options()) -> Prepared:
     """Prepare city tables without publishing anything."""
-    return build_features(cleaning.stack_cities(cities), cleaning.ROW_ORDER, ["row_no"], options)
+    columns = [set(rows.columns) for rows in cities.values()]
+    optional = set.union(*columns) - set.intersection(*columns)
+    stacked = cleaning.stack_cities(cities)
+    return build_features(stacked, cleaning.ROW_ORDER, ["row_no"], options, optional)
 
 
 def _publish(
@@ -137,11 +171,12 @@ def prepare_exports(
     options: Options = Options(),
     file_format: str = "csv",
 ) -> Prepared:
-    """Like ``prepare_cities``, for a folder of CSV exports. Records with too many fields go to the
+    """Like ``prepare_cities``, for a folder of CSV exports. Records that cannot be used go to the
     edition's ``quarantine``, and unreadable numbers are listed as well."""
     path = version_path(output_dir, version)
     exports = read_exports(spark, folder)
-    prepared = build_features(exports.records, RECORD_KEY, RECORD_KEY, options)
+    optional = set(listings.DATA_COLUMNS) - set(listings.LISTING_COLUMNS)
+    prepared = build_features(exports.records, RECORD_KEY, RECORD_KEY, options, optional)
     side_outputs = {
         "unreadable": exports.unreadable.unionByName(prepared.unreadable),
         "quarantine": exports.quarantine,
@@ -150,22 +185,30 @@ def prepare_exports(
 
 
 def stage_shapes(cities: Mapping[str, DataFrame], options: Options = Options()) -> DataFrame:
-    """The rows and columns that are left after each stage of preparation."""
+    """The rows and columns that each stage of preparation leaves, found without numbering a row."""
     raw = cleaning.stack_cities(cities)
-    prepared = build_city_features(cities, options)
-    by_split = prepared.table.groupBy("split").count()
-    n_raw, n_distinct, sizes = in_parallel(
-        raw.sparkSession, raw.count, prepared.distinct.count, lambda: dict(by_split.collect())
+    encoded = (*listings.LIST_COLUMNS, "property_type", "room_type", "city")
+    needed = (*cleaning.ROW_ORDER, *listings.REVIEW_COLUMNS, *encoded)
+    distinct = cleaning.drop_repeats(raw, needed) if options.drop_repeats else raw.select(*needed)
+    distinct = materialize(cleaning.parse_lists(distinct))
+    kept = cleaning.drop_unreviewed(distinct) if options.handle_missing else distinct
+    n_raw, n_distinct, n_kept, encoder = in_parallel(
+        raw.sparkSession,
+        raw.count,
+        distinct.count,
+        kept.count,
+        lambda: fit_encoder(kept, cleaning.ROW_ORDER, options) if options.convert_types else None,
     )
     # The id stands in for the two columns that order the rows; bathrooms_text goes once it is used.
     width = len(raw.columns) - len(cleaning.ROW_ORDER) + 1
-    n_features = len(prepared.features)
+    table = Featurizer(options, encoder).transform(raw.drop(*cleaning.ROW_ORDER), [])
+    n_features, n_test = len(table.columns) - 1, share_of(n_kept, options.test_share)
     shapes = [
         ("loaded", n_raw, width),
         ("deduplicated", n_distinct, width),
-        ("missing_handled", sum(sizes.values()), width - 1 if options.handle_missing else width),
-        ("processed", sum(sizes.values()), n_features + 2),
-        ("train", sizes.get("train", 0), n_features),
-        ("test", sizes.get("test", 0), n_features),
+        ("missing_handled", n_kept, width - 1 if options.handle_missing else width),
+        ("processed", n_kept, n_features + 2),
+        ("train", n_kept - n_test, n_features),
+        ("test", n_test, n_features),
     ]
     return local_frame(raw.sparkSession, shapes, "stage string, n_rows long, n_columns int")

@@ -13,20 +13,30 @@ from staygrade.plans import cleaning
 from staygrade.plans.featurizer import Featurizer, Options
 from staygrade.plans.linear_training import labelled_numbers
 from staygrade.plans.model_store import RatingModel
-from staygrade.plans.preparation import build_city_features
+from staygrade.plans.preparation import Prepared, build_city_features
 from staygrade.sources import editions
 
 
-def fit_listing_model(cities: Mapping[str, DataFrame], options: Options = Options()) -> RatingModel:
-    """A linear model for raw listings, trained on all reviewed rows of the cities.
+def as_in_scoring(options: Options) -> Options:
+    """Options under which all rows train, and look as they will when scored: nothing is drawn."""
+    return replace(options, draw_host_values=False, test_share=0)
+
 
-    Training sees rows just as scoring will: nothing is drawn at random, and columns that only
-    some city has are no features.
-    """
-    prepared = build_city_features(cities, replace(options, draw_host_values=False, test_share=0))
+def training_listings(cities: Mapping[str, DataFrame], options: Options = Options()) -> Prepared:
+    """All reviewed rows of the cities, without the features that only some city has."""
+    prepared = build_city_features(cities, as_in_scoring(options))
     extras = {name for rows in cities.values() for name in rows.columns} - set(LISTING_COLUMNS)
-    features = [name for name in prepared.features if name not in extras]
-    return RatingModel(fit_linear(prepared.table, features, RATING), prepared.featurizer)
+    return replace(prepared, features=[name for name in prepared.features if name not in extras])
+
+
+def fit_prepared(prepared: Prepared) -> RatingModel:
+    """A linear model of all prepared rows, which can score raw listings."""
+    return RatingModel(fit_linear(prepared.table, prepared.features, RATING), prepared.featurizer)
+
+
+def fit_listing_model(cities: Mapping[str, DataFrame], options: Options = Options()) -> RatingModel:
+    """A linear model for raw listings, trained on the cities' ``training_listings``."""
+    return fit_prepared(training_listings(cities, options))
 
 
 def fit_table_model(table: DataFrame) -> RatingModel:
@@ -39,11 +49,14 @@ def score_listings(
     raw: DataFrame, model_path: str, output_dir: str, keep: Sequence[str]
 ) -> editions.Edition:
     """Score raw listings with a saved model, and publish the ``predictions`` with the ``keep``
-    columns. The dates and amounts that had to be read as 0 are listed in ``unreadable``."""
+    columns. The dates and amounts that had to be read as 0 are listed in ``unreadable``, and whole
+    columns that had to be in the manifest's ``absent``."""
     spark = raw.sparkSession
-    predictions = RatingModel.load(spark, model_path).score_raw(raw, keep)
-    unreadable = raw.select(*keep, F.inline(cleaning.problems(cleaning.FATAL_COLUMNS)))
-    with editions.publish(spark, output_dir, model=model_path) as edition:
+    model = RatingModel.load(spark, model_path)
+    predictions, absent = model.score_raw(raw, keep), model.absent_features(raw)
+    found = cleaning.problems(cleaning.FATAL_COLUMNS, model.featurizer.options.date_layouts)
+    unreadable = raw.select(*keep, F.inline(found))
+    with editions.publish(spark, output_dir, model=model_path, absent=absent) as edition:
         edition.write_all({"predictions": predictions, "unreadable": unreadable})
     return edition
 

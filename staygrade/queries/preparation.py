@@ -23,7 +23,7 @@ from staygrade.queries.inputs import PRESENT_SQL, cities, each
 from staygrade.session import in_parallel, local_frame
 from staygrade.sources import editions
 from staygrade.sources.datasets import load_split, version_path, write_datasets
-from staygrade.sources.scratch import work_folder
+from staygrade.sources.scratch import materialize, work_folder
 from staygrade.sources.tables import city_paths, read_table
 
 
@@ -68,7 +68,7 @@ def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feature tables as five CSV datasets; count and total each column as read back."""
     data = load_split(spark, data_dir)
     with editions.publish(spark, version_path(work_folder(spark, "datasets"), VERSION)) as edition:
-        datasets = write_datasets(edition, VERSION, data.all_pairs(), data.features)
+        datasets = write_datasets(edition, VERSION, materialize(data.all_pairs()), data.features)
 
     def account(dataset: str) -> list[tuple]:
         stored = edition.read(dataset).drop("id")

@@ -70,6 +70,21 @@ def test_dates_in_another_pattern(spark):
     assert found == [date(2022, 12, 31), None]
 
 
+def test_a_layout_is_exact_in_any_time_zone(spark):
+    # The zone skipped 30 December 2011.
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+    wrong = ["30 DEC 2011", "3 Dec 2011", "30 Dec 2011 ", "30 Feb 2024", "01 Jan 0000", "", None]
+    try:
+        found = parse(
+            spark, lambda text: parsing.parse_date(text, "dd MMM yyyy"), ["30 Dec 2011", *wrong]
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == [date(2011, 12, 30), *[None] * len(wrong)]
+    found = parse(spark, lambda text: parsing.parse_date(text, "MMMM d, yyyy"), ["March 5, 2024"])
+    assert found == [date(2024, 3, 5)]
+
+
 def test_a_very_long_list_is_read_whole(spark):
     elements = ['a "long" one\\' * 20_000, *map(str, range(100_000))]
     text = json.dumps(elements)

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ import pytest
 
 from staygrade.listings import HOST_COLUMNS, LISTING_COLUMNS, RATING
 from staygrade.plans.featurizer import Featurizer, Options
-from staygrade.plans.preparation import prepare_cities
+from staygrade.plans.preparation import build_city_features, prepare_cities
+from staygrade.plans.scoring import fit_prepared
 from staygrade.plans.validation import validate
 from staygrade.queries import cleaning, preparation
+from staygrade.session import MAX_FEATURES
 from staygrade.sources import editions
 from staygrade.sources.datasets import load_split
 from tests import brute_force
@@ -98,6 +101,18 @@ def test_a_csv_file_and_a_table_publish_the_same_version(spark, tmp_path):
     assert Featurizer.from_json(edition.details["featurizer"]) == prepared.featurizer
 
 
+def test_preparation_refuses_exactly_the_tables_that_training_would(spark, setting):
+    cities = {"Town": spark.createDataFrame(city_table([listing(), listing(beds=3.0)]))}
+    prepared = build_city_features(cities)
+    jobs = partial(build_city_features, cities), partial(fit_prepared, prepared)
+    for job in jobs:
+        setting(MAX_FEATURES.setting, len(prepared.features))
+        job()
+        setting(MAX_FEATURES.setting, len(prepared.features) - 1)
+        with pytest.raises(ValueError, match="maxFeatures"):
+            job()
+
+
 def test_nothing_is_written_for_unusable_input(spark, folder):
     table = spark.createDataFrame(city_table([listing(host_since="soon")]))
     failures = [
