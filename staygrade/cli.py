@@ -13,9 +13,12 @@ from staygrade.plans import end_to_end, linear_training, preparation, scoring, t
 from staygrade.plans.featurizer import Options
 from staygrade.session import build_session
 from staygrade.sources import editions
+from staygrade.sources.run_log import RunLog
 from staygrade.sources.tables import open_table
 from staygrade.streaming.ingest import ingest_exports
 
+_PLAIN_OPTIONS = [option for option in fields(Options) if option.type in (bool, int, float)]
+
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, encode and split raw listings, and publish them as a version."""
@@ -31,13 +34,14 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save the linear model of a version."""
     folders = args.data_dir, args.model_dir, args.results_dir
-    linear_training.train_linear(spark, *folders, args.version).read("metrics").show()
+    results = linear_training.train_linear(spark, *folders, args.version, _log(spark, args))
+    results.read("metrics").show()
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search for the best boosted model of a version, or resume such a search."""
     folders = args.data_dir, args.model_dir, args.results_dir
-    results = tuning.tune(spark, *folders, args.version, _search(args))
+    results = tuning.tune(spark, *folders, args.version, _search(args), _log(spark, args))
     results.read("trials").orderBy("rank").show(args.trials, truncate=False)
 
 
@@ -79,8 +83,13 @@ def _editions(spark: SparkSession, args: argparse.Namespace) -> None:
         print("superseded", folder)
 
 
+def _log(spark: SparkSession, args: argparse.Namespace) -> RunLog | None:
+    return RunLog(spark, args.log_dir) if args.log_dir else None
+
+
 def _options(args: argparse.Namespace) -> Options:
-    return Options(**{option.name: getattr(args, option.name) for option in fields(Options)})
+    plain = {option.name: getattr(args, option.name) for option in _PLAIN_OPTIONS}
+    return Options(**plain, date_layouts=dict(args.date_layout))
 
 
 def _search(args: argparse.Namespace) -> tuning.Search:
@@ -89,7 +98,9 @@ def _search(args: argparse.Namespace) -> tuning.Search:
 
 
 def _add_preparation_options(parser: argparse.ArgumentParser) -> None:
-    for option in fields(Options):
+    layout = {"metavar": ("COLUMN", "LAYOUT"), "help": "like: host_since dd/MM/yyyy"}
+    parser.add_argument("--date-layout", nargs=2, action="append", default=[], **layout)
+    for option in _PLAIN_OPTIONS:
         switch = {"action": argparse.BooleanOptionalAction}
         kind = switch if option.type is bool else {"type": option.type}
         flag = "--" + option.name.replace("_", "-")
@@ -132,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_preparation_options(sub)
     for sub in (prepare, train, tune, run):
         sub.add_argument("--version", default=VERSION)
+    for sub in (train, tune):
+        sub.add_argument("--log-dir", metavar="PATH", help="log runs, rounds and predictions here")
     for sub in (tune, run):
         sub.add_argument("--trials", type=int, default=tuning.Search().trials)
         sub.add_argument("--guided", action="store_true", help="learn from earlier trials")

@@ -5,7 +5,7 @@ above 30, so the trees are grown here from histograms that Spark sums over the p
 """
 
 from staygrade.models.boosting.blocks import BinnedRows
-from staygrade.models.boosting.model import BoostedModel, BoostingParams, predict_all
+from staygrade.models.boosting.model import BoostedModel, BoostingParams
 from staygrade.models.boosting.training import boost, fit_boosted
 
-__all__ = ["BinnedRows", "BoostedModel", "BoostingParams", "boost", "fit_boosted", "predict_all"]
+__all__ = ["BinnedRows", "BoostedModel", "BoostingParams", "boost", "fit_boosted"]

@@ -1,9 +1,9 @@
 """Boosting parameters, fitted trees and scoring."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Self
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
 from staygrade.operators.projections import require_columns
-from staygrade.session import local_frame
+from staygrade.session import MAX_MODEL_BYTES, local_frame
 
 TOP_FEATURES = 15
 TOP_FEATURES_SCHEMA = "rank int, feature string, n_splits long, total_splits long"
@@ -36,17 +36,13 @@ class BoostingParams:
     reg_alpha: float = 0.0
     reg_lambda: float = 1.0
     min_leaf_rows: int = 1
-    # Bounds the size of the model, which every task must hold, however many rows there are.
-    max_leaves: int = 1024
     # Stop this many rounds after the best validation error.
     patience: int | None = None
-    # Let several trees grow in one pass over the rows; see ``training``.
-    overlap_trees: bool = True
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.n_estimators, self.max_depth, self.min_leaf_rows, self.max_leaves) < 1:
-            raise ValueError("tree, depth, row and leaf counts must be at least 1")
+        if min(self.n_estimators, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("tree, depth and row counts must be at least 1")
         if not all(0 < x <= 1 for x in (self.learning_rate, self.subsample, self.colsample_bytree)):
             raise ValueError("the learning rate and sample shares must be above 0 and at most 1")
         if min(self.gamma, self.reg_alpha, self.reg_lambda) < 0:
@@ -61,55 +57,47 @@ class BoostingParams:
         return self.learning_rate * shrunk / (np.maximum(count, 1) + self.reg_lambda)
 
 
-@dataclass
+@dataclass(frozen=True, eq=False)
 class Tree:
-    """Parallel lists with one entry per node. Parents come before their children.
+    """Parallel arrays with one entry per node. Parents come before their children.
 
     Node k sends rows with ``feature[k] <= threshold[k]`` to ``left[k]`` and the others to
     ``left[k] + 1``. A leaf has ``left[k] == 0``.
     """
 
-    left: list[int] = field(default_factory=lambda: [0])
-    feature: list[int] = field(default_factory=lambda: [0])
-    threshold: list[float] = field(default_factory=lambda: [0])
-    n_rows: list[int] = field(default_factory=list)
-    value: list[float] = field(default_factory=list)
+    NODE_BYTES: ClassVar[int] = 40
+
+    left: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    n_rows: np.ndarray
+    value: np.ndarray
+
+    def __eq__(self, other: Self) -> bool:
+        return all(map(np.array_equal, vars(self).values(), vars(other).values()))
 
     @property
     def n_leaves(self) -> int:
         return (len(self.left) + 1) // 2
 
-    def split(self, node: int, feature: int, threshold: float) -> tuple[int, int]:
-        """Give a leaf two children and return them."""
-        child = len(self.left)
-        self.left[node], self.feature[node], self.threshold[node] = child, feature, threshold
-        for entries in (self.left, self.feature, self.threshold):
-            entries += (0, 0)
-        return child, child + 1
-
-    def route(self, columns: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The rows that end in each leaf. ``columns`` has one line of values per feature."""
-        waiting = [(0, rows)]
-        while waiting:
-            node, rows = waiting.pop()
-            if not len(rows):
-                continue
-            if child := self.left[node]:
-                low = columns[self.feature[node]].take(rows) <= self.threshold[node]
-                waiting += (child, rows.compress(low)), (child + 1, rows.compress(~low))
-            else:
-                yield node, rows
+    def descend(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: the rows that move on, from and to which node. A line is a feature."""
+        rows = np.arange(columns.shape[1] if self.left[0] else 0)
+        node = np.zeros_like(rows)
+        while len(rows):
+            low = columns.take(self.feature[node] * columns.shape[1] + rows) <= self.threshold[node]
+            child = self.left[node] + ~low
+            yield rows, node, child
+            inner = np.flatnonzero(self.left[child])
+            rows, node = rows[inner], child[inner]
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of every row."""
-        result = np.empty(columns.shape[1], dtype=np.intp)
-        for leaf, rows in self.route(columns, np.arange(len(result))):
-            result[rows] = leaf
+        result = np.zeros(columns.shape[1], np.intp)
+        for rows, _, child in self.descend(columns):
+            result[rows] = child
         return result
 
-    def predict(self, columns: np.ndarray) -> np.ndarray | float:
-        return np.take(self.value, self.leaves(columns)) if self.left[0] else self.value[0]
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -133,29 +121,58 @@ class BoostedModel:
         curves = self.train_rmse[kept], self.val_rmse[kept]
         return type(self)(self.params, self.features, self.base, self.trees[kept], *curves)
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(len(tree.left) for tree in self.trees) * Tree.NODE_BYTES
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``y_pred``, from all trees. Features are matched by name."""
+        base, trees = self.base, self.trees_for_tasks(df.sparkSession)
+
+        @F.arrow_udf("double")
+        def prediction(features: pa.Array) -> pa.Array:
+            columns = feature_lines(features)
+            outputs = (tree.value[tree.leaves(columns)] for tree in trees)
+            return pa.array(sum(outputs, np.full(len(features), base)))
+
+        return df.withColumn("y_pred", prediction(self.feature_struct(df)))
+
+    def trees_for_tasks(self, spark: SparkSession) -> list[Tree]:
+        """The trees, once they are measured to be small enough for every task to hold.
+
+        Spark broadcasts them with the function that uses them, and frees them with its query.
+        """
+        if self.n_bytes > MAX_MODEL_BYTES.of(spark):
+            raise MAX_MODEL_BYTES.exceeded(spark, "the model")
+        return self.trees
+
+    def feature_struct(self, df: DataFrame) -> Column:
+        """The model's features in its own order, for ``feature_lines``."""
         require_columns(df.columns, self.features, "the table to score")
-        return df.withColumn("y_pred", predict_all(df.sparkSession, [self])[0])
+        values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in self.features)
+        return F.expr(f"struct({values})")
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node. ``path`` spells the way from the root: 1, then 0 for each step to the
         low side and 1 to the high side. Read as a binary number, node k has children 2k and 2k+1.
         """
+        leaf_value = F.when(F.col("feature").isNull(), F.col("value"))
+        return self.node_values(spark).withColumn("leaf_value", leaf_value).drop("value")
+
+    def node_values(self, spark: SparkSession) -> DataFrame:
+        """Like ``node_table``, with the ``value`` that every node stores."""
         rows = []
         for round_no, tree in enumerate(self.trees):
             paths = {0: "1"}
-            for node, child in enumerate(tree.left):
+            entries = zip(*(array.tolist() for array in vars(tree).values()))
+            for node, (child, feature, threshold, n_rows, value) in enumerate(entries):
+                rule = None, None
                 if child:
                     paths[child], paths[child + 1] = paths[node] + "0", paths[node] + "1"
-                    rule = self.features[tree.feature[node]], tree.threshold[node], None
-                else:
-                    rule = None, None, tree.value[node]
-                rows.append((round_no, node, paths[node], tree.n_rows[node], *rule))
+                    rule = self.features[feature], threshold
+                rows.append((round_no, node, paths.pop(node), n_rows, *rule, value))
         place = "round_no int, node int, path string, n_rows long"
-        return local_frame(
-            spark, rows, f"{place}, feature string, threshold double, leaf_value double"
-        )
+        return local_frame(spark, rows, f"{place}, feature string, threshold double, value double")
 
     def top_features(self, k: int = TOP_FEATURES) -> list[tuple[int, str, int, int]]:
         """Rows of ``TOP_FEATURES_SCHEMA`` for the features tested most often; ties go by name."""
@@ -169,31 +186,15 @@ class BoostedModel:
         return [(rank, *item, splits.total()) for rank, item in enumerate(ranked, 1)]
 
     def to_json(self) -> dict:
-        return {**vars(self), "params": asdict(self.params), "trees": list(map(vars, self.trees))}
+        trees = [{name: one.tolist() for name, one in vars(tree).items()} for tree in self.trees]
+        return {**vars(self), "params": asdict(self.params), "trees": trees}
 
     @classmethod
     def from_json(cls, saved: dict) -> Self:
-        trees = [Tree(**tree) for tree in saved["trees"]]
+        trees = [Tree(**{name: np.array(one) for name, one in t.items()}) for t in saved["trees"]]
         return cls(**{**saved, "params": BoostingParams(**saved["params"]), "trees": trees})
 
 
-def predict_all(spark: SparkSession, models: Sequence[BoostedModel]) -> Column:
-    """An array with each model's prediction. The models share their features, so a row crosses
-    into Python once. Their size is bounded by ``n_estimators * max_leaves``."""
-    shared = spark.sparkContext.broadcast(
-        [(model.base, list(map(vars, model.trees))) for model in models]
-    )
-
-    @F.arrow_udf("array<double>")
-    def predictions(features: pa.Array) -> pa.Array:
-        columns = np.array([one.to_numpy(zero_copy_only=False) for one in features.flatten()])
-        scores = np.empty((len(shared.value), len(features)))
-        for score, (base, trees) in zip(scores, shared.value):
-            score[:] = base
-            for tree in trees:
-                score += Tree(**tree).predict(columns)
-        offsets = np.arange(0, scores.size + 1, len(scores), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, scores.T.ravel())
-
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in models[0].features)
-    return predictions(F.expr(f"struct({values})"))
+def feature_lines(features: pa.StructArray) -> np.ndarray:
+    """A batch of ``feature_struct`` values as one line of numbers per feature."""
+    return np.array([one.to_numpy(zero_copy_only=False) for one in features.flatten()])

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from staygrade.functions.columns import quoted
 from staygrade.functions.metrics import residual
@@ -16,7 +17,8 @@ from staygrade.operators.evaluation import SPLITS
 from staygrade.operators.joins import pair_by_id
 from staygrade.operators.projections import union_tagged
 from staygrade.session import in_parallel
-from staygrade.sources import editions, filesystem
+from staygrade.sources import csv_files, editions, filesystem
+from staygrade.sources.scratch import materialize
 from staygrade.sources.tables import read_table, table_path
 
 
@@ -58,6 +60,8 @@ class SplitData:
     origin: Any = None
     # How raw listings become these features, if a preparation job published them.
     featurizer: dict | None = None
+    # Whether ``id`` is only a record's place in files that have no ids.
+    by_position: bool = False
 
     def __post_init__(self) -> None:
         if differing := set(self.x["train"].columns) ^ set(self.x["test"].columns):
@@ -83,7 +87,10 @@ class SplitData:
 
 def load_split(spark: SparkSession, data_dir: str, version: str = VERSION) -> SplitData:
     """A published version. A folder that holds the Parquet tables ``x_train``, ``y_train``,
-    ``x_test`` and ``y_test`` directly is itself one version, whatever it is called."""
+    ``x_test`` and ``y_test`` directly is itself one version, whatever it is called. So are the four
+    plain files of ``load_plain_files``."""
+    if any(filesystem.exists(spark, path) for path in _plain_paths(data_dir, version).values()):
+        return load_plain_files(spark, data_dir, version)
     if filesystem.exists(spark, table_path(data_dir, "x_train")):
         names = [f"{side}_{split}" for side in "xy" for split in SPLITS]
         tables = in_parallel(spark, *(partial(read_table, spark, data_dir, name) for name in names))
@@ -92,3 +99,36 @@ def load_split(spark: SparkSession, data_dir: str, version: str = VERSION) -> Sp
     edition = editions.current(spark, version_path(data_dir, version))
     x, y = ({split: edition.read(f"{version}_{side}_{split}") for split in SPLITS} for side in "Xy")
     return SplitData(x, y, edition.folder, edition.details.get("featurizer"))
+
+
+def load_plain_files(spark: SparkSession, folder: str, version: str = VERSION) -> SplitData:
+    """The headed files ``<version>_X_train.csv``, ``_y_train``, ``_X_test`` and ``_y_test``.
+
+    They have no ids: record k of an X file pairs with record k of its y file, whose one column is
+    the rating, and k becomes their ``id``. An absent file or unequal record counts are an error.
+    """
+    paths = _plain_paths(folder, version)
+    origin = [filesystem.signature(spark, path) for path in paths.values()]
+
+    def read(path: str) -> DataFrame:
+        rows = csv_files.read_csv(spark, path, default=DoubleType())
+        return materialize(rows.drop("file", "id").withColumnRenamed("record_no", "id"))
+
+    tables = dict(zip(paths, in_parallel(spark, *(partial(read, path) for path in paths.values()))))
+    for split in SPLITS:
+        if len(tables["y", split].columns) != 2:
+            raise ValueError(f"{paths['y', split]} must have one column")
+        n_x, n_y = (tables[side, split].count() for side in "Xy")
+        if n_x != n_y:
+            raise ValueError(f"{paths['X', split]} has {n_x} records, but its labels are {n_y}")
+    x = {split: tables["X", split] for split in SPLITS}
+    y = {split: tables["y", split].toDF("id", RATING) for split in SPLITS}
+    return SplitData(x, y, origin, by_position=True)
+
+
+def _plain_paths(folder: str, version: str) -> dict[tuple[str, str], str]:
+    return {
+        (side, split): version_path(folder, f"{version}_{side}_{split}.csv")
+        for side in "Xy"
+        for split in SPLITS
+    }
