@@ -1,14 +1,21 @@
 """Batch jobs that bring the delivery feed together with the city tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staygrade.listings import LISTING_COLUMNS, RATING, VERSION
+from staygrade.plans import drift, retraining
 from staygrade.plans.incremental import LISTING_KEY, CurrentListings, DistinctListings, by_arrival
 from staygrade.plans.linear_training import linear_run_name
-from staygrade.plans.scoring import fit_listing_model, score_listings
+from staygrade.plans.scoring import (
+    fit_listing_model,
+    fit_prepared,
+    score_listings,
+    training_listings,
+)
 from staygrade.queries.inputs import CITY_ROWS_SQL, DELIVERIES_SQL, cities, each
 from staygrade.sources.scratch import work_folder
-from staygrade.sources.tables import read_table
+from staygrade.sources.tables import read_table, table_path
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -54,11 +61,34 @@ APPEND_NEW_LISTINGS_SQL = f"""
             AND delivery_id IS NOT NULL"""
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_feed").drop("description").distinct()
+
+
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of each delivery, from a saved model of the cities' listings."""
     folder = work_folder(spark, "scored-feed")
     model_path = f"{folder}/{linear_run_name(VERSION)}"
     fit_listing_model(cities(spark, data_dir)).save(spark, model_path)
-    feed = read_table(spark, data_dir, "listing_feed").drop("description").distinct()
+    feed = _deliveries(spark, data_dir)
     scored = score_listings(feed, model_path, f"{folder}/results", ["delivery_id", "listing_id"])
     return scored.read("predictions")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the feed lies from the cities', and what that does to ratings."""
+    train = training_listings(cities(spark, data_dir))
+    return drift.feature_drift(fit_prepared(train), train.table, _deliveries(spark, data_dir))
+
+
+def retrain_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current listing's rating by the cities' model and by one that has also seen the feed."""
+    folder, tables = work_folder(spark, "retraining"), cities(spark, data_dir)
+    current, stored = f"{folder}/{VERSION}/model", CurrentListings(spark, f"{folder}/stored")
+    fit_listing_model(tables).save(spark, current)
+    stored.start(tables)
+    results = retraining.retrain(stored, table_path(data_dir, "listing_feed"), current, folder)
+    predictions = results.read("predictions").withColumn(
+        "promoted", F.lit(results.details["promoted"])
+    )
+    return predictions.withColumnsRenamed({"current": "pred_v1", "candidate": "pred_v2"})
