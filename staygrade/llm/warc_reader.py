@@ -147,4 +147,5 @@ def _records(file: BinaryIO, size: int, compressed: bool, start: int, end: int)
 def _digest_error(fields: dict[str, str], payload: bytes) -> str | None:
     stated = fields.get("warc-payload-digest", "")
     checked = fields.get("warc-type") != "revisit" and re.fullmatch("sha1:[A-Z2-7]{32}", stated)
-    return "the payload has another digest" if checked and stated != payload_digest(payload) else None
+    differs = checked and stated != payload_digest(payload)
+    return "the payload has another digest" if differs else None
