@@ -1,10 +1,11 @@
 """Group near copies by an exact Jaccard join, computed as a blocked sparse matrix product.
 
-With ``A`` as the document-by-shingle incidence matrix, ``A @ A.T`` holds all overlaps. Nearly all of
-that product lies below the overlap which two sets of their sizes need, and is never computed:
+With ``A`` as the document-by-shingle incidence matrix, ``A @ A.T`` holds all overlaps. Nearly all
+of that product lies below the overlap which two sets of their sizes need, and is never computed:
 
 1. Equal rows of ``A`` are collapsed, and its columns are ordered from rare to common.
-2. By the size bounds, linked rows share one of their first few columns. Rows that do form a block.
+2. By the size bounds, linked rows share several of their first columns. Such columns form blocks,
+   and a row leaves the blocks in which it counts too few entries, such as for one shared line.
 3. Tasks multiply blocks, accumulate the overlaps, discard pairs below the bound, and emit only a
    spanning star for each linked group.
 4. A large block is cut into tiles. Tiles are first multiplied with themselves, which connects most
@@ -12,12 +13,12 @@ that product lies below the overlap which two sets of their sizes need, and is n
    with every tile of the block, so no link that could join two components is missed.
 """
 
-import hashlib
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 
@@ -36,12 +37,19 @@ from staygrade.llm.frames import (
     unpack_row,
     with_group_totals,
 )
-from staygrade.llm.shingles import leading_entries, linked_roots, shingle_sets, table_slots
+from staygrade.llm.shingles import (
+    leading_entries,
+    linked_roots,
+    shingle_sets,
+    spare_entries,
+    table_slots,
+)
+from staygrade.llm.text import split_words
 from staygrade.operators.joins import spread
 from staygrade.sources.scratch import materialize
 
-# Shingles are counted in a hash table of fixed size, whose strips are summed by different tasks.
-_STRIPS, _STRIP_SLOTS = 64, 1 << 14
+# Shingles and words are counted in two hash tables, whose strips are summed by different tasks.
+_STRIPS, _STRIP_SLOTS = 128, 1 << 14
 # A product's memory grows with the square of its rows, so a short row weighs as much as this.
 _LEAST_WEIGHT = 1024
 # Every further tile means another copy of a block's rows, so beyond so many the tiles grow instead.
@@ -84,16 +92,14 @@ def find_near_copies(
     component. ``tile_shingles`` only sizes the work of one product and never changes the result.
     """
     texts = spread(docs.select(*id_and_text(id_col, text_col)))
-    sets, commonness = _measure_sets(texts, similarity.width)
+    sets, grades = _measure_sets(texts, similarity)
     linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     equals = with_group_totals(linkable, ["fingerprint"], "doc_id", first=(F.min("doc_id"), F.min))
     equals = materialize(equals.drop("fingerprint"))
-    weights = (
-        equals.where("doc_id = first")
-        .groupBy("doc_id")
-        .agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"))
-    )
-    entries = _shared_entries(texts, similarity, commonness).join(weights, "doc_id")
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
+    spare = F.min("spare").alias("spare")
+    distinct = equals.where("doc_id = first").groupBy("doc_id").agg(weight, spare)
+    entries = _shared_entries(texts, similarity, grades).join(distinct, "doc_id")
     members = materialize(_blocks(materialize(entries)))
     needed = broadcast_if_few(members.select("doc_id"))
     rows = docs.select(*id_and_text(id_col, text_col)).join(needed, "doc_id", "semi")
@@ -127,22 +133,30 @@ def drop_near_copies(
     return unpack_row(rows.join(broadcast_if_few(copies), "doc_id", "anti"), {})
 
 
-def _measure_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """In one pass: each set's size and fingerprint, and a table of how common shingles are."""
-    columns = "doc_id long, n_shingles long, fingerprint binary, strip int, counts binary"
+def _measure_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
+    """In one pass: each set's size and fingerprint, and how common shingles and words are."""
+    columns = (
+        "doc_id long, n_shingles long, spare long, fingerprint binary, strip int, counts binary"
+    )
     schema = arrow_schema(columns)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros((_STRIPS, _STRIP_SLOTS), np.uint32)
+        strips = np.zeros((_STRIPS, _STRIP_SLOTS), np.uint32)
         for chunk in in_chunks(batches):
-            shingles, bounds = shingle_sets(chunk["text"], width)
-            np.add.at(counts.reshape(-1), table_slots(shingles, counts.size), np.uint32(1))
-            for doc_id, own in zip(chunk["doc_id"].to_pylist(), np.split(shingles, bounds[1:-1])):
-                yield doc_id, len(own), hashlib.blake2b(own, digest_size=16).digest(), None, None
-        for strip in np.flatnonzero(counts.any(axis=1)).tolist():
-            yield None, None, None, strip, zlib.compress(counts[strip], 1)
-
-    measured = materialize(texts.mapInArrow(lambda rows: to_batches(measure(rows), schema), columns))
+            words = split_words(chunk["text"])
+            shingles, bounds = shingle_sets(words, similarity.width)
+            for table, hashes in zip(strips.reshape(2, -1), (shingles, words.hashes)):
+                np.add.at(table, table_slots(hashes, table), np.uint32(1))
+            sizes, sets = np.diff(bounds), np.split(shingles, bounds[1:-1])
+            spares = spare_entries(sizes, similarity.bound)
+            for doc_id, spare, own in zip(chunk["doc_id"].to_pylist(), spares.tolist(), sets):
+                yield doc_id, len(own), spare, blake2b(own, digest_size=16).digest(), None, None
+        for strip in np.flatnonzero(strips.any(axis=1)).tolist():
+            yield None, None, None, None, strip, zlib.compress(strips[strip], 1)
+
+    measured = materialize(
+        texts.mapInArrow(lambda rows: to_batches(measure(rows), schema), columns)
+    )
     strips = measured.where("strip IS NOT NULL").select("strip", "counts")
     return measured.where("strip IS NULL").drop("strip", "counts"), _grade_slots(strips)
 
@@ -165,17 +179,19 @@ def _grade_slots(strips: DataFrame) -> np.ndarray:
     table = np.zeros((_STRIPS, _STRIP_SLOTS), np.int64)
     for strip, counts in strips.repartition("strip").mapInArrow(add_up, columns).collect():
         table[strip] = np.frombuffer(counts, np.int64)
-    one_deviation_below, usual = np.percentile(table, [16, 50])
-    excess = (table.ravel() - usual) / (4 * (usual - one_deviation_below) + 4)
-    return np.minimum(np.ceil(np.log2(np.maximum(excess, 1))), 15).astype(np.uint8)
+    shingles, words = table.reshape(2, -1) + 1
+    one_deviation_below, usual = np.percentile(shingles, [16, 50])
+    excess = (shingles - usual) / (4 * (usual - one_deviation_below) + 4)
+    grades = np.log2(np.maximum([excess, words / np.median(words)], 1))
+    return np.minimum(np.ceil(grades), 15).astype(np.uint8)
 
 
-def _shared_entries(texts: DataFrame, similarity: Similarity, commonness: np.ndarray) -> DataFrame:
+def _shared_entries(texts: DataFrame, similarity: Similarity, grades: np.ndarray) -> DataFrame:
     """``key, doc_id`` for the leading entries of all rows, less those alone in a rare column."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            shingles, bounds = shingle_sets(chunk["text"], similarity.width, commonness)
+            shingles, bounds = shingle_sets(split_words(chunk["text"]), similarity.width, grades)
             rows, keys, common = leading_entries(shingles, bounds, similarity.bound)
             ids = chunk["doc_id"].take(rows)
             yield pa.record_batch({"key": keys, "doc_id": ids, "common": common})
@@ -191,22 +207,27 @@ def _shared_entries(texts: DataFrame, similarity: Similarity, commonness: np.nda
 
 
 def _blocks(entries: DataFrame) -> DataFrame:
-    """``block, doc_id, weight, block_weight``, where rows that share a key share a block.
+    """``block, doc_id, weight, block_weight``, where any two linked rows share a block.
 
     A column joins the block named after its first row, and that block in turn joins the first block
     which this row is in. So the many columns of a family of copies make one block, not one each.
     """
     ends = {"block": (F.min("doc_id"), F.min), "last": (F.max("doc_id"), F.max)}
+    weakest_first = Window.partitionBy("doc_id").orderBy("count", F.desc("block"))
     members = (
         with_group_totals(entries, ["key"], "doc_id", **ends)
         .where("block < last")
-        .groupBy("doc_id", "weight")
-        .agg(F.collect_set("block").alias("blocks"), F.min("block").alias("first"))
-        .selectExpr("doc_id", "weight", "first", "explode(blocks) AS block")
+        .groupBy("doc_id", "weight", "spare", "block")
+        .count()
+        .withColumn("given_up", F.sum("count").over(weakest_first))
+        .where("given_up > spare")
+        .select("doc_id", "weight", "block")
+        .withColumn("first", F.min("block").over(Window.partitionBy("doc_id")))
     )
-    home = (F.min(F.expr("if(doc_id = block, first, NULL)")), F.min)
-    merged = with_group_totals(materialize(members), ["block"], "doc_id", home=home)
-    merged = merged.selectExpr("home AS block", "doc_id", "weight").distinct()
+    home = (F.min(F.expr("if(doc_id = block, first, block)")), F.min)
+    size = (F.count("*"), F.sum)
+    merged = with_group_totals(materialize(members), ["block"], "doc_id", home=home, size=size)
+    merged = merged.where("size > 1").selectExpr("home AS block", "doc_id", "weight").distinct()
     return with_group_totals(merged, ["block"], "doc_id", block_weight=(F.sum("weight"), F.sum))
 
 
@@ -215,7 +236,7 @@ def _tile(tiles: Column, seed: int) -> Column:
 
 
 def _diagonal_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seat a small block in one tile, and each row of a large one in two, which ties tiles together."""
+    """Seat a small block in one tile, and each row of a large one in two, to link the tiles."""
     filled = F.col("block_weight") / tile_shingles
     tiles = F.when(filled <= 1, 1).otherwise(F.ceil(2 * filled))
     seats = F.explode(F.array_distinct(F.array(_tile(tiles, 0), _tile(tiles, 1))))
@@ -243,12 +264,11 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile_shingles: i
     inside = F.expr("component_id = main.component_id")
     tile = F.when(inside, outer + _tile(inner, 0)).otherwise(_tile(outer, 0))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    product = F.shiftleft(F.least("tile", "other"), 32) + F.greatest("tile", "other")
     return (
         rows.where("main.share < block_weight")
         .select("doc_id", "block", tile.alias("tile"), F.explode(partners).alias("other"))
-        .selectExpr(
-            "doc_id", "block", "shiftleft(least(tile, other), 32) + greatest(tile, other) AS product"
-        )
+        .select("doc_id", "block", product.alias("product"))
     )
 
 
@@ -259,7 +279,7 @@ def _multiply(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in in_chunks(batches):
-            shingles, bounds = shingle_sets(chunk["text"], similarity.width)
+            shingles, bounds = shingle_sets(split_words(chunk["text"]), similarity.width)
             places = zip(chunk["block"].to_pylist(), chunk["product"].to_pylist())
             yield from zip(places, chunk["doc_id"].to_pylist(), np.split(shingles, bounds[1:-1]))
 

@@ -4,70 +4,80 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 
 from staygrade.llm.batches import bounds_of, ranges
-from staygrade.llm.text import GOLDEN, mix, sorted_sets, split_words
+from staygrade.llm.text import GOLDEN, Words, mix, sorted_sets
 
-# A shingle is one 64-bit number: 4 bits for how common it is, 6 for how short, and 54 of hash.
-# Ascending order thus puts first those shingles that are least likely to be shared by chance.
-COMMONNESS_SHIFT = 60
-_SHORTNESS_SHIFT = 54
+# A shingle is one 64-bit number: 4 bits for how common it is, 6 for how common its words are, and
+# 54 of hash. Ascending order thus puts first the shingles that are least likely to be shared by
+# chance.
+_OWN_GRADE_SHIFT, _WORD_GRADES_SHIFT = 60, 54
 # Columns with more entries than this are multiplied as dense strips of so many columns.
 _SPARSE_ENTRIES = 8
 _STRIP_COLUMNS = 2048
 
 
 def shingle_sets(
-    texts: pa.Array, width: int, commonness: np.ndarray | None = None
+    words: Words, width: int, grades: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words in ascending order, with bounds.
 
-    A text with fewer words has one shingle, and one without words none. ``commonness`` is a hash
-    table of grades from 0 to 15, whose size is a power of two.
+    A text with fewer words has one shingle, and one without words none. ``grades`` are two hash
+    tables, of how common shingles (0 to 15) and words are, whose size is a power of two.
     """
-    words = split_words(texts)
-    counts = np.diff(words.bounds)
+    n_words = np.diff(words.bounds)
+    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
     # Blank words after each text keep shingles from reaching into the next one.
-    padded = bounds_of(counts + width - 1)
-    places = ranges(padded[:-1], counts)
-    hashes, lengths = np.zeros((2, padded[-1] + width), np.uint64)
-    hashes[places], lengths[places] = words.hashes, words.lengths
-    combined, length = np.zeros((2, padded[-1]), np.uint64)
-    for word in range(width):
-        combined *= GOLDEN
-        combined += hashes[word : word + padded[-1]]
-        length += lengths[word : word + padded[-1]]
-
-    counts = np.maximum(counts - width + 1, counts > 0)
-    starts = ranges(padded[:-1], counts)
-    shortness = 63 - np.minimum(length[starts], 63)
-    shingles = shortness << _SHORTNESS_SHIFT | mix(combined[starts]) >> (64 - _SHORTNESS_SHIFT)
-    if commonness is not None:
-        grades = commonness[table_slots(shingles, len(commonness))]
-        shingles |= grades.astype(np.uint64) << COMMONNESS_SHIFT
-    return sorted_sets(shingles, bounds_of(counts))
-
-
-def table_slots(shingles: np.ndarray, slots: int) -> np.ndarray:
-    return (shingles & (slots - 1)).view(np.int64)
+    padded = bounds_of(n_words + width - 1)
+    places, starts = ranges(padded[:-1], n_words), ranges(padded[:-1], n_shingles)
+
+    def rolled(per_word: np.ndarray, factor: int) -> np.ndarray:
+        spaced, total = np.zeros((2, padded[-1] + width), per_word.dtype)
+        spaced[places] = per_word
+        for word in range(width):
+            total *= factor
+            total[: padded[-1]] += spaced[word : word + padded[-1]]
+        return total[starts]
+
+    shingles = mix(rolled(words.hashes, GOLDEN)) >> (64 - _WORD_GRADES_SHIFT)
+    if grades is not None:
+        of_words = rolled(grades[1][table_slots(words.hashes, grades)].astype(np.uint16), 1)
+        shingles |= np.minimum(of_words, 63).astype(np.uint64) << _WORD_GRADES_SHIFT
+        shingles |= grades[0][table_slots(shingles, grades)].astype(np.uint64) << _OWN_GRADE_SHIFT
+    return sorted_sets(shingles, bounds_of(n_shingles))
+
+
+def table_slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes & (table.shape[-1] - 1)).view(np.int64)
+
+
+def spare_entries(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many of its ``leading_entries`` a set of each size may ignore without losing a link.
+
+    Two sets together never spare as many as the shingles that they must share.
+    """
+    above, below = threshold.as_integer_ratio()
+    may_differ = sizes * (below - above) // below
+    return np.clip((sizes - may_differ - 1) // 2, 0, 2 + may_differ // 3)
 
 
 def leading_entries(
     shingles: np.ndarray, bounds: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, key and whether it is common, for keys of which any two linked sets share at least one.
+    """Row, key and whether it is common. Linked sets share more keys than both can spare.
 
-    A set of size ``s`` shares at least ``threshold * s`` shingles with a partner, so the first
-    shared one stands early in it. The later it stands, the smaller the partner must be. A key is
+    A set of size ``s`` shares at least ``threshold * s`` shingles with a partner, so the first few
+    shared ones stand early in it. The later they stand, the smaller the partner must be. A key is
     such a leading shingle with a size class: the set's own, or the next if a partner can lie there.
     """
     above, below = threshold.as_integer_ratio()
     sizes = np.diff(bounds)
-    leading = np.minimum(sizes * (below - above) // below + 1, sizes)
-    rows, skipped = np.repeat(np.arange(len(sizes)), leading), ranges(0, leading)
-    size, first = sizes[rows], shingles[bounds[rows] + skipped]
-    largest_partner = (size - skipped) * (above + below) // above - size
+    spare = spare_entries(sizes, threshold) + spare_entries(sizes * below // above, threshold)
+    leading = np.minimum(sizes * (below - above) // below + 1 + spare, sizes)
+    rows, place = np.repeat(np.arange(len(sizes)), leading), ranges(0, leading)
+    size, first = sizes[rows], shingles[bounds[rows] + place]
+    unshared = np.maximum(place - spare[rows], 0)
+    largest_partner = (size - unshared) * (above + below) // above - size
 
     def size_class(of: np.ndarray) -> np.ndarray:
         return (np.log(np.maximum(of, 1)) / np.log(1.01 * below / above)).astype(np.uint64)
@@ -76,7 +86,7 @@ def leading_entries(
     further = reached > own
     rows, first = np.append(rows, rows[further]), np.append(first, first[further])
     keys = first + np.append(own, reached[further]) * GOLDEN
-    return rows, keys.view(np.int64), first >> COMMONNESS_SHIFT > 0
+    return rows, keys.view(np.int64), first >> _OWN_GRADE_SHIFT > 0
 
 
 def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
