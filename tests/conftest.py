@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,30 @@ def many_partitions(setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def steps_of(spark, setting, monkeypatch):
+    """The operators in the plans of all that a query writes or collects, with broadcasts off."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def act(df):
+            mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+            plans.append(df._jdf.queryExecution().explainString(mode))
+            return action(df)
+
+        return act
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+
+    def run(query, data_dir):
+        query(spark, data_dir).collect()
+        return re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", "\n".join(plans), re.MULTILINE | re.DOTALL)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

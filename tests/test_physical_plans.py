@@ -55,30 +55,6 @@ def test_ordering_never_gathers_rows_in_one_task(plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query))
 
 
-@pytest.fixture
-def steps_of(spark, odd_dir, setting, monkeypatch):
-    """The operators in the plans of all that a query writes or collects, with broadcasts off."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    frame, plans = type(spark.range(0)), []
-
-    def recording(action):
-        def act(df):
-            mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-            plans.append(df._jdf.queryExecution().explainString(mode))
-            return action(df)
-
-        return act
-
-    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
-    monkeypatch.setattr(frame, "collect", recording(frame.collect))
-
-    def run(query):
-        query(spark, odd_dir).collect()
-        return re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", "\n".join(plans), re.MULTILINE | re.DOTALL)
-
-    return run
-
-
 @pytest.mark.parametrize(
     "query, shuffles",
     [
@@ -89,11 +65,11 @@ def steps_of(spark, odd_dir, setting, monkeypatch):
         (linear.compare_preparation_stages, 2),
     ],
 )
-def test_wide_rows_are_shuffled_once_per_table(steps_of, query, shuffles):
-    exchanges = [details for name, details in steps_of(query) if name == "Exchange"]
+def test_wide_rows_are_shuffled_once_per_table(steps_of, odd_dir, query, shuffles):
+    exchanges = [details for name, details in steps_of(query, odd_dir) if name == "Exchange"]
     assert exchanges and sum("latitude#" in details for details in exchanges) == shuffles
 
 
-def test_the_scaler_runs_no_python_task(steps_of):
-    names = {name for name, _ in steps_of(preparation.scaler_stats)}
+def test_the_scaler_runs_no_python_task(steps_of, odd_dir):
+    names = {name for name, _ in steps_of(preparation.scaler_stats, odd_dir)}
     assert "HashAggregate" in names and not re.search("Arrow|Python|Pandas", " ".join(names))
