@@ -76,8 +76,10 @@ def write_archives(
     rows = with_group_totals(rows, ["content"], "page_id", newest=(F.max("page_id"), F.max))
     revisits = (F.octet_length("payload") >= min_revisit_bytes) & ~F.expr("page_id <=> newest")
     original = F.when(revisits, F.col("newest")).alias("original")
+    # In a fixed order, every attempt of a task writes the same records to the same files.
+    ordered = rows.sortWithinPartitions("page_id", "content", "url")
     return materialize(
-        rows.select("page_id", "url", "payload", original).mapInArrow(write, _ARCHIVES)
+        ordered.select("page_id", "url", "payload", original).mapInArrow(write, _ARCHIVES)
     )
 
 
@@ -100,13 +102,13 @@ def _page_record(
     }
     if original is None:
         return fields, _HTTP_HEAD % len(payload) + payload
-    reference = {
+    revisit = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         REFERS_TO_PAGE_ID: original,
         PAYLOAD_LENGTH: len(payload),
     }
-    return fields | reference, _HTTP_HEAD % len(payload)
+    return fields | revisit, _HTTP_HEAD % len(payload)
 
 
 def _write_files(
