@@ -45,8 +45,7 @@ class Prepared:
 def row_ids(raw: DataFrame, origin: Sequence[str], place: Sequence[str]) -> DataFrame:
     """Each row's ``origin``, its ``id`` in that order, and whether it ``repeats`` an earlier row.
 
-    Two rows are repeats if they differ only in the ``place`` columns, the last or all of
-    ``origin``.
+    Repeats differ only in the ``place`` columns, which are the last or all of ``origin``.
     """
     firsts = keep_first(raw, place, keep=origin).select(*origin, F.lit(False).alias("repeats"))
     return row_positions(raw, origin).join(firsts, list(origin), "left").fillna({"repeats": True})
