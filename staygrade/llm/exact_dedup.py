@@ -77,8 +77,9 @@ def _combine(rows: DataFrame) -> DataFrame:
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
     # An unsalted winner has met all its copies, so its text need not travel again.
-    return salt_winners.groupBy("digest", "hot", F.expr("if(hot, text, NULL) AS text")).agg(
+    winners = salt_winners.groupBy("digest", "hot", F.expr("if(hot, text, NULL) AS text")).agg(
         F.max("keep_id").alias("keep_id"),
         F.sum("group_size").alias("group_size"),
         F.expr("if(hot, 1, count(*))").alias("texts"),
-    ).drop("text")
+    )
+    return winners.drop("text")
