@@ -65,6 +65,9 @@ class TextEncoder:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
         encoded = self._word_ids(words.dictionary).take(words.indices)
+        # Arrow's pool would keep the freed tables, and with them double a worker's memory.
+        del words
+        pa.default_memory_pool().release_unused()
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
