@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.llm.batches import arrow_schema, bounds_of, in_chunks, ranges, to_batches
-from staygrade.llm.frames import broadcast_if_few, id_and_text, packed_row, unpack_row
+from staygrade.llm.frames import filter_by_keys, id_and_text, packed_row, unpack_row
 from staygrade.llm.text import GAP, fold, folding_table
 from staygrade.operators.joins import spread
 from staygrade.sources.scratch import materialize
@@ -137,8 +137,8 @@ def drop_contaminated(
     found = find_benchmark_passages(docs, benchmark, matching, id_col=id_col, text_col=text_col)
     doc_id, text = id_and_text(id_col, text_col)
     rows = docs.select(packed_row(), doc_id, F.xxhash64(text).alias("text_hash"))
-    leaks = broadcast_if_few(found.select(_row_key()).distinct())
-    return unpack_row(rows.select("row", _row_key()).join(leaks, "key", "anti"), {})
+    leaks = found.select(_row_key()).distinct()
+    return unpack_row(filter_by_keys(rows.select("row", _row_key()), leaks, "anti"), {})
 
 
 def _row_key() -> Column:

@@ -1,13 +1,17 @@
 """DataFrame building blocks that the corpus operators share. All of them stay in the JVM."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import column
+from staygrade.sources.scratch import materialize
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_KEYS = 1_000_000
+# With more keys than this to a word, a Bloom filter lets about half of all other keys through.
+_MOST_KEYS_PER_WORD = 32
 
 
 def id_and_text(id_col: str, text_col: str) -> list[Column]:
@@ -59,6 +63,39 @@ def with_group_totals(
     return salted.join(merged, [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Mark fixed-width keys for broadcast if a count finds them few, else for a shuffle."""
-    return F.broadcast(ids) if ids.count() <= limit else ids.hint("merge")
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"], limit: int = BROADCAST_KEYS
+) -> DataFrame:
+    """Keep (semi) or drop (anti) the wide ``rows`` named in ``keys``, one fixed-width column.
+
+    Up to ``limit`` keys are broadcast. More are summarised in a Bloom filter of ``limit`` 64-bit
+    words, and only the rows that it cannot rule out are shuffled to an exact join. If the keys
+    would saturate that filter, all rows are shuffled. The result is the same in each case: a null
+    key matches nothing, and repeated rows stay or go together. Both inputs may be read repeatedly.
+    """
+    (key,) = keys.columns
+
+    def exact(candidates: DataFrame, strategy: str) -> DataFrame:
+        return candidates.join(keys.hint(strategy), key, how).select(rows.columns)
+
+    n_keys = keys.count()
+    if n_keys <= limit:
+        return exact(rows, "broadcast")
+    if n_keys > limit * _MOST_KEYS_PER_WORD:
+        return exact(rows, "merge")
+
+    word, bits = _bloom_place(key, limit)
+    bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    screened = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    settled = exact(screened.where(suspect), "merge")
+    cleared = screened.where(~suspect).select(rows.columns)
+    return settled if how == "semi" else settled.union(cleared)
+
+
+def _bloom_place(key: str, words: int) -> tuple[Column, Column]:
+    """A key's word in a blocked Bloom filter, and the three bits that it sets there."""
+    one = F.lit(1).cast("long")
+    # A shift takes its distance modulo 64.
+    a, b, c = (F.call_function("shiftleft", one, F.hash(F.lit(seed), key)) for seed in range(3))
+    return F.pmod(F.xxhash64(key), words), a.bitwiseOR(b).bitwiseOR(c)

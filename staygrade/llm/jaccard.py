@@ -31,7 +31,7 @@ from staygrade.functions.columns import column
 from staygrade.llm.batches import arrow_schema, in_chunks, to_batches
 from staygrade.llm.components import connected_components
 from staygrade.llm.frames import (
-    broadcast_if_few,
+    filter_by_keys,
     id_and_text,
     packed_row,
     unpack_row,
@@ -101,9 +101,8 @@ def find_near_copies(
     distinct = equals.where("doc_id = first").groupBy("doc_id").agg(weight, spare)
     entries = _shared_entries(texts, similarity, grades).join(distinct, "doc_id")
     members = materialize(_blocks(materialize(entries)))
-    needed = broadcast_if_few(members.select("doc_id"))
-    rows = docs.select(*id_and_text(id_col, text_col)).join(needed, "doc_id", "semi")
-    rows = materialize(rows)
+    rows = docs.select(*id_and_text(id_col, text_col))
+    rows = materialize(filter_by_keys(rows, members.select("doc_id"), "semi"))
 
     links = _multiply(_diagonal_tiles(members, tile_shingles), rows, similarity)
     components = connected_components(links.union(equals.select("doc_id", "first")))
@@ -130,7 +129,7 @@ def drop_near_copies(
     found = find_near_copies(docs, similarity, id_col=id_col, text_col=text_col)
     copies = materialize(found.where("doc_id != component_id").select("doc_id"))
     rows = docs.select(packed_row(), column(id_col).alias("doc_id"))
-    return unpack_row(rows.join(broadcast_if_few(copies), "doc_id", "anti"), {})
+    return unpack_row(filter_by_keys(rows, copies, "anti"), {})
 
 
 def _measure_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, np.ndarray]:
