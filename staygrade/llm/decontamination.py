@@ -37,10 +37,10 @@ class Matching:
     """What counts as an occurrence of a benchmark item.
 
     Case is ignored, and any run of characters other than letters, marks and digits is one space. An
-    item is cut into equal passages of about ``passage_chars``, so that a part of it is found too. A
-    passage may differ by ``error_rate`` edits per character, or as many as still leave it one
-    shared q-gram. Items under ``min_chars`` are too short to be told from chance, and match
-    nothing.
+    item is cut into equal passages of about ``passage_chars`` that overlap by half, so an excerpt
+    as long as one and a half passages is found wherever in the item it starts. A passage may differ
+    by ``error_rate`` edits per character, or as many as still leave it one shared q-gram. Items
+    under ``min_chars`` are too short to be told from chance, and match nothing.
     """
 
     q: int = 8
@@ -154,10 +154,9 @@ def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) ->
             for item_id, (low, high) in zip(chunk["doc_id"].to_pylist(), pairwise(folded.bounds)):
                 codes = folded.codes[low + 1 : high - 2]
                 if len(codes) >= matching.min_chars:
-                    parts = np.array_split(
-                        codes, max(1, round(len(codes) / matching.passage_chars))
-                    )
-                    yield from ((item_id, at, part.tobytes()) for at, part in enumerate(parts))
+                    n_halves = 2 * max(1, round(len(codes) / matching.passage_chars))
+                    for at, halves in enumerate(pairwise(np.array_split(codes, n_halves))):
+                        yield item_id, at, np.concatenate(halves).tobytes()
 
     items = benchmark.select(*id_and_text("item_id", "text")).distinct()
     return items.mapInArrow(lambda batches: to_batches(cut(batches), schema), _PASSAGES)

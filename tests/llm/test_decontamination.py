@@ -70,9 +70,20 @@ def test_exactly_the_passages_within_budget_are_found(spark, matching, alphabet)
     assert tuples(found, "doc_id", "item_id", "edits") == ordered(expected)
     assert 100 < len(expected) < 700
     for row in found.collect():
-        assert fewest_edits(
-            items[row.item_id][1], rows[row.doc_id][1][row.start : row.end]
-        ) == row.edits
+        span = rows[row.doc_id][1][row.start : row.end]
+        assert fewest_edits(items[row.item_id][1], span) == row.edits
+
+
+def test_an_excerpt_is_found_wherever_in_the_item_it_starts(spark):
+    item = prose(100, 7)[:400].strip()
+    rows = [
+        (length * 1000 + start, f"{prose(10, 1)} {item[start : start + length]} {prose(10, 2)}")
+        for length in (60, 150)
+        for start in range(250)
+    ]
+    flags = flag_contaminated(documents(spark, rows), documents(spark, [(1, item)], ITEMS))
+    expected = [(doc_id, doc_id >= 150_000) for doc_id, _ in rows]
+    assert tuples(flags, "doc_id", "contaminated") == ordered(expected)
 
 
 def test_case_punctuation_parts_and_odd_rows(spark):
@@ -105,9 +116,8 @@ def test_a_text_that_shares_every_q_gram_is_searched_in_parts(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(20, 1))]), documents(
-        spark, [(1, prose(20, 1))], ITEMS
-    )
+    rows = [(1, prose(20, 1))]
+    docs, benchmark = documents(spark, rows), documents(spark, rows, ITEMS)
     assert flag_contaminated(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
 
