@@ -5,6 +5,9 @@ the last return the columns that they were given, further ones included, and an
 empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from staygrade.llm.language import drop_unidentified, fit_language_model
 from staygrade.llm.line_dedup import drop_repeated_lines
 from staygrade.llm.packing import pack_documents
 from staygrade.llm.queries import tokenizer_path
+from staygrade.llm.stages import RESULT, publish_stages
+from staygrade.session import build_session
 from staygrade.sources.scratch import materialize
 from staygrade.sources.tables import read_table
 
@@ -74,3 +79,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish every stage's result for good. The same command resumes a run that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder that gets a subfolder for each stage")
+    args = parser.parse_args(argv)
+    published = publish_stages(
+        build_session(), STAGES, args.data_dir, args.out_dir, other_tables=["benchmark"]
+    )
+    for name, edition in published.items():
+        rows_in, rows_out = edition.details["rows_in"], edition.details["rows_out"]
+        print(f"{name}: {rows_in} rows in, {rows_out} rows out, at {edition.path(RESULT)}")
+
+
+if __name__ == "__main__":
+    main()
