@@ -46,9 +46,8 @@ class Scaler:
 
     @classmethod
     def from_moments(cls, moments: Moments) -> Self:
-        figures = moments.mean, np.sqrt(
-            np.diag(moments.covariance)
-        ), moments.minimum, moments.maximum
+        deviation = np.sqrt(np.diag(moments.covariance))
+        figures = moments.mean, deviation, moments.minimum, moments.maximum
         return cls.from_figures(moments.names, moments.count, *figures)
 
     def transform(self, df: DataFrame) -> DataFrame:
