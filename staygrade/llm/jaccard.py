@@ -100,7 +100,7 @@ def find_near_copies(
     spare = F.min("spare").alias("spare")
     distinct = equals.where("doc_id = first").groupBy("doc_id").agg(weight, spare)
     entries = _shared_entries(texts, similarity, grades).join(distinct, "doc_id")
-    members = materialize(_blocks(materialize(entries)))
+    members = materialize(_blocks(materialize(entries.groupBy(entries.columns).count())))
     rows = docs.select(*id_and_text(id_col, text_col))
     rows = materialize(filter_by_keys(rows, members.select("doc_id"), "semi"))
 
@@ -186,7 +186,11 @@ def _grade_slots(strips: DataFrame) -> np.ndarray:
 
 
 def _shared_entries(texts: DataFrame, similarity: Similarity, grades: np.ndarray) -> DataFrame:
-    """``key, doc_id`` for the leading entries of all rows, less those alone in a rare column."""
+    """``doc_id, key, block`` for the rows' leading entries, less those alone in a rare column.
+
+    A rare column is gathered here, so its entries already have their ``block`` and need no ``key``.
+    A common one may hold much of the corpus: its entries keep their key and have no block yet.
+    """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -195,13 +199,13 @@ def _shared_entries(texts: DataFrame, similarity: Similarity, grades: np.ndarray
             ids = chunk["doc_id"].take(rows)
             yield pa.record_batch({"key": keys, "doc_id": ids, "common": common})
 
-    # Only rare columns are gathered here. A common one may hold much of the corpus.
     rare_column = Window.partitionBy("key", F.expr("if(common, doc_id, NULL)"))
+    first, last = F.min("doc_id").over(rare_column), F.max("doc_id").over(rare_column)
     return (
         texts.mapInArrow(entries, "key long, doc_id long, common boolean")
-        .withColumn("entries", F.count("*").over(rare_column))
-        .where("common OR entries > 1")
-        .select("key", "doc_id")
+        .withColumns({"block": first, "last": last})
+        .where("common OR block < last")
+        .selectExpr("doc_id", "if(common, key, NULL) AS key", "if(common, NULL, block) AS block")
     )
 
 
@@ -213,11 +217,14 @@ def _blocks(entries: DataFrame) -> DataFrame:
     """
     ends = {"block": (F.min("doc_id"), F.min), "last": (F.max("doc_id"), F.max)}
     weakest_first = Window.partitionBy("doc_id").orderBy("count", F.desc("block"))
+    common, rare = entries.where("key IS NOT NULL").drop("block"), entries.where("key IS NULL")
     members = (
-        with_group_totals(entries, ["key"], "doc_id", **ends)
+        with_group_totals(common, ["key"], "doc_id", **ends)
         .where("block < last")
+        .drop("last")
+        .unionByName(rare)
         .groupBy("doc_id", "weight", "spare", "block")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("given_up", F.sum("count").over(weakest_first))
         .where("given_up > spare")
         .select("doc_id", "weight", "block")
