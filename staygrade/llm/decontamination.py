@@ -1,19 +1,22 @@
-"""Find passages of benchmark items in documents, also after small edits.
+"""Find excerpts of benchmark items in documents, wherever they start and also after small edits.
 
-By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at
+By the q-gram lemma, an excerpt of ``m`` characters that occurs with at most ``k`` edits shares at
 least ``m + 1 - q * (k + 1)`` q-grams with the text, on at most ``k + 1`` neighbouring diagonals.
-Shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach this
-bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
-ε-Matches").
+Shared q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, "Efficient
+q-Gram Filters for Finding All ε-Matches"). A window slides along each band that reaches this bound,
+and is aligned wherever it reaches the same bound for shorter grams. Neither filter loses a match.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,32 +28,37 @@ from staygrade.sources.scratch import materialize
 
 _PASSAGES = "item_id long, passage_no int, codes binary"
 _MATCHES = (
-    "doc_id long, text_hash long, item_id long, passage_no int, passage_chars long, edits long,"
+    "doc_id long, text_hash long, item_id long, passage_no int, excerpt_chars long, edits long,"
     " start long, end long"
 )
-# A task holds at most about so many shared q-grams, and aligns so many bands, at a time.
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 21, 1 << 12
+# A task works on at most about so many shared q-grams, bands and windows at a time.
+_HITS_AT_ONCE, _BANDS_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 21, 1 << 10, 1 << 11
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as an occurrence of a benchmark item.
 
-    Case is ignored, and any run of characters other than letters, marks and digits is one space. An
-    item is cut into equal passages of about ``passage_chars`` that overlap by half, so an excerpt
-    as long as one and a half passages is found wherever in the item it starts. A passage may differ
-    by ``error_rate`` edits per character, or as many as still leave it one shared q-gram. Items
-    under ``min_chars`` are too short to be told from chance, and match nothing.
+    Case is ignored, and any run of characters other than letters, marks and digits is one space.
+    Every excerpt of at least ``excerpt_chars`` counts, wherever in the item it starts; a shorter
+    item counts as a whole. An excerpt may differ by ``error_rate`` edits per character, or as many
+    as still leave it one shared q-gram. Items under ``min_chars`` are too short to be told from
+    chance, and match nothing.
     """
 
     q: int = 8
     error_rate: float = 0.1
-    passage_chars: int = 100
+    excerpt_chars: int = 70
     min_chars: int = 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars // 2 and self.error_rate >= 0):
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars / 2 and error_rate >= 0")
+        if not (1 <= self.q <= self.min_chars <= self.excerpt_chars and self.error_rate >= 0):
+            raise ValueError("need 1 <= q <= min_chars <= excerpt_chars and error_rate >= 0")
+
+    @property
+    def window_chars(self) -> int:
+        """The longest excerpt to align: a longer one has a half with no more edits a character."""
+        return 2 * self.excerpt_chars - 1
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         return np.minimum((lengths * self.error_rate + 1e-9).astype(int), lengths // self.q - 1)
@@ -61,14 +69,15 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     *,
-    block_passages: int = 20_000,
+    block_passages: int = 5_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """A row per document row and passage in it, for the occurrence with the fewest ``edits``.
+    """A row per document row and passage it quotes: the longest excerpt with the fewest ``edits``.
 
+    A passage is a whole item, or a part of a long one; parts overlap so that no excerpt is lost.
     ``benchmark`` has ``item_id`` and ``text``. The columns are ``doc_id, text_hash, item_id,
-    passage_no, passage_chars, edits`` and the span ``start, end`` in code points of the document;
+    passage_no, excerpt_chars, edits`` and the span ``start, end`` in code points of the document;
     ``text_hash`` tells apart rows with a null or repeated id. Null and empty texts match nothing.
 
     Documents are not shuffled. The benchmark comes to them in blocks of about ``block_passages``,
@@ -147,6 +156,7 @@ def _row_key() -> Column:
 
 def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) -> DataFrame:
     schema = arrow_schema(_PASSAGES)
+    overlap, stride = matching.window_chars, 2 * matching.window_chars
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in in_chunks(batches):
@@ -154,28 +164,37 @@ def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) ->
             for item_id, (low, high) in zip(chunk["doc_id"].to_pylist(), pairwise(folded.bounds)):
                 codes = folded.codes[low + 1 : high - 2]
                 if len(codes) >= matching.min_chars:
-                    n_halves = 2 * max(1, round(len(codes) / matching.passage_chars))
-                    for at, halves in enumerate(pairwise(np.array_split(codes, n_halves))):
-                        yield item_id, at, np.concatenate(halves).tobytes()
+                    for at, start in enumerate(range(0, max(len(codes) - overlap, 1), stride)):
+                        yield item_id, at, codes[start : start + stride + overlap].tobytes()
 
     items = benchmark.select(*id_and_text("item_id", "text")).distinct()
     return items.mapInArrow(lambda batches: to_batches(cut(batches), schema), _PASSAGES)
 
 
 class _PassageIndex:
-    """The q-grams of some passages in a hash table. A collision can only add a band to verify."""
+    """The q-grams of some passages in a hash table. A collision can only add a band to verify.
+
+    Matches are the columns of an array whose rows are passage, edits, length, start and end.
+    """
 
     def __init__(self, passages: pa.Table, folding: np.ndarray, matching: Matching) -> None:
-        self.passages, self.folding, self.q = passages, folding, matching.q
-        parts = passages["codes"].to_pylist()
-        self.codes = np.frombuffer(b"".join(parts), np.uint32)
+        # Bands are padded to the longest passage of their group, so like lengths belong together.
+        self.passages = passages.take(pc.sort_indices(pc.binary_length(passages["codes"])))
+        self.folding, self.matching, self.q = folding, matching, matching.q
+        parts = self.passages["codes"].to_pylist()
         self.lengths = np.array([len(part) // 4 for part in parts], np.int64)
         self.starts = bounds_of(self.lengths)[:-1]
-        self.budgets = matching.budgets(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         self.longest = int(self.lengths.max(initial=0))
+        self.least_chars = np.minimum(self.lengths, matching.excerpt_chars)
+        self.budgets = matching.budgets(np.arange(min(self.longest, matching.window_chars) + 1))
+        self.short_q = (self.q + 1) // 2
+        self.needed, self.short_needed = self._needed(self.q), self._needed(self.short_q)
         # Bands are two steps wide and start at every step, so any alignment lies within one.
         self.step = int(self.budgets.max(initial=0)) + 1
+        self.width = 2 * self.step
+        self.margin = self.longest + self.width
+        self.codes = np.pad(np.frombuffer(b"".join(parts), np.uint32), (0, self.margin))
+        self.low_bytes = self.codes.astype(np.uint8)
 
         grams = self.lengths - self.q + 1
         self.bits = min(int(grams.sum()).bit_length() + 5, 24)
@@ -190,19 +209,18 @@ class _PassageIndex:
 
     def search(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """Rows of ``_MATCHES`` for a chunk of documents."""
-        folded = fold(chunk["text"], self.folding, 2 * self.step + self.q)
-        bands = np.concatenate(list(self._bands(self._slots(folded.codes), 0)), axis=1)
-        groups = np.array_split(bands, bands.shape[1] // _BANDS_AT_ONCE + 1, axis=1)
-        aligned = [self._align(folded.codes, *group) for group in groups]
-        passage, edits, start, end = np.concatenate(aligned, axis=1)
-
-        row = np.searchsorted(folded.bounds, (start + end) // 2, "right") - 1
-        order = np.lexsort((end, edits))
-        best = order[np.unique((row * len(self.lengths) + passage)[order], return_index=True)[1]]
-        row, passage = row[best], passage[best]
+        gap = 3 * self.step + self.q
+        folded = fold(chunk["text"], self.folding, gap)
+        text = np.pad(folded.codes, self.margin, constant_values=GAP)
+        bounds = folded.bounds + self.margin
+        found = [self._closest(matches, bounds) for matches in self._matches(text, bounds)]
+        found = self._closest(np.hstack([np.empty((5, 0), np.int64), *found]), bounds)
+        passage, edits, length, start, end = found
+
+        row = self._rows(start, bounds)
         # An alignment may hang over the ends of its text, into the spaces and gaps around it.
-        inside = folded.bounds[row] + 1, folded.bounds[row + 1] - 2 * self.step - self.q - 2
-        first, last = folded.origins[np.clip([start[best], end[best] - 1], *inside)]
+        inside = bounds[row] + 1, bounds[row + 1] - gap - 2
+        first, last = folded.origins[np.clip([start, end - 1], *inside) - self.margin]
         matched = self.passages.take(passage)
         return pa.record_batch(
             {
@@ -210,13 +228,49 @@ class _PassageIndex:
                 "text_hash": chunk["text_hash"].take(row),
                 "item_id": matched["item_id"].combine_chunks(),
                 "passage_no": matched["passage_no"].combine_chunks(),
-                "passage_chars": self.lengths[passage],
-                "edits": edits[best],
+                "excerpt_chars": length,
+                "edits": edits,
                 "start": first - folded.text_starts[row],
                 "end": last + 1 - folded.text_starts[row],
             }
         )
 
+    def _needed(self, q: int) -> np.ndarray:
+        """For each passage, the fewest grams of length ``q`` that a matching excerpt shares."""
+        lengths = np.arange(self.matching.excerpt_chars, self.matching.window_chars + 1)
+        lengths = np.minimum(lengths, self.lengths[:, None])
+        return (lengths + 1 - q * (self.budgets[lengths] + 1)).min(axis=1)
+
+    def _rows(self, start: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The text of each alignment, which starts in it or less than a step before it."""
+        return np.searchsorted(bounds, start + self.step, "right") - 1
+
+    def _pairs(self, passage: np.ndarray, start: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return self._rows(start, bounds) * len(self.lengths) + passage
+
+    def _closest(self, matches: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text and passage, the longest of the matches with the fewest edits."""
+        passage, edits, length, start, end = matches
+        order = np.lexsort((start, end, -length, edits))
+        pairs = self._pairs(passage, start, bounds)[order]
+        return matches[:, order[np.unique(pairs, return_index=True)[1]]]
+
+    def _matches(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of matches, among them the closest of each text and passage."""
+        slots, low_bytes = self._slots(text[bounds[0] : bounds[-1]]), text.astype(np.uint8)
+        for bands in self._bands(slots, self.margin):
+            for passage, diagonal in _in_groups(bands, _BANDS_AT_ONCE):
+                band, offset = self._windows(low_bytes, passage, diagonal)
+                left = np.unique(band)
+                verbatim = self._verbatim(text, passage[left], diagonal[left])
+                yield verbatim
+                # No edited excerpt is closer than a verbatim one of the same text and passage.
+                settled = self._pairs(verbatim[0], verbatim[3], bounds)
+                pairs = self._pairs(passage[band], diagonal[band] + offset + self.width, bounds)
+                windows = np.stack([passage[band], diagonal[band], offset])
+                for group in _in_groups(windows[:, ~np.isin(pairs, settled)], _WINDOWS_AT_ONCE):
+                    yield self._align(text, *group)
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each place."""
         hashes = np.zeros(max(len(codes) - self.q + 1, 0), np.uint32)
@@ -251,27 +305,76 @@ class _PassageIndex:
         passage, strip = np.divmod(bands, span)
         yield np.stack([passage, strip * self.step - reach + origin])
 
-    def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Passage, edits, start and end of the best alignment in each band, if it is in budget.
+    def _windows(
+        self, low_bytes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each band and offset in its passage from which an excerpt shares enough short grams.
 
-        All bands advance together, a passage character at a time. A cell holds its edits times the
-        band's width plus the diagonal on which its alignment began.
+        Characters are compared by their lowest byte, which can only add a window to align.
         """
-        width, lengths = 2 * self.step, self.lengths[passage]
-        longest = int(lengths.max(initial=0))
-        wanted = self.codes.take(self.starts[passage] + np.arange(longest)[:, None], mode="clip")
-        places = diagonal + np.arange(longest + width)[:, None]
-        seen = np.where(places < 0, GAP, text.take(places, mode="clip"))
+        q, size = self.short_q, int(self.lengths[passage].max()) + self.width
+        wanted = sliding_window_view(self.low_bytes, size)[self.starts[passage]].ravel()
+        seen = sliding_window_view(low_bytes, size)[diagonal].ravel()
+        shared, chars = np.zeros(len(wanted), bool), len(wanted) - self.width
+        grams = chars - q + 1
+        for shift in range(self.width):
+            same = wanted[:chars] == seen[shift : shift + chars]
+            shared[:grams] |= reduce(np.logical_and, (same[at : at + grams] for at in range(q)))
+        inside = np.arange(size) <= (self.lengths[passage] - q)[:, None]
+        shared = shared.reshape(-1, size) & inside
+        bands = np.flatnonzero(shared.sum(axis=1, dtype=np.int32) >= self.short_needed[passage])
+
+        # An edit spoils at most q grams. The excess sums those spoilt beyond the allowed rate.
+        allowed = q * self.matching.error_rate
+        excess = np.cumsum(~shared[bands] - allowed, axis=1)
+        before = np.pad(excess[:, :-1], ((0, 0), (1, 0)))
+        excess[~inside[bands]] = np.inf
+        least_ahead = np.minimum.accumulate(excess[:, ::-1], axis=1)[:, ::-1]
+        last_gram = np.arange(size) + (self.least_chars[passage[bands]] - q)[:, None]
+        after = np.take_along_axis(least_ahead, np.minimum(last_gram, size - 1), axis=1)
+        band, offset = np.nonzero(after - before <= allowed * (q - 1) + 1e-6)
+        return bands[band], offset
+
+    def _verbatim(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """The matches without edits in some bands, each as long as it goes."""
+        along = np.arange(self.lengths[passage].max(initial=1))
+        wanted = self.codes[self.starts[passage, None] + along]
+        seen = sliding_window_view(text, len(along))[diagonal[:, None] + np.arange(self.width)]
+        same = (seen == wanted[:, None]) & (along < self.lengths[passage, None, None])
+        band, shift, edges = np.nonzero(np.diff(same, prepend=False, append=False))
+        start, end = (diagonal[band] + shift + edges).reshape(-1, 2).T
+        found = np.stack([passage[band[::2]], np.zeros_like(start), end - start, start, end])
+        return found[:, end - start >= self.least_chars[found[0]]]
+
+    def _align(
+        self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, offset: np.ndarray
+    ) -> np.ndarray:
+        """The closest match that begins at each offset of a passage and stays in its band, if any.
+
+        All windows advance together, a passage character at a time. A cell holds its edits times
+        the band's width plus the diagonal on which its alignment began.
+        """
+        width, origin, least = self.width, diagonal + offset, self.least_chars[passage]
+        most = np.minimum(self.lengths[passage] - offset, self.matching.window_chars)
+        along = np.arange(most.max() + width)[:, None]
+        wanted = self.codes.take(self.starts[passage] + offset + along, mode="clip")
+        seen = text.take(origin + along, mode="clip")
         across = np.arange(width, dtype=np.int32)[:, None]
         cells = np.repeat(across, len(passage), axis=1)
-        final = np.empty_like(cells)
-        for at in range(longest):
+        final, length = np.zeros_like(cells), np.zeros_like(passage)
+        fewest = np.full(len(passage), self.step)
+        for at in range(most.max()):
             reached = cells + (seen[at : at + width] != wanted[at]) * np.int32(width)
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
             cells = np.minimum.accumulate(reached - across * width) + across * width
-            np.copyto(final, cells, where=lengths == at + 1)
-        edits, began = np.divmod(final.min(axis=0), width)
-        found = np.stack(
-            [passage, edits, diagonal + began, diagonal + final.argmin(axis=0) + lengths]
-        )
-        return found[:, edits <= self.budgets[passage]]
+            edits = cells.min(axis=0) // width
+            closest = edits <= np.minimum(fewest, self.budgets[at + 1])
+            closest &= (least <= at + 1) & (at < most)
+            np.copyto(final, cells, where=closest)
+            fewest[closest], length[closest] = edits[closest], at + 1
+        start, end = origin + final.min(axis=0) % width, origin + final.argmin(axis=0) + length
+        return np.stack([passage, fewest, length, start, end])[:, length > 0]
+
+
+def _in_groups(columns: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (columns[:, at : at + size] for at in range(0, columns.shape[1], size))

@@ -142,7 +142,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of a benchmark item, with up to a tenth edited."""
+    """Whether each document holds an excerpt of a benchmark item, with up to a tenth edited."""
     docs = read_table(spark, data_dir, "documents")
     return flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 

@@ -35,6 +35,26 @@ def fewest_edits(passage, text):
     return costs.min()
 
 
+def closest_excerpt(item, text, matching=Matching()):
+    """Edits and length of the closest excerpt within budget, by a full table for every start."""
+    least = min(len(item), matching.excerpt_chars)
+    characters, across = np.array(list(text)), np.arange(len(text) + 1, dtype=np.int16)
+    costs, found = np.zeros((len(item) - least + 1, len(text) + 1), np.int16), []
+    differs = np.array(list(item))[:, None] != characters
+    for length in range(1, len(item) + 1):
+        costs = costs[: len(item) - length + 1]
+        reached, replaced = costs + 1, costs[:, :-1] + differs[length - 1 :][: len(costs)]
+        reached[:, 1:] = np.minimum(reached[:, 1:], replaced)
+        costs = np.minimum.accumulate(reached - across, axis=1) + across
+        if length >= least and costs.min() <= matching.budgets(np.array(length)):
+            found.append((int(costs.min()), length))
+    return min(found, key=lambda match: (match[0], -match[1]), default=None)
+
+
+def single_spaced(text):
+    return " ".join(text.split())
+
+
 def edited(text, edits, draw, alphabet):
     """A text that is corrupted on purpose, by insertions, deletions and substitutions."""
     for _ in range(edits):
@@ -60,32 +80,52 @@ def test_exactly_the_passages_within_budget_are_found(spark, matching, alphabet)
         around = [letters(draw.choice([0, 3, 90])) for _ in range(2)]
         rows.append((n, edited(item, edits, draw, alphabet).join(around)))
     expected = [
-        (doc_id, item_id, edits)
+        (doc_id, item_id, *closest)
         for doc_id, text in rows
         for item_id, item in items
-        if (edits := int(fewest_edits(item, text))) <= matching.budgets(np.array(len(item)))
+        if (closest := closest_excerpt(item, text, matching))
     ]
     docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
     found = find_benchmark_passages(docs, benchmark, matching, block_passages=3)
-    assert tuples(found, "doc_id", "item_id", "edits") == ordered(expected)
+    assert tuples(found, "doc_id", "item_id", "edits", "excerpt_chars") == ordered(expected)
     assert 100 < len(expected) < 700
     for row in found.collect():
         span = rows[row.doc_id][1][row.start : row.end]
-        assert fewest_edits(items[row.item_id][1], span) == row.edits
+        closest = closest_excerpt(items[row.item_id][1], span, matching)
+        assert closest == (row.edits, row.excerpt_chars)
 
 
 def test_an_excerpt_is_found_wherever_in_the_item_it_starts(spark):
     item = prose(100, 7)[:400].strip()
     rows = [
         (length * 1000 + start, f"{prose(10, 1)} {item[start : start + length]} {prose(10, 2)}")
-        for length in (60, 150)
+        for length in (50, 60, 70, 150)
         for start in range(250)
     ]
     flags = flag_contaminated(documents(spark, rows), documents(spark, [(1, item)], ITEMS))
-    expected = [(doc_id, doc_id >= 150_000) for doc_id, _ in rows]
+    # Sixty characters are within the edits of seventy where their neighbours happen to agree.
+    near = {n for n, text in rows if n // 1000 == 60 and closest_excerpt(item, single_spaced(text))}
+    expected = [(doc_id, doc_id >= 70_000 or doc_id in near) for doc_id, _ in rows]
     assert tuples(flags, "doc_id", "contaminated") == ordered(expected)
 
 
+@pytest.mark.parametrize(
+    "length, places",
+    [(70, []), (70, range(7, 56, 8)), (100, range(32, 70, 4)), (130, range(57, 70))],
+)
+def test_excerpts_with_all_allowed_edits_are_found_at_every_offset(spark, length, places):
+    # Excerpts corrupted for the test: edits spoil the most q-grams, or crowd every shorter window.
+    item, rows = prose(200, 11).replace(" ", "0")[:900], []
+    for start in range(len(item) - length + 1):
+        excerpt = item[start : start + length]
+        edit = ["7", "", "7{}"][start % 3]
+        quote = "".join(edit.format(c) if at in places else c for at, c in enumerate(excerpt))
+        assert fewest_edits(excerpt, quote) <= length // 10
+        rows.append((start, f"{prose(start % 4, 1)} {quote} {prose(start % 5, 2)}"))
+    flags = flag_contaminated(documents(spark, rows), documents(spark, [(1, item)], ITEMS))
+    assert tuples(flags, "doc_id", "contaminated") == ordered((n, True) for n, _ in rows)
+
+
 def test_case_punctuation_parts_and_odd_rows(spark):
     item, long_item = "Élan " + prose(16, 9001), prose(300, 9002)
     items = [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "same row")]
