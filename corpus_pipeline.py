@@ -52,7 +52,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a passage of ``benchmark``. Null and empty texts stay."""
+    """Drop every row whose text holds an excerpt of ``benchmark``. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -27,6 +27,25 @@ def test_planted_documents_go_and_clean_ones_are_packed(spark, corpus_dir):
     assert {piece.doc_id for piece in pieces} == set(range(30))
 
 
+def test_a_quote_is_dropped_after_line_dedup_took_its_inner_line(spark, tmp_path):
+    def early(count, seed):
+        return prose(count, seed, alphabet=ALPHABETS["early"])
+
+    first, inner, last = early(13, 911), early(20, 912), early(6, 913)
+    item = f"{first}\n{inner}\n{last}"
+    texts = {n: f"{early(60, n)} {item} {early(60, 100 + n)}" for n in range(5)}
+    texts |= {n: early(120, n) for n in range(5, 8)}
+    rows = [(n, text, "early", "web", len(text)) for n, text in texts.items()]
+    docs = documents(spark, rows, COLUMNS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = documents(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    cleaned = corpus_pipeline.remove_shared_lines(spark, docs, str(tmp_path)).collect()
+    assert [row.doc_id for row in cleaned if inner in row.text] == [4]
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in pieces} == {5, 6, 7}
+
+
 def test_a_shared_line_leaves_the_text_and_its_length(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     rows = corpus_pipeline.remove_shared_lines(spark, docs, corpus_dir).collect()
