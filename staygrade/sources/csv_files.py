@@ -5,8 +5,8 @@ record from an empty field and reads a file with quoted line breaks in a single
 read as text here and cut up by SQL functions, under one grammar whatever their size:
 
 - A quote opens only at the start of a field. Elsewhere it is text, as in ``55" TV``.
-- A record is *broken* if a quote stays open to the end of the file, or over line breaks for more
-  than ``MAX_RECORD_BYTES``. Only its first line is kept, and it fails no job by itself.
+- A record is *broken* if a quote stays open to the end of the file. Only its first line is kept,
+  and it fails no job by itself. Any other record is read whole, however long it is.
 
 A *records* frame has the file's ``header`` names, their number ``width``, the ``places`` of the
 wanted names among them, ``record_no`` from 0, the text of the ``record`` and whether it is
@@ -33,7 +33,6 @@ MISSING_MARKS = (
 )
 # Larger files are cut into pieces for many tasks; smaller ones are parsed whole, with no shuffle.
 SPLIT_ABOVE_BYTES = 32 << 20
-MAX_RECORD_BYTES = 16 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -72,8 +71,7 @@ def _names(record: Column) -> Column:
 
 
 def _is_broken(record: Column) -> Column:
-    too_long = (F.octet_length(record) > MAX_RECORD_BYTES) & record.contains("\n")
-    return too_long | record.rlike(_ENDS_IN_QUOTES)
+    return record.rlike(_ENDS_IN_QUOTES)
 
 
 def _without_mark(text: Column) -> Column:
@@ -192,10 +190,12 @@ def _read_in_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     record_no = F.coalesce("offset", F.lit(0)) + F.col("piece") - 2
     numbered = lookup(pieces, offsets, ["file", "block"]).withColumn("record_no", record_no)
 
-    rests, key = numbered.where("piece = 0"), ["file", "record_no"]
-    # A record that is too long never gets its rest, so it ends in quotes and counts as broken.
-    sizes = rests.groupBy(*key).agg(F.sum(F.octet_length("text")).alias("size"))
-    rests = lookup(rests, sizes.where(F.col("size") <= MAX_RECORD_BYTES), key)
+    rests, key = numbered.where("piece = 0 AND text IS NOT NULL"), ["file", "record_no"]
+    # A record that never closes does not get its rest, which may be most of the file. It still
+    # ends in quotes, and so counts as broken.
+    stays_open = _is_broken(F.concat(F.lit('"'), "text"))
+    endings = rests.groupBy(*key).agg(F.max_by(stays_open, "block").alias("stays_open"))
+    rests = lookup(rests, endings.where(~F.col("stays_open")), key)
     rests = rests.groupBy(*key).agg(_joined_lines("block").alias("rest"))
     mended = lookup(numbered.where("piece > 0"), rests, key, "left")
     record = F.regexp_replace(F.concat_ws("\n", "text", "rest"), r"\r\z", "")
