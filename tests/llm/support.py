@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING_NAMES = (
     "row hash position cell rank shard slot _salt digest hot salt keep_id kept key block lane ids"
     " n_lines dropped text_hash score found ambiguous lang_pred component_id sections start length"
-    " offset item_id content payload label draw"
+    " offset item_id content payload label draw id vector window fingerprint whitened part"
 ).split()
 
 
