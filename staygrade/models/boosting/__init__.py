@@ -5,7 +5,18 @@ above 30, so the trees are grown here from histograms that Spark sums over the p
 """
 
 from staygrade.models.boosting.blocks import BinnedRows
-from staygrade.models.boosting.model import BoostedModel, BoostingParams
+from staygrade.models.boosting.checkpoints import Checkpoints
+from staygrade.models.boosting.model import BoostedModel
+from staygrade.models.boosting.passes import PassSizes
 from staygrade.models.boosting.training import boost, fit_boosted
+from staygrade.models.boosting.trees import BoostingParams
 
-__all__ = ["BinnedRows", "BoostedModel", "BoostingParams", "boost", "fit_boosted"]
+__all__ = [
+    "BinnedRows",
+    "BoostedModel",
+    "BoostingParams",
+    "Checkpoints",
+    "PassSizes",
+    "boost",
+    "fit_boosted",
+]

@@ -8,7 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrade.models.boosting.model import BoostedModel, Tree, feature_lines
+from staygrade.models.boosting.model import BoostedModel, feature_lines
+from staygrade.models.boosting.node_table import as_nodes
+from staygrade.models.boosting.trees import Tree
+from staygrade.operators.projections import union_all
+from staygrade.sources.scratch import materialize
 
 
 def with_node_means(model: BoostedModel, train: DataFrame) -> BoostedModel:
@@ -16,23 +20,11 @@ def with_node_means(model: BoostedModel, train: DataFrame) -> BoostedModel:
 
     ``train`` must hold the rows that the model was fitted on. All count, sampled or not.
     """
-    trees = model.trees_for_tasks(train.sparkSession)
-    starts = np.cumsum([0, *(len(tree.left) for tree in trees)])
-
-    def leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(starts[-1], np.int64)
-        for batch in batches:
-            columns = feature_lines(batch[0])
-            for start, tree in zip(starts, trees):
-                np.add.at(counts, start + tree.leaves(columns), 1)
-        yield pa.record_batch({"node": np.flatnonzero(counts), "rows": counts[counts > 0]})
-
-    counted = train.select(model.feature_struct(train).alias("features"))
-    counted = counted.mapInArrow(leaf_counts, "node long, rows long").groupBy("node").sum("rows")
-    nodes, rows = (values.to_numpy() for values in counted.toArrow().columns)
-    counts = np.zeros(starts[-1], np.int64)
-    counts[nodes] = rows
-    return replace(model, trees=list(map(_averaged, trees, np.split(counts, starts[1:-1]))))
+    features, tables = train.select(model.feature_struct(train).alias("features")), []
+    for first, trees in model.parts():
+        averaged = list(map(_averaged, trees, _rows_by_leaf(features, trees)))
+        tables.append(materialize(as_nodes(train.sparkSession, averaged, model.features, first)))
+    return replace(model, nodes=union_all(tables))
 
 
 def explain(model: BoostedModel, df: DataFrame) -> DataFrame:
@@ -41,27 +33,45 @@ def explain(model: BoostedModel, df: DataFrame) -> DataFrame:
     ``model`` comes from ``with_node_means``. Each change in value from a node to its child is
     credited to the feature that the node tests, so ``base`` is the training rows' mean prediction.
     """
-    trees = model.trees_for_tasks(df.sparkSession)
 
-    @F.arrow_udf("array<double>")
-    def credits(features: pa.Array) -> pa.Array:
-        columns = feature_lines(features)
-        sums = np.zeros(columns.shape[::-1])
+    def credit(trees: list[Tree], columns: np.ndarray, so_far: pa.Array) -> pa.Array:
+        sums = np.array(so_far.flatten()).reshape(columns.shape[::-1])
         for tree in trees:
             for rows, node, child in tree.descend(columns):
                 sums[rows, tree.feature[node]] += tree.value[child] - tree.value[node]
         offsets = np.arange(0, sums.size + 1, len(columns), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
-    base = model.base + sum(float(tree.value[0]) for tree in trees)
-    added = {"base": F.lit(base), "contributions": credits(model.feature_struct(df))}
-    return model.predict(df).withColumns(added)
+    (at_roots,) = model.nodes.where("node = 0").agg(F.sum("value")).first()
+    nothing = F.array_repeat(F.lit(0.0), len(model.features))
+    added = {"base": F.lit(model.base + at_roots), "contributions": nothing.cast("array<double>")}
+    return model.add_trees(model.predict(df).withColumns(added), "contributions", credit)
+
+
+def _rows_by_leaf(features: DataFrame, trees: list[Tree]) -> list[np.ndarray]:
+    """For each tree, how many rows end in each node."""
+    starts = np.cumsum([0, *(len(tree.left) for tree in trees)])
+
+    def leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(starts[-1], np.int64)
+        for batch in batches:
+            columns = feature_lines(batch[0])
+            for start, tree in zip(starts, trees):
+                np.add.at(counts, start + tree.leaves(columns), 1)
+        yield pa.record_batch({"node": np.flatnonzero(counts), "rows": counts[counts > 0]})
+
+    counted = features.mapInArrow(leaf_counts, "node long, rows long").groupBy("node").sum("rows")
+    nodes, rows = (values.to_numpy() for values in counted.toArrow().columns)
+    counts = np.zeros(starts[-1], np.int64)
+    counts[nodes] = rows
+    return np.split(counts, starts[1:-1])
 
 
 def _averaged(tree: Tree, counts: np.ndarray) -> Tree:
     sums = counts * tree.value
-    for node in np.flatnonzero(tree.left)[::-1]:
-        children = slice(tree.left[node], tree.left[node] + 2)
-        counts[node], sums[node] = counts[children].sum(), sums[children].sum()
+    for level in reversed(list(tree.levels())):
+        inner = level[tree.left[level] > 0]
+        low = tree.left[inner]
+        counts[inner], sums[inner] = counts[low] + counts[low + 1], sums[low] + sums[low + 1]
     means = sums / np.maximum(counts, 1)
     return replace(tree, n_rows=counts, value=np.where(tree.left, means, tree.value))

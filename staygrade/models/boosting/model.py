@@ -1,150 +1,92 @@
-"""Boosting parameters, fitted trees and scoring."""
+"""A boosted model, whose trees are a table, and scoring with it."""
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from typing import ClassVar, Self
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
+from staygrade.models.boosting.node_table import as_trees
+from staygrade.models.boosting.trees import BoostingParams, Tree
 from staygrade.operators.projections import require_columns
-from staygrade.session import MAX_MODEL_BYTES, local_frame
+from staygrade.session import MAX_MODEL_BYTES
+from staygrade.sources.scratch import materialize
 
-TOP_FEATURES = 15
-TOP_FEATURES_SCHEMA = "rank int, feature string, n_splits long, total_splits long"
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """Settings of one fit. Penalties and gains follow Chen and Guestrin (KDD 2016).
-
-    With G the residual sum of a node's n rows and S = sign(G) * max(|G| - reg_alpha, 0), a leaf
-    adds ``learning_rate * S / (n + reg_lambda)`` and scores ``S ** 2 / (n + reg_lambda)``. A split
-    must raise the score by more than ``gamma``.
-    """
-
-    n_estimators: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 10
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    gamma: float = 0.0
-    reg_alpha: float = 0.0
-    reg_lambda: float = 1.0
-    min_leaf_rows: int = 1
-    # Stop this many rounds after the best validation error.
-    patience: int | None = None
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if min(self.n_estimators, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError("tree, depth and row counts must be at least 1")
-        if not all(0 < x <= 1 for x in (self.learning_rate, self.subsample, self.colsample_bytree)):
-            raise ValueError("the learning rate and sample shares must be above 0 and at most 1")
-        if min(self.gamma, self.reg_alpha, self.reg_lambda) < 0:
-            raise ValueError("penalties cannot be negative")
-
-    def score(self, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-        shrunk = np.maximum(np.abs(total) - self.reg_alpha, 0)
-        return shrunk * shrunk / (np.maximum(count, 1) + self.reg_lambda)
-
-    def leaf_value(self, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(total) * np.maximum(np.abs(total) - self.reg_alpha, 0)
-        return self.learning_rate * shrunk / (np.maximum(count, 1) + self.reg_lambda)
+# Given some trees, a batch's ``feature_lines`` and its results so far: the results after the trees.
+Addition = Callable[[list[Tree], np.ndarray, pa.Array], pa.Array]
 
 
 @dataclass(frozen=True, eq=False)
-class Tree:
-    """Parallel arrays with one entry per node. Parents come before their children.
+class BoostedModel:
+    """The mean training label plus the trees' values, with each round's node count and errors.
 
-    Node k sends rows with ``feature[k] <= threshold[k]`` to ``left[k]`` and the others to
-    ``left[k] + 1``. A leaf has ``left[k] == 0``.
+    ``nodes`` is a table of ``node_table.NODE_SCHEMA``, and may have any size. Only a bounded part
+    of it is in memory at a time.
     """
 
-    NODE_BYTES: ClassVar[int] = 40
-
-    left: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    n_rows: np.ndarray
-    value: np.ndarray
-
-    def __eq__(self, other: Self) -> bool:
-        return all(map(np.array_equal, vars(self).values(), vars(other).values()))
-
-    @property
-    def n_leaves(self) -> int:
-        return (len(self.left) + 1) // 2
-
-    def descend(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level: the rows that move on, from and to which node. A line is a feature."""
-        rows = np.arange(columns.shape[1] if self.left[0] else 0)
-        node = np.zeros_like(rows)
-        while len(rows):
-            low = columns.take(self.feature[node] * columns.shape[1] + rows) <= self.threshold[node]
-            child = self.left[node] + ~low
-            yield rows, node, child
-            inner = np.flatnonzero(self.left[child])
-            rows, node = rows[inner], child[inner]
-
-    def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of every row."""
-        result = np.zeros(columns.shape[1], np.intp)
-        for rows, _, child in self.descend(columns):
-            result[rows] = child
-        return result
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """The mean training label plus the trees' values, with the errors after each round."""
-
     params: BoostingParams
     features: list[str]
     base: float
-    trees: list[Tree]
+    tree_sizes: list[int]
     train_rmse: list[float]
     val_rmse: list[float]
+    nodes: DataFrame
 
     @property
     def best_iteration(self) -> int:
         """The earliest round with the lowest validation error; the last one without validation."""
-        return int(np.argmin(self.val_rmse)) if self.val_rmse else len(self.trees) - 1
+        return int(np.argmin(self.val_rmse)) if self.val_rmse else len(self.tree_sizes) - 1
 
     def at_best_round(self) -> Self:
         """The model without the trees that were built while waiting for an improvement."""
-        kept = slice(self.best_iteration + 1)
-        curves = self.train_rmse[kept], self.val_rmse[kept]
-        return type(self)(self.params, self.features, self.base, self.trees[kept], *curves)
-
-    @property
-    def n_bytes(self) -> int:
-        return sum(len(tree.left) for tree in self.trees) * Tree.NODE_BYTES
+        end = self.best_iteration + 1
+        kept = {name: getattr(self, name)[:end] for name in ("tree_sizes", "train_rmse", "val_rmse")}
+        return replace(self, **kept, nodes=self.nodes.where(F.col("round_no") < end))
+
+    def parts(self) -> Iterator[tuple[int, list[Tree]]]:
+        """Runs of trees within the session's ``MAX_MODEL_BYTES``, each with its first round."""
+        spark, first = self.nodes.sparkSession, 0
+        starts = np.cumsum([0, *self.tree_sizes]) * Tree.NODE_BYTES
+        while first < len(self.tree_sizes):
+            last = int(starts.searchsorted(starts[first] + MAX_MODEL_BYTES.of(spark), "right")) - 2
+            if last < first:
+                raise MAX_MODEL_BYTES.exceeded(spark, f"the tree of round {first}")
+            own = self.nodes.where(F.col("round_no").between(first, last))
+            yield first, as_trees(own, self.features)
+            first = last + 1
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``y_pred``, from all trees. Features are matched by name."""
-        base, trees = self.base, self.trees_for_tasks(df.sparkSession)
 
-        @F.arrow_udf("double")
-        def prediction(features: pa.Array) -> pa.Array:
-            columns = feature_lines(features)
+        def add(trees: list[Tree], columns: np.ndarray, so_far: pa.Array) -> pa.Array:
             outputs = (tree.value[tree.leaves(columns)] for tree in trees)
-            return pa.array(sum(outputs, np.full(len(features), base)))
+            return pa.array(sum(outputs, so_far.to_numpy()))
 
-        return df.withColumn("y_pred", prediction(self.feature_struct(df)))
+        return self.add_trees(df.withColumn("y_pred", F.lit(self.base)), "y_pred", add)
 
-    def trees_for_tasks(self, spark: SparkSession) -> list[Tree]:
-        """The trees, once they are measured to be small enough for every task to hold.
+    def add_trees(self, df: DataFrame, name: str, add: Addition) -> DataFrame:
+        """Pass a column through all trees.
 
-        Spark broadcasts them with the function that uses them, and frees them with its query.
+        Spark broadcasts each of the ``parts`` with the function that uses it. The rows are stored
+        between parts, so no task holds two; a stream can only be scored with a single one.
         """
-        if self.n_bytes > MAX_MODEL_BYTES.of(spark):
-            raise MAX_MODEL_BYTES.exceeded(spark, "the model")
-        return self.trees
+
+        def with_trees(trees: list[Tree]) -> Column:
+            @F.arrow_udf(df.schema[name].dataType)
+            def added(features: pa.Array, so_far: pa.Array) -> pa.Array:
+                return add(trees, feature_lines(features), so_far)
+
+            return added(self.feature_struct(df), name)
+
+        for first, trees in self.parts():
+            if first and df.isStreaming:
+                raise MAX_MODEL_BYTES.exceeded(df.sparkSession, "the model of a stream")
+            df = (materialize(df) if first else df).withColumn(name, with_trees(trees))
+        return df
 
     def feature_struct(self, df: DataFrame) -> Column:
         """The model's features in its own order, for ``feature_lines``."""
@@ -152,47 +94,14 @@ class BoostedModel:
         values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in self.features)
         return F.expr(f"struct({values})")
 
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node. ``path`` spells the way from the root: 1, then 0 for each step to the
-        low side and 1 to the high side. Read as a binary number, node k has children 2k and 2k+1.
-        """
-        leaf_value = F.when(F.col("feature").isNull(), F.col("value"))
-        return self.node_values(spark).withColumn("leaf_value", leaf_value).drop("value")
-
-    def node_values(self, spark: SparkSession) -> DataFrame:
-        """Like ``node_table``, with the ``value`` that every node stores."""
-        rows = []
-        for round_no, tree in enumerate(self.trees):
-            paths = {0: "1"}
-            entries = zip(*(array.tolist() for array in vars(tree).values()))
-            for node, (child, feature, threshold, n_rows, value) in enumerate(entries):
-                rule = None, None
-                if child:
-                    paths[child], paths[child + 1] = paths[node] + "0", paths[node] + "1"
-                    rule = self.features[feature], threshold
-                rows.append((round_no, node, paths.pop(node), n_rows, *rule, value))
-        place = "round_no int, node int, path string, n_rows long"
-        return local_frame(spark, rows, f"{place}, feature string, threshold double, value double")
-
-    def top_features(self, k: int = TOP_FEATURES) -> list[tuple[int, str, int, int]]:
-        """Rows of ``TOP_FEATURES_SCHEMA`` for the features tested most often; ties go by name."""
-        splits = Counter(
-            self.features[feature]
-            for tree in self.trees
-            for feature, child in zip(tree.feature, tree.left)
-            if child
-        )
-        ranked = sorted(splits.items(), key=lambda item: (-item[1], item[0]))[:k]
-        return [(rank, *item, splits.total()) for rank, item in enumerate(ranked, 1)]
-
     def to_json(self) -> dict:
-        trees = [{name: one.tolist() for name, one in vars(tree).items()} for tree in self.trees]
-        return {**vars(self), "params": asdict(self.params), "trees": trees}
+        """All but the nodes, which are saved as a table."""
+        figures = {name: value for name, value in vars(self).items() if name != "nodes"}
+        return figures | {"params": asdict(self.params)}
 
     @classmethod
-    def from_json(cls, saved: dict) -> Self:
-        trees = [Tree(**{name: np.array(one) for name, one in t.items()}) for t in saved["trees"]]
-        return cls(**{**saved, "params": BoostingParams(**saved["params"]), "trees": trees})
+    def from_json(cls, saved: dict, nodes: DataFrame) -> Self:
+        return cls(**saved | {"params": BoostingParams(**saved["params"])}, nodes=nodes)
 
 
 def feature_lines(features: pa.StructArray) -> np.ndarray:

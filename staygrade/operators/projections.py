@@ -24,7 +24,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """Append named tables, with each table's name in the ``tag`` column."""
     return union_all(df.withColumn(tag, F.lit(name)) for name, df in frames.items())
 

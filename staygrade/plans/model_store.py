@@ -20,7 +20,8 @@ from staygrade.sources.datasets import SplitData
 log = logging.getLogger(__name__)
 
 _FILE = "model.json"
-_KINDS = {"linear": LinearModel, "boosted": BoostedModel}
+# The table that holds the trees of a boosted model.
+NODES = "nodes"
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,10 @@ class RatingModel:
             self.add_to(edition)
 
     def add_to(self, edition: editions.Edition) -> None:
-        kind = next(name for name, cls in _KINDS.items() if isinstance(self.regressor, cls))
+        if boosted := isinstance(self.regressor, BoostedModel):
+            edition.write(NODES, self.regressor.nodes)
         saved = {
-            "kind": kind,
+            "kind": "boosted" if boosted else "linear",
             "regressor": self.regressor.to_json(),
             "featurizer": self.featurizer and self.featurizer.to_json(),
             "scaler": self.scaler and asdict(self.scaler),
@@ -93,8 +95,12 @@ class RatingModel:
     @classmethod
     def from_edition(cls, edition: editions.Edition) -> Self:
         saved = filesystem.read_json(edition.spark, edition.path(_FILE))
+        if saved["kind"] == "boosted":
+            regressor = BoostedModel.from_json(saved["regressor"], edition.read(NODES))
+        else:
+            regressor = LinearModel.from_json(saved["regressor"])
         return cls(
-            _KINDS[saved["kind"]].from_json(saved["regressor"]),
+            regressor,
             saved["featurizer"] and Featurizer.from_json(saved["featurizer"]),
             saved["scaler"] and Scaler(**saved["scaler"]),
         )

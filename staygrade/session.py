@@ -1,7 +1,8 @@
 """Session defaults, and small helpers for working with a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, NamedTuple
 
@@ -49,10 +50,12 @@ class Limit(NamedTuple):
 
 # Features of a prepared table or a linear fit, which holds a features-by-features matrix.
 MAX_FEATURES = Limit("spark.staygrade.maxFeatures", 2048)
-# Splits, folds or cities that each get such a matrix.
+# Features of a sparse linear fit, which sends every task one number for each.
+MAX_SPARSE_FEATURES = Limit("spark.staygrade.maxSparseFeatures", 1 << 22)
+# Splits, folds or cities that each get a features-by-features matrix.
 MAX_GROUPS = Limit("spark.staygrade.maxGroups", 100)
-# The trees that are being grown, or of one model that tasks score with.
-MAX_MODEL_BYTES = Limit("spark.staygrade.maxModelBytes", 1 << 30)
+# The trees of one round of boosting, or the part of a model that tasks hold at a time.
+MAX_MODEL_BYTES = Limit("spark.staygrade.maxModelBytes", 128 << 20)
 
 
 def build_session(
@@ -74,14 +77,26 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run independent Spark actions side by side and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession, threads: int) -> Iterator[Callable[[Callable], Future]]:
+    """Gives a function that starts a Spark action beside whatever the block does next.
 
-    Every action has ended before an error is raised, so none writes on after a failure.
+    The block waits for all of them before it ends or raises, so none writes on after a failure.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+    futures = []
+    with ThreadPoolExecutor(threads) as pool:
+
+        def start(action: Callable[[], Any]) -> Future:
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    with in_background(spark, max(len(actions), 1)) as start:
+        futures = list(map(start, actions))
     return [future.result() for future in futures]
