@@ -1,6 +1,7 @@
 """Helpers for naming columns and for small per-value rules."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,21 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Different names, with a number added to those that Spark would confuse by ignoring case.
+
+    The first in sorted order stays as it is, so the order of the columns does not matter.
+    """
+    taken, seen, renamed = {name.lower() for name in names}, set(), {}
+    for name in sorted(names):
+        if name.lower() in seen:
+            options = (f"{name}_{number}" for number in count(2))
+            renamed[name] = next(option for option in options if option.lower() not in taken)
+            taken.add(renamed[name].lower())
+        seen.add(name.lower())
+    return [renamed.get(name, name) for name in names]
+
+
 def count_true(conditions: Sequence[Column]) -> Column:
     """How many of the conditions hold in a row; a null condition does not."""
     return sum(F.when(condition, 1).otherwise(0) for condition in conditions)

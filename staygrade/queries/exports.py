@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrade.operators.joins import spread
-from staygrade.sources.csv_files import infer_types, text_records
+from staygrade.sources.csv_files import infer_types, text_entries
 from staygrade.sources.exports import check_headers
 from staygrade.sources.tables import read_table
 
@@ -16,6 +16,6 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in each city's exports, which shows what would become a feature."""
     files = read_table(spark, data_dir, "listing_files").select("city", "content")
-    inferred = infer_types(text_records(spread(files), "content"), ["city"])
+    inferred = infer_types(text_entries(spread(files), "content"), ["city"])
     counts = ("n_values", "n_missing", "n_numbers", "n_integers")
     return inferred.select("city", "column_name", "inferred_type", *counts)

@@ -1,29 +1,27 @@
-"""Read CSV files that each have their own header, and account for every record.
+"""Read CSV files that each have their own header, and account for every line.
 
 Spark's CSV source matches columns by position, knows one spelling of missing, cannot tell a short
-record from an empty field and reads a file with quoted line breaks in a single task. So files are
-read as text here and cut up by SQL functions, under one grammar whatever their size:
+record from an empty field, loses the rest of a file to an open quote and reads a file with quoted
+line breaks in a single task. So files are read as text here and cut up by SQL functions. Size and
+compression choose the plan, and ``csv_grammar`` alone decides the result.
 
-- A quote opens only at the start of a field. Elsewhere it is text, as in ``55" TV``.
-- A record is *broken* if a quote stays open to the end of the file. Only its first line is kept,
-  and it fails no job by itself. Any other record is read whole, however long it is.
-
-A *records* frame has the file's ``header`` names, their number ``width``, the ``places`` of the
-wanted names among them, ``record_no`` from 0, the text of the ``record`` and whether it is
-``broken``. A file without records has one row with a null ``record_no``, broken if its header is.
+An *entries* frame has the ``csv_grammar.ENTRY_COLUMNS``, the file's ``header`` names, their number
+``width``, and the ``places`` of the wanted names among them.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from staygrade.functions.columns import quoted
+from staygrade.functions.columns import distinct_names, quoted
 from staygrade.functions.parsing import INTEGER_TEXT, NUMBER_TEXT, parse_integer, parse_number
 from staygrade.operators.joins import lookup
-from staygrade.operators.projections import union_all
+from staygrade.sources import csv_grammar as grammar
 from staygrade.sources import filesystem
+from staygrade.sources.csv_grammar import evaluate_once, split_fields
+from staygrade.sources.csv_lines import STRETCH_LINES, entries_of_lines
 from staygrade.sources.scratch import materialize
 
 # Whole fields that mean "no value".
@@ -31,145 +29,103 @@ MISSING_MARKS = (
     *("", "N/A", "n/a", "NA", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
     *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
-# Larger files are cut into pieces for many tasks; smaller ones are parsed whole, with no shuffle.
+# Larger files are read by line in many tasks; smaller ones are parsed whole, with no shuffle.
 SPLIT_ABOVE_BYTES = 32 << 20
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_OPENING, _STRAY = r'(?<![^,\n])"', r'(?<=[^,\n])"'
-# Everything up to a line end outside quotes.
-_RECORD = rf'(?:[^"\r\n]++|{_OPENING}{_INSIDE_QUOTES}"?|{_STRAY}|\r(?!\n|\z))++'
-_ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_OPENING}{_INSIDE_QUOTES}"|{_STRAY})*+"'
-_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
+# The endings of files that Spark decompresses. Their size says nothing about that of their text.
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _PARSERS = {DoubleType(): parse_number, LongType(): parse_integer, StringType(): lambda text: text}
 _FINDING = "struct<column_name: string, raw_value: string>"
-_RESERVED = {"file", "record_no", "surplus", "problem", "record", "unreadable"}
-
-
-def split_fields(record: Column) -> Column:
-    """A record's fields, without their quotes."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.transform(fields, unquote)
+_RESERVED = {"file", "record_no"}
 
 
 def header_names(text: Column) -> Column:
-    """The names in the first record of a file's text; none if that is absent or broken."""
-    return _names(_first_record(text))
-
-
-def _first_record(text: Column) -> Column:
-    return F.regexp_extract(_without_mark(text), _RECORD, 0)
-
-
-def _names(record: Column) -> Column:
-    return F.when((record != "") & ~_is_broken(record), split_fields(record)).otherwise(F.array())
+    """The names in the header of a file's text; none if it has no header."""
+    return _names(grammar.header_record(text))
 
 
-def _is_broken(record: Column) -> Column:
-    return record.rlike(_ENDS_IN_QUOTES)
+def _names(header: Column) -> Column:
+    return F.coalesce(split_fields(header), F.array())
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def _evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    # Spark copies a plain column's expression into the filters and lambdas that use it.
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def _first_line(record: Column) -> Column:
-    return F.rtrim(F.substring_index(record, "\n", 1), F.lit("\r"))
-
-
-def _with_header(files: DataFrame, first: Column, wanted: Sequence[str]) -> DataFrame:
+def _with_header(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Look the wanted names up once per file, and not once per record; -1 if one is absent."""
     names = F.lit(list(wanted)).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    broken_header = F.when(_is_broken(first), _first_line(first))
-    headed = _evaluate_once(
-        files.withColumn("broken_header", broken_header), "header", _names(first)
-    )
+    headed = evaluate_once(files, "header", _names(F.col("header_record"))).drop("header_record")
     return headed.withColumns({"width": F.size("header"), "places": places})
 
 
-def _judged(records: DataFrame) -> DataFrame:
-    """Add ``broken``, and cut such a record down to its first line."""
-    record = F.coalesce("record", "broken_header")
-    judged = _evaluate_once(records, "broken", F.coalesce(_is_broken(record), F.lit(False)))
-    shown = F.when(F.col("broken"), _first_line(record)).otherwise(record)
-    return judged.withColumn("record", shown).drop("broken_header")
-
-
-def text_records(texts: DataFrame, content: str, wanted: Sequence[str] = ()) -> DataFrame:
-    """The records of files whose whole text lies in the ``content`` column."""
-    records = F.regexp_extract_all(_without_mark(F.col(content)), F.lit(_RECORD), 0)
-    after_header = F.slice(records, 2, 2**31 - 2)
-    files = _with_header(texts, _first_record(F.col(content)), wanted)
-    exploded = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
-    return _judged(exploded.withColumn("record_no", F.col("record_no").cast("long")).drop(content))
+def text_entries(texts: DataFrame, content: str, wanted: Sequence[str] = ()) -> DataFrame:
+    """The entries of files whose whole text lies in the ``content`` column."""
+    return grammar.explode_entries(_with_header(grammar.entries_of_texts(texts, content), wanted))
 
 
 class CsvFiles:
     """Some files, and all files below some folders. Rows name their ``file`` by its URI."""
 
     def __init__(
-        self, spark: SparkSession, paths: Sequence[str], split_above: int = SPLIT_ABOVE_BYTES
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        split_above: int = SPLIT_ABOVE_BYTES,
+        stretch_lines: int = STRETCH_LINES,
     ) -> None:
         def scan(**options: str) -> DataFrame:
             reader = spark.read.options(recursiveFileLookup="true", **options)
             return reader.format("text").load([filesystem.literal_path(path) for path in paths])
 
-        large = F.col("_metadata.file_size") > split_above
-        whole = scan(wholetext="true")
-        self._texts = whole.where(~large).selectExpr("_metadata.file_path AS file", "value")
-        self._large = None
-        # Files are pruned by size while planning. Asking for a row would read a large one whole.
-        if whole.where(large).rdd.getNumPartitions():
-            self._large = _read_in_blocks(scan(lineSep="\n").where(large))
+        size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+        by_line, whole = (size > split_above) | name.rlike(_COMPRESSED), scan(wholetext="true")
+        self._texts = whole.where(~by_line).selectExpr("_metadata.file_path AS file", "value")
+        self._streamed = self._streamed_headers = None
+        # Files are pruned while planning. Asking for a row would read one of them whole.
+        if whole.where(by_line).rdd.getNumPartitions():
+            self._streamed = entries_of_lines(scan(lineSep="\n").where(by_line), stretch_lines)
+            header = F.max(F.expr("if(kind = 'header', record, NULL)")).alias("header_record")
+            tops = self._streamed.where("line_no = 1 OR kind = 'header'")
+            self._streamed_headers = materialize(tops.groupBy("file").agg(header))
 
     def column_names(self) -> list[str]:
         """The names in any of the headers, by their earliest position."""
-        firsts = self._texts.select("file", _first_record(F.col("value")).alias("first"))
-        firsts = firsts.union(self._large[0]) if self._large else firsts
-        names = firsts.select(F.posexplode(_names(F.col("first"))))
+        headers = self._texts.select("file", grammar.header_record(F.col("value")).alias("header"))
+        if self._streamed is not None:
+            headers = headers.union(self._streamed_headers)
+        names = headers.select(F.posexplode(_names(F.col("header"))))
         found = names.groupBy("col").agg(F.min("pos").alias("pos")).select("pos", "col")
         return [name for _, name in sorted(found.collect())]
 
-    def records(self, wanted: Sequence[str] = ()) -> DataFrame:
-        records = text_records(self._texts, "value", wanted)
-        if self._large is None:
-            return records
-        firsts, bodies = self._large
-        headers = _with_header(firsts, F.col("first"), wanted).drop("first")
-        return records.unionByName(_judged(lookup(bodies, headers, ["file"])))
-
-    def typed(self, types: Mapping[str, DataType]) -> DataFrame:
-        """Read string, long and double columns by their exact header name; absent ones are null.
-
-        ``surplus`` counts a record's fields beyond the header's, and is negative for a short one. A
-        record that cannot be used has the ``problem`` ``too_many_fields`` or ``broken_quoting``,
-        and its text in ``record``. ``unreadable`` lists the fields of numeric columns that are not
-        numbers; these read as null.
+    def entries(self, wanted: Sequence[str] = ()) -> DataFrame:
+        entries = text_entries(self._texts, "value", wanted)
+        if self._streamed is None:
+            return entries
+        headers = _with_header(self._streamed_headers, wanted)
+        return entries.unionByName(lookup(self._streamed, headers, ["file"]))
+
+    def typed(
+        self, types: Mapping[str, DataType], aliases: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Each entry with string, long and double columns, found by their exact header name and
+        named so unless they have ``aliases``. Absent ones are null, as are all in a non-record.
+
+        ``status`` is the entry's kind, but for a record ``loaded`` or ``rejected``. ``surplus`` is
+        how far ``n_fields`` exceeds the header's, and negative for a short record. An entry that
+        cannot be used has the ``problem`` ``too_many_fields`` or ``broken_quoting``, and its text
+        in ``record``. ``unreadable`` lists the fields of numeric columns that are not numbers;
+        these read as null.
         """
+        aliases = dict(zip(types, aliases or types))
         texts = {name: f"_text{place}" for place, name in enumerate(types)}
-        picked = _with_fields(self.records(list(types))).selectExpr(
-            "file",
-            "record_no",
-            "surplus",
-            "problem",
+        picked = _with_fields(self.entries(list(types))).selectExpr(
+            *("file", "record_no", "line_no", "n_lines", "n_fields", "surplus", "problem"),
+            "if(kind = 'record', if(problem IS NULL, 'loaded', 'rejected'), kind) AS status",
             "if(problem IS NULL, NULL, record) AS record",
             *(f"get(fields, places[{at}]) AS {text}" for at, text in enumerate(texts.values())),
         )
-        values = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in types.items()}
+        values = {aliases[name]: _PARSERS[kind](F.col(texts[name])) for name, kind in types.items()}
         findings = (
             F.when(
-                F.expr(f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL"),
+                F.expr(f"{texts[name]} IS NOT NULL AND {quoted(aliases[name])} IS NULL"),
                 F.struct(F.lit(name), texts[name]).cast(_FINDING),
             )
             for name, kind in types.items()
@@ -180,105 +136,28 @@ class CsvFiles:
         return parsed.drop(*texts.values())
 
 
-def _read_in_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Large files' ``first`` records, and their numbered records, mended where they span blocks."""
-    pieces = materialize(_record_pieces(scan))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = pieces.groupBy("file", "block").agg(F.max("piece").alias("started"))
-    offsets = blocks.select("file", "block", F.sum("started").over(earlier).alias("offset"))
-    # The header gets the number -1, and a block's piece 0 the number of the record it continues.
-    record_no = F.coalesce("offset", F.lit(0)) + F.col("piece") - 2
-    numbered = lookup(pieces, offsets, ["file", "block"]).withColumn("record_no", record_no)
-
-    rests, key = numbered.where("piece = 0 AND text IS NOT NULL"), ["file", "record_no"]
-    # A record that never closes does not get its rest, which may be most of the file. It still
-    # ends in quotes, and so counts as broken.
-    stays_open = _is_broken(F.concat(F.lit('"'), "text"))
-    endings = rests.groupBy(*key).agg(F.max_by(stays_open, "block").alias("stays_open"))
-    rests = lookup(rests, endings.where(~F.col("stays_open")), key)
-    rests = rests.groupBy(*key).agg(_joined_lines("block").alias("rest"))
-    mended = lookup(numbered.where("piece > 0"), rests, key, "left")
-    record = F.regexp_replace(F.concat_ws("\n", "text", "rest"), r"\r\z", "")
-    records = mended.select("file", "record_no", "piece", record.alias("record"))
-
-    files = blocks.groupBy("file").agg(F.sum("started").alias("started"))
-    firsts = files.join(records.where("piece = 1 AND record_no = -1"), "file", "left")
-    starts = materialize(firsts.select("file", "started", F.col("record").alias("first")))
-    bare = starts.where("started <= 1").select("file")
-    bodies = union_all([records.where("record_no >= 0").drop("piece"), bare])
-    return starts.drop("started"), bodies
-
-
-def _record_pieces(scan: DataFrame) -> DataFrame:
-    """Join lines to records within each block. Pieces count from 1; piece 0 is the end of a record
-    from an earlier block. A first, narrow pass finds the blocks that begin inside quotes."""
-    opens, stays_open = (F.concat(F.lit(s), "value").rlike(_ENDS_IN_QUOTES) for s in ("", '"'))
-    lines = scan.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        opens.alias("opens"),
-        (opens == stays_open).alias("settles"),
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("block")
-    ends = (F.max_by(name, "line").alias(name) for name in ("opens", "settles"))
-    blocks = _quotes_so_far(lines, in_block).groupBy("file", "block").agg(*ends)
-    entered_open = F.lag("opens", default=False).over(in_file).alias("entered_open")
-    entries = materialize(_quotes_so_far(blocks, in_file).select("file", "block", entered_open))
-
-    lines = _quotes_so_far(lookup(lines, entries, ["file", "block"]), in_block)
-    ends_open = F.expr("opens != (entered_open AND NOT settles)")
-    continues = F.coalesce(F.lag(ends_open).over(in_block), "entered_open")
-    is_data = F.col("continues") | ~F.col("text").isin("", "\r")
-    return (
-        lines.withColumn("continues", continues)
-        .withColumn("piece", F.count_if(is_data & ~F.col("continues")).over(in_block))
-        .withColumn("text", F.when(is_data, F.col("text")))
-        .groupBy("file", "block", "piece")
-        .agg(_joined_lines("line").alias("text"))
-    )
-
-
-def _quotes_so_far(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn two facts about each part of a text into the same facts about the text up to its end.
-
-    A part ``opens`` if it ends in quotes when it starts outside them, and ``settles`` the matter if
-    it ends alike from either start. So what counts is how many parts opened since the last that
-    settled.
-    """
-    own = F.col("opens").cast("long")
-    counted = parts.withColumn("_opened", F.sum(own).over(in_order))
-    before = F.max(F.when(F.col("settles"), F.col("_opened") - own)).over(in_order)
-    opens = (F.col("_opened") - F.coalesce(before, F.lit(0))) % 2 == 1
-    return counted.withColumns({"opens": opens, "settles": before.isNotNull()}).drop("_opened")
-
-
-def _joined_lines(order: str) -> Column:
-    """The lines of one record as one text; null if there are none."""
-    lines = F.collect_list(F.when(F.col("text").isNotNull(), F.struct(order, "text")))
-    return F.when(F.size(lines) > 0, F.array_join(F.sort_array(lines)["text"], "\n"))
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, null where marked as missing, their ``surplus`` and any ``problem``."""
+def _with_fields(entries: DataFrame) -> DataFrame:
+    """Add a record's ``fields``, null where marked as missing, their count and any ``problem``."""
+    kind = F.col("kind")
     fields = F.transform(
         split_fields(F.col("record")), lambda field: F.when(~field.isin(*MISSING_MARKS), field)
     )
     surplus = F.array_size("fields") - F.col("width")
-    problem = F.when(F.col("broken"), "broken_quoting").when(surplus > 0, "too_many_fields")
-    added = {"surplus": surplus, "problem": problem}
-    return _evaluate_once(records, "fields", fields).withColumns(added)
+    added = {
+        "n_fields": F.when(kind == "header", F.col("width")).otherwise(F.array_size("fields")),
+        "surplus": surplus,
+        "problem": F.when(kind == "broken", "broken_quoting").when(surplus > 0, "too_many_fields"),
+    }
+    return evaluate_once(entries, "fields", F.when(kind == "record", fields)).withColumns(added)
 
 
-def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def infer_types(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each header name's ``inferred_type`` from all of its values, with the counts behind it.
 
     A single word makes a column ``string``; a fraction or a gap makes whole numbers ``double``.
     Records with a problem are skipped.
     """
-    cells = _with_fields(records).select(
+    cells = _with_fields(entries).select(
         *by,
         F.expr("record_no IS NOT NULL AND problem IS NULL").alias("counts"),
         F.posexplode(F.arrays_zip("header", F.coalesce("fields", F.array()).alias("field"))),
@@ -311,8 +190,9 @@ def read_csv(
 ) -> DataFrame:
     """A headed CSV file, or a folder of them, as ``file``, ``record_no`` and its own columns.
 
-    Columns that are not ``declared`` get the ``default`` type, or else an inferred one. The result
-    has no place to set records aside, so one with a problem is an error here.
+    Columns that are not ``declared`` get the ``default`` type, or else an inferred one. Names that
+    differ only in case are told apart by ``distinct_names``. The result has no place to set records
+    aside, so one with a problem is an error here.
     """
     filesystem.require_path(spark, path)
     files = CsvFiles(spark, [path])
@@ -321,13 +201,14 @@ def read_csv(
         raise ValueError(f"{path} uses the reserved column names {', '.join(sorted(clashes))}")
     if None in types.values():
         kinds = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
-        profile = infer_types(files.records())
+        profile = infer_types(files.entries())
         inferred = dict(profile.select("column_name", "inferred_type").collect())
         types = {name: kind or kinds[inferred[name]] for name, kind in types.items()}
     problem = F.translate("problem", "_", " ")
-    message = F.format_string("record %d of %s has %s", "record_no", "file", problem)
+    message = F.format_string("line %d of %s has %s", "line_no", "file", problem)
     usable = F.when(
         problem.isNull(), F.col("record_no").isNotNull()
     ).otherwise(F.raise_error(message))
-    rows = files.typed(types).where(usable)
-    return rows.select("file", "record_no", *map(quoted, types))
+    aliases = [f"_{place}" for place in range(len(types))]
+    rows = files.typed(types, aliases).where(usable).select("file", "record_no", *aliases)
+    return rows.toDF("file", "record_no", *distinct_names(list(types)))

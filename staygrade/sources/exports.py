@@ -1,4 +1,7 @@
-"""Folders of listing exports, laid out as ``<folder>/city=<URL-encoded city>/<file_id>.csv``."""
+"""Folders of listing exports, laid out as ``<folder>/city=<URL-encoded city>/<file_id>.csv``.
+
+An export may also be compressed, as ``<file_id>.csv.gz``.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,59 +11,76 @@ from pyspark.sql import functions as F
 
 from staygrade.listings import DATA_COLUMNS, DATA_TYPES, REQUIRED_COLUMNS
 from staygrade.sources import csv_files, editions, filesystem
-from staygrade.sources.scratch import materialize
+from staygrade.sources.scratch import materialize, scratch_scope, work_folder
 
-EXPORT_GLOB = "city=*/*.csv"
+EXPORT_NAMES = "*.{csv,csv.gz}"
+EXPORT_GLOB = f"city=*/{EXPORT_NAMES}"
 RECORD_KEY = ("file_id", "record_no")
-_EXPORT_PATH = r"/city=([^/]*)/(-?[0-9]+)\.csv\z"
+_CITY_FOLDER = r"/city=([^/]*)/[^/]*\z"
+_FILE_ID = r"/(-?[0-9]+)\.csv(?:\.gz)?\z"
 
 
 class Exports(NamedTuple):
     """What a set of export files holds."""
 
     records: DataFrame
-    # Records with more fields than their header or with broken quoting, as text.
+    # Records with more fields than their header, and lines with broken quoting, as text.
     quarantine: DataFrame
     # Fields of numeric columns that are not numbers.
     unreadable: DataFrame
     # One row per file that is not empty: how many records it had, and what became of them.
     log: DataFrame
+    # One row per line: its ``status``, and its record's ``first_line`` and ``n_fields``.
+    lines: DataFrame
 
 
 def is_export(path: Column) -> Column:
     """Whether a path spells a city and a file id."""
-    return F.regexp_extract(path, _EXPORT_PATH, 2).try_cast("long").isNotNull()
+    return path.rlike(_CITY_FOLDER) & _spelled_by(path)["file_id"].isNotNull()
 
 
 def identify(files: DataFrame) -> DataFrame:
-    """Replace the URI in ``file`` by the ``file_id`` and ``city`` that it spells."""
+    """Replace the URI in ``file`` by the ``file_id`` and ``city`` that it must spell."""
     misplaced = F.raise_error(F.format_string(f"%s does not lie at {EXPORT_GLOB}", "file"))
     path = F.when(is_export(F.col("file")), F.col("file")).otherwise(misplaced)
-    city = F.regexp_extract(path, _EXPORT_PATH, 1)
+    return files.withColumns(_spelled_by(path)).drop("file")
+
+
+def _spelled_by(path: Column) -> dict[str, Column]:
+    """The ``file_id`` and ``city`` in a URI, each null if it has none."""
+    city = F.when(path.rlike(_CITY_FOLDER), F.regexp_extract(path, _CITY_FOLDER, 1))
     # The city is encoded once in the folder's name and again in the URI. A plus is no space here.
     for _ in range(2):
         city = F.url_decode(F.replace(city, F.lit("+"), F.lit("%2B")))
-    file_id = F.regexp_extract(path, _EXPORT_PATH, 2).cast("long")
-    return files.withColumns({"file_id": file_id, "city": city}).drop("file")
+    return {"file_id": F.regexp_extract(path, _FILE_ID, 1).try_cast("long"), "city": city}
 
 
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
     """Parse exports once, with the declared listing schema."""
-    parsed = materialize(identify(csv_files.CsvFiles(spark, paths).typed(DATA_TYPES)))
-    usable = F.expr("record_no IS NOT NULL AND problem IS NULL")
-    loaded = parsed.where(usable)
+    return _tables(identify(csv_files.CsvFiles(spark, paths).typed(DATA_TYPES)), ["file_id"])
+
+
+def _tables(entries: DataFrame, file: Sequence[str]) -> Exports:
+    """Store typed entries and sort them into tables, in which the ``file`` columns name a file."""
+    parsed, usable = materialize(entries), F.col("status") == "loaded"
+    loaded, first_line = parsed.where(usable), F.col("line_no")
     return Exports(
-        loaded.select(*RECORD_KEY, "city", *DATA_COLUMNS),
+        loaded.select(*file, "record_no", "city", *DATA_COLUMNS),
         parsed.where("problem IS NOT NULL").select(
-            *RECORD_KEY, "city", "problem", "surplus", "record"
+            *file, "record_no", "line_no", "city", "problem", "surplus", "record"
         ),
-        loaded.select(*RECORD_KEY, F.inline("unreadable")),
-        parsed.groupBy("file_id", "city").agg(
+        loaded.select(*file, "record_no", F.inline("unreadable")),
+        parsed.groupBy(*file, "city").agg(
             (F.count_if(usable) + F.count("problem")).alias("n_records"),
             F.count_if(usable).alias("n_loaded"),
             F.count("problem").alias("n_rejected"),
             F.count_if(usable & (F.col("surplus") < 0)).alias("n_short"),
         ),
+        parsed.withColumn("first_line", F.when(F.col("n_fields").isNotNull(), first_line)).select(
+            *file,
+            F.explode(F.sequence(first_line, first_line + F.col("n_lines") - 1)).alias("line_no"),
+            *("status", "first_line", "n_fields"),
+        ),
     )
 
 
@@ -78,6 +98,24 @@ def load_exports(spark: SparkSession, folder: str, findings_dir: str) -> DataFra
     return exports.records
 
 
+@scratch_scope()
+def salvage_exports(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> editions.Edition:
+    """Load what can be saved from the plain and compressed files below a folder, however damaged.
+
+    The edition holds every table of ``Exports``, so each line of each file is accounted for. Files
+    may have any name: rows give their ``file`` as a URI, and ``file_id`` and ``city`` are null
+    where that does not spell them. Without an ``output_dir``, a new one is made in the shared folder.
+    """
+    filesystem.require_path(spark, folder)
+    entries = csv_files.CsvFiles(spark, [folder]).typed(DATA_TYPES)
+    exports = _tables(entries.withColumns(_spelled_by(F.col("file"))), ["file", "file_id"])
+    with editions.publish(spark, output_dir or work_folder(spark, "salvage")) as edition:
+        edition.write_all(exports._asdict())
+    return edition
+
+
 def check_headers(files: DataFrame, content: str = "content") -> DataFrame:
     """Replace each file's text by what its header lacks and adds, and whether it is ``usable``.
 

@@ -46,6 +46,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large copy that is only needed until the block ends."""
+    folder = NewFolder(df.sparkSession, shared_folder(df.sparkSession), "stage")
+    try:
+        df.write.parquet(folder.path)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    finally:
+        folder.discard()
+
+
 def checkpoint(spark: SparkSession, rdd: RDD) -> None:
     """Have the next job on an RDD save it to the shared folder and cut its lineage."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -58,7 +58,7 @@ def ingest_exports(
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    arrivals = reader.option("pathGlobFilter", "*.csv").load(watched)
+    arrivals = reader.option("pathGlobFilter", exports.EXPORT_NAMES).load(watched)
     return for_each_batch(arrivals.select("path"), load, loads, every)
 
 

@@ -69,6 +69,54 @@ def csv_records(content):
     return header, records
 
 
+def csv_entries(content):
+    """Kind, first line, line count, record number, text and field count of a file's entries."""
+    lines = re.findall(r"[^\n]*\n|[^\n]+", content.removeprefix("\ufeff"))
+    at, record_no = 0, None
+    while at < len(lines):
+        n_lines, n_fields = _record_extent(lines, at) or (1, None)
+        text = "".join(lines[at : at + n_lines]).removesuffix("\n").removesuffix("\r")
+        if not text:
+            yield "empty", at + 1, 1, None, text, None
+        elif record_no is None:
+            yield "header" if n_fields else "broken", at + 1, n_lines, None, text, n_fields
+            record_no = 0 if n_fields else None
+        else:
+            yield "record" if n_fields else "broken", at + 1, n_lines, record_no, text, n_fields
+            record_no += 1
+        at += n_lines
+
+
+def _record_extent(lines, first):
+    """The lines and fields of the record that starts at a line, or None if it is broken."""
+    state, n_fields = "start", 1
+    for last in range(first, len(lines)):
+        for char in lines[last].removesuffix("\n").removesuffix("\r"):
+            if state == "quoted":
+                state = "closed" if char == '"' else state
+            elif char == ",":
+                state, n_fields = "start", n_fields + 1
+            elif char == '"' and state != "plain":
+                state = "quoted"
+            elif state == "closed":
+                return None
+            else:
+                state = "plain"
+        if state != "quoted":
+            return last - first + 1, n_fields
+    return None
+
+
+def csv_lines(content):
+    """Number, status, first line of its record, and that record's field count for every line."""
+    for kind, first, n_lines, _, _, n_fields in csv_entries(content):
+        if kind == "header":
+            width = n_fields
+        status = kind if kind != "record" else "rejected" if n_fields > width else "loaded"
+        for line_no in range(first, first + n_lines):
+            yield line_no, status, n_fields and first, n_fields
+
+
 def export_rows(data_dir):
     readers = {"long": integer, "double": number, "string": str}
     rows = []

@@ -3,6 +3,7 @@
 The deliveries and files, broken ones included, are made up for the tests.
 """
 
+import gzip
 import math
 from datetime import date
 from itertools import count
@@ -226,9 +227,12 @@ def test_the_stream_goes_on_after_bad_files(spark, tmp_path, setting):
     ):
         for name, content in files.items():
             (landing / "city=A" / f"{name}.csv").write_text(content)
+        if "2" in files:
+            (landing / "city=A" / "4.csv.gz").write_bytes(gzip.compress(b'price\n"open\n8\n'))
         finish(ingest.ingest_exports(spark, str(landing), folder))
     log = values(ingest.read_load_log(spark, folder), "file_id", "n_loaded", "n_rejected")
-    assert log == [(1, 1, 1), (2, 1, 0), (3, 0, 0)]
-    assert values(ingest.read_loaded(spark, folder), "price") == [('55" TV',), ("9",)]
+    assert log == [(1, 2, 1), (2, 1, 0), (3, 0, 0), (4, 1, 1)]
+    prices = values(ingest.read_loaded(spark, folder), "price")
+    assert prices == [('55" TV',), ("7",), ("8",), ("9",)]
     quarantine = ingest.read_loaded(spark, folder, "quarantine")
-    assert values(quarantine, "problem", "record") == [("broken_quoting", '"open')]
+    assert values(quarantine, "problem", "record") == [("broken_quoting", '"open')] * 2
