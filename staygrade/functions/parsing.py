@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 NUMBER_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 INTEGER_TEXT = r"\A *[+-]?[0-9]++ *\z"
-DATE_TEXT = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
-)
+_ANY_TIME = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+DATE_TEXT = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_ANY_TIME}\z"
+# A date layout that ends like this also reads a day with a valid time after it.
+OPTIONAL_TIME = "[ HH:mm:ss]"
 FIRST_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 # Characters that only format an amount.
 AMOUNT_MARKS = "$,%"
@@ -75,17 +76,20 @@ def is_blank_amount(text: Column) -> Column:
 def parse_date(text: Column, layout: str | None = None) -> Column:
     """A real day in exactly this layout, or else as ``yyyy-MM-dd`` with an optional valid time.
 
-    A layout has ``yyyy``, one of ``M``, ``MM``, ``MMM`` and ``MMMM``, and ``d`` or ``dd``. Unlike
-    with ``to_date``, case matters, and the session's time zone, which may lack a day, does not.
+    A layout has ``yyyy``, one of ``M``, ``MM``, ``MMM`` and ``MMMM``, and ``d`` or ``dd``, and may
+    end in ``OPTIONAL_TIME``. Unlike with ``to_date``, case matters, and the session's time zone,
+    which may lack a day, does not.
     """
     if layout is None:
         return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10)).try_cast("date")
-    parts = [run for run, _ in re.findall(r"((.)\2*)", layout)]
+    parts = [run for run, _ in re.findall(r"((.)\2*)", layout.removesuffix(OPTIONAL_TIME))]
     symbols = [part for part in parts if part.isascii() and part.isalpha()]
     order = [symbol[0] for symbol in symbols]
     if sorted(order) != ["M", "d", "y"] or not _LAYOUT_SYMBOLS.keys() >= set(symbols):
         raise ValueError(f"{layout!r} is not a date layout")
     pattern = "".join(f"({_LAYOUT_SYMBOLS[p]})" if p in symbols else re.escape(p) for p in parts)
+    if layout.endswith(OPTIONAL_TIME):
+        pattern += _ANY_TIME
     year, month, day = (
         F.regexp_extract(text, rf"\A{pattern}\z", order.index(s) + 1) for s in "yMd"
     )

@@ -25,6 +25,10 @@ class Options:
     handle_outliers: bool = True
     # Whether handling missing values includes random draws for the host columns.
     draw_host_values: bool = True
+    # Whether conversion gives the list columns 0/1 columns, or leaves them as lists.
+    encode_lists: bool = True
+    # Whether a date column that has none of the ``date_layouts`` gets the one that reads it best.
+    infer_date_layouts: bool = False
     # Fail on an unreadable date or amount, instead of listing it and reading it as missing.
     strict: bool = False
     test_share: float = listings.TEST_SHARE
@@ -44,10 +48,13 @@ def fit_encoder(
     parsed: DataFrame, order_by: Sequence[str], options: Options = Options()
 ) -> Encoder:
     """Learn the indicators of listings whose lists are parsed. Each part reads one column."""
-    parts = in_parallel(
-        parsed.sparkSession,
+    lists = (
         partial(fit_multi_hot, parsed, "host_verifications"),
         partial(fit_top_multi_hot, parsed, "amenities", order_by, options.top_amenities),
+    )
+    parts = in_parallel(
+        parsed.sparkSession,
+        *(lists if options.encode_lists else ()),
         partial(fit_one_hot, parsed, "property_type", options.min_property_rows),
         partial(fit_one_hot, parsed, "room_type"),
         partial(fit_one_hot, parsed, "city"),

@@ -3,51 +3,77 @@
 Repeats and ids are settled on each row's digest and origin alone. The rows themselves, without
 their free text, are shuffled once to meet their ids, and stored.
 Everything that is learned comes from column-pruned passes over that copy. Filling, encoding and
-splitting are then one projection of it, without a further shuffle.
+splitting are then one projection of it, without a further shuffle. The rows that each stage leaves
+are observed while those two tables are written, which counts each row once even if tasks are retried.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staygrade import listings
 from staygrade.functions.columns import quoted
 from staygrade.operators.dedup import keep_first
+from staygrade.operators.evaluation import SPLITS
 from staygrade.operators.imputation import impute_by_sampling
 from staygrade.operators.ordering import row_positions
 from staygrade.operators.projections import numeric_columns
 from staygrade.operators.splits import share_of, train_test_label
 from staygrade.plans import cleaning
+from staygrade.plans.dates import infer_layouts
 from staygrade.plans.featurizer import Featurizer, Options, fit_encoder
 from staygrade.session import MAX_FEATURES, in_parallel, local_frame
 from staygrade.sources import editions
-from staygrade.sources.datasets import version_path, write_datasets
+from staygrade.sources.datasets import version_path, write_datasets, write_plain_datasets
 from staygrade.sources.exports import RECORD_KEY, read_exports
 from staygrade.sources.scratch import materialize
 from staygrade.sources.tables import CitySource, open_cities
 
+SHAPE_SCHEMA = "stage string, n_rows long, n_columns int"
+
+
+class Shape(NamedTuple):
+    """What a stage of preparation leaves."""
+
+    stage: str
+    n_rows: int
+    n_columns: int
+
 
 @dataclass(frozen=True)
 class Prepared:
     """A feature table, and what was learned and found on the way to it."""
 
-    # id, the columns that give each row's origin, split, the features and the rating.
+    # id, the columns that give each row's origin, split, the features, the rating, and any lists
+    # that were not encoded.
     table: DataFrame
     features: list[str]
     featurizer: Featurizer
     unreadable: DataFrame
+    # The stages that have run. The last three are added when the table is published.
+    shapes: list[Shape] = field(default_factory=list)
+
+    @property
+    def headings(self) -> dict[str, str]:
+        """Each feature's name for people, in which an indicator's value is unchanged."""
+        indicators = self.featurizer.encoder.indicators if self.featurizer.encoder else ()
+        labels = {indicator.name: indicator.label for indicator in indicators}
+        return {name: labels.get(name, name) for name in self.features}
 
 
-def row_ids(raw: DataFrame, origin: Sequence[str], place: Sequence[str]) -> DataFrame:
+def row_ids(
+    raw: DataFrame, origin: Sequence[str], place: Sequence[str], count_as: str | None = None
+) -> DataFrame:
     """Each row's ``origin``, its ``id`` in that order, and whether it ``repeats`` an earlier row.
 
     Repeats differ only in the ``place`` columns, which are the last or all of ``origin``.
+    ``count_as`` names a column for the number of rows that a first one stands for.
     """
-    firsts = keep_first(raw, place, keep=origin).select(*origin, F.lit(False).alias("repeats"))
+    firsts = keep_first(raw, place, origin, count_as).withColumn("repeats", F.lit(False))
     return row_positions(raw, origin).join(firsts, list(origin), "left").fillna({"repeats": True})
 
 
@@ -55,6 +81,10 @@ def stored_with_ids(
     raw: DataFrame, ids: DataFrame, origin: Sequence[str], options: Options
 ) -> DataFrame:
     """Store those rows that have ``ids``, with them and with the columns that can matter."""
+    return materialize(_with_ids(raw, ids, origin, options))
+
+
+def _with_ids(raw: DataFrame, ids: DataFrame, origin: Sequence[str], options: Options) -> DataFrame:
     rows = cleaning.refuse_unreadable(raw, layouts=options.date_layouts) if options.strict else raw
     useful = {"city", *origin, *listings.REQUIRED_COLUMNS}
     useful.update(numeric_columns(raw, listings.IDENTITY_COLUMNS))
@@ -62,7 +92,7 @@ def stored_with_ids(
         useful -= set(listings.LIST_COLUMNS)
     rows = rows.selectExpr(*(quoted(name) for name in raw.columns if name in useful))
     # Both sides grow with the data, and compressed sizes would make either look fit to broadcast.
-    return materialize(cleaning.parse_lists(rows.join(ids.hint("merge"), list(origin))))
+    return cleaning.parse_lists(rows.join(ids.hint("merge"), list(origin)))
 
 
 def build_features(
@@ -73,11 +103,38 @@ def build_features(
     optional: Collection[str] = (),
 ) -> Prepared:
     """Prepare listings that have a ``city`` and no NaN. See ``row_ids`` and ``featurize``."""
+    if options.infer_date_layouts:
+        options = replace(options, date_layouts=infer_layouts(raw, options.date_layouts)[0])
     if options.drop_repeats:
-        ids = row_ids(raw, origin, place).where("NOT repeats").drop("repeats")
+        ids = row_ids(raw, origin, place, "_copies").where("NOT repeats").drop("repeats")
     else:
-        ids = row_positions(raw, origin)
-    return featurize(stored_with_ids(raw, ids, origin, options), origin, options, optional)
+        ids = row_positions(raw, origin).withColumn("_copies", F.lit(1))
+    reviewed = " AND ".join(f"{name} IS NOT NULL" for name in listings.REVIEW_COLUMNS)
+    counted = _with_ids(raw, ids, origin, options).observe(
+        counts := Observation(),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_raw"),
+        F.count("*").alias("n_distinct"),
+        F.count_if(F.expr(reviewed if options.handle_missing else "true")).alias("n_kept"),
+    )
+    prepared = featurize(materialize(counted.drop("_copies")), origin, options, optional)
+    return replace(prepared, shapes=_cleaning_shapes(raw, origin, options, **counts.get))
+
+
+def _cleaning_shapes(
+    raw: DataFrame, origin: Sequence[str], options: Options, n_raw: int, n_distinct: int, n_kept: int
+) -> list[Shape]:
+    # The id stands in for the columns that order the rows; bathrooms_text goes once it is used.
+    width = len(raw.columns) - len(origin) + 1
+    return [
+        Shape("loaded", n_raw, width),
+        Shape("deduplicated", n_distinct, width),
+        Shape("missing_handled", n_kept, width - 1 if options.handle_missing else width),
+    ]
+
+
+def _dataset_shapes(n_features: int, train: int, test: int) -> list[Shape]:
+    whole = Shape("processed", train + test, n_features + 2)
+    return [whole, Shape("train", train, n_features), Shape("test", test, n_features)]
 
 
 def featurize(
@@ -105,6 +162,8 @@ def featurize(
         partial(train_test_label, kept, ["id"], options.test_share, options.seed),
     )
     featurizer, keep = Featurizer(options, encoder, sorted(optional)), ["id", *origin, "split"]
+    if not options.encode_lists:
+        keep += listings.LIST_COLUMNS
     table = featurizer.transform(survivors(filled).withColumn("split", split), keep)
     features = numeric_columns(table, [*keep, listings.RATING])
     if len(features) > MAX_FEATURES.of(table.sparkSession):
@@ -130,14 +189,28 @@ def _publish(
     file_format: str,
     **details: Any,
 ) -> Prepared:
-    spark = prepared.table.sparkSession
+    spark, sizes = prepared.table.sparkSession, Observation()
+    in_split = (F.count_if(F.col("split") == split).alias(split) for split in SPLITS)
+    counted = prepared.table.observe(sizes, *in_split)
     with editions.publish(spark, path, featurizer=prepared.featurizer.to_json(), **details) as new:
         # Stored first, so that a row is converted and encoded once and not once per dataset.
         table, _ = in_parallel(
-            spark, partial(materialize, prepared.table), partial(new.write_all, side_outputs)
+            spark, partial(materialize, counted), partial(new.write_all, side_outputs)
         )
-        write_datasets(new, version, table, prepared.features, file_format)
-    return replace(prepared, table=table)
+        if file_format == "plain":
+            write_plain_datasets(new, version, table, prepared.headings)
+        else:
+            write_datasets(new, version, table, prepared.features, file_format)
+        new.details["shapes"] = prepared.shapes + _dataset_shapes(len(prepared.features), **sizes.get)
+    return replace(prepared, table=table, shapes=new.details["shapes"])
+
+
+def published_shapes(
+    spark: SparkSession, data_dir: str, version: str = listings.VERSION
+) -> DataFrame:
+    """The rows and columns that each stage left in the run that published a version."""
+    edition = editions.current(spark, version_path(data_dir, version))
+    return local_frame(spark, edition.details["shapes"], SHAPE_SCHEMA)
 
 
 def prepare_cities(
@@ -152,7 +225,9 @@ def prepare_cities(
     """Prepare the cities' raw listings and publish them as a version.
 
     The edition holds the five datasets, the ``unreadable`` dates and amounts, and in its manifest
-    the learned vocabularies, the cities by ``source_no`` and any further ``details``.
+    the learned vocabularies and date layouts, the stages' ``shapes``, the cities by ``source_no`` and
+    any further ``details``. The ``file_format`` is ``csv`` or ``parquet`` for folders of parts that
+    pair by id, or ``plain`` for single CSV files that pair by position.
     """
     path = version_path(output_dir, version)
     prepared = build_city_features(open_cities(spark, cities), options)
@@ -184,7 +259,7 @@ def prepare_exports(
 
 
 def stage_shapes(cities: Mapping[str, DataFrame], options: Options = Options()) -> DataFrame:
-    """The rows and columns that each stage of preparation leaves, found without numbering a row."""
+    """The shapes that a preparation would report, found without numbering or encoding a row."""
     raw = cleaning.stack_cities(cities)
     encoded = (*listings.LIST_COLUMNS, "property_type", "room_type", "city")
     needed = (*cleaning.ROW_ORDER, *listings.REVIEW_COLUMNS, *encoded)
@@ -198,16 +273,8 @@ def stage_shapes(cities: Mapping[str, DataFrame], options: Options = Options())
         kept.count,
         lambda: fit_encoder(kept, cleaning.ROW_ORDER, options) if options.convert_types else None,
     )
-    # The id stands in for the two columns that order the rows; bathrooms_text goes once it is used.
-    width = len(raw.columns) - len(cleaning.ROW_ORDER) + 1
     table = Featurizer(options, encoder).transform(raw.drop(*cleaning.ROW_ORDER), [])
-    n_features, n_test = len(table.columns) - 1, share_of(n_kept, options.test_share)
-    shapes = [
-        ("loaded", n_raw, width),
-        ("deduplicated", n_distinct, width),
-        ("missing_handled", n_kept, width - 1 if options.handle_missing else width),
-        ("processed", n_kept, n_features + 2),
-        ("train", n_kept - n_test, n_features),
-        ("test", n_test, n_features),
-    ]
-    return local_frame(raw.sparkSession, shapes, "stage string, n_rows long, n_columns int")
+    n_test = share_of(n_kept, options.test_share)
+    shapes = _cleaning_shapes(raw, cleaning.ROW_ORDER, options, n_raw, n_distinct, n_kept)
+    shapes += _dataset_shapes(len(table.columns) - 1, n_kept - n_test, n_test)
+    return local_frame(raw.sparkSession, shapes, SHAPE_SCHEMA)

@@ -23,6 +23,7 @@ from staygrade.queries.inputs import PRESENT_SQL, cities, each
 from staygrade.session import in_parallel, local_frame
 from staygrade.sources import editions
 from staygrade.sources.datasets import load_split, version_path, write_datasets
+from staygrade.sources.plain_files import read_numbers
 from staygrade.sources.scratch import materialize, work_folder
 from staygrade.sources.tables import city_paths, read_table
 
@@ -59,6 +60,14 @@ def prepare_features_unconverted(spark: SparkSession, data_dir: str) -> DataFram
     return table.select("id", "split", *numeric_columns(table, ["id", "source_no", "row_no"]))
 
 
+def publish_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare both cities as five single CSV files, and return their records as read back."""
+    output_dir = work_folder(spark, "features")
+    preparation.prepare_cities(spark, city_paths(data_dir), output_dir, file_format="plain")
+    edition = editions.current(spark, version_path(output_dir, VERSION))
+    return read_numbers(spark, [edition.path(name) for name in edition.details["plain_files"]])
+
+
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that are left after each stage of preparation."""
     return preparation.stage_shapes(cities(spark, data_dir))

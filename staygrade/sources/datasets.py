@@ -1,8 +1,8 @@
 """The five datasets of a version: features and labels of both splits, and the whole table."""
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -18,6 +18,7 @@ from staygrade.operators.joins import pair_by_id
 from staygrade.operators.projections import union_tagged
 from staygrade.session import in_parallel
 from staygrade.sources import csv_files, editions, filesystem
+from staygrade.sources.plain_files import write_plain_csv
 from staygrade.sources.scratch import materialize
 from staygrade.sources.tables import read_table, table_path
 
@@ -50,6 +51,26 @@ def write_datasets(
     return list(datasets)
 
 
+def write_plain_datasets(
+    edition: editions.Edition, version: str, table: DataFrame, headings: Mapping[str, str]
+) -> None:
+    """Write the five datasets as single CSV files, with each feature under its heading.
+
+    Only the processed table keeps ``id``. Record k of an X file pairs with record k of its y file.
+    The manifest lists the ``plain_files``.
+    """
+    whole = {"id": "id", **headings, RATING: RATING}
+    in_order = {name: whole[name] for name in ("id", *table.columns) if name in whole}
+    files = {f"{version}_processed.csv": (table, in_order)}
+    for split in SPLITS:
+        rows = table.where(F.col("split") == split)
+        files[f"{version}_X_{split}.csv"] = rows, headings
+        files[f"{version}_y_{split}.csv"] = rows, {RATING: RATING}
+    writes = (partial(write_plain_csv, *files[name], "id", edition.path(name)) for name in files)
+    in_parallel(edition.spark, *writes)
+    edition.details.update(plain_files=list(files), features=list(headings))
+
+
 @dataclass(frozen=True)
 class SplitData:
     """Features and labels by split, with what is known about where they came from."""
@@ -97,6 +118,10 @@ def load_split(spark: SparkSession, data_dir: str, version: str = VERSION) -> Sp
         origin = [filesystem.signature(spark, table_path(data_dir, name)) for name in names]
         return SplitData(dict(zip(SPLITS, tables[:2])), dict(zip(SPLITS, tables[2:])), origin)
     edition = editions.current(spark, version_path(data_dir, version))
+    if "plain_files" in edition.details:
+        data = load_plain_files(spark, edition.folder, version)
+        x = {split: rows.toDF("id", *edition.details["features"]) for split, rows in data.x.items()}
+        return replace(data, x=x, origin=edition.folder, featurizer=edition.details["featurizer"])
     x, y = ({split: edition.read(f"{version}_{side}_{split}") for split in SPLITS} for side in "Xy")
     return SplitData(x, y, edition.folder, edition.details.get("featurizer"))
 

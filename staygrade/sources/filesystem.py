@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -95,6 +97,25 @@ class NewFolder:
             if source.getName().endswith(suffix) and not self._system.rename(source, target):
                 raise OSError(f"could not move {source.getName()} to {folder}")
 
+    def join(self, names: Sequence[str], path: str) -> None:
+        """Put some of this folder's files end to end as a new file, which appears whole."""
+        system, (_, target) = self._system, _locate(self._spark, path)
+        draft, *files = (_locate(self._spark, f"{self.path}/{name}")[1] for name in ["all", *names])
+        files = [file for file in files if system.getFileStatus(file).getLen()]
+        hadoop = self._spark._jvm.org.apache.hadoop
+        if system.hasPathCapability(draft, "fs.capability.paths.concat"):
+            sources = self._spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(files))
+            sources[:] = files
+            system.create(draft, False).close()
+            system.concat(draft, sources)
+        else:
+            with closing(system.create(draft, False)) as joined:
+                for file in files:
+                    with closing(system.open(file)) as source:
+                        hadoop.io.IOUtils.copyBytes(source, joined, 1 << 20)
+        if system.exists(target) or not system.rename(draft, target):
+            raise OSError(f"could not create {path}")
+
     def discard(self) -> None:
         self._system.delete(self._location, True)
 

@@ -1,11 +1,24 @@
+import csv
+import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from staygrade.listings import HOST_COLUMNS, RATING
 from staygrade.models.search import Choice
+from staygrade.plans.featurizer import Options
 from staygrade.plans.linear_training import train_linear
+from staygrade.plans.model_store import RatingModel
+from staygrade.plans.preparation import prepare_cities, published_shapes, stage_shapes
 from staygrade.plans.tuning import Search, tune
+from staygrade.queries.inputs import cities
+from staygrade.queries.preparation import publish_plain_files
+from staygrade.sources import editions
 from staygrade.sources.datasets import load_split
+from staygrade.sources.plain_files import write_plain_csv
+from tests import brute_force
+from tests.odd_tables import city_table, listing
 
 FILES = {
     "X_train": "size,St. Mary's\n3,0\n1,1\n1,1\n2,0\n5,1\n",
@@ -47,3 +60,89 @@ def test_files_that_do_not_fit_together_stop_the_job(spark, folder, changes, mes
     write(folder, **changes)
     with pytest.raises((FileNotFoundError, ValueError), match=message):
         load_split(spark, folder, "v7")
+
+
+def test_published_files_hold_every_survivor_once_and_pair_by_position(spark, data_dir):
+    files = {}
+    for row in sorted(publish_plain_files(spark, data_dir).collect()):
+        assert row.position == len(files.setdefault(row.file_name, []))
+        files[row.file_name].append(row.numbers if row.position else row.names)
+    names, *records = files.pop("v1_processed.csv")
+    survivors = brute_force.survivors(data_dir)
+    labels, labels_of = brute_force.indicator_rule(survivors)
+    sources = ("host_verifications", "amenities", "property_type", "room_type", "city")
+    assert names[31:] == [one for source in sources for one in labels if one.startswith(source)]
+    assert names[names.index(RATING) + 1] == "instant_bookable"
+    for record, row in zip(records, survivors, strict=True):
+        found = dict(zip(names, record, strict=True))
+        drawn = {name: found[name] for name in HOST_COLUMNS if row[name] is None}
+        flags = dict.fromkeys(labels, 0) | dict.fromkeys(labels_of(row), 1)
+        assert found == {"id": row["id"]} | brute_force.numbers(row) | drawn | flags
+
+    def as_pair(record):
+        at = names.index(RATING)
+        return record[1:at] + record[at + 1 :], [record[at]]
+
+    (header, *train), (same, *test) = (
+        zip(files.pop(f"v1_X_{split}.csv"), files.pop(f"v1_y_{split}.csv"), strict=True)
+        for split in ("train", "test")
+    )
+    assert header == same == as_pair(names) and not files
+    assert sorted(train + test) == sorted(map(as_pair, records))
+    assert len(test) == math.ceil(len(records) / 5)
+
+
+def test_odd_names_survive_on_any_file_system_and_train(spark, tmp_path, mounted, setting):
+    setting("spark.checkpoint.dir", f"{mounted}/scratch")
+    amenities = ["WiFi", "Wifi", "a,b.c", 'say "hi"\nthen `go`']
+    rows = [
+        listing(listing_id=n, amenities=str([amenities[n % 4]]), review_scores_rating=n % 4 + 1.0)
+        for n in range(40)
+    ]
+    town = spark.createDataFrame(city_table(rows))
+    prepare_cities(spark, {"Town": town}, f"{mounted}/data", file_format="plain")
+    edition = editions.current(spark, f"{mounted}/data/v1")
+    with open(tmp_path / "data" / "v1" / edition.name / "v1_X_test.csv", newline="") as file:
+        assert next(csv.reader(file))[-4:] == [f"amenities_{name}" for name in amenities]
+
+    # The files alone are enough; with their manifest, the model also scores raw listings.
+    assert load_split(spark, edition.folder).features[-3] == "amenities_Wifi_2"
+    train_linear(spark, f"{mounted}/data", f"{mounted}/models", f"{mounted}/results")
+    model = RatingModel.load(spark, f"{mounted}/models/v1_linear_regression")
+    scored = model.score_raw(town.withColumn("city", F.lit("Town")), [RATING])
+    assert all(actual == pytest.approx(predicted) for actual, predicted in scored.collect())
+
+
+def test_parts_are_joined_in_order_by_a_file_system_that_concatenates(
+    spark, tmp_path, many_partitions
+):
+    hadoop = spark._jsc.hadoopConfiguration()
+    raw = {"impl": "org.apache.hadoop.fs.RawLocalFileSystem", "impl.disable.cache": "true"}
+    for name, value in raw.items():
+        hadoop.set(f"fs.file.{name}", value)
+    try:
+        rows = spark.range(100).selectExpr("-id AS place", "id")
+        write_plain_csv(rows, {"id": "n"}, "place", f"{tmp_path}/all.csv")
+    finally:
+        for name in raw:
+            hadoop.unset(f"fs.file.{name}")
+    (file,) = tmp_path.iterdir()
+    assert file.read_text().split() == ["n", *map(str, range(99, -1, -1))]
+
+
+@pytest.mark.parametrize("options", [Options(), Options(False, False, False, test_share=0.5)])
+def test_a_preparation_reports_the_shapes_that_a_separate_count_finds(
+    spark, odd_dir, folder, options
+):
+    tables = cities(spark, odd_dir)
+    prepared = prepare_cities(spark, tables, folder, options=options, file_format="parquet")
+    expected = stage_shapes(tables, options).collect()
+    assert prepared.shapes == published_shapes(spark, folder).collect() == expected
+
+
+def test_a_preparation_without_rows_publishes_bare_headers(spark, folder):
+    nobody = {"Town": spark.createDataFrame(city_table([]))}
+    prepared = prepare_cities(spark, nobody, folder, file_format="plain")
+    assert [shape.n_rows for shape in prepared.shapes] == [0] * 6
+    labels = Path(editions.current(spark, f"{folder}/v1").path("v1_y_train.csv"))
+    assert labels.read_text() == f"{RATING}\n"
