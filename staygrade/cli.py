@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staygrade.listings import RATING, SEED, TEST_SHARE, VERSION
-from staygrade.plans import end_to_end, linear_training, preparation, scoring, tuning
+from staygrade.plans import end_to_end, linear_training, preparation, scoring, tuning, wide_training
 from staygrade.plans.featurizer import Options
 from staygrade.session import build_session
 from staygrade.sources import editions
+from staygrade.sources.datasets import version_path
+from staygrade.sources.exports import salvage_exports
 from staygrade.sources.run_log import RunLog
 from staygrade.sources.tables import open_table
 from staygrade.streaming.ingest import ingest_exports
@@ -27,8 +29,9 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
         prepared = preparation.prepare_exports(spark, args.exports, *target)
     else:
         prepared = preparation.prepare_cities(spark, dict(args.city), *target)
-    print(f"published {args.version} with {len(prepared.features)} features")
-    prepared.table.groupBy("split").count().show()
+    edition = editions.current(spark, version_path(args.data_dir, args.version))
+    print(f"published {args.version} with {len(prepared.features)} features at {edition.folder}")
+    preparation.published_shapes(spark, args.data_dir, args.version).show()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -38,6 +41,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     results.read("metrics").show()
 
 
+def _train_wide(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare raw listings and train the linear model with an indicator for every amenity."""
+    target = args.model_dir, args.results_dir, args.version, _options(args)
+    wide_training.train_wide(spark, dict(args.city), *target).read("metrics").show()
+
+
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search for the best boosted model of a version, or resume such a search."""
     folders = args.data_dir, args.model_dir, args.results_dir
@@ -76,6 +85,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_exports(spark, args.landing, args.output_dir, every=args.every).awaitTermination()
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what can be saved from damaged CSV exports, and account for every line."""
+    edition = salvage_exports(spark, args.exports, args.output_dir)
+    print(edition.folder)
+    edition.read("lines").groupBy("status").count().show()
+
+
 def _editions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show where an output's current files lie, and which folders are no longer needed."""
     print("current", editions.current(spark, args.output).folder)
@@ -120,28 +136,31 @@ def _parser() -> argparse.ArgumentParser:
 
     prepare = command("prepare", _prepare, "--data-dir")
     train = command("train", _train, "--data-dir", "--model-dir", "--results-dir")
+    wide = command("train-wide", _train_wide, "--model-dir", "--results-dir")
     tune = command("tune", _tune, "--data-dir", "--model-dir", "--results-dir")
     run = command("run", _run, "--folder")
     score = command("score", _score, "--listings", "--model", "--output-dir")
     regress = command("regress", _regress, "--table")
     ingest = command("ingest", _ingest, "--landing", "--output-dir")
+    command("salvage", _salvage, "--exports", "--output-dir")
     command("editions", _editions, "--output")
 
     city = {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "CSV or .parquet"}
     inputs = prepare.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--city", **city)
     inputs.add_argument("--exports", metavar="PATH", help="folder of city=<name>/<file id>.csv")
-    prepare.add_argument("--format", choices=("csv", "parquet"), default="csv")
-    run.add_argument("--city", required=True, **city)
+    prepare.add_argument("--format", choices=("csv", "parquet", "plain"), default="csv")
+    for sub in (wide, run):
+        sub.add_argument("--city", required=True, **city)
     run.add_argument("--model", choices=("linear", "boosted"), default="linear")
     score.add_argument("--city", metavar="NAME", help="for listings without a city column")
     score.add_argument("--keep", nargs="+", default=["listing_id"], metavar="COLUMN")
     regress.add_argument("--label", default=RATING)
     regress.add_argument("--test-share", type=float, default=TEST_SHARE)
     ingest.add_argument("--every", metavar="INTERVAL", help="keep watching, like '1 minute'")
-    for sub in (prepare, run):
+    for sub in (prepare, wide, run):
         _add_preparation_options(sub)
-    for sub in (prepare, train, tune, run):
+    for sub in (prepare, train, wide, tune, run):
         sub.add_argument("--version", default=VERSION)
     for sub in (train, tune):
         sub.add_argument("--log-dir", metavar="PATH", help="log runs, rounds and predictions here")

@@ -29,7 +29,7 @@ def lookup(
     facts of the heaviest keys are salted over many tasks.
     """
     keys = list(keys)
-    if (small := _collect_if_small(table, broadcast_rows)) is not None:
+    if (small := collect_if_small(table, broadcast_rows)) is not None:
         return facts.join(F.broadcast(small), keys, how)
 
     heaviest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
@@ -43,7 +43,8 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _collect_if_small(table: DataFrame, max_rows: int) -> DataFrame | None:
+def collect_if_small(table: DataFrame, max_rows: int) -> DataFrame | None:
+    """A local copy of a table, unless it has more rows or more than ``BROADCAST_BYTES``."""
     head = table.limit(max_rows + 1)
     try:
         # A limit on rows bounds a table of numbers. Texts and lists are weighed before they move.
