@@ -30,6 +30,17 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind the default file system and any mount table."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = _locate(spark, folder)
