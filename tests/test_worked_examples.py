@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from staygrade.listings import RATING
-from staygrade.queries import cleaning, encoding, exploration, preparation, runs
+from staygrade.queries import cleaning, encoding, exploration, feed, preparation, runs
 from tests.odd_tables import city_table, delivery, feed_table, listing
 
 ALL, MISSING = "(all)", "(missing)"
 EMAIL = "host_verifications_email"
 LA, NY = "Los Angeles", "New York"
+DAY = "2023-06-01"
 
 
 def table(names, *rows):
@@ -26,9 +27,12 @@ def small_dir(tmp_path_factory, odd_dir):
         return listing(listing_id=number, host_id=host, **own, **changes)
 
     twice = home(1, 7, 5.0, "$100", "['Wifi', 'Wifi', 'Oven']")
-    la = [twice, twice, home(2, 7, 3.0, "$300", "['Oven']", beds=nan), home(3, 8, None, "ask", "[")]
+    untidy = home(3, 8, None, "ask", "[", bathrooms=nan, bathrooms_text="1.5 shared baths")
+    untidy.update(host_is_superhost="f", instant_bookable="T")
+    untidy.update(minimum_nights=365.0, maximum_nights=366.0)
+    la = [twice, twice, home(2, 7, 3.0, "$300", "['Oven']", beds=nan), untidy]
     ny = [home(1, 7, 4.5, "$40", '["Wifi"]', room_type="Loft", beds=None)]
-    feed = [delivery(1, amenities="['Oven', 'Sauna']"), delivery(2, city="Rome", room_type=None)]
+    sent = [delivery(1, amenities="['Oven', 'Sauna']"), delivery(2, city="Rome", room_type=None)]
     prepared = table(
         f"id city neighbourhood room_type price beds {RATING}",
         (1, "A", "North", "Room", 10.0, 1.0, 3.0),
@@ -40,7 +44,7 @@ def small_dir(tmp_path_factory, odd_dir):
     tables = {
         "listings_la": city_table([row | {"license": None} for row in la]),
         "listings_ny": city_table([row | {"number_of_reviews": 1.0} for row in ny]),
-        "listing_feed": feed_table(feed + feed[:1]),
+        "listing_feed": feed_table(sent + sent[:1]),
         "listings_prepared": pa.Table.from_pylist(prepared.to_pylist(), schema),
         "x_train": table("id size", (1, 2.0), (2, 3.0), (3, 100.0)),
         "y_train": table(f"id {RATING}", (2, 5.0), (1, 4.0)),
@@ -52,6 +56,7 @@ def small_dir(tmp_path_factory, odd_dir):
         "run_rounds": table(
             "run_id round_no val_rmse",
             *[(2, 0, 0.5), (4, 0, 0.6), (4, 1, 0.4), (4, 2, 0.4), (3, 0, nan)],
+            *[(5, 0, 0.5), (5, 20, 0.5), (5, 21, 0.1)],
         ),
         # Run 1 errs by 1, 0 and -2 on its test rows, and run 2 by 0 and 1 on the first two of them.
         "run_predictions": table(
@@ -72,6 +77,64 @@ def small_dir(tmp_path_factory, odd_dir):
 
 
 EXAMPLES = {
+    preparation.numeric_feature_table: ("id = 4", [(4, *[0] * 10, 9, *[0] * 5)]),
+    cleaning.drop_repeated_listings: (
+        "true",
+        [(0, LA, -5, 1, 2), (2, LA, 1, 2, 1), (3, LA, 4, 3, 1), (4, NY, -5, 1, 1)],
+    ),
+    cleaning.fill_bathrooms: ("row_no > 0", [(LA, 1, 1, 2), (LA, 4, 1.5, 1.5)]),
+    cleaning.encode_flags_and_response_time: (
+        "row_no > 0",
+        [(LA, 1, 1, 1, 1, 2), (LA, 4, 0, 1, None, 2)],
+    ),
+    cleaning.null_night_outliers: ("n_outliers > 0", [(LA, 4, 365, None, *[2] * 6, 1)]),
+    cleaning.validate_listings: (
+        "true",
+        [
+            ("listings_la", 4, "amenities", "[", "bad_list", False),
+            ("listings_la", 4, "instant_bookable", "T", "bad_flag", False),
+            ("listings_la", 4, "price", "ask", "bad_amount", True),
+        ],
+    ),
+    encoding.parse_list_columns: (
+        "row_no IN (-2, 4)",
+        [(LA, -2, ["email"], ["Wifi", "Wifi", "Oven"]), (LA, 4, ["email"], [])],
+    ),
+    encoding.top_amenities: ("true", [("Oven", 2, 3), ("Wifi", 1, 5)]),
+    encoding.keep_top_amenities: (
+        "row_no IN (-2, 4)",
+        [(LA, -2, ["Wifi", "Wifi", "Oven"], 0), (LA, 4, [], 0)],
+    ),
+    encoding.multi_hot_verifications: ("row_no = -5", [(LA, -5, EMAIL, 1), (NY, -5, EMAIL, 1)]),
+    encoding.multi_hot_top_amenities: (
+        "row_no != -2",
+        [(LA, -5, [1, 1], 2), (LA, 1, [1, 0], 1), (LA, 4, [0, 0], 0), (NY, -5, [0, 1], 1)],
+    ),
+    encoding.one_hot_categories: (
+        "row_no = -5",
+        [
+            (LA, -5, "city_New York", 0),
+            (LA, -5, "room_type_Private room", 1),
+            (NY, -5, "city_New York", 1),
+            (NY, -5, "room_type_Private room", 0),
+        ],
+    ),
+    feed.upsert_listings: (
+        "listing_id = 1",
+        [
+            (LA, 1, "kept", None, 7, DAY, "$100", 5),
+            (NY, 1, "updated", 1, 1, DAY, "$100.00", 2),
+            ("Rome", 1, "inserted", 2, 1, DAY, "$100.00", 2),
+        ],
+    ),
+    feed.append_new_listings: (
+        "true",
+        [(1, 5, NY, 1, DAY, "$100.00"), (2, 6, "Rome", 1, DAY, "$100.00")],
+    ),
+    runs.early_stop_rounds: (
+        "true",
+        [(2, 0, 0.5, 0, False), (4, 1, 0.4, 2, False), (5, 0, 0.5, 20, True)],
+    ),
     cleaning.count_missing_values: (
         "column_name IN ('beds', 'number_of_reviews')",
         [
