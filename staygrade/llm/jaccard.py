@@ -11,6 +11,8 @@ of that product lies below the overlap which two sets of their sizes need, and i
 4. A large block is cut into tiles. Tiles are first multiplied with themselves, which connects most
    of a large family of copies in linear time. The rows left outside that family are then multiplied
    with every tile of the block, so no link that could join two components is missed.
+5. Where many rows are left outside, as with pages made from one template, an exact ``pigeonhole``
+   filter first clears those that cannot link with another component.
 """
 
 import zlib
@@ -24,7 +26,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import column
@@ -37,6 +39,7 @@ from staygrade.llm.frames import (
     unpack_row,
     with_group_totals,
 )
+from staygrade.llm.pigeonhole import LEAST_THRESHOLD, cleared_rows
 from staygrade.llm.shingles import (
     leading_entries,
     linked_roots,
@@ -45,6 +48,7 @@ from staygrade.llm.shingles import (
     table_slots,
 )
 from staygrade.llm.text import split_words
+from staygrade.llm.tiles import diagonal_tiles, tile_pairs, unsettled
 from staygrade.operators.joins import spread
 from staygrade.sources.scratch import materialize
 
@@ -54,6 +58,8 @@ _STRIPS, _STRIP_SLOTS = 128, 1 << 14
 _LEAST_WEIGHT = 1024
 # Every further tile means another copy of a block's rows, so beyond so many the tiles grow instead.
 _PREFERRED_TILES, _TILE_GROWTH = 16, 8
+# A block is crowded if the rows outside its heaviest component fill more tiles than this.
+_CROWDED_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -89,7 +95,8 @@ def find_near_copies(
     Links are followed through any number of documents, and a pair exactly at the threshold links.
     A null, empty or blank text has no shingles and links with nothing. Rows with the same id are
     each compared, and share one component. A row with a null id links with nothing and has a null
-    component. ``tile_shingles`` only sizes the work of one product and never changes the result.
+    component. A long text is shingled whole, further columns are ignored, and an empty table gives
+    an empty result. ``tile_shingles`` only sizes a product and never changes the result.
     """
     texts = spread(docs.select(*id_and_text(id_col, text_col)))
     sets, grades = _measure_sets(texts, similarity)
@@ -104,12 +111,12 @@ def find_near_copies(
     rows = docs.select(*id_and_text(id_col, text_col))
     rows = materialize(filter_by_keys(rows, members.select("doc_id"), "semi"))
 
-    links = _multiply(_diagonal_tiles(members, tile_shingles), rows, similarity)
+    links = _multiply(diagonal_tiles(members, tile_shingles), rows, similarity)
     components = connected_components(links.union(equals.select("doc_id", "first")))
     tiled = members.where(F.col("block_weight") > tile_shingles)
     if not tiled.isEmpty():
-        links = _multiply(_remaining_tiles(tiled, components, tile_shingles), rows, similarity)
-        components = connected_components(links.union(components))
+        seats = _remaining_seats(tiled, components, rows, similarity, tile_shingles)
+        components = connected_components(_multiply(seats, rows, similarity).union(components))
     return sets.join(components, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
     )
@@ -237,70 +244,51 @@ def _blocks(entries: DataFrame) -> DataFrame:
     return with_group_totals(merged, ["block"], "doc_id", block_weight=(F.sum("weight"), F.sum))
 
 
-def _tile(tiles: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64("block", "doc_id", F.lit(seed)), tiles)
-
-
-def _diagonal_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seat a small block in one tile, and each row of a large one in two, to link the tiles."""
-    filled = F.col("block_weight") / tile_shingles
-    tiles = F.when(filled <= 1, 1).otherwise(F.ceil(2 * filled))
-    seats = F.explode(F.array_distinct(F.array(_tile(tiles, 0), _tile(tiles, 1))))
-    return members.select("doc_id", "block", seats.alias("product"))
-
-
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seat rows so that all pairs of a block meet, except those within its heaviest component."""
-    labelled = members.join(components, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
-    weighed = with_group_totals(
-        materialize(labelled), ["block", "component_id"], "doc_id", share=(F.sum("weight"), F.sum)
-    )
-    heaviest = (F.max(F.struct("share", "component_id")), F.max)
-    rows = with_group_totals(materialize(weighed), ["block"], "doc_id", main=heaviest)
-
-    tile_weight = F.least(
-        F.greatest(F.col("block_weight") / _PREFERRED_TILES, F.lit(tile_shingles)),
-        F.lit(tile_shingles * _TILE_GROWTH),
-    )
-    # Tiles of the rows outside the heaviest component are numbered first.
-    outer = F.ceil(F.expr("block_weight - main.share") / tile_weight)
-    inner = F.ceil(F.col("main.share") / tile_weight)
-    inside = F.expr("component_id = main.component_id")
-    tile = F.when(inside, outer + _tile(inner, 0)).otherwise(_tile(outer, 0))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    product = F.shiftleft(F.least("tile", "other"), 32) + F.greatest("tile", "other")
-    return (
-        rows.where("main.share < block_weight")
-        .select("doc_id", "block", tile.alias("tile"), F.explode(partners).alias("other"))
-        .select("doc_id", "block", product.alias("product"))
+def _remaining_seats(
+    members: DataFrame,
+    components: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+) -> DataFrame:
+    """Seat the rows of tiled blocks so that all pairs meet which may join two components."""
+    labelled = members.join(components, "doc_id", "left").selectExpr(
+        "block", "doc_id", "weight", "coalesce(component_id, doc_id) AS component_id"
     )
+    rows = unsettled(labelled)
+    crowded = rows.where(F.col("outside_weight") > _CROWDED_TILES * tile_shingles)
+    if similarity.bound >= LEAST_THRESHOLD and not crowded.isEmpty():
+        cleared = cleared_rows(crowded, texts, similarity.width, similarity.bound)
+        rows = unsettled(rows.join(cleared, cleared.columns, "anti").select(labelled.columns))
+    preferred = F.greatest(F.col("block_weight") / _PREFERRED_TILES, F.lit(tile_shingles))
+    return tile_pairs(rows, F.least(preferred, F.lit(tile_shingles * _TILE_GROWTH)))
 
 
 def _multiply(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Multiply the rows seated at each (block, product), and link each to the first it reaches."""
     columns = "doc_id long, first long"
-    schema = arrow_schema(columns)
+    schema, seat = arrow_schema(columns), ("block", "product", "side", "doc_id")
 
     def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in in_chunks(batches):
             shingles, bounds = shingle_sets(split_words(chunk["text"]), similarity.width)
-            places = zip(chunk["block"].to_pylist(), chunk["product"].to_pylist())
-            yield from zip(places, chunk["doc_id"].to_pylist(), np.split(shingles, bounds[1:-1]))
+            places = (chunk[name].to_pylist() for name in seat)
+            yield from zip(*places, np.split(shingles, bounds[1:-1]))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, seated in groupby(matrix_rows(batches), itemgetter(0)):
-            distinct = dict.fromkeys((row[1], row[2].tobytes()) for row in seated if len(row[2]))
-            ids = [doc_id for doc_id, _ in distinct]
-            sets = [np.frombuffer(entries, np.uint64) for _, entries in distinct]
-            for doc_id, root in zip(ids, linked_roots(sets, similarity.bound)):
+        for _, seated in groupby(matrix_rows(batches), itemgetter(0, 1)):
+            distinct = dict.fromkeys((*row[2:4], row[4].tobytes()) for row in seated if len(row[4]))
+            sides, ids, entries = zip(*distinct)
+            sets = [np.frombuffer(own, np.uint64) for own in entries]
+            roots = linked_roots(sets, similarity.bound, sides.count(-1) if sides[0] else None)
+            for doc_id, root in zip(ids, roots):
                 if doc_id != ids[root]:
                     yield doc_id, ids[root]
 
     return (
-        seats.join(texts, "doc_id")
+        seats.select(*seat)
+        .join(texts, "doc_id")
         .repartition("block", "product")
-        .sortWithinPartitions("block", "product", "doc_id")
+        .sortWithinPartitions(*seat)
         .mapInArrow(lambda batches: to_batches(links(batches), schema), columns)
     )

@@ -89,9 +89,13 @@ def leading_entries(
     return rows, keys.view(np.int64), first >> _OWN_GRADE_SHIFT > 0
 
 
-def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """``A @ A.T`` above the diagonal, where row ``i`` of the 0/1 matrix ``A`` is ``sets[i]``."""
+def overlap_counts(sets: Sequence[np.ndarray], n_left: int | None = None) -> np.ndarray:
+    """``A @ B.T`` for the 0/1 matrices whose rows are the first ``n_left`` sets and the others.
+
+    Without ``n_left`` both hold all sets, and only the part above the diagonal is computed.
+    """
     height = len(sets)
+    left_end, right_start = (height, 0) if n_left is None else (n_left, n_left)
     entries = np.concatenate(sets)
     order = np.argsort(entries, kind="stable")
     entries, rows = entries[order], np.repeat(np.arange(height), [len(s) for s in sets])[order]
@@ -99,11 +103,13 @@ def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
     columns = np.cumsum(opens_column)
     sparse = np.bincount(columns)[columns] <= _SPARSE_ENTRIES
 
-    overlaps = np.zeros((height, height), np.int64)
+    overlaps = np.zeros((left_end, height - right_start), np.int64)
     thin_rows, thin_columns = rows[sparse], columns[sparse]
     for step in range(1, min(_SPARSE_ENTRIES, height)):
         at = np.flatnonzero(thin_columns[step:] == thin_columns[:-step])
-        np.add.at(overlaps.reshape(-1), thin_rows[at] * height + thin_rows[at + step], 1)
+        one, other = thin_rows[at], thin_rows[at + step] - right_start
+        cells = (one * overlaps.shape[1] + other)[(one < left_end) & (other >= 0)]
+        np.add.at(overlaps.reshape(-1), cells, 1)
 
     rows, columns = rows[~sparse], np.cumsum(opens_column[~sparse]) - 1
     width = columns[-1] + 1 if len(columns) else 0
@@ -111,16 +117,21 @@ def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
         low, high = np.searchsorted(columns, [left, left + _STRIP_COLUMNS])
         strip = np.zeros((height, min(_STRIP_COLUMNS, width - left)), np.float32)
         strip[rows[low:high], columns[low:high] - left] = 1
-        overlaps += (strip @ strip.T).astype(np.int32)
-    return np.triu(overlaps, 1)
+        overlaps += (strip[:left_end] @ strip[right_start:].T).astype(np.int32)
+    return np.triu(overlaps, 1) if n_left is None else overlaps
 
 
-def linked_roots(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """For each of some sets, none empty, the first one that links among them lead to."""
+def linked_roots(
+    sets: Sequence[np.ndarray], threshold: Fraction, n_left: int | None = None
+) -> np.ndarray:
+    """For each of some sets, none empty, the first that the links in ``overlap_counts`` lead to."""
     above, below = threshold.as_integer_ratio()
-    sizes = np.array([len(entries) for entries in sets])
+    sizes, overlaps = np.array([len(entries) for entries in sets]), overlap_counts(sets, n_left)
+    left, right = slice(n_left), slice(n_left, None)
+    linked = np.zeros((len(sets), len(sets)), bool)
     # overlap / (size + size - overlap) >= threshold, as a bound on the overlap in whole numbers.
-    linked = overlap_counts(sets) * (above + below) >= np.add.outer(above * sizes, above * sizes)
+    needed = above * np.add.outer(sizes[left], sizes[right])
+    linked[left, right] = overlaps * (above + below) >= needed
     linked |= linked.T
     roots = np.arange(len(sets))
     unseen = linked.any(axis=1)
