@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staygrade.functions.columns import column
 from staygrade.llm.batches import arrow_schema, text_chunks
 from staygrade.llm.frames import packed_row, unpack_row
-from staygrade.llm.text import GAP, fold, folding_table
+from staygrade.llm.text import GAP, fold, fold_in_stretches, folding_table
 from staygrade.operators.joins import spread
 from staygrade.session import local_frame
 
@@ -29,6 +29,8 @@ _VERDICT = "lang_pred string, score double, ambiguous boolean"
 _LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 17
+# A longer text is summed so many characters at a time.
+_CHARS_AT_ONCE = 1 << 16
 # Classifiers learn from stretches of these lengths, so that they also know very short texts.
 _STRETCH_CHARS = (8, 16, 32, 64, 128)
 _STEP_CHARS, _STEPS_PER_LANGUAGE, _STEP_SIZE = 1 << 14, 40, 0.2
@@ -46,14 +48,28 @@ class LanguageModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Texts by languages: a softmax over the weighted losses against all codewords."""
-        folded = fold(texts, self.folding, _LONGEST_GRAM - 1)
+        is_long = pc.greater(pc.binary_length(texts), _CHARS_AT_ONCE).fill_null(False)
+        folded = fold(pc.if_else(is_long, "", texts), self.folding, _LONGEST_GRAM - 1)
         margins = _margins(self.weights, _grams(folded.codes), folded.bounds)
+        for row in np.flatnonzero(is_long):
+            margins[row] = self._margins_of_long(texts[row].as_py())
         losses = np.logaddexp(0, -margins) @ (self.trust * (self.code > 0)).T
         losses += np.logaddexp(0, margins) @ (self.trust * (self.code < 0)).T
         # Two codewords differ in about half of their bits, so twice the gap in loss is a log-odds.
         odds = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def _margins_of_long(self, text: str) -> np.ndarray:
+        """The same ``_margins`` as for any text, in memory that does not grow with its length."""
+        sums, length, ahead = np.zeros(self.weights.shape[1]), 0, _LONGEST_GRAM - 1
+        codes = np.zeros(0, np.uint32)
+        for stretch in fold_in_stretches(text, self.folding, ahead, _CHARS_AT_ONCE):
+            # The last few places wait for the characters that complete their n-grams.
+            codes, length = np.append(codes[-ahead:], stretch), length + len(stretch)
+            for features in _grams(codes):
+                sums += self.weights.take(features[:-ahead], axis=0).sum(axis=0)
+        return sums / math.sqrt(length)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -67,7 +83,9 @@ def fit_language_model(
     """Learn the languages of all rows that have a label and a letter.
 
     The classifiers are fitted on a sample of whole, distinct texts, drawn by their hash: for each
-    language until it has ``sample_bytes``. More than ``max_languages`` labels are an error.
+    language until it has ``sample_bytes``. A text longer than that is drawn as its separate pieces,
+    so the sample is under twice ``sample_bytes`` a language. More than ``max_languages`` labels
+    are an error, and an empty table teaches no language.
     """
     sample = _sample(docs, text_col, lang_col, sample_bytes, max_languages, seed)
     languages = sorted(set(sample["lang"].to_pylist()))
@@ -94,6 +112,9 @@ def identify_languages(
     A text is ambiguous if the runner-up is less than ``min_lead`` behind; a tie goes to the first
     language by name. A null text or one without a letter is ``und``, ambiguous, with score 0. A
     model that knows no language calls the other texts ``und`` as well, but not ambiguous.
+
+    A long text is scored whole, in stretches. Every row stays, an empty table stays empty, and
+    columns with the names of the added ones are replaced.
     """
     fields = list(arrow_schema(_VERDICT))
     names = pa.array([*model.languages, UNDETERMINED])
@@ -140,8 +161,12 @@ def output_code(languages: int, random: np.random.Generator) -> np.ndarray:
 def _sample(
     docs: DataFrame, text_col: str, lang_col: str, sample_bytes: int, max_languages: int, seed: int
 ) -> pa.Table:
+    text = column(text_col).cast("string")
+    # A character has at most four bytes.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{max(sample_bytes // 4, 1)}}}"), 0)
+    texts = F.when(F.octet_length(text) <= sample_bytes, F.array(text)).otherwise(pieces)
     rows = docs.select(
-        column(lang_col).cast("string").alias("lang"), column(text_col).cast("string").alias("text")
+        column(lang_col).cast("string").alias("lang"), F.explode(texts).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
     # Each language is first thinned to about twice its budget, so that no task sorts all of one.

@@ -1,7 +1,8 @@
 """Words and folded characters of many texts at once, as flat arrays with bounds."""
 
 import unicodedata
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -96,3 +97,14 @@ def fold(texts: pa.Array, table: np.ndarray, gap: int) -> Folded:
     wanted[:1] = True
     origins = np.flatnonzero(wanted)
     return Folded(codes[origins], np.searchsorted(origins, bounds), origins, bounds[:-1] + 1)
+
+
+def fold_in_stretches(text: str, table: np.ndarray, gap: int, chars: int) -> Iterator[np.ndarray]:
+    """The codes that ``fold`` gives for one text, from at most ``chars`` characters at a time."""
+    stretches = (text[start : start + chars] for start in range(0, len(text), chars))
+    previous = GAP
+    for stretch in chain(" ", stretches, " "):
+        codes = table.take(np.frombuffer(stretch.encode("utf-32-le"), np.uint32), mode="clip")
+        yield codes[(codes != SPACE) | (np.append(previous, codes[:-1]) != SPACE)]
+        previous = codes[-1]
+    yield np.full(gap, GAP, np.uint32)

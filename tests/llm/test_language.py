@@ -1,16 +1,28 @@
+import math
+import re
+import tracemalloc
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from staygrade.llm import queries
+from staygrade.llm import language, queries
 from staygrade.llm.language import (
     drop_unidentified,
     fit_language_model,
     identify_languages,
     output_code,
 )
-from tests.llm.support import documents, odd_documents, prose, tuples, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    prose,
+    texts_of,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import stored_rows
 
 LABELLED = "doc_id long, text string, lang string"
@@ -50,6 +62,59 @@ def test_unseen_texts_are_identified_even_with_a_broken_bit(spark, model):
         assert all(row.lang_pred == row.lang and not row.ambiguous for row in rows)
 
 
+def by_brute_force(model, text):
+    folded = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    sums = np.zeros(model.weights.shape[1])
+    for start in range(len(folded)):
+        feature = 0
+        for char in folded[start : start + 4]:
+            feature = ((feature ^ feature >> 15) + ord(char)) * 0x9E3779B1 % 2**32
+            sums += model.weights[feature >> 15]
+    margins = sums / math.sqrt(len(folded) + 3)
+    losses = [
+        sum(weight * math.log1p(math.exp(-bit * m)) for weight, bit, m in zip(trust, word, margins))
+        for trust, word in zip(model.trust, model.code)
+    ]
+    odds = [math.exp(-2 * loss) for loss in losses]
+    return [one / sum(odds) for one in odds]
+
+
+@pytest.mark.parametrize("chars_at_once", [1, 2, 7, 1 << 16])
+def test_probabilities_equal_a_plain_loop_in_stretches_of_any_length(
+    model, monkeypatch, chars_at_once
+):
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", chars_at_once)
+    texts = ["", "e", "  Abc,,,   12 efgh!  ", prose(9, 1, alphabet="efgh"), "漢ж ÄÖ"]
+    expected = [by_brute_force(model, text) for text in texts]
+    np.testing.assert_allclose(model.probabilities(texts_of(texts)), expected, atol=1e-5)
+
+
+def test_a_very_long_text_is_scored_in_little_memory(model):
+    code = output_code(100, np.random.default_rng(0))
+    weights = np.tile(code[42].astype(np.float32), (len(model.weights), 1))
+    many = replace(model, code=code, trust=np.ones(code.shape) / code.shape[1], weights=weights)
+    texts = texts_of(["word " * 2_000_000])
+    tracemalloc.start()
+    winner, peak = many.probabilities(texts).argmax(), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert winner == 42 and peak < 50 << 20
+
+
+def test_one_long_text_cannot_swell_the_sample(spark):
+    docs = documents(spark, [(1, prose(50_000, 1, alphabet="é漢"), "a")], LABELLED)
+    sample = language._sample(docs, "text", "lang", 2000, 5, 0)
+    assert 0 < sum(len(text.encode()) for text in sample["text"].to_pylist()) < 4000
+
+
+def test_held_out_labels_change_no_verdict(spark, sample_dir, folder):
+    swapped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'other', lang)")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs.withColumn("lang", swapped).write.parquet(f"{folder}/documents.parquet")
+    before, after = (tuples(queries.document_languages(spark, at)) for at in (sample_dir, folder))
+    assert [row[:3] for row in before] == [row[:3] for row in after]
+    assert [row[3] for row in before] == pytest.approx([row[3] for row in after], abs=1e-12)
+
+
 def test_odd_and_foreign_texts_have_defined_verdicts(spark, model):
     rows = [*odd_documents(), (20, "12 + 3 😀"), (21, "αβγδ"), (22, prose(30, 1, alphabet="abcd"))]
     docs = with_clashing_columns(documents(spark, rows))
