@@ -7,11 +7,12 @@ q-Gram Filters for Finding All ε-Matches"). A window slides along each band tha
 and is aligned wherever it reaches the same bound for shorter grams. Neither filter loses a match.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import lru_cache, reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,20 @@ from staygrade.llm.batches import arrow_schema, bounds_of, in_chunks, ranges, to
 from staygrade.llm.frames import filter_by_keys, id_and_text, packed_row, unpack_row
 from staygrade.llm.text import GAP, fold, folding_table
 from staygrade.operators.joins import spread
+from staygrade.operators.projections import union_all
 from staygrade.sources.scratch import materialize
 
-_PASSAGES = "item_id long, passage_no int, codes binary"
+log = logging.getLogger(__name__)
+
+_PASSAGES = "item_id long, passage_no int, q int, folded string"
 _MATCHES = (
     "doc_id long, text_hash long, item_id long, passage_no int, excerpt_chars long, edits long,"
     " start long, end long"
 )
 # A task works on at most about so many shared q-grams, bands and windows at a time.
 _HITS_AT_ONCE, _BANDS_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 21, 1 << 10, 1 << 11
+# A task keeps the indexes of so many blocks. With more, it builds each anew for so many chunks.
+_KEPT_INDEXES, _CHUNKS_PER_INDEX = 2, 8
 
 
 @dataclass(frozen=True)
@@ -41,9 +47,8 @@ class Matching:
 
     Case is ignored, and any run of characters other than letters, marks and digits is one space.
     Every excerpt of at least ``excerpt_chars`` counts, wherever in the item it starts; a shorter
-    item counts as a whole. An excerpt may differ by ``error_rate`` edits per character, or as many
-    as still leave it one shared q-gram. Items under ``min_chars`` are too short to be told from
-    chance, and match nothing.
+    item counts as a whole. An excerpt may differ by ``error_rate`` edits per character. Items
+    under ``min_chars`` are too short to be told from chance; ``unsearched_items`` lists them.
     """
 
     q: int = 8
@@ -52,8 +57,8 @@ class Matching:
     min_chars: int = 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.excerpt_chars and self.error_rate >= 0):
-            raise ValueError("need 1 <= q <= min_chars <= excerpt_chars and error_rate >= 0")
+        if not (1 <= self.q <= self.min_chars <= self.excerpt_chars and 0 <= self.error_rate < 1):
+            raise ValueError("need 1 <= q <= min_chars <= excerpt_chars and 0 <= error_rate < 1")
 
     @property
     def window_chars(self) -> int:
@@ -61,7 +66,17 @@ class Matching:
         return 2 * self.excerpt_chars - 1
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum((lengths * self.error_rate + 1e-9).astype(int), lengths // self.q - 1)
+        return (lengths * self.error_rate + 1e-9).astype(int)
+
+    def gram_length(self, passage_chars: int) -> int:
+        """``q``, unless the edits allowed in some excerpt of a passage could spoil all its q-grams.
+
+        Such passages share one shorter length, which suits any excerpt.
+        """
+        lengths = np.arange(self.min_chars, self.window_chars + 1)
+        fitting = lengths // (self.budgets(lengths) + 1)
+        own = (min(passage_chars, self.excerpt_chars) <= lengths) & (lengths <= passage_chars)
+        return self.q if fitting[own].min() >= self.q else int(fitting.min())
 
 
 def find_benchmark_passages(
@@ -70,6 +85,7 @@ def find_benchmark_passages(
     matching: Matching = Matching(),
     *,
     block_passages: int = 5_000,
+    pass_bytes: int = 128 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -80,31 +96,42 @@ def find_benchmark_passages(
     passage_no, excerpt_chars, edits`` and the span ``start, end`` in code points of the document;
     ``text_hash`` tells apart rows with a null or repeated id. Null and empty texts match nothing.
 
-    Documents are not shuffled. The benchmark comes to them in blocks of about ``block_passages``,
-    with one pass over the documents for each block.
+    A long text is searched whole, further columns are ignored, and if either table is empty so is
+    the result. Items that are too short to be searched are counted in a logged warning.
+
+    Documents are not shuffled, and are read and folded once for all of the benchmark. Its folded
+    text is broadcast, and tasks index it in blocks of ``block_passages``, one after the other. Only
+    a benchmark of more than ``pass_bytes``, some 400,000 usual items, takes further passes.
     """
     folding = folding_table("LMN")
-    passages = materialize(_passages(benchmark, matching, folding))
-    blocks = max(1, math.ceil(passages.count() / block_passages))
+    pieces = materialize(_passages(benchmark, matching, folding))
+    # Besides its text, a passage takes about 20 bytes.
+    sizes = F.count_if(F.col("q").isNull()), F.sum(F.octet_length("folded") + 20)
+    n_short, n_bytes = pieces.agg(*sizes).first()
+    if n_short:
+        log.warning("%d benchmark items are too short to search; see unsearched_items", n_short)
+    passages, passes = pieces.where("q IS NOT NULL"), math.ceil((n_bytes or 1) / pass_bytes)
     texts = spread(docs.select(*id_and_text(id_col, text_col)))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
-    def search(block: int) -> DataFrame:
-        own = passages.where(F.pmod(F.xxhash64(*passages.columns), blocks) == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast((own, folding))
+    def search(number: int) -> DataFrame:
+        own = passages.where(F.pmod(F.xxhash64(*passages.columns), passes) == number).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast((own.sort_by("q"), folding))
 
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _PassageIndex(*shared.value, matching)
-            return (index.search(chunk) for chunk in in_chunks(batches))
+            return _search_blocks(in_chunks(batches), *shared.value, matching, block_passages)
 
         found = materialize(texts.mapInArrow(matches, _MATCHES))
         shared.destroy()
         return found
 
-    found = search(0)
-    for block in range(1, blocks):
-        found = found.union(search(block))
-    return found
+    return union_all(map(search, range(passes)))
+
+
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``item_id`` and ``folded`` text of the items that are too short to match anything."""
+    pieces = _passages(benchmark, matching, folding_table("LMN"))
+    return pieces.where("q IS NULL").select("item_id", "folded")
 
 
 def flag_contaminated(
@@ -155,6 +182,7 @@ def _row_key() -> Column:
 
 
 def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) -> DataFrame:
+    """Rows of ``_PASSAGES``. An item that is too short has one, with a null ``q``."""
     schema = arrow_schema(_PASSAGES)
     overlap, stride = matching.window_chars, 2 * matching.window_chars
 
@@ -162,27 +190,63 @@ def _passages(benchmark: DataFrame, matching: Matching, folding: np.ndarray) ->
         for chunk in in_chunks(batches):
             folded = fold(chunk["text"], folding, 1)
             for item_id, (low, high) in zip(chunk["doc_id"].to_pylist(), pairwise(folded.bounds)):
-                codes = folded.codes[low + 1 : high - 2]
-                if len(codes) >= matching.min_chars:
-                    for at, start in enumerate(range(0, max(len(codes) - overlap, 1), stride)):
-                        yield item_id, at, codes[start : start + stride + overlap].tobytes()
+                item = folded.codes[low + 1 : high - 2].tobytes().decode("utf-32-le")
+                if len(item) < matching.min_chars:
+                    yield item_id, None, None, item
+                    continue
+                for at, start in enumerate(range(0, max(len(item) - overlap, 1), stride)):
+                    passage = item[start : start + stride + overlap]
+                    yield item_id, at, matching.gram_length(len(passage)), passage
 
     items = benchmark.select(*id_and_text("item_id", "text")).distinct()
     return items.mapInArrow(lambda batches: to_batches(cut(batches), schema), _PASSAGES)
 
 
+def _search_blocks(
+    chunks: Iterator[pa.RecordBatch],
+    passages: pa.Table,
+    folding: np.ndarray,
+    matching: Matching,
+    block_passages: int,
+) -> Iterator[pa.RecordBatch]:
+    """Search chunks of documents for passages that are sorted by ``q``, a block at a time."""
+    edges = bounds_of(np.unique(passages["q"], return_counts=True)[1]).tolist()
+    blocks = [
+        passages[first : min(first + block_passages, end)]
+        for start, end in pairwise(edges)
+        for first in range(start, end, block_passages)
+    ]
+    index_of = lru_cache(_KEPT_INDEXES)(lambda block: _PassageIndex(blocks[block], matching))
+    folded = (_FoldedChunk(chunk, folding, matching) for chunk in chunks)
+    for held in batched(folded, 1 if len(blocks) <= _KEPT_INDEXES else _CHUNKS_PER_INDEX):
+        for block in range(len(blocks)):
+            yield from map(index_of(block).search, held)
+
+
+class _FoldedChunk:
+    """Documents as one folded ``text``, with room between and around them for any alignment."""
+
+    def __init__(self, rows: pa.RecordBatch, folding: np.ndarray, matching: Matching) -> None:
+        step = int(matching.budgets(np.array(matching.window_chars))) + 1
+        self.rows, self.gap = rows, 3 * step + matching.q
+        self.margin = 3 * matching.window_chars + 2 * step
+        codes, bounds, self.origins, self.text_starts = fold(rows["text"], folding, self.gap)
+        self.text = np.pad(codes, self.margin, constant_values=GAP)
+        self.bounds = bounds + self.margin
+
+
 class _PassageIndex:
     """The q-grams of some passages in a hash table. A collision can only add a band to verify.
 
     Matches are the columns of an array whose rows are passage, edits, length, start and end.
     """
 
-    def __init__(self, passages: pa.Table, folding: np.ndarray, matching: Matching) -> None:
+    def __init__(self, passages: pa.Table, matching: Matching) -> None:
         # Bands are padded to the longest passage of their group, so like lengths belong together.
-        self.passages = passages.take(pc.sort_indices(pc.binary_length(passages["codes"])))
-        self.folding, self.matching, self.q = folding, matching, matching.q
-        parts = self.passages["codes"].to_pylist()
-        self.lengths = np.array([len(part) // 4 for part in parts], np.int64)
+        self.passages = passages.take(pc.sort_indices(pc.utf8_length(passages["folded"])))
+        self.matching, self.q = matching, passages["q"][0].as_py()
+        parts = self.passages["folded"].to_pylist()
+        self.lengths = np.array([len(part) for part in parts], np.int64)
         self.starts = bounds_of(self.lengths)[:-1]
         self.longest = int(self.lengths.max(initial=0))
         self.least_chars = np.minimum(self.lengths, matching.excerpt_chars)
@@ -192,8 +256,8 @@ class _PassageIndex:
         # Bands are two steps wide and start at every step, so any alignment lies within one.
         self.step = int(self.budgets.max(initial=0)) + 1
         self.width = 2 * self.step
-        self.margin = self.longest + self.width
-        self.codes = np.pad(np.frombuffer(b"".join(parts), np.uint32), (0, self.margin))
+        codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        self.codes = np.pad(codes, (0, self.longest + self.width))
         self.low_bytes = self.codes.astype(np.uint8)
 
         grams = self.lengths - self.q + 1
@@ -207,31 +271,28 @@ class _PassageIndex:
         self.filled = self.first_gram[1:] > 0
         np.cumsum(self.first_gram, out=self.first_gram)
 
-    def search(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    def search(self, chunk: _FoldedChunk) -> pa.RecordBatch:
         """Rows of ``_MATCHES`` for a chunk of documents."""
-        gap = 3 * self.step + self.q
-        folded = fold(chunk["text"], self.folding, gap)
-        text = np.pad(folded.codes, self.margin, constant_values=GAP)
-        bounds = folded.bounds + self.margin
+        text, bounds = chunk.text, chunk.bounds
         found = [self._closest(matches, bounds) for matches in self._matches(text, bounds)]
         found = self._closest(np.hstack([np.empty((5, 0), np.int64), *found]), bounds)
         passage, edits, length, start, end = found
 
         row = self._rows(start, bounds)
         # An alignment may hang over the ends of its text, into the spaces and gaps around it.
-        inside = bounds[row] + 1, bounds[row + 1] - gap - 2
-        first, last = folded.origins[np.clip([start, end - 1], *inside) - self.margin]
+        inside = bounds[row] + 1, bounds[row + 1] - chunk.gap - 2
+        first, last = chunk.origins[np.clip([start, end - 1], *inside) - chunk.margin]
         matched = self.passages.take(passage)
         return pa.record_batch(
             {
-                "doc_id": chunk["doc_id"].take(row),
-                "text_hash": chunk["text_hash"].take(row),
+                "doc_id": chunk.rows["doc_id"].take(row),
+                "text_hash": chunk.rows["text_hash"].take(row),
                 "item_id": matched["item_id"].combine_chunks(),
                 "passage_no": matched["passage_no"].combine_chunks(),
                 "excerpt_chars": length,
                 "edits": edits,
-                "start": first - folded.text_starts[row],
-                "end": last + 1 - folded.text_starts[row],
+                "start": first - chunk.text_starts[row],
+                "end": last + 1 - chunk.text_starts[row],
             }
         )
 
@@ -258,7 +319,7 @@ class _PassageIndex:
     def _matches(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Groups of matches, among them the closest of each text and passage."""
         slots, low_bytes = self._slots(text[bounds[0] : bounds[-1]]), text.astype(np.uint8)
-        for bands in self._bands(slots, self.margin):
+        for bands in self._bands(slots, int(bounds[0])):
             for passage, diagonal in _in_groups(bands, _BANDS_AT_ONCE):
                 band, offset = self._windows(low_bytes, passage, diagonal)
                 left = np.unique(band)

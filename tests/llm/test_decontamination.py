@@ -1,15 +1,19 @@
 import random
 import re
+import sys
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from staygrade.llm import queries
+from staygrade.llm import decontamination, queries
 from staygrade.llm.decontamination import (
     Matching,
     drop_contaminated,
     find_benchmark_passages,
     flag_contaminated,
+    unsearched_items,
 )
 from tests.llm.support import (
     documents,
@@ -46,7 +50,7 @@ def closest_excerpt(item, text, matching=Matching()):
         reached, replaced = costs + 1, costs[:, :-1] + differs[length - 1 :][: len(costs)]
         reached[:, 1:] = np.minimum(reached[:, 1:], replaced)
         costs = np.minimum.accumulate(reached - across, axis=1) + across
-        if length >= least and costs.min() <= matching.budgets(np.array(length)):
+        if length >= least and costs.min() <= length * Fraction(str(matching.error_rate)):
             found.append((int(costs.min()), length))
     return min(found, key=lambda match: (match[0], -match[1]), default=None)
 
@@ -155,6 +159,35 @@ def test_a_text_that_shares_every_q_gram_is_searched_in_parts(spark):
     assert tuples(found, "doc_id", "edits", "start") == [(2, 0, 79_940)]
 
 
+def test_many_blocks_share_one_pass_over_the_texts(spark, monkeypatch):
+    items = [(n, prose(5 + 9 * n, n)) for n in range(12)]
+    rows = [(n, f"{prose(30, 100 + n)} {items[n % 12][1] if n % 3 else ''}") for n in range(40)]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    expected = tuples(find_benchmark_passages(docs, benchmark))
+    folded_rows, chunk_class = spark.sparkContext.accumulator(0), decontamination._FoldedChunk
+
+    def counting(chunk, *others):
+        folded_rows.add(len(chunk))
+        return chunk_class(chunk, *others)
+
+    monkeypatch.setattr(decontamination, "_FoldedChunk", counting)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    assert tuples(find_benchmark_passages(docs, benchmark, block_passages=2)) == expected
+    assert folded_rows.value == len(rows) and len({row[0] for row in expected}) == 26
+    assert tuples(find_benchmark_passages(docs, benchmark, pass_bytes=3000)) == expected
+    assert folded_rows.value == 3 * len(rows)
+
+
+def test_short_items_get_their_whole_budget_and_the_shortest_are_reported(spark, caplog):
+    items = [(1, "abcdefghijklmnopqrst"), (2, "Yes, it is!"), (3, None)]
+    # Corrupted for the test, so that no eight characters in a row are left.
+    rows = [(1, "abcdef_hijklm_opqrst"), (2, "abcd_fghi_klmn_pqrst"), (3, "Yes, it is!")]
+    benchmark = documents(spark, items, ITEMS)
+    found = find_benchmark_passages(documents(spark, rows), benchmark)
+    assert tuples(found, "doc_id", "edits") == [(1, 2)] and "2 benchmark items" in caplog.text
+    assert tuples(unsearched_items(benchmark)) == [(2, "yes it is"), (3, "")]
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     docs, benchmark = documents(spark, rows), documents(spark, rows, ITEMS)
