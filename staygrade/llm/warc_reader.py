@@ -28,6 +28,7 @@ from staygrade.llm.warc_records import (
     read_record,
     skip_record,
 )
+from staygrade.sources import filesystem
 from staygrade.sources.scratch import materialize
 
 _CANDIDATES = "path string, offset long, successor long, target long"
@@ -51,7 +52,10 @@ def read_archives(archives: DataFrame, *, range_bytes: int = 16 << 20) -> DataFr
     """
     files = archives.select("path", "length").dropna().where("length > 0").distinct()
     ranges = F.ceil(F.col("length") / range_bytes)
-    total, most = files.agg(F.sum(ranges), F.max(ranges)).first()
+    # Only the names of folders are gathered, as in any listing of files by Spark.
+    folders = F.collect_set(F.regexp_extract("path", "(?s)(.*/)", 1))
+    total, most, folders = files.agg(F.sum(ranges), F.max(ranges), folders).first()
+    places = {folder: filesystem.resolved(files.sparkSession, folder or ".") for folder in folders}
     # These rows are tiny for the work that they stand for, so the number of tasks is set by hand.
     tasks = min(total or 1, shuffle_partitions(files))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
@@ -63,7 +67,8 @@ def read_archives(archives: DataFrame, *, range_bytes: int = 16 << 20) -> DataFr
             for row in (row for batch in batches for row in batch.to_pylist()):
                 path, size, start = row["path"], row["length"], row["offset"]
                 end = min((start // range_bytes + 1) * range_bytes, size)
-                system, name = locate(path)
+                name = path.rpartition("/")[2]
+                system, name = locate(f"{places[path.removesuffix(name)]}/{name}")
                 with io.BufferedReader(system.open_input_file(name), CHUNK_BYTES) as file:
                     for result in work(file, size, path.endswith(".gz"), start, end):
                         yield path, *result

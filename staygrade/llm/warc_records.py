@@ -24,7 +24,7 @@ class BrokenRecord(ValueError):
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and name through which a task reaches a path as Spark writes it."""
+    """The file system and name through which a task reaches a ``filesystem.resolved`` path."""
     if path.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -16,7 +16,7 @@ from staygrade.functions.columns import column
 from staygrade.llm.batches import arrow_schema, text_chunks, to_batches
 from staygrade.llm.frames import with_group_totals
 from staygrade.llm.warc_records import format_record, locate, payload_digest
-from staygrade.sources.filesystem import child_names
+from staygrade.sources import filesystem
 from staygrade.sources.scratch import materialize
 
 # Fields beyond the standard's, which other readers ignore.
@@ -48,13 +48,18 @@ def write_archives(
     ``response`` and the others ``revisit`` it. Payloads are compared by SHA-256. A null payload is
     empty and a null URL is ``about:blank``; spaces and control characters in a URL are escaped. A
     null id ranks lowest, and repeated rows give repeated records. All are dated ``captured_at``.
+    A long payload is written whole, further columns are ignored, and an empty table gives no file.
 
     A task starts a new file after ``archive_bytes``. It writes under a hidden name and then
-    renames, so a retry replaces its own files and no reader sees half of one. Executors reach the
-    folder through ``pyarrow.fs``: it may be on a shared mount, HDFS or an object store.
+    renames, so a retry replaces its own files and no reader sees half of one. Hadoop resolves the
+    folder, also through a mount table, and tasks write with ``pyarrow.fs`` to where it lies: a
+    shared disk, HDFS or an object store.
     """
-    if child_names(pages.sparkSession, folder):
+    spark = pages.sparkSession
+    if filesystem.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    filesystem.make_folder(spark, folder)
+    place = filesystem.resolved(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = arrow_schema(_ARCHIVES)
 
@@ -66,7 +71,8 @@ def write_archives(
             for page in batch[rows].to_pylist()
         )
         suffix = ".warc.gz" if compressed else ".warc"
-        return to_batches(_write_files(records, folder, suffix, archive_bytes), schema)
+        files = _write_files(records, place, suffix, archive_bytes)
+        return to_batches(((f"{folder}/{name}", *sizes) for name, *sizes in files), schema)
 
     rows = pages.select(
         column(id_col).cast("long").alias("page_id"),
@@ -119,7 +125,6 @@ def _write_files(
     for number, first in enumerate(records):
         name = f"part-{task.partitionId():05d}-{number:03d}{suffix}"
         draft = f"{root}/.{name}.{task.taskAttemptId()}"
-        system.create_dir(root)
         length = written = 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
             for record in chain([first], records):
@@ -127,4 +132,4 @@ def _write_files(
                 if length >= archive_bytes:
                     break
         system.move(draft, f"{root}/{name}")
-        yield f"{folder}/{name}", length, written
+        yield name, length, written

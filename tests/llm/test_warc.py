@@ -108,7 +108,10 @@ def test_an_empty_table(spark, folder):
     assert read_archives(write_archives(documents(spark, [], PAGES), folder)).collect() == []
 
 
-def test_the_query_reports_every_page(spark, sample_dir, folder):
+def test_the_query_reports_every_page_behind_a_mount_table(
+    spark, sample_dir, folder, mounted, setting
+):
+    setting("spark.checkpoint.dir", mounted)
     pages = [tuple(page.values()) for page in stored_rows(sample_dir, "pages")]
     pages += [(-1, None, pages[0][2]), (-2, None, None), (-3, None, "")]
     documents(spark, pages, PAGES).write.parquet(f"{folder}/pages.parquet")
