@@ -4,4 +4,7 @@ Operators take a DataFrame with an integer id and a text, named ``doc_id`` and `
 ``id_col`` and ``text_col`` say otherwise. Some return the input's rows with columns added; an input
 column with the name of an added one is replaced. The others return a table of their own and ignore
 further columns. An empty input always gives an empty result with the usual columns.
+
+The operators on embeddings, which mine hard negatives and whiten vectors, take ``vec_id``,
+``embedding`` and ``label`` in the same way.
 """

@@ -32,7 +32,8 @@ def find_copies(
     is done again with another digest.
 
     A null text equals the empty one, and a null id ranks lowest. Repeated rows each count in
-    ``group_size`` and get the same answer; ``drop_copies`` keeps one of them.
+    ``group_size`` and get the same answer; ``drop_copies`` keeps one of them. Long texts are
+    compared whole, further columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(*id_and_text(id_col, text_col))
     for attempt in count():

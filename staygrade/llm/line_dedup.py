@@ -26,7 +26,9 @@ def drop_repeated_lines(
 
     Every row is returned. A null or empty text is one empty line and stays as it is; a text that
     loses all lines becomes empty. Rows with the same id count as one document, and so do all rows
-    with a null id, which ranks lowest. Texts are shuffled once, lines only as hashes.
+    with a null id, which ranks lowest. Long texts and lines are read whole. An empty table stays
+    empty, and columns named like the added ones are replaced. Texts are shuffled once, lines only
+    as hashes.
     """
     lines = materialize(_line_hashes(docs.select(*id_and_text(id_col, text_col)), min_chars))
     counted = with_group_totals(

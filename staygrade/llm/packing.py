@@ -87,7 +87,8 @@ def pack_documents(
     Documents are hashed into lanes of about ``lane_docs``, and each lane is packed online, in the
     order of ids. So the result does not depend on files, partitions or retries. Sequence ids are
     unique but not consecutive. A null or empty text is just ``end_id``; rows with a null or
-    repeated id are packed like any other.
+    repeated id are packed like any other. Further columns are ignored, and an empty table gives no
+    pieces.
     """
     if min(window, min_gap, lane_docs) < 1:
         raise ValueError("window, min_gap and lane_docs must be positive")

@@ -90,7 +90,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, from each whole text alone.
 
-    A null text scores like the empty one, and equal texts score alike.
+    A null text scores like the empty one, and equal texts score alike. A long text is measured
+    whole. An empty table stays empty, and a column named ``score`` is replaced.
     """
 
     @F.arrow_udf("double")

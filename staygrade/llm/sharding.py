@@ -78,8 +78,10 @@ def assign_shards(
     shard with room. So rows with equal keys stay together unless a shard fills up at their
     position.
 
-    A null key hashes like any other value, and repeated rows each take a slot. The input is read up
-    to three times and must give the same rows each time; its rows are shuffled once.
+    A null key hashes like any other value, and repeated rows each take a slot. A key of any
+    length is hashed whole. An empty table stays empty, and columns named like the added ones are
+    replaced. The input is read up to three times and must give the same rows each time; its rows
+    are shuffled once.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")

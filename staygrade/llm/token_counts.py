@@ -64,8 +64,9 @@ def count_section_tokens(
 
     Sections end where the text does, and a null or negative length is 0. Text after the last
     section, and a document without sections, get one with a null name. A null or empty text has no
-    tokens. Every row is counted by itself, also one with a null or repeated id. Nothing is grouped
-    or joined across rows, so a large input is not shuffled.
+    tokens. Every row is counted by itself, also one with a null or repeated id. A long text is
+    encoded whole, further columns are ignored, and an empty table gives an empty result. Nothing is
+    grouped or joined across rows, so a large input is not shuffled.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")

@@ -40,6 +40,42 @@ def test_every_placement_has_the_least_sum_of_squares():
         assert squares(fills) == least
 
 
+def test_a_lane_with_its_gap_fill_equals_a_plain_version(spark):
+    window, min_gap, draw = 32, 3, random.Random(1)
+    texts = [prose(draw.choice([2, 5, 6, 7, 25]), n) for n in range(60)]
+    fills, held, expected = [], [], []
+
+    def put(doc_id, start, length, fill=None):
+        def squares_after(level):
+            counts = Counter(fills) + Counter([level + length]) - Counter([level])
+            return sum(count**2 for at, count in counts.items() if at < window), -level
+
+        if fill is None:
+            fill = min((one for one in [0, *fills] if one + length <= window), key=squares_after)
+        fills[:] = (Counter(fills) + Counter([fill + length]) - Counter([fill])).elements()
+        expected.append((doc_id, start, length, fill))
+
+    for doc_id, size in enumerate(map(len, ids_of(texts))):
+        for start in range(0, size, window):
+            if start + window <= size != window and len(held) < window:
+                held.append((doc_id, start, start + window))
+            else:
+                put(doc_id, start, min(window, size - start))
+    n_placed = len(expected)
+    for doc_id, start, end in held:
+        while start < end:
+            tops_up = window - min(fills) >= min_gap
+            length = min(end - start, window - min(fills) if tops_up else window)
+            put(doc_id, start, length, min(fills) if tops_up else None)
+            start += length
+
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_documents(docs, queries.tokenizer_path(), window=window, min_gap=min_gap)
+    found = pieces.select("doc_id", "start", "length", "offset").collect()
+    assert sorted(found) == sorted(expected)
+    assert len(expected) > n_placed + len(held)
+
+
 def test_odd_rows_keep_every_id_once_whatever_the_layout(spark):
     rows = [*odd_documents(), *((100 + n, prose(n % 40, n)) for n in range(200))]
     first, second = (

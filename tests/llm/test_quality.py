@@ -1,7 +1,9 @@
+import math
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staygrade.llm import queries
 from staygrade.llm.additive_model import fit_additive_model
@@ -12,6 +14,7 @@ from staygrade.llm.quality import (
     term_effects,
     text_features,
 )
+from staygrade.sources.tables import read_table
 from tests.llm.support import documents, odd_documents, prose, texts_of, with_clashing_columns
 from tests.support import stored_rows
 
@@ -48,6 +51,28 @@ def test_only_a_pair_term_can_learn_an_interaction():
     assert [term for term in paired.tables if len(term) == 2] == [(1, 3)]
 
 
+def test_probabilities_equal_a_plain_sum_of_table_entries():
+    features = np.random.default_rng(2).integers(0, 400, (600, 3)) / 4
+    model = fit_additive_model(features, 1.0 * (features[:, 0] > features[:, 2]), pairs=2)
+    for row, found in zip(features[:100], model.probabilities(features[:100])):
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(row, model.edges)]
+        coarse = [at * 16 // (len(edges) + 1) for at, edges in zip(bins, model.edges)]
+        odds = model.intercept + sum(
+            table[bins[term[0]]] if len(term) == 1 else table[coarse[term[0]], coarse[term[1]]]
+            for term, table in model.tables.items()
+        )
+        assert found == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, folder):
+    flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{folder}/labels.parquet")
+    before, after = (queries.quality_scores(spark, at).collect() for at in (sample_dir, folder))
+    assert sorted(before) == sorted(after)
+
+
 def test_a_bent_shape_is_learned_with_calibrated_probabilities():
     random = np.random.default_rng(1)
     features = random.uniform(-3, 3, (8000, 2))

@@ -4,6 +4,7 @@ from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from staygrade.llm import queries
 from staygrade.llm.sharding import Ring, assign_shards, write_shards
@@ -77,6 +78,28 @@ def test_empty_input_and_bad_rings(spark):
         Ring(0)
 
 
+def test_the_query_equals_a_walk_around_the_ring_row_by_row(spark, sample_dir):
+    docs, ring = stored_rows(sample_dir, "documents"), Ring(16)
+    nodes, room, loads = ring.nodes(), ring.capacities(len(docs), 0), [0] * 16
+    waiting, expected = [], []
+    for doc in docs:
+        # Spark hashes its arguments in turn, starting from 42, and gives a signed number.
+        unsigned = xxh64_intdigest(doc["text"].encode(), xxh64_intdigest(bytes(4), 42))
+        position, signed = unsigned % ring.positions, (unsigned + 2**63) % 2**64 - 2**63
+        way = sorted(((place - position) % ring.positions, shard) for place, shard in nodes)
+        waiting.append((way[0][0], position, signed, doc["doc_id"], [shard for _, shard in way]))
+    while waiting:
+        walking, waiting = sorted(waiting), []
+        for *order, (shard, *onward) in walking:
+            if loads[shard] < room[shard]:
+                expected.append((order[-1], shard, loads[shard]))
+                loads[shard] += 1
+            else:
+                waiting.append((*order, onward))
+    found = queries.balanced_shards(spark, sample_dir)
+    assert tuples(found, "doc_id", "shard", "slot") == ordered(expected)
+
+
 def test_the_query_describes_every_document(spark, sample_dir):
     rows = queries.balanced_shards(spark, sample_dir).collect()
     assert_even_and_gapless(rows, 16)

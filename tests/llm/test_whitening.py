@@ -44,7 +44,8 @@ def test_spectra_of_uneven_parts_merge_to_that_of_all_rows():
     scatter = np.cov(rows.T, bias=True) * len(rows)
     assert merged.n == len(rows)
     np.testing.assert_allclose(merged.mean, rows.mean(axis=0), rtol=1e-14)
-    np.testing.assert_allclose(merged.vectors * merged.values @ merged.vectors.T, scatter, atol=1e-4)
+    rebuilt = merged.vectors * merged.values @ merged.vectors.T
+    np.testing.assert_allclose(rebuilt, scatter, atol=1e-4)
 
 
 @pytest.mark.parametrize("partitions, fan_in", [(1, 16), (7, 2)])
