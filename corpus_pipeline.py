@@ -27,7 +27,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents whose text is null, has no letter or is in no clear one of the languages.
 
     The languages are learned from ``lang``. A row without that label is judged like any other; if
-    no row has one, every text with a letter stays.
+    no row has one, every text with a letter stays. A long text is judged whole, an empty table
+    stays empty, and other columns are unchanged whatever their names.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
@@ -36,6 +37,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove long lines that five or more documents share, except from the last of those.
 
     Every row stays, even if its text is null or becomes empty. ``n_chars`` follows the new text.
+    A long text is read whole, an empty table stays empty, and other columns are unchanged.
     """
     cleaned = drop_repeated_lines(docs, with_counts=False)
     if "n_chars" not in docs.columns:
@@ -46,20 +48,26 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles at a similarity of 0.8.
 
-    Rows without words or without an id stay, and rows with the same id stay or go together.
+    Rows without words or without an id stay, and rows with the same id stay or go together. A long
+    text is compared whole, an empty table stays empty, and other columns are unchanged.
     """
     return drop_near_copies(docs, Similarity(5, 0.8))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an excerpt of ``benchmark``. Null and empty texts stay."""
+    """Drop every row whose text holds an excerpt of ``benchmark``. Null and empty texts stay.
+
+    A long text is searched whole, an empty table stays empty, and other columns are unchanged.
+    Items too short to be searched are counted in a logged warning.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, with their ids and places in sequences of 1,024 tokens.
 
-    A null or empty text is one end-of-document id.
+    A null or empty text is one end-of-document id, and a long one is cut into as many pieces as it
+    needs. Repeated rows are each packed, other columns are ignored, and no rows give no pieces.
     """
     return pack_documents(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("ids"))
 
