@@ -43,8 +43,8 @@ class BoostedModel:
 
     def at_best_round(self) -> Self:
         """The model without the trees that were built while waiting for an improvement."""
-        end = self.best_iteration + 1
-        kept = {name: getattr(self, name)[:end] for name in ("tree_sizes", "train_rmse", "val_rmse")}
+        end, by_round = self.best_iteration + 1, ("tree_sizes", "train_rmse", "val_rmse")
+        kept = {name: getattr(self, name)[:end] for name in by_round}
         return replace(self, **kept, nodes=self.nodes.where(F.col("round_no") < end))
 
     def parts(self) -> Iterator[tuple[int, list[Tree]]]:

@@ -4,7 +4,7 @@ Repeats and ids are settled on each row's digest and origin alone. The rows them
 their free text, are shuffled once to meet their ids, and stored.
 Everything that is learned comes from column-pruned passes over that copy. Filling, encoding and
 splitting are then one projection of it, without a further shuffle. The rows that each stage leaves
-are observed while those two tables are written, which counts each row once even if tasks are retried.
+are observed while those two tables are written, which counts each once even if tasks are retried.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -121,7 +121,12 @@ def build_features(
 
 
 def _cleaning_shapes(
-    raw: DataFrame, origin: Sequence[str], options: Options, n_raw: int, n_distinct: int, n_kept: int
+    raw: DataFrame,
+    origin: Sequence[str],
+    options: Options,
+    n_raw: int,
+    n_distinct: int,
+    n_kept: int,
 ) -> list[Shape]:
     # The id stands in for the columns that order the rows; bathrooms_text goes once it is used.
     width = len(raw.columns) - len(origin) + 1
@@ -201,8 +206,9 @@ def _publish(
             write_plain_datasets(new, version, table, prepared.headings)
         else:
             write_datasets(new, version, table, prepared.features, file_format)
-        new.details["shapes"] = prepared.shapes + _dataset_shapes(len(prepared.features), **sizes.get)
-    return replace(prepared, table=table, shapes=new.details["shapes"])
+        shapes = prepared.shapes + _dataset_shapes(len(prepared.features), **sizes.get)
+        new.details["shapes"] = shapes
+    return replace(prepared, table=table, shapes=shapes)
 
 
 def published_shapes(
@@ -225,9 +231,9 @@ def prepare_cities(
     """Prepare the cities' raw listings and publish them as a version.
 
     The edition holds the five datasets, the ``unreadable`` dates and amounts, and in its manifest
-    the learned vocabularies and date layouts, the stages' ``shapes``, the cities by ``source_no`` and
-    any further ``details``. The ``file_format`` is ``csv`` or ``parquet`` for folders of parts that
-    pair by id, or ``plain`` for single CSV files that pair by position.
+    the learned vocabularies and date layouts, the stages' ``shapes``, the cities by ``source_no``
+    and any further ``details``. The ``file_format`` is ``csv`` or ``parquet`` for folders of parts
+    that pair by id, or ``plain`` for single CSV files that pair by position.
     """
     path = version_path(output_dir, version)
     prepared = build_city_features(open_cities(spark, cities), options)

@@ -87,7 +87,8 @@ def in_background(spark: SparkSession, threads: int) -> Iterator[Callable[[Calla
     with ThreadPoolExecutor(threads) as pool:
 
         def start(action: Callable[[], Any]) -> Future:
-            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            inheriting = inheritable_thread_target(spark)(action)
+            futures.append(pool.submit(copy_context().run, inheriting))
             return futures[-1]
 
         yield start

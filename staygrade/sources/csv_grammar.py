@@ -111,7 +111,7 @@ def kind_of(empty: Column, broken: Column, record_no: Column) -> Column:
 
 
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Spark would copy a plain one into the filters and lambdas that use it."""
+    """Add a costly column. Spark would copy a plain one into each filter and lambda on it."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 

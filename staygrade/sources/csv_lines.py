@@ -74,7 +74,10 @@ def _surroundings(lines: DataFrame) -> DataFrame:
     )
     # Where the assumption that it closes later was wrong, a stretch leaves no record open.
     closes_later = F.col("closes_later")
-    corrected = {"opens": F.col("opens") & closes_later, "settles": F.col("settles") | ~closes_later}
+    corrected = {
+        "opens": F.col("opens") & closes_later,
+        "settles": F.col("settles") | ~closes_later,
+    }
     summaries = summaries.withColumn("closes_later", _next_verdict(_in_file(), F.lit(False)))
     return _quotes_so_far(summaries.withColumns(corrected), _in_file()).select(
         *_STRETCH,

@@ -106,7 +106,7 @@ def salvage_exports(
 
     The edition holds every table of ``Exports``, so each line of each file is accounted for. Files
     may have any name: rows give their ``file`` as a URI, and ``file_id`` and ``city`` are null
-    where that does not spell them. Without an ``output_dir``, a new one is made in the shared folder.
+    where that does not spell them. The ``output_dir`` defaults to a new shared folder.
     """
     filesystem.require_path(spark, folder)
     entries = csv_files.CsvFiles(spark, [folder]).typed(DATA_TYPES)

@@ -38,4 +38,5 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     run("ingest --landing {home}/exports --output-dir {home}/raw")
     assert read_loaded(spark, f"{tmp_path}/raw").count() == 35
     assert "|loaded|   35|" in run("salvage --exports {home}/exports --output-dir {home}/saved")
-    assert "rmse" in run("train-wide --city Town {file} --model-dir {home}/m --results-dir {home}/r")
+    folders = "--model-dir {home}/models --results-dir {home}/results"
+    assert "rmse" in run("train-wide --city Town {file} " + folders)
