@@ -64,6 +64,19 @@ def top_features(nodes: DataFrame, by: Sequence[str] = (), k: int = TOP_FEATURES
     return counts.select(*by, rank, "feature", "n_splits", total).where(F.col("rank") <= k)
 
 
+def tree_shapes(nodes: DataFrame) -> DataFrame:
+    """For each ``round_no``: ``n_leaves``, ``depth`` and the rows of the ``smallest_leaf``."""
+    return (
+        nodes.where("feature IS NULL")
+        .groupBy("round_no")
+        .agg(
+            F.count("*").alias("n_leaves"),
+            (F.max(F.length("path")) - 1).alias("depth"),
+            F.min("n_rows").alias("smallest_leaf"),
+        )
+    )
+
+
 def _paths(roots: np.ndarray, left: np.ndarray) -> pa.Array:
     level, paths = roots, pa.repeat("1", len(roots))
     nodes, spelled = [], []
