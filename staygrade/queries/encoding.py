@@ -10,6 +10,7 @@ from staygrade.functions.columns import keep_elements
 from staygrade.listings import LIST_COLUMNS, MIN_PROPERTY_ROWS, TOP_AMENITIES
 from staygrade.operators import vocabulary
 from staygrade.operators.encoders import Encoder, fit_multi_hot, fit_one_hot, fit_top_multi_hot
+from staygrade.operators.sparse_encoder import SparseMultiHot, set_indices
 from staygrade.operators.splits import split_train_test
 from staygrade.plans.cleaning import ROW_ORDER, parse_lists
 from staygrade.plans.featurizer import fit_encoder
@@ -23,6 +24,7 @@ from staygrade.queries.inputs import (
     each,
 )
 from staygrade.session import in_parallel, local_frame
+from staygrade.sources import editions
 from staygrade.sources.scratch import work_folder
 from staygrade.sources.tables import read_table
 
@@ -135,6 +137,30 @@ MULTI_HOT_TOP_AMENITIES_SQL = f"""
     FROM (SELECT *, {_TOP_LIST} AS top FROM {_PARSED})"""
 
 
+def multi_hot_all_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sparse vector of all amenities for each listing, published with the values that it numbers.
+
+    The result has the vector's size and its set ``indices``, as read back.
+    """
+    parsed = _parsed(spark, data_dir).select(*CITY_ROW, "amenities")
+    encoder = SparseMultiHot.fit(parsed, "amenities")
+    with editions.publish(spark, work_folder(spark, "amenities")) as edition:
+        encoder.add_to(edition)
+        edition.write("vectors", encoder.transform(parsed))
+    indices = set_indices(F.col("amenities")).alias("indices")
+    return edition.read("vectors").select(*CITY_ROW, F.lit(encoder.size).alias("size"), indices)
+
+
+MULTI_HOT_ALL_AMENITIES_SQL = f"""
+    WITH parsed AS {_PARSED},
+    held AS (SELECT DISTINCT id, unnest(amenities) AS amenity FROM parsed),
+    numbered AS (SELECT id, (dense_rank() OVER (ORDER BY amenity) - 1)::INTEGER AS place FROM held),
+    vectors AS (SELECT id, list(place ORDER BY place) AS indices FROM numbered GROUP BY id)
+    SELECT city, row_no, (SELECT count(DISTINCT amenity) FROM held)::INTEGER AS size,
+           coalesce(indices, []) AS indices
+    FROM parsed LEFT JOIN vectors USING (id)"""
+
+
 def collapse_rare_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property types before and after the rare ones are merged into one level."""
     raw = F.col("property_type").alias("raw_property_type")

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
-from staygrade.listings import RATING, SEED, TEST_SHARE, VALIDATION_SHARE, VERSION
+from staygrade.listings import (
+    LIST_COLUMNS,
+    RATING,
+    REVIEW_COLUMNS,
+    SEED,
+    TEST_SHARE,
+    VALIDATION_SHARE,
+    VERSION,
+)
 from staygrade.models.scaler import fit_scaler
 from staygrade.operators import splits
 from staygrade.operators.projections import (
@@ -19,7 +27,7 @@ from staygrade.operators.projections import (
 from staygrade.plans import preparation
 from staygrade.plans.cleaning import DAY_COLUMNS
 from staygrade.plans.featurizer import Options
-from staygrade.queries.inputs import PRESENT_SQL, cities, each
+from staygrade.queries.inputs import DISTINCT_ROWS_SQL, LIST_SQL, PRESENT_SQL, cities, each
 from staygrade.session import in_parallel, local_frame
 from staygrade.sources import editions
 from staygrade.sources.datasets import load_split, version_path, write_datasets
@@ -73,6 +81,39 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.stage_shapes(cities(spark, data_dir))
 
 
+STAGE_SHAPES_SQL = f"""
+    WITH firsts AS {DISTINCT_ROWS_SQL},
+    kept AS (FROM firsts WHERE {each("{} IS NOT NULL", REVIEW_COLUMNS, " AND ")}),
+    elements AS (SELECT {each(f"unnest({LIST_SQL}) AS {{}}", LIST_COLUMNS)} FROM kept),
+    kinds AS (SELECT if(count(*) >= 1000, property_type, 'Other') AS kind FROM kept
+              WHERE property_type IS NOT NULL GROUP BY property_type),
+    sizes AS (
+        SELECT count(*) AS n, (count(*) + 4) // 5 AS n_test, (31
+            + (SELECT count(DISTINCT host_verifications) + least(count(DISTINCT amenities), 50)
+               FROM elements)
+            + (SELECT greatest(count(DISTINCT kind) - 1, 0) FROM kinds)
+            + greatest(count(DISTINCT room_type) - 1, 0)
+            + greatest(count(DISTINCT city) - 1, 0))::INTEGER AS width
+        FROM kept)
+    SELECT 'loaded' AS stage, coalesce(sum(copies), 0)::BIGINT AS n_rows, 41 AS n_columns
+    FROM firsts
+    UNION ALL SELECT 'deduplicated', count(*), 41 FROM firsts
+    UNION ALL SELECT 'missing_handled', n, 40 FROM sizes
+    UNION ALL SELECT 'processed', n, width FROM sizes
+    UNION ALL SELECT 'train', n - n_test, width - 2 FROM sizes
+    UNION ALL SELECT 'test', n_test, width - 2 FROM sizes"""
+
+
+def observed_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a version, and return the shapes that this run itself observed on the way."""
+    output_dir = work_folder(spark, "features")
+    preparation.prepare_cities(spark, city_paths(data_dir), output_dir, file_format="parquet")
+    return preparation.published_shapes(spark, output_dir)
+
+
+OBSERVED_STAGE_SHAPES_SQL = STAGE_SHAPES_SQL
+
+
 def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feature tables as five CSV datasets; count and total each column as read back."""
     data = load_split(spark, data_dir)
