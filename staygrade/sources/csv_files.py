@@ -30,7 +30,7 @@ MISSING_MARKS = (
     *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 # Larger files are read by line in many tasks; smaller ones are parsed whole, with no shuffle.
-SPLIT_ABOVE_BYTES = 32 << 20
+SPLIT_ABOVE_BYTES = 4 << 20
 
 # The endings of files that Spark decompresses. Their size says nothing about that of their text.
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
