@@ -65,6 +65,13 @@ class Prepared:
         return {name: labels.get(name, name) for name in self.features}
 
 
+def with_inferred_layouts(raw: DataFrame, options: Options) -> Options:
+    """The options with every date layout filled in, if they ask for that."""
+    if not options.infer_date_layouts:
+        return options
+    return replace(options, date_layouts=infer_layouts(raw, options.date_layouts)[0])
+
+
 def row_ids(
     raw: DataFrame, origin: Sequence[str], place: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
@@ -103,8 +110,7 @@ def build_features(
     optional: Collection[str] = (),
 ) -> Prepared:
     """Prepare listings that have a ``city`` and no NaN. See ``row_ids`` and ``featurize``."""
-    if options.infer_date_layouts:
-        options = replace(options, date_layouts=infer_layouts(raw, options.date_layouts)[0])
+    options = with_inferred_layouts(raw, options)
     if options.drop_repeats:
         ids = row_ids(raw, origin, place, "_copies").where("NOT repeats").drop("repeats")
     else:

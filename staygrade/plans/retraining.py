@@ -13,7 +13,7 @@ from staygrade.plans import cleaning
 from staygrade.plans.featurizer import Options
 from staygrade.plans.incremental import LISTING_KEY, RECORD_COLUMNS, CurrentListings
 from staygrade.plans.model_store import RatingModel
-from staygrade.plans.preparation import featurize, stored_with_ids
+from staygrade.plans.preparation import featurize, stored_with_ids, with_inferred_layouts
 from staygrade.plans.scoring import as_in_scoring, fit_prepared
 from staygrade.sources import editions, filesystem
 from staygrade.sources.datasets import version_path
@@ -74,6 +74,7 @@ def _hold_out_new(reviewed: DataFrame, options: Options) -> DataFrame:
 
 
 def _fit(train: DataFrame, options: Options) -> RatingModel:
+    options = with_inferred_layouts(train, options)
     stored = stored_with_ids(train, row_positions(train, LISTING_KEY), LISTING_KEY, options)
     return fit_prepared(featurize(stored, LISTING_KEY, as_in_scoring(options)))
 

@@ -18,7 +18,7 @@ from staygrade.operators.splits import held_out
 from staygrade.plans import cleaning
 from staygrade.plans.featurizer import Options
 from staygrade.plans.model_store import RatingModel
-from staygrade.plans.preparation import featurize, row_ids, stored_with_ids
+from staygrade.plans.preparation import featurize, row_ids, stored_with_ids, with_inferred_layouts
 from staygrade.session import in_parallel, local_frame
 from staygrade.sources.scratch import materialize
 
@@ -44,6 +44,7 @@ def hold_out_listings(stacked: DataFrame, share: float, seed: int) -> tuple[Data
 def compare_stages(cities: Mapping[str, DataFrame], options: Options = Options()) -> DataFrame:
     """Test errors with every stage on, where ``stage_off`` is ``none``, and with each one off."""
     train, test = hold_out_listings(cleaning.stack_cities(cities), options.test_share, options.seed)
+    options = with_inferred_layouts(train, options)
     # All variants share one numbering, one search for repeats and one stored copy of the rows.
     ids = row_ids(train, cleaning.ROW_ORDER, ["row_no"])
     stored = stored_with_ids(train, ids, cleaning.ROW_ORDER, options)
