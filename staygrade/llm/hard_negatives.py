@@ -3,6 +3,7 @@
 The search is exact. Rows are dealt into tiles and anchors into blocks, both of bounded size and by
 the hash of their id, so a frequent label or vector is spread like any other. Each block meets each
 tile in a task, which runs a ``vertical_scan``, and only each tile's best few rows are merged.
+Blocks take their turn in waves, so that no shuffle holds more than a few copies of a large table.
 """
 
 import math
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from staygrade.functions.columns import column
 from staygrade.llm.vectors import as_matrix, is_usable, quantized
 from staygrade.llm.vertical_scan import Tile, score_type
+from staygrade.operators.projections import union_all
 from staygrade.sources.scratch import materialize
 
 # About the most vector entries in a tile of rows or a block of anchors.
 TILE_ENTRIES = 1 << 21
-_FEWEST_TILES = 4
+_FEWEST_TILES, _BLOCKS_PER_WAVE = 4, 2
 _HIT_COLUMNS = ("anchor_id", "window", "id", "score")
 
 
@@ -49,11 +51,12 @@ class Mining:
 
 
 class _Grid(NamedTuple):
-    """The vectors' width, and the numbers of tiles and blocks. A cell pairs one with the other."""
+    """The vectors' width and the division of work. A cell pairs a tile with a wave's block."""
 
     width: int
     tiles: int
     blocks: int
+    waves: int
 
 
 def mine_hard_negatives(
@@ -89,7 +92,15 @@ def mine_hard_negatives(
     anchors = rows.where("is_anchor").select(
         *(F.col(name).alias(f"anchor_{name}") for name in ("id", "label", "vector"))
     )
+    wave = F.pmod(F.hash("anchor_id"), grid.waves)
+    return union_all(
+        materialize(_triplets(rows, anchors.where(wave == number), grid, mining))
+        for number in range(grid.waves)
+    )
+
 
+def _triplets(rows: DataFrame, anchors: DataFrame, grid: _Grid, mining: Mining) -> DataFrame:
+    """One search for the anchors' positives, and one within the windows that these define."""
     any_score = F.array(F.array(F.lit(-(2**63)), F.lit(2**63 - 1)))
     searches = anchors.withColumn("windows", any_score)
     positives = materialize(_best_rows(rows, searches, grid, mining.positives, same_label=True))
@@ -127,8 +138,9 @@ def _choose_grid(rows: DataFrame, tile_entries: int) -> _Grid:
     n_rows, n_anchors, width = sizes.first()
     width, cores = width or 1, rows.sparkSession.sparkContext.defaultParallelism
     tiles = max(math.ceil(n_rows * width / tile_entries), _FEWEST_TILES)
-    blocks = max(math.ceil(n_anchors * width / tile_entries), min(cores // tiles, n_anchors), 1)
-    return _Grid(width, tiles, blocks)
+    needed = max(math.ceil(n_anchors * width / tile_entries), 1)
+    blocks = max(min(needed, _BLOCKS_PER_WAVE), min(cores // tiles, n_anchors))
+    return _Grid(width, tiles, blocks, math.ceil(needed / blocks))
 
 
 def _best_rows(
