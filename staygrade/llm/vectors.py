@@ -21,12 +21,22 @@ def quantized(vector: Column, scale: int) -> Column:
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * scale))
 
 
+def usable_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``as_matrix`` of the vectors that ``is_usable`` would accept, and which ones they are."""
+    matrix = as_matrix(vectors, width)
+    usable = np.isfinite(matrix).all(axis=1) & np.asarray(vectors.is_valid())
+    return matrix[usable], usable
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A row for each vector. Null vectors and those shorter than ``width`` are filled with 0."""
+    """A row for each vector. Null vectors and those shorter than ``width`` are filled with 0.
+
+    A null entry becomes NaN.
+    """
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     if lengths.max(initial=0) > width:
         raise ValueError(f"a vector has {lengths.max()} entries where at most {width} are expected")
-    entries = pc.list_flatten(vectors).to_numpy()
+    entries = np.asarray(pc.list_flatten(vectors))
     matrix = np.zeros((len(lengths), width), entries.dtype)
     matrix[np.arange(width) < lengths[:, None]] = entries
     return matrix

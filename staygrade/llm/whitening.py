@@ -15,12 +15,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import column
+from staygrade.llm.batches import bounds_of
 from staygrade.llm.spectra import Spectrum
-from staygrade.llm.vectors import as_matrix, is_usable
+from staygrade.llm.vectors import as_matrix, usable_rows
 from staygrade.session import MAX_FEATURES
 
 COMPONENTS = 32
@@ -72,7 +73,10 @@ def fit_whitening(
     """
     if components < 1 or fan_in < 2:
         raise ValueError("at least one component is needed, and spectra merge at least in pairs")
-    vectors, width = _usable_vectors(embeddings, vector_col)
+    vectors = embeddings.select(_as_doubles(vector_col))
+    width = vectors.agg(F.max(F.array_size("vector"))).first()[0] or 1
+    if width > MAX_FEATURES.of(vectors.sparkSession):
+        raise MAX_FEATURES.exceeded(vectors.sparkSession, f"a vector of {width} entries")
     spectrum = _merged_spectrum(vectors, width, fan_in)
     # Twice as many vectors as wanted, so that those at the edge can trade places.
     basis = spectrum.vectors[:, -2 * components :]
@@ -95,31 +99,27 @@ def whiten(embeddings: DataFrame, model: Whitening, *, vector_col: str = "embedd
 
     @F.arrow_udf("array<double>")
     def projected(vectors: pa.Array) -> pa.Array:
-        entries = (as_matrix(vectors, len(mean)) - mean) @ scaled_axes
-        offsets = np.arange(len(entries) + 1, dtype=np.int32) * entries.shape[1]
-        return pa.ListArray.from_arrays(offsets, entries.ravel(), mask=vectors.is_null())
+        rows, usable = usable_rows(vectors, len(mean))
+        offsets = pa.array(bounds_of(usable) * len(model.variances), pa.int32())
+        entries = ((rows - mean) @ scaled_axes).ravel()
+        return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~usable))
 
-    vector = column(vector_col).cast("array<double>")
-    return embeddings.withColumn("whitened", projected(F.when(is_usable(vector), vector)))
+    return embeddings.withColumn("whitened", projected(_as_doubles(vector_col)))
 
 
-def identity_error(whitened: DataFrame, *, vector_col: str = "whitened") -> float:
-    """The largest distance of an entry of the vectors' covariance from that of the identity.
+def identity_error(whitened: DataFrame, model: Whitening) -> float:
+    """How far an entry of the covariance of ``whiten``'s result is at most from the identity's.
 
-    On new rows it shows whether a model still fits. Without any entries it is 0.
+    On new rows it shows whether the model still fits. Without components it is 0.
     """
-    vectors, width = _usable_vectors(whitened, vector_col, least_width=0)
-    identity = np.eye(width)
-    return float(np.abs(_covariance(vectors, np.zeros(width), identity) - identity).max(initial=0))
+    identity = np.eye(len(model.variances))
+    vectors = whitened.select(_as_doubles("whitened"))
+    covariance = _covariance(vectors, np.zeros(len(identity)), identity)
+    return float(np.abs(covariance - identity).max(initial=0))
 
 
-def _usable_vectors(df: DataFrame, vector_col: str, least_width: int = 1) -> tuple[DataFrame, int]:
-    vector = column(vector_col).cast("array<double>")
-    vectors = df.where(is_usable(vector)).select(vector.alias("vector"))
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or least_width
-    if width > MAX_FEATURES.of(df.sparkSession):
-        raise MAX_FEATURES.exceeded(df.sparkSession, f"a vector of {width} entries")
-    return vectors, width
+def _as_doubles(name: str) -> Column:
+    return column(name).cast("array<double>").alias("vector")
 
 
 def _merged_spectrum(vectors: DataFrame, width: int, fan_in: int) -> Spectrum:
@@ -134,8 +134,8 @@ def _merged_spectrum(vectors: DataFrame, width: int, fan_in: int) -> Spectrum:
         return reduce(Spectrum.merged, parts, next(parts, None) or Spectrum.of_rows([], width))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (as_matrix(batch["vector"], width) for batch in batches if batch.num_rows)
-        if (spectrum := Spectrum.of_rows(matrices, width)).n:
+        matrices = (usable_rows(batch["vector"], width)[0] for batch in batches)
+        if (spectrum := Spectrum.of_rows(filter(len, matrices), width)).n:
             yield from as_table(spectrum).to_batches()
 
     def of_group(spectra: pa.Table) -> pa.Table:
@@ -160,7 +160,7 @@ def _covariance(vectors: DataFrame, centre: np.ndarray, basis: np.ndarray) -> np
         # With a leading coordinate of 1, the products also hold the count and the sums.
         products = np.zeros((size, size))
         for batch in batches:
-            coordinates = (as_matrix(batch["vector"], len(centre)) - centre) @ basis
+            coordinates = (usable_rows(batch["vector"], len(centre))[0] - centre) @ basis
             extended = np.insert(coordinates, 0, 1, axis=1)
             products += extended.T @ extended
         yield pa.record_batch({"cell": np.arange(size * size), "product": products.ravel()})

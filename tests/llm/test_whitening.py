@@ -66,16 +66,16 @@ def test_whitening_equals_a_direct_eigendecomposition(spark, partitions, fan_in)
     assert whitened.columns == frame.columns and found[len(rows) :] == [None] * len(UNUSABLE)
     np.testing.assert_allclose(found[: len(rows)], expected, atol=1e-6)
     np.testing.assert_allclose(model.explained, variances / covariance.trace())
-    assert model.n == len(rows) and identity_error(whitened) < 1e-12
+    assert model.n == len(rows) and identity_error(whitened, model) < 1e-12
 
 
 def test_short_vectors_are_filled_and_flat_directions_give_no_component(spark):
     frame = frame_of(spark, [[1.0], [-1.0], [0.0, 1.0, 0.0], [0.0, -1.0], []])
     model = fit_whitening(frame)
     np.testing.assert_allclose(model.variances, [0.4, 0.4])
-    assert identity_error(whiten(frame, model)) < 1e-12
+    assert identity_error(whiten(frame, model), model) < 1e-12
     stretched = frame.selectExpr("transform(embedding, x -> 2 * x) AS embedding")
-    assert identity_error(whiten(stretched, model)) == pytest.approx(3)
+    assert identity_error(whiten(stretched, model), model) == pytest.approx(3)
 
 
 @pytest.mark.parametrize("vectors", [[], [[]], [[0.1, 0.7]] * 31])
@@ -85,4 +85,4 @@ def test_without_variance_there_are_no_components(spark, vectors):
     whitened = whiten(frame, model)
     assert model.n == len(vectors) and not len(model.explained)
     assert [row.whitened for row in whitened.collect()] == [[]] * len(vectors)
-    assert identity_error(whitened) == 0
+    assert identity_error(whitened, model) == 0
