@@ -7,7 +7,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrade.llm.frames import id_and_text, packed_row, shuffle_partitions, unpack_row
+from staygrade.llm.frames import (
+    filter_by_keys,
+    id_and_text,
+    packed_row,
+    shuffle_partitions,
+    unpack_row,
+)
 from staygrade.sources.scratch import materialize
 
 
@@ -25,11 +31,11 @@ def find_copies(
 ) -> DataFrame:
     """For every row: ``doc_id, keep_id, group_size, kept, text_sha256``. The largest id is kept.
 
-    Copies are combined in three stages, each of which compares whole texts: within a partition,
-    within a digest and salt, and across the salts. The ``salted_digests`` most repeated digests are
-    salted, so no other can hold more than that fraction of the rows. Rows then find their group by
-    digest alone, once the stages have shown that no digest stands for two texts. If one does, all
-    is done again with another digest.
+    Only texts whose digest repeats are shuffled. They are combined in three stages, each of which
+    compares whole texts: within a partition, within a digest and salt, and across the salts. A
+    digest is salted if it has more than one in ``salted_digests`` of the rows, so at most that many
+    are. Rows then find their group by digest alone, once the stages have shown that no digest
+    stands for two texts. If one does, all is done again with another digest.
 
     A null text equals the empty one, and a null id ranks lowest. Repeated rows each count in
     ``group_size`` and get the same answer; ``drop_copies`` keeps one of them. Long texts are
@@ -39,17 +45,22 @@ def find_copies(
     for attempt in count():
         rows = texts.withColumn("digest", digest(F.col("text")))
         members = materialize(rows.withColumn("text_sha256", F.sha2("text", 256)).drop("text"))
-        repeated = members.groupBy("digest").count().where("count > 1")
-        heaviest = repeated.orderBy(F.desc("count")).limit(salted_digests)
+        repeated = materialize(members.groupBy("digest").count().where("count > 1"))
+        heaviest = repeated.where(F.col("count") * salted_digests > members.count())
         hot = F.broadcast(materialize(heaviest.select("digest", F.lit(True).alias("hot"))))
-        groups = materialize(_combine(rows.join(hot, "digest", "left")))
+        copies = filter_by_keys(rows, repeated.select("digest"), "semi")
+        groups = materialize(_combine(copies.join(hot, "digest", "left")))
         if groups.groupBy("digest").agg(F.sum("texts").alias("n")).where("n > 1").isEmpty():
             break
         digest = partial(sha256, prefix=f"{attempt}:")
 
     in_hot_groups = members.join(F.broadcast(groups.where("hot")), "digest")
-    in_other_groups = members.join(hot, "digest", "anti").join(groups, "digest")
-    return in_hot_groups.unionByName(in_other_groups).selectExpr(
+    in_other_groups = members.join(hot, "digest", "anti").join(groups, "digest", "left")
+    alone = {
+        "keep_id": F.expr("if(group_size IS NULL, doc_id, keep_id)"),
+        "group_size": F.coalesce("group_size", F.lit(1)),
+    }
+    return in_hot_groups.unionByName(in_other_groups).withColumns(alone).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
 

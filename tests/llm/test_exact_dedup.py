@@ -33,7 +33,7 @@ def by_brute_force(rows):
         yield from ((doc_id, keep, len(ids), doc_id == keep, digest) for doc_id in ids)
 
 
-@pytest.mark.parametrize("salted_digests", [0, 2, 10_000])
+@pytest.mark.parametrize("salted_digests", [0, 2, 5, 10_000])
 def test_groups_are_exact_however_many_are_salted(spark, many_partitions, salted_digests):
     docs = with_clashing_columns(documents(spark, ROWS, partitions=5))
     assert tuples(find_copies(docs, salted_digests=salted_digests)) == ordered(by_brute_force(ROWS))
