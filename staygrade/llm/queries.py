@@ -36,11 +36,12 @@ def _in_fold(fold: int, folds: int) -> Column:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 16 shards of equal row counts, keyed by their texts."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # The texts are measured first, so that they are not needed after the shuffle.
+    measures = {"size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text)}
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumns(measures)
     return assign_shards(docs, Ring(16), key=text).select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        *measures,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

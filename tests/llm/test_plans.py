@@ -14,14 +14,14 @@ def test_lines_and_copies_are_removed_without_python(steps_of, sample_dir, query
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, times",
     [
-        queries.balanced_shards,
-        queries.repeated_lines,
-        queries.archived_pages,
-        queries.packed_pieces,
+        (queries.balanced_shards, 0),
+        (queries.repeated_lines, 1),
+        (queries.archived_pages, 1),
+        (queries.packed_pieces, 1),
     ],
 )
-def test_texts_are_shuffled_once(steps_of, sample_dir, query):
+def test_texts_are_shuffled_once_if_they_are_needed(steps_of, sample_dir, query, times):
     exchanges = [details for name, details in steps_of(query, sample_dir) if name == "Exchange"]
-    assert sum(bool(re.search("((?<!of_)text|row|payload)#", one)) for one in exchanges) == 1
+    assert sum(bool(re.search("((?<!of_)text|row|payload)#", one)) for one in exchanges) == times
