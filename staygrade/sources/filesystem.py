@@ -123,7 +123,7 @@ class NewFolder:
             with closing(system.create(draft, False)) as joined:
                 for file in files:
                     with closing(system.open(file)) as source:
-                        hadoop.io.IOUtils.copyBytes(source, joined, 1 << 20)
+                        hadoop.io.IOUtils.copyBytes(source, joined, 1 << 16)
         if system.exists(target) or not system.rename(draft, target):
             raise OSError(f"could not create {path}")
 
