@@ -12,6 +12,8 @@ from staygrade.sources.scratch import materialize
 BROADCAST_KEYS = 1_000_000
 # With more keys than this to a word, a Bloom filter lets about half of all other keys through.
 _MOST_KEYS_PER_WORD = 32
+# Salts reach tasks by a hash, so it takes many to a task to load all tasks alike.
+_SALTS_PER_TASK = 32
 
 
 def id_and_text(id_col: str, text_col: str) -> list[Column]:
@@ -44,7 +46,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | Column,
     **totals: tuple[Column, Callable[[str], Column]],
 ) -> DataFrame:
     """Add aggregates over each row's group, like a window, without gathering a group in one task.
@@ -63,6 +65,29 @@ def with_group_totals(
     return salted.join(merged, [*keys, "_salt"]).drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    limit: int = BROADCAST_KEYS,
+) -> DataFrame:
+    """An inner join with ``groups``, a fixed-width row per key, that gathers no group in one task.
+
+    Up to ``limit`` groups are broadcast. Otherwise the rows are screened by their first key and
+    salted by ``spread_by``, and a group's row is copied only to the salts that occur. Both inputs
+    may be read repeatedly.
+    """
+    n_groups = groups.count()
+    if n_groups <= limit:
+        return rows.join(F.broadcast(groups), list(keys))
+    suspects, _ = _screen(rows, groups.select(keys[0]), n_groups, limit)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows)
+    salted = suspects.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted.select(*keys, "_salt").distinct().join(groups.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def filter_by_keys(
     rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"], limit: int = BROADCAST_KEYS
 ) -> DataFrame:
@@ -81,16 +106,38 @@ def filter_by_keys(
     n_keys = keys.count()
     if n_keys <= limit:
         return exact(rows, "broadcast")
-    if n_keys > limit * _MOST_KEYS_PER_WORD:
-        return exact(rows, "merge")
+    suspects, cleared = _screen(rows, keys, n_keys, limit)
+    settled = exact(suspects, "merge")
+    return settled if how == "semi" else settled.union(cleared)
+
 
-    word, bits = _bloom_place(key, limit)
+def screen_by_keys(
+    rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those that ``keys`` may name and the rest.
+
+    This is ``filter_by_keys`` for a caller whose own join follows. Beyond ``limit`` keys the first
+    part also holds unlisted rows, and all of them once the Bloom filter would be saturated.
+    """
+    (key,), n_keys = keys.columns, keys.count()
+    if n_keys > limit:
+        return _screen(rows, keys, n_keys, limit)
+    listed, others = (rows.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
+    return listed.select(rows.columns), others.select(rows.columns)
+
+
+def _screen(
+    rows: DataFrame, keys: DataFrame, n_keys: int, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of the keys, and those that it rules out."""
+    if n_keys > words * _MOST_KEYS_PER_WORD:
+        return rows, rows.limit(0)
+    word, bits = _bloom_place(keys.columns[0], words)
     bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     screened = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    settled = exact(screened.where(suspect), "merge")
-    cleared = screened.where(~suspect).select(rows.columns)
-    return settled if how == "semi" else settled.union(cleared)
+    suspects, cleared = screened.where(suspect), screened.where(~suspect)
+    return suspects.select(rows.columns), cleared.select(rows.columns)
 
 
 def _bloom_place(key: str, words: int) -> tuple[Column, Column]:

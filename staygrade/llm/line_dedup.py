@@ -5,9 +5,18 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygrade.llm.frames import id_and_text, packed_row, unpack_row, with_group_totals
+from staygrade.llm.frames import (
+    BROADCAST_KEYS,
+    id_and_text,
+    join_groups,
+    packed_row,
+    screen_by_keys,
+    unpack_row,
+)
 from staygrade.sources.scratch import materialize
 
+_LINE = ("hash_a", "hash_b")
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -17,6 +26,7 @@ def drop_repeated_lines(
     with_counts: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """The documents without their shared lines; ``with_counts`` adds ``n_lines`` and ``n_dropped``.
 
@@ -27,28 +37,23 @@ def drop_repeated_lines(
     Every row is returned. A null or empty text is one empty line and stays as it is; a text that
     loses all lines becomes empty. Rows with the same id count as one document, and so do all rows
     with a null id, which ranks lowest. Long texts and lines are read whole. An empty table stays
-    empty, and columns named like the added ones are replaced. Texts are shuffled once, lines only
-    as hashes.
+    empty, and columns named like the added ones are replaced.
+
+    Lines are shuffled only as hashes, and texts only if ``screen_by_keys`` finds that they may lose
+    a line. ``broadcast_keys`` is its limit, and changes no result. The input is read three times.
     """
     lines = materialize(_line_hashes(docs.select(*id_and_text(id_col, text_col)), min_chars))
-    counted = with_group_totals(
-        lines,
-        ["hash_a", "hash_b"],
-        "doc_id",
-        holders=(F.count_distinct(F.struct("doc_id")), F.sum),
-        keeper=(F.max("doc_id"), F.max),
-    )
-    drops = (
-        counted.where((F.col("holders") >= min_docs) & ~F.expr("doc_id <=> keeper"))
-        .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
-        .agg(F.collect_set("position").alias("dropped"))
-    )
+    drops = materialize(_positions_to_drop(lines, min_docs, broadcast_keys))
 
     # The text travels only inside the packed row, so that the shuffle carries it once.
     doc_id, text = id_and_text(id_col, text_col)
     rows = docs.select(packed_row(), doc_id, F.xxhash64(text).alias("text_hash"))
+    losers = drops.select(F.col("of_text").alias("text_hash"))
+    suspects, intact = screen_by_keys(rows, losers, broadcast_keys)
+    same_row = F.expr("doc_id <=> of_id AND text_hash = of_text")
+    joined = suspects.join(drops.hint("merge"), same_row, "left")
+    joined = joined.unionByName(intact, allowMissingColumns=True)
     original = F.col("row")[text_col]
-    joined = rows.join(drops, F.expr("doc_id <=> of_id AND text_hash = of_text"), "left")
     all_lines = F.split(F.coalesce(original, F.lit("")), "\n")
     changed = original.isNotNull() & F.col("dropped").isNotNull()
     added = {text_col: F.when(changed, _without(all_lines, F.col("dropped"))).otherwise(original)}
@@ -58,6 +63,22 @@ def drop_repeated_lines(
     return unpack_row(joined, added)
 
 
+def _positions_to_drop(lines: DataFrame, min_docs: int, broadcast_keys: int) -> DataFrame:
+    """``of_id``, ``of_text`` and the ``dropped`` positions of each text that loses a line."""
+    shared = materialize(
+        lines.groupBy(*_LINE)
+        .agg(F.count_distinct(F.struct("doc_id")).alias("holders"), F.max("doc_id").alias("keeper"))
+        .where(F.col("holders") >= min_docs)
+        .drop("holders")
+    )
+    return (
+        join_groups(lines, shared, _LINE, "row_no", broadcast_keys)
+        .where("NOT doc_id <=> keeper")
+        .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
+        .agg(F.collect_set("position").alias("dropped"))
+    )
+
+
 def _without(all_lines: Column, dropped: Column) -> Column:
     """The lines at all other positions, joined again."""
 
@@ -70,9 +91,13 @@ def _without(all_lines: Column, dropped: Column) -> Column:
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    """A row per long line. ``text_hash`` tells apart different texts under one id."""
-    lines = docs.withColumn("text_hash", F.xxhash64("text")).select(
-        "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line")
+    """A row per long line. ``text_hash`` tells apart different texts under one id.
+
+    ``row_no`` tells apart even equal rows. It is only a salt, so any numbering will do once stored.
+    """
+    marks = {"text_hash": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+    lines = docs.withColumns(marks).select(
+        "doc_id", *marks, F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
     return (
         lines.withColumn("line", F.btrim("line", F.lit(string.whitespace)))

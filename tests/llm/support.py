@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from staygrade.session import local_frame
 
@@ -71,3 +72,21 @@ def lower_ascii(text):
 
 def null_lowest(doc_id):
     return (doc_id is not None, doc_id or 0)
+
+
+def shuffled_texts(df, text_col="text"):
+    """How many rows with a text the shuffles of a frame's plan wrote when it was collected."""
+    df.collect()
+    total, pending = 0, [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        pending += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange" and text_col in step.schema().fieldNames():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def largest_share(df):
+    """The part of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -1,26 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staygrade.llm.frames import filter_by_keys
+from staygrade.llm.frames import filter_by_keys, join_groups, screen_by_keys
 from staygrade.sources.scratch import materialize
-from tests.llm.support import documents, ordered, tuples
+from tests.llm.support import documents, largest_share, ordered, shuffled_texts, tuples
 
 ROWS = [*((n, f"text {n}") for n in range(-50, 1000)), (5, "again"), (6, "text 6"), (None, None)]
 LISTED = range(0, 2000, 5)
 
 
-def shuffled_texts(df):
-    """How many rows with a text the shuffles of a frame's plan wrote when it was collected."""
-    df.collect()
-    total, pending = 0, [df._jdf.queryExecution().executedPlan()]
-    while pending:
-        step = pending.pop()
-        pending += map(step.children().apply, range(step.children().size()))
-        if step.nodeName() == "Exchange" and "text" in step.schema().fieldNames():
-            total += step.metrics().apply("shuffleRecordsWritten").value()
-    return total
-
-
 @pytest.fixture(scope="module")
 def rows(spark):
     return materialize(documents(spark, ROWS))
@@ -50,3 +38,21 @@ def test_hardly_any_unlisted_row_is_shuffled(rows, keys, setting, how):
     setting("spark.sql.adaptive.enabled", "false")
     listed = sum(doc_id in LISTED for doc_id, _ in ROWS)
     assert listed <= shuffled_texts(filter_by_keys(rows, keys, how, 100)) < 1.1 * listed
+
+
+@pytest.mark.parametrize("limit", [1000, 16, 1], ids=["broadcast", "screened", "saturated"])
+def test_a_screen_clears_no_listed_row_and_loses_none(rows, keys, limit):
+    suspects, cleared = map(tuples, screen_by_keys(rows, keys, limit))
+    assert ordered([*suspects, *cleared]) == ordered(ROWS)
+    assert not any(doc_id in LISTED for doc_id, _ in cleared)
+    assert bool(cleared) == (limit > 1)
+
+
+@pytest.mark.parametrize("limit", [5, 1, 0], ids=["broadcast", "screened", "shuffled"])
+def test_a_join_spreads_a_group_that_holds_most_rows(spark, many_partitions, limit):
+    members = spark.range(4000, numPartitions=8).selectExpr("id", "greatest(id - 3990, 0) AS key")
+    groups = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
+    joined = join_groups(members, groups, ["key"], "id", limit)
+    expected = [(n, 10 * max(n - 3990, 0)) for n in range(3995)]
+    assert tuples(joined, "id", "value") == ordered(expected)
+    assert largest_share(joined) < 0.2
