@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from staygrade.functions.columns import column
 from staygrade.llm.frames import packed_row, unpack_row
 from staygrade.session import local_frame
+from staygrade.sources.scratch import materialize
 
 # A position is cut into cells once it has this many rows and four times its fair share.
 _CELL_ROWS = 64
+# Distinct ids do not fill a cell to so many times its intended size.
+_UNEVEN = 3
 _RUNS = "position long, cell long, low long, high long, shard int, first_slot long"
 
 
@@ -80,8 +83,9 @@ def assign_shards(
 
     A null key hashes like any other value, and repeated rows each take a slot. A key of any
     length is hashed whole. An empty table stays empty, and columns named like the added ones are
-    replaced. The input is read up to three times and must give the same rows each time; its rows
-    are shuffled once.
+    replaced. The input is read up to four times and must give the same rows each time; its rows
+    are shuffled once. Its layout matters only among rows equal in key and id, and at a position
+    that such rows crowd.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
@@ -107,7 +111,11 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def _in_cells(rows: DataFrame, ring: Ring) -> tuple[DataFrame, list[tuple[int, int, int]]]:
-    """Salt crowded positions by id. Also returns every (position, cell, row count)."""
+    """Salt crowded positions by id. Also returns every (position, cell, row count).
+
+    Where null or repeated ids leave a cell crowded, its position is salted by row numbers instead.
+    Those may differ from one reading to the next, so these rows are stored.
+    """
     counts = dict(rows.groupBy("position").count().collect())
     limit = max(_CELL_ROWS, 4 * math.ceil(sum(counts.values()) / ring.positions))
     cells = [(position, 0, count) for position, count in counts.items() if count <= limit]
@@ -115,10 +123,18 @@ def _in_cells(rows: DataFrame, ring: Ring) -> tuple[DataFrame, list[tuple[int, i
     ways = F.broadcast(local_frame(rows.sparkSession, crowded, "position long, ways long"))
     cell = F.coalesce(F.pmod(F.xxhash64("doc_id"), "ways"), F.lit(0))
     rows = rows.join(ways, "position", "left").withColumn("cell", cell)
-    if crowded:
-        salted = rows.where("ways IS NOT NULL").groupBy("position", "cell").count()
-        cells += map(tuple, salted.collect())
-    return rows, cells
+    salted = _cell_counts(rows.where("ways IS NOT NULL")) if crowded else []
+    if uneven := {position for position, _, count in salted if count > _UNEVEN * limit}:
+        is_uneven = F.col("position").isin(sorted(uneven))
+        by_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "ways")
+        dealt = materialize(rows.where(is_uneven).withColumn("cell", by_number))
+        rows = rows.where(~is_uneven).union(dealt)
+        salted = [one for one in salted if one[0] not in uneven] + _cell_counts(dealt)
+    return rows, cells + salted
+
+
+def _cell_counts(rows: DataFrame) -> list[tuple[int, int, int]]:
+    return list(map(tuple, rows.groupBy("position", "cell").count().collect()))
 
 
 def _fill_shards(

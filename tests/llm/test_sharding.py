@@ -8,7 +8,14 @@ from xxhash import xxh64_intdigest
 
 from staygrade.llm import queries
 from staygrade.llm.sharding import Ring, assign_shards, write_shards
-from tests.llm.support import documents, odd_documents, ordered, tuples, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    largest_share,
+    odd_documents,
+    ordered,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import stored_rows
 
 
@@ -62,6 +69,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_layout_does_not_matter(
     assert homes["hot"] >= 3 and sum(count > 1 for count in homes.values()) <= 7
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_equal_in_key_and_id_are_spread_over_tasks(spark, many_partitions, shared_id):
+    rows = [(shared_id, "hot")] * 9000 + [(n, f"text {n}") for n in range(1000)]
+    docs = with_clashing_columns(documents(spark, rows))
+    assigned = assign_shards(docs, Ring(7), key=F.col("text"))
+    assert_even_and_gapless(assigned.select("shard", "slot").collect(), 7)
+    assert tuples(assigned, "doc_id", "text") == ordered(rows)
+    assert largest_share(assigned) < 0.2
+
+
 def test_odd_rows_and_columns_come_through(spark, folder):
     assigned = assign_shards(with_clashing_columns(documents(spark, odd_documents())), Ring(5))
     assert_even_and_gapless(assigned.collect(), 5)
