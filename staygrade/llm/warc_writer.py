@@ -79,7 +79,8 @@ def write_archives(
         column(url_col).cast("string").alias("url"),
         F.coalesce(column(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    rows = with_group_totals(rows, ["content"], "page_id", newest=(F.max("page_id"), F.max))
+    page = F.struct("page_id", "url")
+    rows = with_group_totals(rows, ["content"], page, newest=(F.max("page_id"), F.max))
     revisits = (F.octet_length("payload") >= min_revisit_bytes) & ~F.expr("page_id <=> newest")
     original = F.when(revisits, F.col("newest")).alias("original")
     # In a fixed order, every attempt of a task writes the same records to the same files.

@@ -127,3 +127,11 @@ def test_the_query_reports_every_page_behind_a_mount_table(
         for n, html in ((n, html or "") for n, _, html in pages)
     ]
     assert tuples(queries.archived_pages(spark, folder)) == ordered(expected)
+
+
+def test_one_payload_on_many_pages_without_ids_is_spread_over_files(spark, folder, many_partitions):
+    pages = spark.range(2000).selectExpr(
+        "CAST(NULL AS long) AS page_id", "concat('https://example.org/', id) AS url", "'x' AS html"
+    )
+    records = [archive.records for archive in write_archives(pages, folder).collect()]
+    assert sum(records) == 2000 and len(records) >= 4 and max(records) < 1000
