@@ -43,6 +43,21 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lowest_draws(rows: DataFrame, draw: Column, k: int) -> DataFrame:
+    """The k rows with the lowest ``draw``, a 64-bit hash, or all if there are fewer.
+
+    A plain top-k sends one task k rows from every partition. Here a threshold comes first, which
+    about 2k rows pass in all; it is doubled until at least k do. ``rows`` is read repeatedly.
+    """
+    n_rows, expected = rows.count(), max(2 * k, 1)
+    while expected < n_rows:
+        low = rows.where(draw < 2**64 * expected // n_rows - 2**63)
+        if low.count() >= k:
+            return low.orderBy(draw).limit(k)
+        expected *= 2
+    return rows.orderBy(draw).limit(k)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from staygrade.functions.columns import column
 from staygrade.llm.additive_model import AdditiveModel, fit_additive_model
 from staygrade.llm.batches import part_sums, text_chunks, utf8
-from staygrade.llm.frames import id_and_text, packed_row, unpack_row
+from staygrade.llm.frames import id_and_text, lowest_draws, packed_row, unpack_row
 from staygrade.llm.text import GOLDEN, sorted_sets, split_words
 from staygrade.operators.joins import spread
 from staygrade.session import local_frame
+from staygrade.sources.scratch import materialize
 
 # Kinds of bytes whose share of a text is a feature.
 _BYTE_KINDS = {
@@ -67,7 +68,8 @@ def fit_quality_model(
     known = labels.select(
         column(id_col).cast("long").alias("doc_id"), column(label_col).cast("double").alias("label")
     ).dropna()
-    drawn = known.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(draw).limit(max_rows)
+    by_id = materialize(known.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    drawn = lowest_draws(by_id, draw, max_rows)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:

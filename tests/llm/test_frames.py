@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staygrade.llm.frames import filter_by_keys, join_groups, screen_by_keys
+from staygrade.llm.frames import filter_by_keys, join_groups, lowest_draws, screen_by_keys
 from staygrade.sources.scratch import materialize
 from tests.llm.support import documents, largest_share, ordered, shuffled_texts, tuples
 
@@ -56,3 +56,12 @@ def test_a_join_spreads_a_group_that_holds_most_rows(spark, many_partitions, lim
     expected = [(n, 10 * max(n - 3990, 0)) for n in range(3995)]
     assert tuples(joined, "id", "value") == ordered(expected)
     assert largest_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("k", [0, 10, 2000])
+@pytest.mark.parametrize("draw", ["xxhash64(id)", "id"], ids=["uniform", "above_every_threshold"])
+def test_a_threshold_does_not_change_the_lowest_draws(spark, draw, k):
+    drawn = spark.range(300).withColumn("draw", F.expr(draw))
+    assert tuples(lowest_draws(drawn, F.col("draw"), k), "draw") == ordered(
+        sorted(tuples(drawn, "draw"))[:k]
+    )
