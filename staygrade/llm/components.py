@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staygrade.llm.frames import BROADCAST_KEYS, join_groups
 from staygrade.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """``doc_id, component_id`` for each id that links lead to a smaller one, the smallest reached.
 
     ``links`` has two columns of ids, in any order. In each step a node takes its smallest neighbour
@@ -15,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     grow with a power of the logarithm of the largest component, and each is stored.
 
     Edges are grouped by their larger end only, so the centre of a large star is no hot key there.
-    In the join on the smaller end, both sides are plain scans, which adaptive execution can split.
+    The join on the smaller end is salted once more than ``broadcast_keys`` nodes have a parent.
     """
     edges = _with_parents(links)
     while True:
         to_parent = F.col("low") == F.col("parent")
         parents = edges.where(to_parent).selectExpr("high AS low", "parent AS above")
-        seen = edges.join(parents, "low", "left")
+        seen = join_groups(edges, parents, ["low"], "high", broadcast_keys, "left")
         if seen.where(~to_parent | F.col("above").isNotNull()).isEmpty():
             return edges.selectExpr("high AS doc_id", "low AS component_id")
         one_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))

@@ -86,8 +86,9 @@ def join_groups(
     keys: Sequence[str],
     spread_by: str,
     limit: int = BROADCAST_KEYS,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """An inner join with ``groups``, a fixed-width row per key, that gathers no group in one task.
+    """A join with ``groups``, one fixed-width row per key, that gathers no group in one task.
 
     Up to ``limit`` groups are broadcast. Otherwise the rows are screened by their first key and
     salted by ``spread_by``, and a group's row is copied only to the salts that occur. Both inputs
@@ -95,12 +96,13 @@ def join_groups(
     """
     n_groups = groups.count()
     if n_groups <= limit:
-        return rows.join(F.broadcast(groups), list(keys))
-    suspects, _ = _screen(rows, groups.select(keys[0]), n_groups, limit)
+        return rows.join(F.broadcast(groups), list(keys), how)
+    suspects, cleared = _screen(rows, groups.select(keys[0]), n_groups, limit)
     salts = _SALTS_PER_TASK * shuffle_partitions(rows)
     salted = suspects.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(*keys, "_salt").distinct().join(groups.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return joined if how == "inner" else joined.unionByName(cleared, allowMissingColumns=True)
 
 
 def filter_by_keys(
