@@ -10,10 +10,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python workers two chunks at a time, unless the session names a size.
+
+    By default a batch has up to 64 MB, which the JVM and the worker each hold several times over,
+    outside the heap. A text is never cut: a longer one makes a larger batch.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
