@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return the columns that they were given, further ones included, and an empty input gives an
-empty result.
+empty result. Stages that run Python ask for small Arrow batches, because the same executors serve
+all of them and give little memory back in between.
 """
 
 import argparse
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygrade.llm.batches import prefer_small_batches
 from staygrade.llm.decontamination import drop_contaminated
 from staygrade.llm.jaccard import Similarity, drop_near_copies
 from staygrade.llm.language import drop_unidentified, fit_language_model
@@ -30,6 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     no row has one, every text with a letter stays. A long text is judged whole, an empty table
     stays empty, and other columns are unchanged whatever their names.
     """
+    prefer_small_batches(spark)
     return drop_unidentified(docs, fit_language_model(docs))
 
 
@@ -51,6 +54,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows without words or without an id stay, and rows with the same id stay or go together. A long
     text is compared whole, an empty table stays empty, and other columns are unchanged.
     """
+    prefer_small_batches(spark)
     return drop_near_copies(docs, Similarity(5, 0.8))
 
 
@@ -60,6 +64,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A long text is searched whole, an empty table stays empty, and other columns are unchanged.
     Items too short to be searched are counted in a logged warning.
     """
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -69,6 +74,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one end-of-document id, and a long one is cut into as many pieces as it
     needs. Repeated rows are each packed, other columns are ignored, and no rows give no pieces.
     """
+    prefer_small_batches(spark)
     return pack_documents(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("ids"))
 
 
