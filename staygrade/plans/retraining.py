@@ -70,7 +70,9 @@ def _hold_out_new(reviewed: DataFrame, options: Options) -> DataFrame:
     new = F.col("status") == "inserted"
     chosen = held_out(reviewed.where(new), LISTING_KEY, options.test_share, options.seed, "test")
     split = F.when(new & chosen, "test").otherwise("train").alias("split")
-    return reviewed.select(*RECORD_COLUMNS, "status", split).drop("description")
+    # Lists are stored parsed, or the fit and the scoring by each model would parse them anew.
+    parsed = cleaning.parse_lists(reviewed)
+    return parsed.select(*RECORD_COLUMNS, "status", split).drop("description")
 
 
 def _fit(train: DataFrame, options: Options) -> RatingModel:

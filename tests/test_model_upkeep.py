@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staygrade.listings import RATING
+from staygrade.functions import parsing
+from staygrade.listings import LIST_COLUMNS, RATING
 from staygrade.plans import drift, retraining, scoring
 from staygrade.plans.featurizer import Options
 from staygrade.plans.incremental import CurrentListings
@@ -101,6 +102,19 @@ def test_only_a_better_and_fully_saved_model_is_put_in_use(spark, folder, monkey
     assert retraining.model_in_use(spark, folder) == (f"{folder}/v2/model" if n_new else current)
 
 
+def test_retraining_parses_each_list_once(spark, folder, monkeypatch):
+    cities = {"New York": spark.createDataFrame(city_table([listing(listing_id=1)]))}
+    feed_path, current = f"{folder}/feed.parquet", f"{folder}/v1"
+    spark.createDataFrame(feed_table([delivery(1, listing_id=2)])).write.parquet(feed_path)
+    scoring.fit_listing_model(cities).save(spark, current)
+    stored = CurrentListings(spark, f"{folder}/stored")
+    stored.start(cities)
+    texts, parse = [], parsing.parse_string_list
+    monkeypatch.setattr(parsing, "parse_string_list", lambda one: texts.append(one) or parse(one))
+    retraining.retrain(stored, feed_path, current, folder)
+    assert len(texts) == len(LIST_COLUMNS)
+
+
 def test_a_feature_may_be_absent_only_if_a_city_lacked_it(spark, folder):
     rows = [listing(host_since=f"0{n}/02/2024", **{RATING: float(n)}) for n in range(1, 5)]
     town = spark.createDataFrame(city_table(rows)).withColumn("floor", F.lit(1))
