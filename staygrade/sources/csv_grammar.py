@@ -37,7 +37,8 @@ _FIELD_AND_COMMA = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
 
 def is_whole(text: Column) -> Column:
     """Whether a text is one unbroken record."""
-    return text.rlike(rf"\A{_FIELDS}(?:{_OPEN_LINES}\n{_CLOSES})?\z")
+    unquoted_line = ~_has_quote(text) & ~text.contains("\n")
+    return unquoted_line | text.rlike(rf"\A{_FIELDS}(?:{_OPEN_LINES}\n{_CLOSES})?\z")
 
 
 def is_empty(line: Column) -> Column:
@@ -46,13 +47,13 @@ def is_empty(line: Column) -> Column:
 
 def opens_quote(line: Column) -> Column:
     """Whether a line that begins a record ends inside quotes."""
-    return line.rlike(rf"\A{_FIELDS}{_LEFT_OPEN}")
+    return _has_quote(line) & line.rlike(rf"\A{_FIELDS}{_LEFT_OPEN}")
 
 
 def closes_record(line: Column) -> Column:
     """For a line that begins inside quotes: true if it ends the record, false if it breaks it, and
     null if the record goes on."""
-    return F.when(~line.rlike(rf"\A{_STAYS_OPEN}"), line.rlike(rf"\A{_CLOSES}"))
+    return F.when(_has_quote(line) & ~line.rlike(rf"\A{_STAYS_OPEN}"), line.rlike(rf"\A{_CLOSES}"))
 
 
 def without_return(text: Column) -> Column:
@@ -68,7 +69,7 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.transform(fields, unquote)
+    return F.when(_has_quote(record), F.transform(fields, unquote)).otherwise(F.split(record, ","))
 
 
 def header_record(text: Column) -> Column:
@@ -115,6 +116,10 @@ def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def _has_quote(text: Column) -> Column:
+    return text.contains('"')
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 

@@ -5,6 +5,7 @@ Its lines are stored with what each would do to a quote, and are cut into *stret
 length. A record goes on past a line only if the next line that decides the matter closes it
 properly, and that line may be far away. So a narrow pass sums up each stretch, a window over these
 summaries tells every stretch what lies before and after it, and the text is then shuffled once.
+A stretch in which each line is an entry of its own, as in a file of numbers, is not shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,11 +27,15 @@ def entries_of_lines(scan: DataFrame, stretch_lines: int = STRETCH_LINES) -> Dat
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
+        grammar.is_empty(text).alias("empty"),
         grammar.opens_quote(text).alias("opens"),
         grammar.closes_record(text).alias("closes"),
     )
     with stored(facts.withColumn("stretch", F.expr(f"line DIV {stretch_lines}"))) as lines:
-        pieces = materialize(_pieces(lookup(lines, materialize(_surroundings(lines)), _STRETCH)))
+        around = materialize(_surroundings(lines))
+        joined = _pieces(lookup(lines, around.where("NOT plain"), _STRETCH))
+        single = _lines_as_pieces(lookup(lines, around.where("plain"), _STRETCH))
+        pieces = materialize(joined.unionByName(single))
 
     numbered = lookup(pieces, materialize(_record_shifts(pieces)), _STRETCH)
     record_no = F.col("record_no")
@@ -64,14 +69,22 @@ def _next_verdict(in_order: WindowSpec, otherwise: Column) -> Column:
 
 def _surroundings(lines: DataFrame) -> DataFrame:
     """For each stretch: whether it is ``entered_open``, whether a record that it leaves open
-    ``closes_later``, and the ``line_shift`` that makes its lines count from the file's start."""
+    ``closes_later``, the ``line_shift`` that makes its lines count from the file's start, its
+    ``first_line``, and whether it is ``plain``: without empty lines and records of several."""
     deciding_line = F.when(F.col("closes").isNotNull(), F.col("line"))
-    summaries = _follow_quotes(lines, F.lit(True)).groupBy(*_STRETCH).agg(
+    # All other lines end inside or outside quotes as they began.
+    telling = lines.where("opens OR closes IS NOT NULL")
+    quotes = _follow_quotes(telling, F.lit(True)).groupBy(*_STRETCH).agg(
         *(F.max_by(name, "line").alias(name) for name in ("opens", "settles")),
         F.min_by("closes", deciding_line).alias("closes"),
+    )
+    extents = lines.groupBy(*_STRETCH).agg(
         F.count("*").alias("n_lines"),
+        F.min("line").alias("first_line"),
         F.max("line").alias("last_line"),
+        F.expr("NOT any(opens OR empty)").alias("plain"),
     )
+    summaries = extents.join(quotes, list(_STRETCH), "left").fillna(False, ["opens", "settles"])
     # Where the assumption that it closes later was wrong, a stretch leaves no record open.
     closes_later = F.col("closes_later")
     corrected = {
@@ -79,11 +92,28 @@ def _surroundings(lines: DataFrame) -> DataFrame:
         "settles": F.col("settles") | ~closes_later,
     }
     summaries = summaries.withColumn("closes_later", _next_verdict(_in_file(), F.lit(False)))
+    entered_open = F.lag("opens", default=False).over(_in_file())
     return _quotes_so_far(summaries.withColumns(corrected), _in_file()).select(
         *_STRETCH,
-        F.lag("opens", default=False).over(_in_file()).alias("entered_open"),
+        entered_open.alias("entered_open"),
         closes_later,
         (F.sum("n_lines").over(_in_file()) - F.col("last_line")).alias("line_shift"),
+        "first_line",
+        (F.col("plain") & ~entered_open).alias("plain"),
+    )
+
+
+def _lines_as_pieces(lines: DataFrame) -> DataFrame:
+    """What ``_pieces`` gives for plain stretches, without moving a line."""
+    return lines.select(
+        *_STRETCH,
+        F.expr("line - first_line + 1").alias("piece"),
+        "empty",
+        F.lit(False).alias("partial"),
+        (~grammar.is_whole(F.col("text"))).alias("broken"),
+        F.expr("line + line_shift").alias("line_no"),
+        F.lit(1).alias("n_lines"),
+        "text",
     )
 
 
