@@ -32,13 +32,15 @@ def hold_out_listings(stacked: DataFrame, share: float, seed: int) -> tuple[Data
     """The raw rows to train on, and a share of the distinct reviewed listings to test on.
 
     Rows are chosen by their content, so no copy of a test listing is left among the training rows.
+    The test rows are scored many times, so their lists are parsed here.
     """
     content = [name for name in stacked.columns if name != "row_no"]
     digested = stacked.withColumn("digest", row_digest(stacked, content))
     rows = materialize(digested.drop("description"))
     reviewed = cleaning.drop_unreviewed(rows)
     chosen = held_out(reviewed.select("digest").distinct(), ["digest"], share, seed, "test")
-    return rows.where(~chosen), materialize(cleaning.drop_repeats(reviewed.where(chosen)))
+    test = cleaning.parse_lists(cleaning.drop_repeats(reviewed.where(chosen)))
+    return rows.where(~chosen), materialize(test)
 
 
 def compare_stages(cities: Mapping[str, DataFrame], options: Options = Options()) -> DataFrame:
@@ -46,7 +48,8 @@ def compare_stages(cities: Mapping[str, DataFrame], options: Options = Options()
     train, test = hold_out_listings(cleaning.stack_cities(cities), options.test_share, options.seed)
     options = with_inferred_layouts(train, options)
     # All variants share one numbering, one search for repeats and one stored copy of the rows.
-    ids = row_ids(train, cleaning.ROW_ORDER, ["row_no"])
+    # A row's digest already stands for all that its repeats share.
+    ids = row_ids(train.select(*cleaning.ROW_ORDER, "digest"), cleaning.ROW_ORDER, ["row_no"])
     stored = stored_with_ids(train, ids, cleaning.ROW_ORDER, options)
 
     def evaluate(stage_off: str, variant: Options) -> tuple:

@@ -232,6 +232,19 @@ def test_every_preparation_is_tested_on_the_same_unseen_listings(spark, odd_dir)
     assert {row["n_test"] for row in found.values()} == {len(test)}
 
 
+def test_the_stage_study_digests_and_parses_a_listing_once(spark, odd_dir, monkeypatch):
+    parts = stage_study.hold_out_listings(inputs.city_rows(spark, odd_dir), 0.2, 42)
+    assert dict(parts[1].dtypes)["amenities"] == "array<string>"
+
+    def stop(rows, *_):
+        raise RuntimeError(" ".join(rows.columns))
+
+    monkeypatch.setattr(stage_study, "hold_out_listings", lambda *_: parts)
+    monkeypatch.setattr(stage_study, "row_ids", stop)
+    with pytest.raises(RuntimeError, match="^source_no row_no digest$"):
+        stage_study.compare_stages(inputs.cities(spark, odd_dir))
+
+
 def test_from_raw_listings_to_predictions(spark, data_dir):
     found = {row["id"]: row for row in rows_of(linear.raw_to_linear_report(spark, data_dir))}
     raw = brute_force.survivors(data_dir)
