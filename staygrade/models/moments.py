@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrade.functions.columns import quoted
+from staygrade.functions.matrices import number_array, number_lines
 from staygrade.session import MAX_FEATURES, MAX_GROUPS
 
 # The partitions' results are merged in this many tasks per group before they are collected.
@@ -100,7 +101,7 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
         totals: dict[str, Moments] = {}
         for batch in batches:
             groups = batch.column(0).dictionary_encode()
-            values = np.array([np.asarray(one) for one in batch.columns[1:]], dtype=float)
+            values = number_lines(batch.column(1), len(columns))
             for place, name in enumerate(groups.dictionary.to_pylist()):
                 members = groups.indices.to_numpy() == place
                 part = Moments.of(columns, values.compress(members, axis=1).T)
@@ -114,8 +115,7 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, M
         total = merged(parts["packed"].to_pylist())
         return pa.table({"group": parts["group"][:1], "packed": [total.pack().tobytes()]})
 
-    values = [f"{quoted(name)} AS c{place}" for place, name in enumerate(columns)]
-    partial = df.selectExpr(f"CAST({quoted(group)} AS STRING) AS g", *values)
+    partial = df.selectExpr(f"CAST({quoted(group)} AS STRING) AS g", number_array(columns))
     lanes = partial.mapInArrow(summarize, _PACKED).withColumn(
         "lane", F.spark_partition_id() % _MERGE_TASKS
     )

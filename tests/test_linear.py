@@ -245,6 +245,16 @@ def test_the_stage_study_digests_and_parses_a_listing_once(spark, odd_dir, monke
         stage_study.compare_stages(inputs.cities(spark, odd_dir))
 
 
+def test_a_fit_hands_its_numbers_to_python_as_one_array(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("int(id) AS a", "id % 2 = 0 AS b", "3 * id + 1.5 AS y")
+    sent, send = [], type(rows).mapInArrow
+    monkeypatch.setattr(
+        type(rows), "mapInArrow", lambda df, *others: sent.extend(df.dtypes) or send(df, *others)
+    )
+    assert fit_linear(rows, ["a", "b"], "y").slopes == pytest.approx([3, 0], abs=1e-9)
+    assert [kind for _, kind in sent] == ["string", "array<double>"]
+
+
 def test_from_raw_listings_to_predictions(spark, data_dir):
     found = {row["id"]: row for row in rows_of(linear.raw_to_linear_report(spark, data_dir))}
     raw = brute_force.survivors(data_dir)
