@@ -31,15 +31,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the end of the test."""
-    names = []
+    before = {}
 
     def change(name, value):
-        names.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in names:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
