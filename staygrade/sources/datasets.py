@@ -101,7 +101,9 @@ class SplitData:
 
     def score(self, split: str, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``id``, ``y_true``, ``y_pred`` and ``residual``. Scoring first keeps the join narrow."""
-        paired = pair_by_id(predict(self.x[split]).select("id", "y_pred"), self.y[split])
+        # Both sides grow with the data, and two columns of a wide table look fit to broadcast.
+        labels = self.y[split].hint("merge")
+        paired = pair_by_id(predict(self.x[split]).select("id", "y_pred"), labels)
         scored = paired.select("id", F.col(RATING).alias("y_true"), "y_pred")
         return scored.withColumn("residual", residual())
 
