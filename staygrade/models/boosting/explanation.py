@@ -33,19 +33,29 @@ def explain(model: BoostedModel, df: DataFrame) -> DataFrame:
     ``model`` comes from ``with_node_means``. Each change in value from a node to its child is
     credited to the feature that the node tests, so ``base`` is the training rows' mean prediction.
     """
+    width = len(model.features)
 
+    # A row's sums are its contributions and then its prediction, so the trees are fetched once.
     def credit(trees: list[Tree], columns: np.ndarray, so_far: pa.Array) -> pa.Array:
-        sums = np.array(so_far.flatten()).reshape(columns.shape[::-1])
+        sums = np.array(so_far.flatten()).reshape(-1, width + 1)
         for tree in trees:
+            leaves = np.zeros(len(sums), np.intp)
             for rows, node, child in tree.descend(columns):
                 sums[rows, tree.feature[node]] += tree.value[child] - tree.value[node]
-        offsets = np.arange(0, sums.size + 1, len(columns), dtype=np.int32)
+                leaves[rows] = child
+            sums[:, width] += tree.value[leaves]
+        offsets = np.arange(0, sums.size + 1, width + 1, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
     (at_roots,) = model.nodes.where("node = 0").agg(F.sum("value")).first()
-    nothing = F.array_repeat(F.lit(0.0), len(model.features))
-    added = {"base": F.lit(model.base + at_roots), "contributions": nothing.cast("array<double>")}
-    return model.add_trees(model.predict(df).withColumns(added), "contributions", credit)
+    start = F.array_append(F.array_repeat(F.lit(0.0), width), F.lit(model.base))
+    summed = model.add_trees(df.withColumn("_sums", start.cast("array<double>")), "_sums", credit)
+    added = {
+        "y_pred": F.col("_sums")[width],
+        "base": F.lit(model.base + at_roots),
+        "contributions": F.slice("_sums", 1, width),
+    }
+    return summed.withColumns(added).drop("_sums")
 
 
 def _rows_by_leaf(features: DataFrame, trees: list[Tree]) -> list[np.ndarray]:
